@@ -21,8 +21,9 @@ def read_lines(spark: SparkSession, folder: str, **schema: Field) -> DataFrame:
 
     ``is_corrupt`` marks a line that is no JSON object. A field that cannot be read is merely null.
     """
-    lines = spark.read.schema("value string, extract_id bigint").text(folder, lineSep="\n")
-    filled = lines.where(r"value RLIKE r'[^ \t]'").selectExpr("extract_id", "value AS raw_line")
+    lines = spark.read.text(folder, lineSep="\n")
+    extract_id = "bigint(extract_id)" if "extract_id" in lines.columns else "bigint(NULL)"
+    filled = lines.where(r"value RLIKE r'[^ \t]'").selectExpr(f"{extract_id} AS extract_id", "value AS raw_line")
     read = with_fields(filled, "raw_line", _is_object=is_object(), **schema)
     return read.selectExpr("extract_id", "raw_line", "NOT _is_object AS is_corrupt", *schema)
 
