@@ -48,7 +48,8 @@ def fingerprinted_grants(records: DataFrame) -> DataFrame:
 def canonical_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The canonical text and hash of every listing, catalog and detail record."""
     records = _raw_records(Landing(spark, data_dir), "listing_records", "catalog_records", "detail_responses")
-    return with_struct(records, canonical_form("payload")).drop("extract_id", "payload")
+    texts = records.select("source_table", "row_id", canonical_form("payload").alias("canonical"))
+    return texts.selectExpr("*", "sha2(canonical, 256) AS row_hash")
 
 
 def stage_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +144,7 @@ def detail_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     mentions = [responses.selectExpr(*key, "true AS answered", "usable", "body IS NOT NULL AS has_body")]
     for source in dict.fromkeys(entity.source for entity in DETAIL_ENTITIES):
         runs = landing.runs(*(entity.name for entity in DETAIL_ENTITIES if entity.source == source))
-        listed = source.listed(landing.rows("listing_records", [run.extract_id for run in runs]))
+        listed = source.listed(landing.rows("listing_records", runs))
         named = lookup(listed.where("request_key IS NOT NULL").select(*key[:2]), extracts, ["extract_id"])
         mentions.append(named.selectExpr(*key, "false AS answered", "false AS usable", "false AS has_body"))
     return summarize(
@@ -163,11 +164,11 @@ def detail_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_detail_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields in which a call's listing record and its details, fetched in the same run, disagree."""
     landing = Landing(spark, data_dir)
-    extract_ids = [run.extract_id for run in landing.runs(CALLS.name)]
+    runs = landing.runs(CALLS.name)
     key = ["extract_id", "request_key"]
 
-    listed = CALLS.source.listed(landing.rows("listing_records", extract_ids)).where("request_key IS NOT NULL")
-    answers = fields.with_fields(landing.rows("detail_responses", extract_ids), "body", usable=fields.is_object())
+    listed = CALLS.source.listed(landing.rows("listing_records", runs)).where("request_key IS NOT NULL")
+    answers = fields.with_fields(landing.rows("detail_responses", runs), "body", usable=fields.is_object())
     listings = first_rows(listed, key, "record_id DESC").select(*key, "payload")
     details = first_rows(answers.where("usable"), key, "response_id DESC").select(*key, "body")
     mismatches = listings.join(details, key).select(*key, F.inline(path_differences("payload", "body", SHARED_CALL_FIELDS)))

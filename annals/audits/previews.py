@@ -43,7 +43,7 @@ def classify_batch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview key by key what the newest unbroken grant extract would do to the stored history."""
     landing = Landing(spark, data_dir)
     newest = landing.latest_whole_runs(GRANTS.name)
-    records = fingerprinted_grants(landing.rows("grant_records", [run.extract_id for run in newest]))
+    records = fingerprinted_grants(landing.rows("grant_records", newest))
     batch = summarize(records.where("natural_key IS NOT NULL"), ["natural_key"], row_hash="max_by(row_hash, record_id)")
     scope = GRANTS.sighting(newest[0]).scope if newest else Scope()
     return classify_changes(current_rows(landing.table("grant_history")), batch, scope)

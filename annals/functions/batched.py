@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -16,15 +17,29 @@ import annals
 # The helpers are shipped with each task, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(annals)
 
+# Takes Arrow columns. Returns the places of the rows that it can handle, and the results for those.
+Shortcut = Callable[..., tuple[np.ndarray, pa.Array]]
 
-def batched(helper: Callable, returns: str) -> Callable[..., Column]:
-    """Make a column function of a helper that takes and returns plain Python values."""
+
+def batched(helper: Callable, returns: str, shortcut: Shortcut | None = None) -> Callable[..., Column]:
+    """Make a column function of a helper that takes and returns plain Python values.
+
+    A ``shortcut`` gets each batch first, and the helper sees only the rows that it leaves.
+    """
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
-    def apply(*columns: pa.Array) -> pa.Array:
+    def row_by_row(*columns: pa.Array) -> pa.Array:
         return pa.array(list(map(helper, *(column.to_pylist() for column in columns))), arrow_type)
 
+    def apply(*columns: pa.Array) -> pa.Array:
+        if shortcut is None:
+            return row_by_row(*columns)
+        done, results = shortcut(*columns)
+        left = np.setdiff1d(np.arange(len(columns[0])), done, assume_unique=True)
+        others = row_by_row(*(column.take(left) for column in columns))
+        return pa.concat_arrays([results, others]).take(np.argsort(np.concatenate([done, left])))
+
     apply.__name__ = helper.__name__
     return F.arrow_udf(apply, spark_type)
 

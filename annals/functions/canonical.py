@@ -11,6 +11,8 @@ import hashlib
 import json
 from typing import Any
 
+_CONTAINERS = frozenset((dict, list))
+
 
 def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
@@ -43,7 +45,7 @@ def to_utf8(text: str) -> bytes:
 
 def compact_text(value: Any) -> bytes:
     """A value as JSON without white space, its arrays in their own order."""
-    return to_utf8(_compact(value))
+    return b"%d" % value if type(value) is int else to_utf8(_compact(value))
 
 
 def canonical_text(value: Any) -> bytes:
@@ -51,10 +53,10 @@ def canonical_text(value: Any) -> bytes:
 
     The arrays of ``value`` are sorted in place.
     """
-    containers = [value] if type(value) in (dict, list) else []
+    containers = [value] if type(value) in _CONTAINERS else []
     for container in containers:
         members = container.values() if type(container) is dict else container
-        containers += [member for member in members if type(member) is dict or type(member) is list]
+        containers += [member for member in members if type(member) in _CONTAINERS]
     # Parents were listed before their children, so going backwards sorts the innermost arrays first.
     for container in reversed(containers):
         if type(container) is list and len(container) > 1:

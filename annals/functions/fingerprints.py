@@ -7,12 +7,16 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from annals.functions import fields
 from annals.functions.batched import batched
 from annals.functions.canonical import canonical_text, compact_text, decode, digest
+from annals.functions.flat_records import FlatRecords
 from annals.functions.redaction import Redaction
 
 NOT_OBJECT = "not_object"
@@ -70,7 +74,27 @@ class RecordRules:
             key, problem = None, MISSING_KEY
         for name in self.ignored_fields:
             record.pop(name, None)
-        return key, digest(canonical_text(record)), reg_date, problem, rewritten
+        is_canonical = rewritten and b"[" not in rewritten and not self.ignored_fields
+        return key, digest(rewritten if is_canonical else canonical_text(record)), reg_date, problem, rewritten
+
+    def describe_flat(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """The places and the ``FINGERPRINT`` of the plain, faultless records in a batch."""
+        flat = FlatRecords(texts)
+        nothing = pa.nulls(len(flat.rows), pa.string())
+        parts = [flat.value(name) for name in self.key_fields] or [nothing.fill_null("")]
+        keys = pc.binary_join_element_wise("[", pc.binary_join_element_wise(*parts, ","), "]", "")
+        days = (flat.value(self.date_field) if self.date_field else nothing).dictionary_encode()
+        dates = pa.array([_read_date(decode(day, str)) for day in days.dictionary.to_pylist()], pa.date32())
+        columns = {
+            "natural_key": keys,
+            "row_hash": pa.array(list(map(digest, flat.canonical(self.ignored_fields))), pa.string()),
+            "reg_date": dates.take(days.indices),
+            "problem": nothing,
+            "rewritten": nothing,
+        }
+        is_sound = pc.and_(keys.is_valid(), pc.or_(columns["reg_date"].is_valid(), not self.date_field))
+        described = pa.record_batch(columns).to_struct_array()
+        return flat.rows[is_sound.to_numpy(zero_copy_only=False)], described.filter(is_sound)
 
 
 def fingerprint(payload: Column | str, rules: RecordRules = RecordRules()) -> Column:
@@ -79,7 +103,7 @@ def fingerprint(payload: Column | str, rules: RecordRules = RecordRules()) -> Co
     def fingerprint_record(text: str | None) -> tuple:
         return rules.describe(decode(text), rewrite=False)
 
-    return batched(fingerprint_record, FINGERPRINT)(payload)
+    return batched(fingerprint_record, FINGERPRINT, None if rules.redaction else rules.describe_flat)(payload)
 
 
 def tagged_fingerprint(payload: Column | str, rules: RecordRules, field: str, tag: Column | str) -> Column:
@@ -103,16 +127,17 @@ def page_fingerprints(body: Column | str, rules: RecordRules, keep_text: bool) -
 
 
 def canonical_form(payload: Column | str) -> Column:
-    """A struct of a record's ``canonical`` text and its ``row_hash``, both null for a non-object."""
+    """A record's canonical text, whose SHA-256 is its ``row_hash``; null for a non-object."""
 
-    def canonicalize(text: str | None) -> tuple:
+    def canonicalize(text: str | None) -> bytes | None:
         record = decode(text)
-        if record is None:
-            return None, None
-        canonical = canonical_text(record)
-        return canonical, digest(canonical)
+        return None if record is None else canonical_text(record)
 
-    return batched(canonicalize, "struct<canonical:string,row_hash:string>")(payload)
+    def canonicalize_flat(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        flat = FlatRecords(texts)
+        return flat.rows, pa.array(flat.canonical(), pa.string())
+
+    return batched(canonicalize, "string", canonicalize_flat)(payload)
 
 
 def key_of_value(value: Column | str) -> Column:

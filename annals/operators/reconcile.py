@@ -117,16 +117,12 @@ def reconcile(current: DataFrame | None, records: DataFrame, runs: Sequence[Sigh
     timeline = _Timeline(runs)
     content = [f"`{name}`" for name in records.columns if name not in (*ENVELOPE, "run_no", "arrival")]
 
-    # Partial aggregation leaves each task at most one row per key, however often a record is repeated.
-    record = f"struct({', '.join(['row_hash', 'reg_date', *content])})"
-    winners = _array(f"max_by({record}, if(run_no = {n}, arrival, NULL))" for n in range(len(runs)))
-    trails = summarize(records.where("natural_key IS NOT NULL"), ["natural_key"], trail=winners)
-    trails = trails.selectExpr("*", "trail.row_hash AS hashes")
-
+    trails = _trails(records, len(runs), ["row_hash", "reg_date", *content])
     if current is None:
         rows = _winners(trails.selectExpr("*", "-1 AS stored_until"), timeline, content)
     else:
-        stored = lookup(current, trails.select("natural_key", "hashes"), ["natural_key"]).selectExpr(
+        hashes = _trails(records, len(runs), ["row_hash"]).drop("trail")
+        stored = lookup(current, hashes, ["natural_key"]).selectExpr(
             "*", f"{timeline.closing_run('row_hash', 'reg_date', since='0')} AS closed_in"
         )
         lasting = summarize(stored.where("hashes IS NOT NULL"), ["natural_key"], until="max(closed_in)")
@@ -148,6 +144,17 @@ def reconcile(current: DataFrame | None, records: DataFrame, runs: Sequence[Sigh
     )
 
 
+def _trails(records: DataFrame, run_count: int, columns: Sequence[str]) -> DataFrame:
+    """Each key's ``trail`` of winners, with the given columns, and their ``hashes``.
+
+    Partial aggregation leaves each task one row per key, however often a record is repeated.
+    """
+    record = f"struct({', '.join(columns)})"
+    winners = _array(f"max_by({record}, arrival) FILTER (WHERE run_no = {n})" for n in range(run_count))
+    trails = summarize(records.where("natural_key IS NOT NULL"), ["natural_key"], trail=winners)
+    return trails.selectExpr("*", "trail.row_hash AS hashes")
+
+
 def _winners(trails: DataFrame, timeline: _Timeline, content: Sequence[str]) -> DataFrame:
     """One row per winner, classified by how long the rows that came before it stay current.
 

@@ -1,30 +1,46 @@
-"""Staging and validating the extracts of one entity, before anything is written."""
+"""Staging and validating the extracts of one entity, before its history is touched."""
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+import json
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from functools import cached_property
-from typing import Self
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from annals.entities import Entity
-from annals.operators.groups import OrderedGroups, position, summarize
+from annals.operators.groups import OrderedGroups, position
 from annals.operators.reconcile import UNREAD
 from annals.runs import Run
+from annals.sinks.files import scratch_folder
 from annals.sources.base import REJECTED
 from annals.sources.tables import Landing
 
 
-class Batch:
+class Tally(NamedTuple):
+    """How many rows of an extract are usable, rejected and faulty, and one of the faults."""
+
+    fetched: int
+    skipped: int
+    faults: int
+    example: str
+
+
+class Batch(ExitStack):
     """The staged records of one or more consecutive runs of an entity.
 
-    Validation, the merge and the error log all read the same records, so they are fingerprinted once
-    and kept until the ``with`` block ends. Nothing is read before it is first asked for.
+    The records are fingerprinted once, when first needed, into a Parquet table in the shared working
+    folder. Later steps read only the columns that they need from it, and a lost executor costs none of
+    that work. The table is removed when the ``with`` block ends.
     """
 
     def __init__(self, entity: Entity, runs: Sequence[Run], stage: Callable[[], DataFrame]) -> None:
+        super().__init__()
+        if len({run.extract_id for run in runs}) < len(runs):
+            raise ValueError("a batch can hold an extract only once")
         self.entity = entity
         self.runs = runs
         self._stage = stage
@@ -32,50 +48,38 @@ class Batch:
     @classmethod
     def landed(cls, landing: Landing, entity: Entity, runs: Sequence[Run]) -> Batch:
         """The batch of landed extracts. The records of a broken fetch are never even read."""
-        whole = [run.extract_id for run in runs if run.fetch_error is None]
+        whole = [run for run in runs if run.fetch_error is None]
         return cls(entity, runs, lambda: entity.source.stage(lambda name: landing.rows(name, whole), entity.rules))
 
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *_) -> None:
-        if "_staged" in vars(self):
-            self._staged.unpersist()
-
-    @cached_property
-    def _staged(self) -> DataFrame:
-        return self._stage().persist()
-
     @cached_property
-    def _tallies(self) -> dict[int, Counter]:
-        """For each extract, how many rows have each problem. Usable records count under ``None``."""
-        tallies = defaultdict(Counter)
-        for extract_id, problem, rows in summarize(self._staged, ["extract_id", "problem"], n="count(*)").collect():
-            tallies[extract_id][problem] = rows
-        return tallies
-
-    def fetched(self, run: Run) -> int:
-        return self._tallies[run.extract_id][None]
-
-    def skipped(self, run: Run) -> int:
-        return self._tallies[run.extract_id][REJECTED]
+    def _staged(self) -> tuple[DataFrame, dict[Run, Tally]]:
+        """The stored rows, each with the ``place`` of its run, and the tallies taken while writing them."""
+        place = f"array_position({_ids(run.extract_id for run in self.runs)}, extract_id) - 1"
+        rows = self._stage().selectExpr("* EXCEPT (extract_id)", f"{place} AS place")
+        tallies = [_tally(f"place = {place}") for place in range(len(self.runs))]
+        observed = Observation()
+        folder = self.enter_context(scratch_folder(rows.sparkSession, "staged"))
+        rows.observe(observed, F.expr(f"to_json(array({', '.join(tallies)})) AS tallies")).write.parquet(folder)
+        counted = [Tally(**tally) for tally in json.loads(observed.get["tallies"])]
+        return rows.sparkSession.read.schema(rows.schema).parquet(folder), dict(zip(self.runs, counted, strict=True))
+
+    def tally(self, run: Run) -> Tally:
+        return self._staged[1][run]
 
     def error(self, run: Run) -> str | None:
         """Why a run has to fail, or ``None`` if its extract can be trusted."""
         if run.fetch_error is not None:
             return f"the fetch broke off: {run.fetch_error}"
-        tally = self._tallies[run.extract_id]
-        faults = [f"{tally[problem]} {problem}" for problem in sorted(tally.keys() - {None, REJECTED})]
-        return f"extract {run.extract_id} is not usable: {', '.join(faults)}" if faults else None
+        tally = self.tally(run)
+        return f"extract {run.extract_id} has {tally.faults} faults, such as {tally.example}" if tally.faults else None
 
     @cached_property
     def sound_runs(self) -> list[Run]:
         return [run for run in self.runs if self.error(run) is None]
 
     def _of_sound_runs(self) -> DataFrame:
-        extract_ids = ", ".join(f"{run.extract_id}L" for run in self.sound_runs)
-        run_no = f"int(array_position(CAST(array({extract_ids}) AS array<bigint>), extract_id)) - 1"
-        return self._staged.selectExpr("* EXCEPT (extract_id)", f"{run_no} AS run_no").where("run_no >= 0")
+        run_no = f"int(array_position({_ids(map(self.runs.index, self.sound_runs))}, place)) - 1"
+        return self._staged[0].selectExpr("* EXCEPT (place)", f"{run_no} AS run_no").where("run_no >= 0")
 
     def records(self) -> DataFrame:
         """The records of the sound runs, as ``reconcile`` takes them.
@@ -97,12 +101,12 @@ class Batch:
 
         An error's id is its run's id plus its position among that run's rejects.
         """
-        most = max(map(self.skipped, self.sound_runs), default=0)
+        most = max((self.tally(run).skipped for run in self.sound_runs), default=0)
         if not most:
             return None
         rejected = self._of_sound_runs().where(f"problem = '{REJECTED}'")
         numbered = OrderedGroups.of(rejected, "run_no", at_most=most).scan(rejected, ["arrival"], place=position())
-        run_id = f"array({', '.join(f'{run.run_id}L' for run in self.sound_runs)})[run_no]"
+        run_id = f"{_ids(run.run_id for run in self.sound_runs)}[run_no]"
         return numbered.selectExpr(
             f"{run_id} + place - 1 AS error_id",
             f"{run_id} AS run_id",
@@ -111,3 +115,16 @@ class Batch:
             "payload AS content",
             "current_timestamp() AS occurred_at",
         )
+
+
+def _ids(numbers) -> str:
+    return f"CAST(array({', '.join(f'{number}L' for number in numbers)}) AS array<bigint>)"
+
+
+def _tally(of_run: str) -> str:
+    is_fault = f"{of_run} AND problem <> '{REJECTED}'"
+    return f"""named_struct(
+        'fetched', count_if({of_run} AND problem IS NULL),
+        'skipped', count_if({of_run} AND problem = '{REJECTED}'),
+        'faults', count_if({is_fault}),
+        'example', coalesce(min(if({is_fault}, problem, NULL)), ''))"""

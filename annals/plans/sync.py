@@ -62,7 +62,7 @@ def merge(history: HistoryTable, batch: Batch) -> Merge:
     draft = history.write(versions(reconciled.observe(observed, change_counts(len(sightings)))))
     changes = observed.get["change_counts"]
     counters = {
-        run: Counters(batch.fetched(run), *counts, batch.skipped(run))
+        run: Counters(batch.tally(run).fetched, *counts, batch.tally(run).skipped)
         for run, counts in zip(batch.sound_runs, changes, strict=True)
     }
     return Merge(base, draft, affected, counters)

@@ -112,7 +112,7 @@ def ban_periods(sanctions: DataFrame) -> DataFrame:
 def grants_during_ban(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find grants awarded to a beneficiary while a sanction, in the latest list, barred them from aid."""
     landing = Landing(spark, data_dir)
-    latest = [run.extract_id for run in landing.latest_whole_runs(SANCTIONS.name)]
+    latest = landing.latest_whole_runs(SANCTIONS.name)
     grants = current_grants(spark, data_dir, "beneficiary", "award_date", "amount").selectExpr(
         "natural_key", f"{tax_id('beneficiary')} AS tax_id", "award_date", "amount"
     )

@@ -39,7 +39,7 @@ def flatten_catalog_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = Landing(spark, data_dir)
 
     def roots(entity: Entity, table: str, sweep_value: str) -> DataFrame:
-        rows = landing.rows(table, [run.extract_id for run in runs if run.entity == entity.name])
+        rows = landing.rows(table, [run for run in runs if run.entity == entity.name])
         return rows.selectExpr("extract_id", f"{sweep_value} AS sweep_value", "payload")
 
     runs = landing.runs(AGENCIES.name, REGIONS.name)
@@ -65,7 +65,7 @@ def region_budget_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     A call counts once, with its whole budget, for every region that it names or that contains one it names.
     """
     landing = Landing(spark, data_dir)
-    latest = [run.extract_id for run in landing.latest_whole_runs(REGIONS.name)]
+    latest = landing.latest_whole_runs(REGIONS.name)
     nodes = flatten_trees(landing.rows("catalog_records", latest))
     reached = nodes.selectExpr("description", "posexplode(reverse(path)) AS (height, region_id)")
     reach = summarize(reached, ["description", "region_id"], is_direct="min(height) = 0")

@@ -78,12 +78,12 @@ def approx_extract_overlap(spark: SparkSession, data_dir: str, sketch_dir: str |
     The records are read once, into one sketch per extract at ``sketch_dir``. Only sketches are compared.
     """
     landing = Landing(spark, data_dir)
-    whole = [run.extract_id for run in landing.runs(GRANTS.name) if run.fetch_error is None]
+    whole = [run for run in landing.runs(GRANTS.name) if run.fetch_error is None]
     records = fingerprinted_grants(landing.rows("grant_records", whole)).where("row_hash IS NOT NULL")
     contents = summarize(records, ["extract_id"], content=f"theta_sketch_agg(row_hash, {_THETA_BITS})")
     sketches = _stored(contents, sketch_dir, "extract-sketches")
 
-    in_order = f"CAST(array({', '.join(f'{extract_id}L' for extract_id in whole)}) AS array<bigint>)"
+    in_order = f"CAST(array({', '.join(f'{run.extract_id}L' for run in whole)}) AS array<bigint>)"
     earlier_ids = f"slice({in_order}, 1, array_position({in_order}, extract_id) - 1)"
     later = sketches.selectExpr("extract_id AS later_id", "content AS later", f"explode({earlier_ids}) AS earlier_id")
     shared = "theta_sketch_estimate(theta_intersection(earlier, later))"

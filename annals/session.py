@@ -24,7 +24,7 @@ DEFAULT_SETTINGS = {
     # Unlike INT96, these timestamps have statistics, so filters on validity skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # JSON compresses tenfold, so even a file of a few megabytes is worth splitting over tasks.
-    "spark.sql.files.openCostInBytes": str(256 * 1024),
+    "spark.sql.files.openCostInBytes": str(1024 * 1024),
 }
 
 

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from annals.session import work_folder
+
 
 class Folder:
     """A folder reached through Hadoop's file API, so a local path, HDFS or an object store will do."""
@@ -76,3 +80,14 @@ class Folder:
         finally:
             stream.close()
         return path
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A path to write to during a ``with`` block, inside a new folder that is made here and removed after it."""
+    own = Folder(spark, work_folder(spark, label))
+    own._files.mkdirs(own._path(""))
+    try:
+        yield own.path("rows")
+    finally:
+        own._files.delete(own._path(""), True)

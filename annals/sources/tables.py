@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,9 +80,10 @@ class Landing:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
-    def rows(self, name: str, extract_ids: Collection[int]) -> DataFrame:
-        """The rows that some extracts left in a table. The filter reaches the scan."""
-        return self.table(name).where(f"extract_id IN ({', '.join(f'{n}L' for n in extract_ids) or 'NULL'})")
+    def rows(self, name: str, runs: Iterable[Run]) -> DataFrame:
+        """The rows that the extracts of some runs left in a table. The filter reaches the scan."""
+        extract_ids = ", ".join(f"{run.extract_id}L" for run in runs)
+        return self.table(name).where(f"extract_id IN ({extract_ids})" if extract_ids else "false")
 
     def runs(self, *entities: str) -> list[Run]:
         """The landed runs of the given entities, or of all, oldest first."""
