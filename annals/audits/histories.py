@@ -11,7 +11,8 @@ from annals.functions import fields
 from annals.functions.dates import WINDOW_DAYS, day_sql, lookback, start_of_day, utc_day
 from annals.functions.fingerprints import RecordRules, fingerprint
 from annals.operators.groups import OrderedGroups, earlier_max, following, summarize
-from annals.operators.joins import lookup, overlap_join
+from annals.operators.joins import lookup
+from annals.operators.spans import overlap_join
 from annals.operators.versions import (
     change_events,
     current_rows,

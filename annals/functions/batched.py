@@ -17,6 +17,9 @@ import annals
 # The helpers are shipped with each task, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(annals)
 
+# Batches are worked off in slices, whose intermediate results stay in the processor's cache.
+_SLICE_ROWS = 2000
+
 # Takes Arrow columns. Returns the places of the rows that it can handle, and the results for those.
 Shortcut = Callable[..., tuple[np.ndarray, pa.Array]]
 
@@ -32,14 +35,17 @@ def batched(helper: Callable, returns: str, shortcut: Shortcut | None = None) ->
     def row_by_row(*columns: pa.Array) -> pa.Array:
         return pa.array(list(map(helper, *(column.to_pylist() for column in columns))), arrow_type)
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        if shortcut is None:
-            return row_by_row(*columns)
+    def with_shortcut(*columns: pa.Array) -> pa.Array:
         done, results = shortcut(*columns)
         left = np.setdiff1d(np.arange(len(columns[0])), done, assume_unique=True)
         others = row_by_row(*(column.take(left) for column in columns))
         return pa.concat_arrays([results, others]).take(np.argsort(np.concatenate([done, left])))
 
+    def apply(*columns: pa.Array) -> pa.Array:
+        compute = with_shortcut if shortcut else row_by_row
+        starts = range(0, len(columns[0]), _SLICE_ROWS)
+        return pa.concat_arrays([compute(*(column.slice(at, _SLICE_ROWS) for column in columns)) for at in starts])
+
     apply.__name__ = helper.__name__
     return F.arrow_udf(apply, spark_type)
 

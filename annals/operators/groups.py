@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,9 @@ from annals.session import materialize
 MAX_GROUP_ROWS = "spark.annals.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 100_000
 
+# Pieces are dealt out to tasks by hash, which is even only if there are more than a handful.
+_SPARE_PIECES = 24
+
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
@@ -140,7 +143,8 @@ class OrderedGroups:
     """
 
     keys: tuple[str, ...]
-    crowded: DataFrame | None
+    crowded: DataFrame | None = None
+    pieces: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str, at_most: int | None = None) -> OrderedGroups:
@@ -151,9 +155,16 @@ class OrderedGroups:
         """
         limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
         if at_most is not None and at_most <= limit:
-            return cls(keys, None)
-        crowded = summarize(rows, keys, _size="count(*)").where(f"_size > {limit}").drop("_size")
-        return cls(keys, None if crowded.isEmpty() else materialize(crowded, "crowded-groups"))
+            return cls(keys)
+        crowded = summarize(rows, keys, _size="count(*)").where(f"_size > {limit}")
+        (size,) = crowded.selectExpr("sum(_size)").first()
+        if size is None:
+            return cls(keys)
+        return cls(keys, materialize(crowded.drop("_size"), "crowded-groups"), size // limit + _SPARE_PIECES)
+
+    def split_by(self, column: str) -> OrderedGroups:
+        """The same groups, each divided further by a column."""
+        return replace(self, keys=(*self.keys, column))
 
     def scan(self, rows: DataFrame, order: Sequence[str], distinct: bool = False, **steps: Step) -> DataFrame:
         """Add one column per step.
@@ -161,18 +172,18 @@ class OrderedGroups:
         ``order`` lists column names, each optionally followed by ``DESC``. With ``distinct``, identical
         rows count once.
         """
-        ordinary = rows if self.crowded is None else lookup(rows, self.crowded, self.keys, "left_anti")
+        ordinary = rows if self.crowded is None else lookup(rows, self.crowded, self.crowded.columns, "left_anti")
         if distinct:
             # Copies share their keys, so one shuffle serves both the removal and the window.
             ordinary = ordinary.repartition(*self.keys).distinct()
         scanned = ordinary.selectExpr("*", *_within(steps, _window(self.keys, order)))
         if self.crowded is None:
             return scanned
-        crowded = lookup(rows, self.crowded, self.keys, "left_semi")
+        crowded = lookup(rows, self.crowded, self.crowded.columns, "left_semi")
         return scanned.unionByName(self._scan_in_pieces(crowded.distinct() if distinct else crowded, order, steps))
 
     def _scan_in_pieces(self, rows: DataFrame, order: Sequence[str], steps: dict[str, Step]) -> DataFrame:
-        ranges = rows.repartitionByRange(*self.keys, *map(_sort_column, order))
+        ranges = rows.repartitionByRange(self.pieces, *self.keys, *map(_sort_column, order))
         # Range bounds come from a sample. Storing the pieces makes every later read see the same ones.
         pieces = materialize(ranges.selectExpr("*", "spark_partition_id() AS _piece"), "group-pieces")
         piece_keys = [*self.keys, "_piece"]

@@ -1,19 +1,10 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""A join that stays balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-_DAY = 86_400_000_000
-
-# Cell widths of the time grids, in microseconds. The last grid has a single cell.
-_GRIDS = (_DAY, 32 * _DAY, 2**63 - 1)
-
-# Added to every instant, so that those before 1970 are positive too.
-_SHIFT = 2**60
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -27,51 +18,3 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     key = f"struct({', '.join(keys)}) AS _key"
     values = [f"`{name}`" for name in table.columns if name not in keys]
     return rows.selectExpr(key, "*").join(table.selectExpr(key, *values), "_key", how).drop("_key")
-
-
-def _on_grids(spans: DataFrame, side: str, start: str, end: str | None) -> DataFrame:
-    """Place each span in the cells it touches, on the finest grid that fits it and all coarser ones."""
-    first = f"unix_micros({start}) + {_SHIFT}"
-    last = f"coalesce(unix_micros({end}) - 1, {_SHIFT}) + {_SHIFT}" if end else first
-    return (
-        spans.selectExpr("*", f"{first} AS {side}first", f"{last} AS {side}last")
-        .where(f"{side}first <= {side}last")
-        .selectExpr(
-            "*", f"posexplode(filter(array{_GRIDS}, w -> w > {side}last - {side}first)) AS ({side}rise, _width)"
-        )
-        .selectExpr("*", f"explode(sequence({side}first DIV _width, {side}last DIV _width)) AS _cell")
-    )
-
-
-def overlap_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    left_span: tuple[str, str | None],
-    right_span: tuple[str, str],
-    keep_unmatched: bool = False,
-) -> DataFrame:
-    """Pair the rows that have equal keys and whose spans share some time.
-
-    A span is given as SQL for its start and its exclusive end; a null end means no end. With ``None``
-    as the left end, the left rows are instants.
-
-    Comparing every pair within a key would cost the product of its row counts. Instead, spans meet in
-    cells of time about as long as the longer of the two, so only neighbours are compared. A pair is
-    kept in just one cell: the one in which the later span starts.
-
-    With ``keep_unmatched`` every left row appears at least once, and may also appear with nulls on the
-    right even though it has a match. That suits callers that go on to pick one best row.
-    """
-    left_cells = _on_grids(left, "_l_", *left_span)
-    right_cells = _on_grids(right, "_r_", *right_span)
-    shared = [*keys, "_width", "_cell"]
-    right_cells = right_cells.withColumnsRenamed({name: f"_r_{name}" for name in shared})
-    condition = [
-        *(f"{name} = _r_{name}" for name in shared),
-        "least(_l_rise, _r_rise) = 0",
-        "greatest(_l_first, _r_first) <= least(_l_last, _r_last)",
-        "greatest(_l_first, _r_first) DIV _width = _cell",
-    ]
-    pairs = left_cells.join(right_cells, F.expr(" AND ".join(condition)), "left" if keep_unmatched else "inner")
-    return pairs.select(*left.columns, *(name for name in right.columns if name not in keys))

@@ -9,7 +9,8 @@ from annals.functions.dates import start_of_day
 from annals.functions.fields import day, tax_id, text, with_fields
 from annals.operators.components import connected_components
 from annals.operators.groups import first_rows, summarize, top_rows
-from annals.operators.joins import lookup, overlap_join
+from annals.operators.joins import lookup
+from annals.operators.spans import DAY_GRIDS, overlap_join
 from annals.reports.views import current_grants, grant_fields, total
 from annals.session import materialize
 from annals.sources.tables import Landing, read_table
@@ -122,6 +123,7 @@ def grants_during_ban(spark: SparkSession, data_dir: str) -> DataFrame:
         ["tax_id"],
         (start_of_day("award_date"), None),
         (start_of_day("first_day"), start_of_day("next_day")),
+        grids=DAY_GRIDS,
     )
     return barred.drop("first_day", "next_day")
 

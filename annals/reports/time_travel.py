@@ -11,8 +11,8 @@ from annals.audits.histories import stored_histories
 from annals.functions.dates import day_sql, instant_sql, start_of_day, utc
 from annals.functions.fields import with_fields
 from annals.functions.structure import field_differences
-from annals.operators.groups import OrderedGroups, first_rows, following, position, previous, summarize
-from annals.operators.joins import overlap_join
+from annals.operators.groups import previous, summarize
+from annals.operators.spans import join_as_of, overlap_join
 from annals.operators.versions import (
     VERSION_ORDER,
     change_events,
@@ -81,30 +81,6 @@ def field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changed_fields(stored_histories(spark, data_dir))
 
 
-def join_as_of(facts: DataFrame, fact_id: list[str], instant: str, versions: DataFrame, key: str) -> DataFrame:
-    """Give each fact the newest version with its ``key`` that was valid at its ``instant``, if any was.
-
-    ``versions`` has the key, the history's ``valid_from``, ``valid_to`` and ``payload``, and the columns
-    to add. The chosen version's start is added as ``version_valid_from``.
-    """
-    added = [name for name in versions.columns if name not in (key, "valid_to", *VERSION_ORDER)]
-    ranked = OrderedGroups.of(versions, key).scan(
-        versions, VERSION_ORDER, distinct=True, place=position(), next=following("struct(valid_from, valid_to)")
-    )
-    # A version that the next one outlasts can never win once that one has begun. Ending it there keeps
-    # a pile of versions that were never closed from all matching every later fact.
-    outlasted = "next.valid_to IS NULL OR next.valid_to >= valid_to"
-    spans = ranked.selectExpr(
-        key,
-        "place",
-        "valid_from AS version_valid_from",
-        f"if({outlasted}, least(valid_to, next.valid_from), valid_to) AS version_end",
-        *added,
-    )
-    matches = overlap_join(facts, spans, [key], (instant, None), ("version_valid_from", "version_end"), keep_unmatched=True)
-    return first_rows(matches, fact_id, "place DESC").drop("place", "version_end")
-
-
 def grants_with_call_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join each grant version to its call as the mirror knew it when that version was first seen."""
     versions = numbered_versions(read_table(spark, data_dir, "grant_history").select("natural_key", *VERSION_ORDER))
