@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annals.entities import CALLS, DETAIL_ENTITIES, GRANTS, STATE_AID, is_among
-from annals.functions import fields
+from annals.entities import CALLS, DETAIL_ENTITIES, ENTITIES, GRANTS, SMALL_AID, STATE_AID, is_among
+from annals.functions import fields, typed
 from annals.functions.batched import with_struct
 from annals.functions.fingerprints import canonical_form, fingerprint, with_natural_key
 from annals.functions.structure import path_differences, shape
@@ -16,6 +16,7 @@ from annals.operators.groups import first_rows, summarize
 from annals.operators.joins import lookup
 from annals.operators.versions import stack
 from annals.session import materialize
+from annals.sources.base import REJECTED
 from annals.sources.pages import request_completeness, unpack_pages
 from annals.sources.tables import Landing, read_table
 
@@ -52,6 +53,42 @@ def canonical_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.selectExpr("*", "sha2(canonical, 256) AS row_hash")
 
 
+def typed_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key, canonical text and hash of every small-aid row, computed from its columns in the JVM."""
+    rows = read_table(spark, data_dir, SMALL_AID.source.table)
+    content = rows.drop("record_id", "extract_id", "fetched_at").columns
+    texts = rows.select(
+        "record_id",
+        typed.natural_key(rows.schema, SMALL_AID.rules.key_fields).alias("natural_key"),
+        typed.canonical_row(rows.schema, content).alias("canonical"),
+    )
+    return texts.selectExpr("*", "sha2(canonical, 256) AS row_hash")
+
+
+def validate_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every landed extract of every entity whether its run would fail, and why. Nothing is written."""
+    landing = Landing(spark, data_dir)
+    # Entities that differ only in name are staged together.
+    alike = {(entity.source, entity.rules): [] for entity in ENTITIES.values()}
+    for run in landing.runs(*ENTITIES):
+        alike[ENTITIES[run.entity].source, ENTITIES[run.entity].rules].append(run)
+    problems = [
+        source.stage(partial(landing.rows, runs=runs), rules).select("extract_id", "problem")
+        for (source, rules), runs in alike.items()
+    ]
+    tallies = summarize(
+        reduce(DataFrame.union, problems),
+        ["extract_id"],
+        usable="count_if(problem IS NULL)",
+        rejected=f"count_if(problem = '{REJECTED}')",
+        faults=f"count_if(problem <> '{REJECTED}')",
+        first_fault=f"min(nullif(problem, '{REJECTED}'))",
+    )
+    extracts = landing.table("extracts").where(is_among("entity", ENTITIES.values()))
+    judged = extracts.select("extract_id", "entity", "fetch_error").join(tallies, "extract_id", "left").fillna(0)
+    return judged.selectExpr("*", "fetch_error IS NOT NULL OR faults > 0 AS run_fails")
+
+
 def stage_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every landed grant, naming each record's problem and whether its extract would fail."""
     records = read_table(spark, data_dir, "grant_records").select("record_id", "extract_id", "payload")
@@ -134,21 +171,16 @@ def boundary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def detail_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each key's lookup went, so that failed ones can be retried before they look like deletions."""
     landing = Landing(spark, data_dir)
-    extracts = landing.table("extracts").select("extract_id", "entity")
-
-    def of_entities(table: str, chosen) -> DataFrame:
-        return lookup(landing.table(table), extracts.where(is_among("entity", chosen)), ["extract_id"], "inner")
-
-    key = ["extract_id", "request_key", "entity"]
-    responses = fields.with_fields(of_entities("detail_responses", DETAIL_ENTITIES), "body", usable=fields.is_object())
-    mentions = [responses.selectExpr(*key, "true AS answered", "usable", "body IS NOT NULL AS has_body")]
+    runs = landing.runs(*(entity.name for entity in DETAIL_ENTITIES))
+    key = ["extract_id", "request_key"]
+    responses = fields.with_fields(landing.rows("detail_responses", runs), "body", usable=fields.is_object())
+    mentions = responses.selectExpr(*key, "true AS answered", "usable", "body IS NOT NULL AS has_body")
     for source in dict.fromkeys(entity.source for entity in DETAIL_ENTITIES):
-        runs = landing.runs(*(entity.name for entity in DETAIL_ENTITIES if entity.source == source))
-        listed = source.listed(landing.rows("listing_records", runs))
-        named = lookup(listed.where("request_key IS NOT NULL").select(*key[:2]), extracts, ["extract_id"])
-        mentions.append(named.selectExpr(*key, "false AS answered", "false AS usable", "false AS has_body"))
-    return summarize(
-        reduce(DataFrame.unionByName, mentions),
+        own_runs = [run for run in runs if ENTITIES[run.entity].source == source]
+        listed = source.listed(landing.rows(source.table, own_runs)).where("request_key IS NOT NULL")
+        mentions = mentions.union(listed.selectExpr(*key, "false", "false", "false"))
+    coverage = summarize(
+        mentions,
         key,
         responses="count_if(answered)",
         outcome="""CASE
@@ -159,6 +191,7 @@ def detail_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
                        ELSE 'not_found'
                    END""",
     )
+    return lookup(coverage, landing.table("extracts"), ["extract_id"]).select(*key, "entity", "responses", "outcome")
 
 
 def listing_detail_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +204,8 @@ def listing_detail_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     answers = fields.with_fields(landing.rows("detail_responses", runs), "body", usable=fields.is_object())
     listings = first_rows(listed, key, "record_id DESC").select(*key, "payload")
     details = first_rows(answers.where("usable"), key, "response_id DESC").select(*key, "body")
-    mismatches = listings.join(details, key).select(*key, F.inline(path_differences("payload", "body", SHARED_CALL_FIELDS)))
+    differences = path_differences("payload", "body", SHARED_CALL_FIELDS)
+    mismatches = listings.join(details, key).select(*key, F.inline(differences))
     return mismatches.toDF("extract_id", "call_code", "field_name", "listing_value", "detail_value")
 
 
@@ -187,9 +221,10 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     # The nameless entry stands for the record as a whole, and yields the totals.
     entries = "array_append(map_entries(from_json(shape, 'map<string,string>')), NULL)"
     source = ["source_table", "entity"]
+    field = [*source, "field_name", "json_type"]
     counted = summarize(
         dated.selectExpr("*", f"inline({entries}) AS (field_name, json_type)"),
-        [*source, "field_name", "json_type"],
+        field,
         records="sum(n)",
         first_run_ts="min(run_ts)",
         last_run_ts="max(run_ts)",
@@ -197,5 +232,5 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = materialize(counted, "field-counts")
     totals = counted.where("field_name IS NULL").selectExpr(*source, "records AS objects")
     return lookup(counted.where("field_name IS NOT NULL"), totals, source).selectExpr(
-        *source, "field_name", "json_type", "records", "records / objects AS record_share", "first_run_ts", "last_run_ts"
+        *field, "records", "records / objects AS record_share", "first_run_ts", "last_run_ts"
     )

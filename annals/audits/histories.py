@@ -139,7 +139,10 @@ def run_lineage(histories: DataFrame, events: DataFrame) -> DataFrame:
         "entity AS table_name", "stack(2, valid_from, true, valid_to, false) AS (instant, opens)"
     )
     instants = summarize(
-        stamps.where("instant IS NOT NULL"), ["table_name", "instant"], opened="count_if(opens)", closed="count_if(!opens)"
+        stamps.where("instant IS NOT NULL"),
+        ["table_name", "instant"],
+        opened="count_if(opens)",
+        closed="count_if(NOT opens)",
     )
     owned = overlap_join(
         instants,

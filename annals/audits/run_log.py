@@ -60,7 +60,8 @@ def last_success_state(spark: SparkSession, data_dir: str, target_dir: str | Non
     """Rebuild a target's last-success markers, one per synced table, from the event log."""
     log = Target.open(spark, target_dir).log
     markers = last_successes(read_table(spark, data_dir, "sync_runs"))
-    for table_name, micros, run_id in markers.selectExpr("table_name", "unix_micros(last_synced_at)", "last_run_id").collect():
+    markers = markers.selectExpr("table_name", "unix_micros(last_synced_at)", "last_run_id")
+    for table_name, micros, run_id in markers.collect():
         log.mark(table_name, from_micros(micros), run_id)
     return log.markers()
 

@@ -93,3 +93,10 @@ def cut_ranges(ranges: DataFrame, start: str, end: str, days: int = REQUEST_DAYS
             f"least(date_add({start}, chunk_no * {days} + {days - 1}), {end}) AS chunk_end",
         )
     )
+
+
+def within_days(rows: DataFrame, column: str, first_day: date, last_day: date) -> DataFrame:
+    """The rows whose date or timestamp column falls on one of a range's days. The filter reaches the scan."""
+    bounds = [day_sql(first_day), day_sql(last_day + timedelta(1))]
+    start, stop = map(start_of_day, bounds) if dict(rows.dtypes)[column] == "timestamp" else bounds
+    return rows.where(f"`{column}` >= {start} AND `{column}` < {stop}")

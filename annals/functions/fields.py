@@ -85,7 +85,7 @@ def money(path: str) -> Field:
         path,
         lambda value: f"""
             CASE
-                WHEN left(schema_of_variant({value}), 6) IN ('BIGINT', 'DECIMA', 'DOUBLE')
+                WHEN substring_index(schema_of_variant({value}), '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')
                     THEN try_cast({value} AS decimal(18,2))
                 ELSE {parse_if(_as_text(value), "-?[0-9]+([.][0-9]+)?", "decimal(18,2)")}
             END""",

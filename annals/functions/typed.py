@@ -20,7 +20,8 @@ _JSON_OPTIONS = {
 }
 
 
-def _column(name: str) -> Column:
+def column(name: str) -> Column:
+    """The column with exactly this name, even if it holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
 
 
@@ -38,9 +39,8 @@ def normalized(value: Column, data_type: DataType) -> Column:
             return F.when(value.isNotNull(), F.struct(*members))
         case ArrayType():
             elements = F.transform(value, lambda element: normalized(element, data_type.elementType))
-            return _sorted_by_key(F.transform(elements, lambda e: F.struct(_json(e).alias("key"), e.alias("value"))))[
-                "value"
-            ]
+            entries = F.transform(elements, lambda one: F.struct(_json(one).alias("key"), one.alias("value")))
+            return _sorted_by_key(entries)["value"]
         case MapType():
             members = F.transform_values(value, lambda _, member: normalized(member, data_type.valueType))
             return F.map_from_entries(_sorted_by_key(F.map_entries(members)))
@@ -57,7 +57,7 @@ def _sorted_by_key(entries: Column) -> Column:
 
 def canonical_row(schema: StructType, names: Iterable[str]) -> Column:
     """The canonical text of the named columns, as one JSON object that keeps its nulls."""
-    members = [normalized(_column(name), schema[name].dataType).alias(name) for name in sorted(names)]
+    members = [normalized(column(name), schema[name].dataType).alias(name) for name in sorted(names)]
     return F.to_json(F.struct(*members), _JSON_OPTIONS)
 
 
@@ -68,5 +68,5 @@ def row_hash(schema: StructType, names: Iterable[str]) -> Column:
 
 def natural_key(schema: StructType, names: Sequence[str]) -> Column:
     """The named columns as a JSON array, in the given order and each with its own type."""
-    parts = [_json(normalized(_column(name), schema[name].dataType)) for name in names]
+    parts = [_json(normalized(column(name), schema[name].dataType)) for name in names]
     return F.concat(F.lit("["), F.concat_ws(",", *parts), F.lit("]"))

@@ -38,7 +38,7 @@ def labelled_grants(history: DataFrame, within_days: int = 30) -> DataFrame:
     return first.join(second, "natural_key", "left").selectExpr(
         "natural_key",
         "valid_from",
-        f"coalesce(since <= valid_from + INTERVAL {within_days * 24} HOURS, false) AS corrected",
+        f"coalesce(unix_micros(since) - unix_micros(valid_from) <= {within_days} * 86400000000, false) AS corrected",
         *(f"{sql} AS {name}" for name, sql in _FEATURES.items()),
     )
 
@@ -73,5 +73,6 @@ def predict_grant_correction(
     model_dir = model_dir or work_folder(spark, "risk-model")
     grants = materialize(labelled_grants(read_table(spark, data_dir, "grant_history")), "labelled-grants")
     known, unseen = (grants.where(f"valid_from {side} {instant_sql(cutoff)}") for side in ("<", ">="))
-    scored = score_risk(unseen, model_dir) if train_risk_model(known, model_dir) else unseen.withColumn("risk", F.lit(0.5))
+    has_model = train_risk_model(known, model_dir)
+    scored = score_risk(unseen, model_dir) if has_model else unseen.withColumn("risk", F.lit(0.5))
     return scored.select("natural_key", "corrected", "risk")

@@ -12,7 +12,8 @@ from annals.operators.versions import first_versions
 from annals.reports.views import grant_fields
 from annals.sources.tables import read_table
 
-_TREND_WEEKS = 13
+# In rolling backtests, half a year gave a steadier trend than eight or thirteen weeks.
+_TREND_WEEKS = 26
 _PROFILE_WEEKS = 52
 
 
@@ -20,12 +21,11 @@ def forecast_daily(counts: DataFrame, series: str, first_day: date, days: int) -
     """Forecast each series for ``days`` days from ``first_day``, from its counts before that day alone.
 
     ``counts`` has the series column, a ``day`` and its count ``n``; days without a row count as 0. The
-    forecast is a least-squares line through the last quarter's weekly totals, shared out over the week by
+    forecast is a least-squares line through the recent weekly totals, shared out over the week by
     the last year's weekday profile. Both come down to sums, so all series are fitted in one aggregation.
     """
-    aged = counts.selectExpr(
-        series, "n", f"datediff(day, {day_sql(first_day)}) AS ahead", "floor(ahead / 7) AS week", "pmod(ahead, 7) AS slot"
-    )
+    ahead = f"datediff(day, {day_sql(first_day)}) AS ahead"
+    aged = counts.selectExpr(series, "n", ahead, "floor(ahead / 7) AS week", "pmod(ahead, 7) AS slot")
     middle_week = -(_TREND_WEEKS + 1) / 2
     spread = _TREND_WEEKS * (_TREND_WEEKS**2 - 1) / 12
     in_trend = f"week BETWEEN {-_TREND_WEEKS} AND -1"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -166,26 +166,43 @@ class OrderedGroups:
         """The same groups, each divided further by a column."""
         return replace(self, keys=(*self.keys, column))
 
-    def scan(self, rows: DataFrame, order: Sequence[str], distinct: bool = False, **steps: Step) -> DataFrame:
+    def scan(
+        self,
+        rows: DataFrame,
+        order: Sequence[str],
+        distinct: bool = False,
+        then: Mapping[str, Step] | None = None,
+        **steps: Step,
+    ) -> DataFrame:
         """Add one column per step.
 
-        ``order`` lists column names, each optionally followed by ``DESC``. With ``distinct``, identical
-        rows count once.
+        Args:
+            order: Column names, each optionally followed by ``DESC``.
+            distinct: Identical rows count once.
+            then: Further steps, which may use the columns of the first ones.
         """
+        phases = [steps, then] if then else [steps]
         ordinary = rows if self.crowded is None else lookup(rows, self.crowded, self.crowded.columns, "left_anti")
         if distinct:
             # Copies share their keys, so one shuffle serves both the removal and the window.
             ordinary = ordinary.repartition(*self.keys).distinct()
-        scanned = ordinary.selectExpr("*", *_within(steps, _window(self.keys, order)))
+        for phase in phases:
+            ordinary = ordinary.selectExpr("*", *_within(phase, _window(self.keys, order)))
         if self.crowded is None:
-            return scanned
+            return ordinary
+
         crowded = lookup(rows, self.crowded, self.crowded.columns, "left_semi")
-        return scanned.unionByName(self._scan_in_pieces(crowded.distinct() if distinct else crowded, order, steps))
+        pieces = self._cut(crowded.distinct() if distinct else crowded, order)
+        for phase in phases:
+            pieces = self._scan_pieces(pieces, order, phase)
+        return ordinary.unionByName(pieces.drop("_piece"))
 
-    def _scan_in_pieces(self, rows: DataFrame, order: Sequence[str], steps: dict[str, Step]) -> DataFrame:
+    def _cut(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Number ranges of the sort order as ``_piece``. They are stored, so every read sees the same bounds."""
         ranges = rows.repartitionByRange(self.pieces, *self.keys, *map(_sort_column, order))
-        # Range bounds come from a sample. Storing the pieces makes every later read see the same ones.
-        pieces = materialize(ranges.selectExpr("*", "spark_partition_id() AS _piece"), "group-pieces")
+        return materialize(ranges.selectExpr("*", "spark_partition_id() AS _piece"), "group-pieces")
+
+    def _scan_pieces(self, pieces: DataFrame, order: Sequence[str], steps: Mapping[str, Step]) -> DataFrame:
         piece_keys = [*self.keys, "_piece"]
         window = _window(piece_keys, order)
         local = pieces.selectExpr("*", f"row_number() OVER ({window}) AS _n", *_within(steps, window))
@@ -201,7 +218,7 @@ class OrderedGroups:
             ),
         )
         return lookup(local, inherited, piece_keys).selectExpr(
-            *rows.columns,
+            *pieces.columns,
             *(
                 f"{step.combined.format(local=name, inherited=f'_inherited_{name}')} AS {name}"
                 for name, step in steps.items()
@@ -213,5 +230,5 @@ def _window(keys: Sequence[str], order: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
 
 
-def _within(steps: dict[str, Step], window: str) -> list[str]:
+def _within(steps: Mapping[str, Step], window: str) -> list[str]:
     return [f"{step.within.format(w=window)} AS {name}" for name, step in steps.items()]

@@ -104,30 +104,29 @@ def reconcile(current: DataFrame | None, records: DataFrame, runs: Sequence[Sigh
     Args:
         current: The stored current rows, or ``None`` for an empty history. A key may have several;
             each meets its own fate, and stored hashes are trusted.
-        records: ``natural_key``, ``row_hash``, ``reg_date`` and the content columns, with ``run_no``
-            (an index into ``runs``) and ``arrival``. Of a key's records in one run, the one with the
-            greatest ``arrival`` wins. Equal hashes must imply equal registration dates.
+        records: ``natural_key``, ``row_hash``, ``reg_date``, a struct of the ``content`` columns,
+            ``run_no`` (an index into ``runs``) and ``arrival``. Of a key's records in one run, the one
+            with the greatest ``arrival`` wins. Equal hashes must imply equal registration dates.
         runs: The runs, oldest first.
 
     Returns:
-        The history columns of every row of ``current`` and of every winner, with three more:
+        The envelope and ``content`` of every row of ``current`` and of every winner, with three more columns:
         ``run_no`` and ``change`` of a winner, and ``deleted_in``, the run that closed a row for absence.
         Pass the result to ``versions`` for the rows to store, and aggregate it with ``change_counts``.
     """
     timeline = _Timeline(runs)
-    content = [f"`{name}`" for name in records.columns if name not in (*ENVELOPE, "run_no", "arrival")]
-
-    trails = _trails(records, len(runs), ["row_hash", "reg_date", *content])
+    trails = _trails(records, len(runs), ["row_hash", "reg_date", "content"])
     if current is None:
-        rows = _winners(trails.selectExpr("*", "-1 AS stored_until"), timeline, content)
+        rows = _winners(trails.selectExpr("*", "-1 AS stored_until"), timeline)
     else:
         hashes = _trails(records, len(runs), ["row_hash"]).drop("trail")
-        stored = lookup(current, hashes, ["natural_key"]).selectExpr(
+        packed = current.selectExpr(*ENVELOPE, f"struct(* EXCEPT ({', '.join(ENVELOPE)})) AS content")
+        stored = lookup(packed, hashes, ["natural_key"]).selectExpr(
             "*", f"{timeline.closing_run('row_hash', 'reg_date', since='0')} AS closed_in"
         )
         lasting = summarize(stored.where("hashes IS NOT NULL"), ["natural_key"], until="max(closed_in)")
         trails = trails.join(lasting, "natural_key", "left").selectExpr("*", "nvl(until, -1) AS stored_until")
-        rows = stored.unionByName(_winners(trails, timeline, content), allowMissingColumns=True)
+        rows = stored.unionByName(_winners(trails, timeline), allowMissingColumns=True)
 
     return rows.selectExpr(
         "natural_key",
@@ -137,7 +136,7 @@ def reconcile(current: DataFrame | None, records: DataFrame, runs: Sequence[Sigh
         f"closed_in = {timeline.never} AS is_current",
         f"coalesce({timeline.instant(timeline.last_confirmation())}, synced_at) AS synced_at",
         "reg_date",
-        *content,
+        "content",
         "run_no",
         "change",
         f"if(closed_in < {timeline.never} AND get(hashes, closed_in) IS NULL, closed_in, NULL) AS deleted_in",
@@ -155,7 +154,7 @@ def _trails(records: DataFrame, run_count: int, columns: Sequence[str]) -> DataF
     return trails.selectExpr("*", "trail.row_hash AS hashes")
 
 
-def _winners(trails: DataFrame, timeline: _Timeline, content: Sequence[str]) -> DataFrame:
+def _winners(trails: DataFrame, timeline: _Timeline) -> DataFrame:
     """One row per winner, classified by how long the rows that came before it stay current.
 
     ``stored_until`` is the run that closes the last stored row of the key. Until then a winner can only
@@ -170,7 +169,7 @@ def _winners(trails: DataFrame, timeline: _Timeline, content: Sequence[str]) ->
         .where(f"winner.row_hash <> '{UNREAD}'")
         .selectExpr(
             "natural_key",
-            *(f"winner.{name} AS {name}" for name in ("row_hash", "reg_date", *content)),
+            "winner.*",
             f"{timeline.instant('run_no')} AS valid_from",
             "CAST(NULL AS timestamp) AS valid_to",
             "CAST(NULL AS timestamp) AS synced_at",
@@ -186,7 +185,7 @@ def _winners(trails: DataFrame, timeline: _Timeline, content: Sequence[str]) ->
 
 def versions(reconciled: DataFrame) -> DataFrame:
     """The history rows that replace the ones given to ``reconcile``."""
-    return reconciled.where("change IS DISTINCT FROM 'touched'").drop("run_no", "change", "deleted_in")
+    return reconciled.where("change IS DISTINCT FROM 'touched'").selectExpr(*ENVELOPE, "content.*")
 
 
 def change_counts(run_count: int) -> Column:

@@ -23,7 +23,8 @@ NEWEST_FIRST = "valid_from DESC, payload DESC"
 
 def stack(tables: Mapping[str, DataFrame], label: str = "entity") -> DataFrame:
     """Put tables with the same columns below each other, with each one's name in a first column."""
-    return reduce(DataFrame.unionByName, (rows.selectExpr(f"'{name}' AS {label}", "*") for name, rows in tables.items()))
+    labelled = [rows.selectExpr(f"'{name}' AS {label}", "*") for name, rows in tables.items()]
+    return reduce(DataFrame.unionByName, labelled)
 
 
 def key_columns(history: DataFrame) -> list[str]:

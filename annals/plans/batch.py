@@ -93,7 +93,7 @@ class Batch(ExitStack):
                 f"coalesce(row_hash, '{UNREAD}') AS row_hash",
                 "struct(problem IS NULL, arrival) AS arrival",
             )
-            .drop("problem", "context")
+            .drop("problem", "reject")
         )
 
     def rejects(self) -> DataFrame | None:
@@ -111,8 +111,8 @@ class Batch(ExitStack):
             f"{run_id} + place - 1 AS error_id",
             f"{run_id} AS run_id",
             f"'{self.entity.name}' AS table_name",
-            f"'{self.entity.name} ' || context AS context",
-            "payload AS content",
+            f"'{self.entity.name} ' || reject.context AS context",
+            "reject.content",
             "current_timestamp() AS occurred_at",
         )
 

@@ -15,6 +15,7 @@ from annals import entities
 from annals.entities import Entity
 from annals.functions.fields import text, with_fields
 from annals.functions.redaction import Redaction
+from annals.operators.reconcile import ENVELOPE
 from annals.operators.versions import stack
 from annals.plans.sync import sync, sync_all
 from annals.runs import BACKFILL
@@ -99,7 +100,7 @@ def sync_minimis_typed(spark: SparkSession, data_dir: str, target_dir: str | Non
     The table keeps all source columns; the result shows who received how much.
     """
     history = _history(spark, data_dir, target_dir, entities.SMALL_AID)
-    return history.select(*history.columns[:7], "id_persona", "beneficiario", "ayuda_equivalente")
+    return history.select(*ENVELOPE, "id_persona", "beneficiario", "ayuda_equivalente")
 
 
 def sync_party_grants(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import MINYEAR
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from annals.entities import Entity
+from annals.functions import typed
 from annals.functions.fingerprints import RecordRules, fingerprint
 from annals.operators.groups import summarize
 from annals.plans.batch import Batch
@@ -19,18 +22,22 @@ from annals.sources.records import stage_typed
 
 @dataclass(frozen=True)
 class _Frame:
-    """A source whose one landed table is the caller's DataFrame."""
+    """A source whose one landed table is the caller's DataFrame, all of it one extract."""
 
+    extract_id: int
     newest_by: str | None
+    table: str = "rows"
 
     def stage(self, landed: Landed, rules: RecordRules) -> DataFrame:
-        rows = landed("rows")
-        if set(rows.columns) - {"extract_id", self.newest_by} == {"payload"}:
-            batch = staged(rows, fingerprint("payload", rules), f"struct({self.newest_by or 0}, payload)")
+        rows, extract_id = landed(self.table), F.lit(self.extract_id).cast("bigint")
+        # Remaining ties go by content, so that the same rows always give the same history.
+        order = typed.column(self.newest_by) if self.newest_by else F.lit(0)
+        arrival = F.struct(order, F.xxhash64(F.to_json(F.struct("*"))))
+        if set(rows.columns) - {self.newest_by} == {"payload"}:
+            texts = rows.select("payload", extract_id.alias("extract_id"), arrival.alias("arrival"))
+            batch = staged(texts, fingerprint("payload", rules), "arrival")
         else:
-            content = ", ".join(f"`{name}`" for name in rows.columns)
-            arrival = f"struct({self.newest_by or 0}, to_json(struct({content}))) AS arrival"
-            batch = stage_typed(rows.selectExpr("*", arrival), rules)
+            batch = stage_typed(rows, rows.columns, rules, extract_id, arrival)
         if self.newest_by:
             return batch
         keys = summarize(batch, ["extract_id", "natural_key"], differ="min(row_hash) <> max(row_hash)")
@@ -49,10 +56,10 @@ def sync_frame(
         newest_by: The column whose greatest value wins among records with one key. Without it, records
             that share a key must agree, or the run fails.
     """
-    entity = Entity(run.entity, _Frame(newest_by), rules, first_year=None if run.run_type == FULL else 1)
+    source = _Frame(run.extract_id, newest_by)
+    entity = Entity(run.entity, source, rules, first_year=None if run.run_type == FULL else MINYEAR)
     finished, pending = split_finished(target, entity, [run])
     if not pending:
         return finished[0]
-    extract = rows.selectExpr(f"{run.extract_id}L AS extract_id", "*")
-    with Batch(entity, pending, lambda: entity.source.stage(lambda _: extract, rules)) as batch:
+    with Batch(entity, pending, lambda: source.stage(lambda _: rows, rules)) as batch:
         return apply_batch(target, batch)[0]

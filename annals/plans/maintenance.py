@@ -31,18 +31,17 @@ def rehash_and_compact(history: DataFrame, ignored_fields: Sequence[str]) -> Dat
     new_hash = fingerprint("payload", RecordRules(ignored_fields=tuple(ignored_fields)))["row_hash"]
     rehashed = history.withColumn("row_hash", F.coalesce(new_hash, "row_hash"))
 
-    keys = OrderedGroups.of(history, "natural_key")
-    linked = keys.scan(
+    numbered = OrderedGroups.of(history, "natural_key").scan(
         rehashed,
         VERSION_ORDER,
         distinct=True,
         place=position(),
         previous_hash=previous("row_hash"),
         previous_end=previous("valid_to"),
+        then={"version_no": running_sum("if(row_hash = previous_hash AND valid_from = previous_end, 0, 1)")},
     )
-    opens = "if(row_hash = previous_hash AND valid_from = previous_end, 0, 1)"
     merged = summarize(
-        keys.scan(linked, VERSION_ORDER, version_no=running_sum(opens)),
+        numbered,
         ["natural_key", "version_no", "row_hash"],
         opening="min_by(struct(valid_from, reg_date, payload), place)",
         closing="max_by(struct(valid_to, is_current), place)",

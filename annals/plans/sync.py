@@ -77,17 +77,16 @@ def apply_batch(target: Target, batch: Batch) -> list[Outcome]:
     for run in batch.runs:
         target.log.started(run)
     try:
+        for run in batch.runs:
+            if error := batch.error(run):
+                target.log.failed(run, error)
         counters = _commit(target, history, batch)
     except Exception as trouble:
         for run in batch.runs:
             target.log.failed(run, f"{type(trouble).__name__}: {trouble}")
         raise
-    outcomes = [Outcome(run, counters.get(run), batch.error(run)) for run in batch.runs]
-    for outcome in outcomes:
-        if outcome.error is not None:
-            target.log.failed(outcome.run, outcome.error)
     _settle(target, batch.entity, history.head())
-    return outcomes
+    return [Outcome(run, counters.get(run), batch.error(run)) for run in batch.runs]
 
 
 def _commit(target: Target, history: HistoryTable, batch: Batch) -> dict[Run, Counters]:
@@ -146,6 +145,7 @@ def sync(
     the run in flight; that suits the long slices of a backfill.
     """
     outcomes, pending = split_finished(target, entity, runs)
+    # Even without a pending run there is one, empty, group: applying it creates the table.
     for group in list(batched(pending, 1 if one_by_one else MAX_RUNS_PER_PASS)) or [()]:
         with Batch.landed(landing, entity, group) as batch:
             outcomes += apply_batch(target, batch)

@@ -76,7 +76,9 @@ def minimis_rolling_totals(
         return f"sum({value}) OVER ({so_far}) - coalesce(sum({value}) OVER ({expired}), 0)"
 
     rolling = days.selectExpr(
-        *person_day, f"{in_period('awards')} AS rolling_count", f"CAST({in_period('aid')} AS decimal(38,2)) AS rolling_aid"
+        *person_day,
+        f"{in_period('awards')} AS rolling_count",
+        f"CAST({in_period('aid')} AS decimal(38,2)) AS rolling_aid",
     )
     totals = lookup(awards.drop("ayuda_equivalente"), rolling, person_day, "inner")
     return totals.selectExpr("*", f"rolling_aid > {ceiling} AS over_ceiling")
@@ -150,4 +152,5 @@ def beneficiary_identity_clusters(spark: SparkSession, data_dir: str) -> DataFra
     """Group the person ids that belong to one beneficiary, across all versions and both registers."""
     wanted = grant_fields("person_id", "beneficiary")
     grants = with_fields(read_table(spark, data_dir, "grant_history"), "payload", **wanted).select(*wanted)
-    return identity_clusters(grants.union(read_table(spark, data_dir, "minimis_rows").select("id_persona", "beneficiario")))
+    small = read_table(spark, data_dir, "minimis_rows").select("id_persona", "beneficiario")
+    return identity_clusters(grants.union(small))

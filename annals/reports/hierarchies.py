@@ -70,9 +70,10 @@ def region_budget_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     reached = nodes.selectExpr("description", "posexplode(reverse(path)) AS (height, region_id)")
     reach = summarize(reached, ["description", "region_id"], is_direct="min(height) = 0")
 
-    calls = current_rows(landing.table("call_history"), names=texts_of("regiones", "descripcion"), **call_fields("budget"))
+    region_names = texts_of("regiones", "descripcion")
+    calls = current_rows(landing.table("call_history"), names=region_names, **call_fields("budget"))
     named = calls.selectExpr("natural_key", "budget", "explode(array_distinct(names)) AS description")
-    # Joined this way, a region that no call reaches keeps one row, without a call.
+    # Every region also gets a row without a call, so that those which no call reaches are reported.
     pairs = named.join(reach, "description").unionByName(reach, allowMissingColumns=True)
     return summarize(
         summarize(pairs, ["region_id", "natural_key", "budget"], is_direct="any(is_direct)"),

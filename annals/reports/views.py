@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from annals.functions.dates import REQUEST_DAYS, WINDOW_DAYS, day_sql, lookback
+from annals.functions.dates import REQUEST_DAYS, WINDOW_DAYS, day_sql, lookback, within_days
 from annals.functions.fields import Field, day, flag, identifier, money, text, texts_of
 from annals.operators.groups import summarize
 from annals.operators.versions import current_rows
@@ -80,7 +80,7 @@ def reverified_keys(history: DataFrame, as_of: date, backfill_since: date) -> Da
     """The current keys that each window, and a backfill, would look at on ``as_of``, with their request."""
     starts = {name: lookback(name, as_of)[0] for name in WINDOW_DAYS} | {BACKFILL: backfill_since}
     ranges = ", ".join(f"'{name}', {day_sql(start)}" for name, start in starts.items())
-    reachable = history.where(f"is_current AND reg_date >= {day_sql(min(starts.values()))} AND reg_date < {day_sql(as_of)}")
+    reachable = within_days(history.where("is_current"), "reg_date", min(starts.values()), as_of - timedelta(1))
     return (
         reachable.select("natural_key", "reg_date")
         .distinct()

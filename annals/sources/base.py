@@ -10,9 +10,9 @@ A staged batch has one row per record, with these columns:
     Its fingerprint.
 ``problem``
     Null for a usable record. ``rejected`` marks an answer that is set aside, and comes with a
-    ``context``. Any other value fails the run, since a batch with holes would look like deletions.
-
-All further columns are the record's content: ``payload`` for JSON, or its own columns for typed rows.
+    ``reject`` for the error log. Any other value fails the run: holes in a batch look like deletions.
+``content``
+    A struct of what the history stores: ``payload`` for JSON, or the record's own columns for typed rows.
 """
 
 from __future__ import annotations
@@ -41,7 +41,10 @@ class Source(Protocol):
 
 
 def staged(rows: DataFrame, fingerprint: Column, arrival: str, *extra: str) -> DataFrame:
-    """Stage landed rows that hold their record in ``payload``."""
+    """Stage landed rows that hold their record in ``payload``, with further columns given as SQL.
+
+    Text that is no record is not kept, since no redaction policy can have been applied to it.
+    """
     return with_struct(rows, fingerprint).selectExpr(
         "extract_id",
         f"{arrival} AS arrival",
@@ -49,7 +52,7 @@ def staged(rows: DataFrame, fingerprint: Column, arrival: str, *extra: str) -> D
         "row_hash",
         "reg_date",
         "problem",
-        "coalesce(rewritten, payload) AS payload",
+        "struct(if(row_hash IS NULL, NULL, coalesce(rewritten, payload)) AS payload) AS content",
         *extra,
     )
 

@@ -57,14 +57,10 @@ class Details:
             fingerprints = fingerprint("payload", rules)
 
         is_reject = f"problem = '{NOT_OBJECT}'"
-        # An error page is no record, so a redaction policy cannot be applied to it.
         excerpt = "''" if rules.redaction else f"left(payload, {REJECT_EXCERPT})"
-        changes = {
-            "problem": F.expr(f"if({is_reject}, '{REJECTED}', problem)"),
-            "payload": F.expr(f"if({is_reject}, {excerpt}, payload)"),
-            "context": F.expr(f"if({is_reject}, '{self.parameter}=' || request_key, NULL)"),
-        }
+        reject = f"if({is_reject}, struct('{self.parameter}=' || request_key AS context, {excerpt} AS content), NULL)"
+        batch = staged(answers, fingerprints, "response_id", "request_key", f"{reject} AS reject")
         if self.protect_rejects:
-            changes["natural_key"] = F.when(F.expr(is_reject), key_of_value(asked)).otherwise(F.col("natural_key"))
-        batch = staged(answers, fingerprints, "response_id", "request_key").withColumns(changes)
-        return with_faults(batch.drop("request_key"), listed.where("request_key IS NULL"), "bad_listing")
+            batch = batch.withColumn("natural_key", F.nvl2("reject", key_of_value(asked), "natural_key"))
+        batch = batch.withColumn("problem", F.expr(f"if({is_reject}, '{REJECTED}', problem)")).drop("request_key")
+        return with_faults(batch, listed.where("request_key IS NULL"), "bad_listing")

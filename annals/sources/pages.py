@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from annals.functions.fields import array_length
 from annals.functions.fingerprints import FINGERPRINT, RecordRules, page_fingerprints
 from annals.operators.groups import first_rows, summarize
+from annals.operators.joins import lookup
 from annals.sources.base import Landed, with_faults
 
 _REQUEST = ("extract_id", "request_id")
@@ -30,7 +31,7 @@ class Pages:
             last_attempts(pages)
             .select("extract_id", "page_id", elements.alias("element_no", "record"))
             .selectExpr("extract_id", "struct(page_id, element_no) AS arrival", "record.*")
-            .withColumnRenamed("rewritten", "payload")
+            .selectExpr("* EXCEPT (rewritten)", "struct(rewritten AS payload) AS content")
         )
         return with_faults(records, request_completeness(pages).where("missing_pages > 0"), "missing_pages")
 
@@ -63,25 +64,14 @@ def request_completeness(pages: DataFrame) -> DataFrame:
         total_pages="max_by(total_pages, page_id)",
         elements="max_by(elements, page_id)",
     )
-    # Pages numbered at or beyond the expected count fill no gap. Since that count is at least a page's
-    # own claim, only the few pages that contradict themselves have to be compared with it one by one.
+    claims = summarize(counted, _REQUEST, expected_pages="coalesce(max(total_pages), 0)")
     requests = summarize(
-        counted,
+        lookup(counted, claims, _REQUEST),
         _REQUEST,
         attempts="sum(attempts)",
-        expected_pages="coalesce(max(total_pages), 0)",
-        within_claim="count_if(page_no >= 0 AND page_no < total_pages)",
-        beyond_claim="collect_list(if(page_no >= greatest(total_pages, 0), page_no, NULL))",
+        expected_pages="max(expected_pages)",
+        missing_pages="greatest(max(expected_pages), 0) - count_if(page_no >= 0 AND page_no < expected_pages)",
         unreadable_pages="count_if(elements IS NULL)",
         records="coalesce(sum(elements), 0)",
     )
-    present = "within_claim + size(filter(beyond_claim, page_no -> page_no < expected_pages))"
-    return requests.selectExpr(
-        *_REQUEST,
-        "attempts",
-        "expected_pages",
-        f"greatest(expected_pages, 0) - ({present}) AS missing_pages",
-        "unreadable_pages",
-        "records",
-        "missing_pages = 0 AND unreadable_pages = 0 AS is_complete",
-    )
+    return requests.selectExpr("*", "missing_pages = 0 AND unreadable_pages = 0 AS is_complete")

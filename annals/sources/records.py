@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from annals.functions import typed
 from annals.functions.batched import with_struct
 from annals.functions.fingerprints import BAD_DATE, RecordRules, fingerprint, tagged_fingerprint
 from annals.operators.joins import lookup
+from annals.operators.reconcile import ENVELOPE
 from annals.sources.base import Landed, staged, with_faults
 
 
@@ -71,19 +73,30 @@ class TypedRows:
     table: str
 
     def stage(self, landed: Landed, rules: RecordRules) -> DataFrame:
-        return stage_typed(landed(self.table).withColumnRenamed("record_id", "arrival").drop("fetched_at"), rules)
+        rows = landed(self.table)
+        return stage_typed(rows, content_columns(rows), rules, F.col("extract_id"), F.col("record_id"))
 
 
-def stage_typed(rows: DataFrame, rules: RecordRules) -> DataFrame:
-    """Stage rows whose columns, apart from ``extract_id`` and ``arrival``, are the record."""
+def content_columns(landed_rows: DataFrame) -> list[str]:
+    """The columns of a typed landed table that came from the source."""
+    return [name for name in landed_rows.columns if name not in ("record_id", "extract_id", "fetched_at")]
+
+
+def stage_typed(
+    rows: DataFrame, content: Sequence[str], rules: RecordRules, extract_id: Column, arrival: Column
+) -> DataFrame:
+    """Stage rows whose ``content`` columns are the record."""
     if rules.redaction:
         raise ValueError("redaction applies to JSON records; drop or replace typed columns with a select")
-    content = [name for name in rows.columns if name not in ("extract_id", "arrival")]
-    reg_date = f"try_cast(`{rules.date_field}` AS date)" if rules.date_field else "CAST(NULL AS date)"
+    if taken := set(content) & set(ENVELOPE):
+        raise ValueError(f"rename the columns that a history needs for itself: {sorted(taken)}")
+    reg_date = (typed.column(rules.date_field) if rules.date_field else F.lit(None)).try_cast("date")
     return rows.select(
-        "*",
+        extract_id.alias("extract_id"),
+        arrival.alias("arrival"),
         typed.natural_key(rows.schema, rules.key_fields).alias("natural_key"),
         typed.row_hash(rows.schema, set(content) - set(rules.ignored_fields)).alias("row_hash"),
-        F.expr(f"{reg_date} AS reg_date"),
-        F.expr(f"if({rules.date_field is not None} AND {reg_date} IS NULL, '{BAD_DATE}', NULL) AS problem"),
+        reg_date.alias("reg_date"),
+        F.when(reg_date.isNull() & bool(rules.date_field), BAD_DATE).alias("problem"),
+        F.struct(*map(typed.column, content)).alias("content"),
     )

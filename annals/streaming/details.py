@@ -89,8 +89,9 @@ def match_calls(
     answers = with_fields(
         responses.join(call_extracts, "extract_id", "left_semi"), "body", usable=is_object(), **call_fields("budget")
     )
-    events = answers.where("usable").selectExpr(*_LOOKUP, "fetched_at", "response_id AS row_id", "true AS is_answer", "budget")
-    events = events.union(listed.where("request_key IS NOT NULL").selectExpr(*_LOOKUP, "fetched_at", "record_id", "false", "NULL"))
+    event = [*_LOOKUP, "fetched_at"]
+    answered = answers.where("usable").selectExpr(*event, "response_id AS row_id", "true AS is_answer", "budget")
+    events = answered.union(listed.where("request_key IS NOT NULL").selectExpr(*event, "record_id", "false", "NULL"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         stored.append_once(batch.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)

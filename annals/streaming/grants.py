@@ -28,12 +28,16 @@ _VERSION_KEY = ["natural_key", "record_id"]
 
 def versions_of(sightings: DataFrame) -> DataFrame:
     """Turn all fetches of some keys into versions: one for each change of hash, in the order fetched."""
-    keys = OrderedGroups.of(sightings, "natural_key")
-    linked = keys.scan(
-        sightings, _FETCH_ORDER, distinct=True, previous_hash=previous("row_hash"), next_fetch=following("fetched_at")
+    numbered = OrderedGroups.of(sightings, "natural_key").scan(
+        sightings,
+        _FETCH_ORDER,
+        distinct=True,
+        previous_hash=previous("row_hash"),
+        next_fetch=following("fetched_at"),
+        then={"version_no": running_sum("if(row_hash = previous_hash, 0, 1)")},
     )
     versions = summarize(
-        keys.scan(linked, _FETCH_ORDER, version_no=running_sum("if(row_hash = previous_hash, 0, 1)")),
+        numbered,
         ["natural_key", "version_no", "row_hash", "reg_date"],
         opening="min(struct(fetched_at, record_id))",
         closing="max(struct(fetched_at, record_id, next_fetch))",
@@ -102,8 +106,8 @@ def stream_extract_sync(spark: SparkSession, data_dir: str, location: str | None
 
 def new_contents(records: DataFrame) -> DataFrame:
     """The stream of each key's contents, each only the first time that it is seen."""
-    keyed = with_struct(records.select("payload"), fingerprint("payload", GRANTS.rules)).where("natural_key IS NOT NULL")
-    contents = with_fields(keyed, "payload", **grant_fields("amount"))
+    keyed = with_struct(records.select("payload"), fingerprint("payload", GRANTS.rules))
+    contents = with_fields(keyed.where("natural_key IS NOT NULL"), "payload", **grant_fields("amount"))
     return first_arrivals(contents.select("natural_key", "row_hash", "reg_date", "amount"), "natural_key", "row_hash")
 
 
@@ -162,7 +166,8 @@ def total_calls(records: DataFrame, location: str) -> DataStreamWriter:
     def process(batch: DataFrame, batch_id: int) -> None:
         keyed = with_natural_key(batch, "id", **grant_fields("amount")).where("natural_key IS NOT NULL")
         newest = first_rows(keyed, ["natural_key"], "fetched_at DESC, record_id DESC")
-        with cached(newest.selectExpr("natural_key", "struct(fetched_at, record_id, call_code, amount) AS record")) as arrived:
+        record = "struct(fetched_at, record_id, call_code, amount) AS record"
+        with cached(newest.selectExpr("natural_key", record)) as arrived:
             known = arrived.limit(0) if latest.step() is None else latest.read(matching=arrived.select("natural_key"))
             pairs = arrived.join(known.toDF("natural_key", "replaced"), "natural_key", "left")
             changes = pairs.where("replaced IS NULL OR record > replaced")
