@@ -27,7 +27,7 @@ def call(row):
     return Call(b.as_text(field("codigoConvocatoria")), b.as_money(field("presupuestoTotal")), b.as_flag(field("abierto")))
 
 
-def current_grants(t):
+def latest_grants(t):
     return [grant(row) for row in b.current(t.grant_history)]
 
 
@@ -136,14 +136,14 @@ def tally(grants):
 
 def call_budget_use(t):
     budgets = {call(row).code: call(row).budget for row in sorted(b.current(t.call_history), key=b.age)}
-    grants = b.grouped(current_grants(t), lambda g: g.call)
+    grants = b.grouped(latest_grants(t), lambda g: g.call)
     for code in (budgets.keys() | grants.keys()) - {None}:
         budget, counts = budgets.get(code), tally(grants[code])
         yield code, code in budgets, budget, *counts, float(counts[2]) / float(budget) if budget and budget > 0 else None
 
 
 def top_beneficiaries(t):
-    usable = [g for g in current_grants(t) if None not in (g.person, g.awarded, g.aid)]
+    usable = [g for g in latest_grants(t) if None not in (g.person, g.awarded, g.aid)]
     for league, grants in b.grouped(usable, lambda g: (g.awarded.year, g.level)).items():
         persons = b.grouped(grants, lambda g: g.person)
         totals = sorted((-b.added(g.aid for g in own), person) for person, own in persons.items())
@@ -167,7 +167,7 @@ def small_awards(t):
 
 
 def cross_register_totals(t):
-    dated = [g for g in current_grants(t) if None not in (g.person, g.awarded)]
+    dated = [g for g in latest_grants(t) if None not in (g.person, g.awarded)]
     grants = b.grouped(dated, lambda g: (g.person, g.awarded.year))
     small = b.grouped(small_awards(t), lambda row: (row.id_persona, row.fecha_concesion.year))
     for key in grants.keys() | small.keys():

@@ -15,7 +15,7 @@ from annals.models.registrations import forecast_daily, forecast_daily_registrat
 from annals.reports import sketches
 from tests.brute_force import basics as b
 from tests.brute_force.audits import grant_hash
-from tests.brute_force.reports import current_grants, grant
+from tests.brute_force.reports import grant, latest_grants
 from tests.helpers import rows_of, write_tables
 
 
@@ -50,7 +50,7 @@ def test_distinct_beneficiaries(spark, any_size):
 
 
 def test_amount_quantiles(spark, any_size):
-    priced = [g for g in current_grants(any_size) if g.amount is not None]
+    priced = [g for g in latest_grants(any_size) if g.amount is not None]
     exact = b.grouped(priced, lambda g: (g.instrument, g.awarded and g.awarded.year))
     estimates = rows_of(sketches.approx_amount_quantiles(spark, any_size.folder))
     assert Counter(row[:2] for row in estimates) == Counter(exact.keys())
@@ -130,7 +130,7 @@ def test_forecast_beats_the_recent_mean(spark, large):
 
 def test_forecast_does_not_look_ahead(spark):
     first_day = date(2025, 3, 1)
-    past = [("fading", first_day - timedelta(back), back) for back in range(60, 90)]
+    past = [("fading", first_day - timedelta(back), back) for back in range(150, 180)]
     future = [("fading", first_day, 1000), ("new", first_day, 5)]
     blind, sighted = (
         rows_of(forecast_daily(spark.createDataFrame(rows, "series string, day date, n bigint"), "series", first_day, 28))

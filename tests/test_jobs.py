@@ -28,7 +28,7 @@ JOBS = {
     for model, modules in MODELS.items()
     for module in modules
     for name, job in inspect.getmembers(module, inspect.isfunction)
-    if hasattr(model, name) and job is not views.current_grants
+    if hasattr(model, name) and "data_dir" in inspect.signature(job).parameters
 }
 
 ANY_LAYOUT = {"payload": lambda text: basics.canonical(basics.parsed(text))}
