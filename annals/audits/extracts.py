@@ -18,6 +18,7 @@ from annals.operators.versions import stack
 from annals.session import materialize
 from annals.sources.base import REJECTED
 from annals.sources.pages import request_completeness, unpack_pages
+from annals.sources.records import content_columns
 from annals.sources.tables import Landing, read_table
 
 # The fields that a call's listing record and its details share, and where each lies in the details.
@@ -56,7 +57,7 @@ def canonical_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key, canonical text and hash of every small-aid row, computed from its columns in the JVM."""
     rows = read_table(spark, data_dir, SMALL_AID.source.table)
-    content = rows.drop("record_id", "extract_id", "fetched_at").columns
+    content = content_columns(rows)
     texts = rows.select(
         "record_id",
         typed.natural_key(rows.schema, SMALL_AID.rules.key_fields).alias("natural_key"),
@@ -95,7 +96,7 @@ def stage_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     # Stored once, because both the rows and the verdicts on their extracts need the costly fingerprints.
     staged = materialize(fingerprinted_grants(records).distinct(), "staged-grants")
     failing = staged.where("problem IS NOT NULL").selectExpr("extract_id", "true AS run_fails").distinct()
-    return lookup(staged, failing, ["extract_id"]).fillna({"run_fails": False})
+    return lookup(staged, materialize(failing, "failing-extracts"), ["extract_id"]).fillna({"run_fails": False})
 
 
 def dedupe_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,10 @@ from annals.session import materialize
 
 # Session setting: a group with more rows than this is scanned in pieces, by several tasks.
 MAX_GROUP_ROWS = "spark.annals.maxGroupRows"
-_DEFAULT_MAX_GROUP_ROWS = 100_000
+_DEFAULT_MAX_GROUP_ROWS = 20_000
 
-# Pieces are dealt out to tasks by hash, which is even only if there are more than a handful.
+# The size of a piece. There are always some more, since they are dealt out to tasks by hash.
+_PIECE_ROWS = 500_000
 _SPARE_PIECES = 24
 
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -160,7 +161,7 @@ class OrderedGroups:
         (size,) = crowded.selectExpr("sum(_size)").first()
         if size is None:
             return cls(keys)
-        return cls(keys, materialize(crowded.drop("_size"), "crowded-groups"), size // limit + _SPARE_PIECES)
+        return cls(keys, materialize(crowded.drop("_size"), "crowded-groups"), size // _PIECE_ROWS + _SPARE_PIECES)
 
     def split_by(self, column: str) -> OrderedGroups:
         """The same groups, each divided further by a column."""

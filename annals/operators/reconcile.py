@@ -27,7 +27,9 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from annals.functions import typed
 from annals.functions.dates import day_sql, instant_sql
 from annals.operators.groups import summarize
 from annals.operators.joins import lookup
@@ -38,11 +40,19 @@ ENVELOPE = ("natural_key", "row_hash", "valid_from", "valid_to", "is_current", "
 CHANGES = ("inserted", "updated", "touched", "soft_deleted")
 
 # As a record's row_hash: the key is known to exist but its content is not, so its rows stay as they are.
-UNREAD = ""
+UNREAD = "(unread)"
 
 # Bounds the length of a trail, and so the size of a row.
 MAX_RUNS_PER_PASS = 32
 
+# A winner that only touches is counted, but is no row of the history.
+_IS_VERSION = "change IS DISTINCT FROM 'touched'"
+
+# A stored row, in the form in which it can share an array with its key's winners.
+_STORED_ROW = """array(struct(
+    row_hash, reg_date, content, valid_from, valid_to, synced_at,
+    int(NULL) AS run_no, string(NULL) AS change, stored_until AS closed_in))"""
+
 
 @dataclass(frozen=True)
 class Scope:
@@ -98,16 +108,20 @@ def _array(elements) -> str:
     return f"array({', '.join(elements)})"
 
 
-def reconcile(current: DataFrame | None, records: DataFrame, runs: Sequence[Sighting]) -> DataFrame:
+def reconcile(
+    current: DataFrame | None, records: DataFrame, runs: Sequence[Sighting], unique_keys: bool = False
+) -> DataFrame:
     """Apply consecutive runs to the current rows of a history.
 
     Args:
         current: The stored current rows, or ``None`` for an empty history. A key may have several;
             each meets its own fate, and stored hashes are trusted.
-        records: ``natural_key``, ``row_hash``, ``reg_date``, a struct of the ``content`` columns,
+        records: ``natural_key``, ``row_hash``, ``reg_date``, a struct of the ``content`` columns (see ``conform``),
             ``run_no`` (an index into ``runs``) and ``arrival``. Of a key's records in one run, the one
             with the greatest ``arrival`` wins. Equal hashes must imply equal registration dates.
         runs: The runs, oldest first.
+        unique_keys: It is known that no key has several current rows, so a single join will do.
+            A history that has this property keeps it.
 
     Returns:
         The envelope and ``content`` of every row of ``current`` and of every winner, with three more columns:
@@ -115,35 +129,39 @@ def reconcile(current: DataFrame | None, records: DataFrame, runs: Sequence[Sigh
         Pass the result to ``versions`` for the rows to store, and aggregate it with ``change_counts``.
     """
     timeline = _Timeline(runs)
-    trails = _trails(records, len(runs), ["row_hash", "reg_date", "content"])
+    trails = _trails(records, len(runs), "row_hash", "reg_date", "content")
     if current is None:
-        rows = _winners(trails.selectExpr("*", "-1 AS stored_until"), timeline)
-    else:
-        hashes = _trails(records, len(runs), ["row_hash"]).drop("trail")
-        packed = current.selectExpr(*ENVELOPE, f"struct(* EXCEPT ({', '.join(ENVELOPE)})) AS content")
-        stored = lookup(packed, hashes, ["natural_key"]).selectExpr(
-            "*", f"{timeline.closing_run('row_hash', 'reg_date', since='0')} AS closed_in"
-        )
-        lasting = summarize(stored.where("hashes IS NOT NULL"), ["natural_key"], until="max(closed_in)")
-        trails = trails.join(lasting, "natural_key", "left").selectExpr("*", "nvl(until, -1) AS stored_until")
-        rows = stored.unionByName(_winners(trails, timeline), allowMissingColumns=True)
-
-    return rows.selectExpr(
-        "natural_key",
-        "row_hash",
-        "valid_from",
-        f"coalesce({timeline.instant('closed_in')}, valid_to) AS valid_to",
-        f"closed_in = {timeline.never} AS is_current",
-        f"coalesce({timeline.instant(timeline.last_confirmation())}, synced_at) AS synced_at",
-        "reg_date",
-        "content",
-        "run_no",
-        "change",
-        f"if(closed_in < {timeline.never} AND get(hashes, closed_in) IS NULL, closed_in, NULL) AS deleted_in",
-    )
+        return _fates(_with_winners(trails, timeline, stored_until="-1"), timeline, "winners")
+
+    stored = _packed(current, records.schema["content"].dataType)
+    closing = timeline.closing_run("row_hash", "reg_date", since="0")
+    if unique_keys:
+        pairs = stored.join(trails, "natural_key", "full")
+        pairs = _with_winners(pairs, timeline, stored_until=f"if(row_hash IS NULL, -1, {closing})")
+        return _fates(pairs, timeline, f"concat({_STORED_ROW}, winners)")
+
+    # The stored rows meet only the hashes, so a key with a great many of them can be split over tasks.
+    hashes = _trails(records, len(runs), "row_hash").drop("trail")
+    stored = lookup(stored, hashes, ["natural_key"]).selectExpr("*", f"{closing} AS stored_until")
+    lasting = summarize(stored.where("hashes IS NOT NULL"), ["natural_key"], until="max(stored_until)")
+    trails = _with_winners(trails.join(lasting, "natural_key", "left"), timeline, stored_until="nvl(until, -1)")
+    return _fates(stored, timeline, _STORED_ROW).unionByName(_fates(trails, timeline, "winners"))
+
+
+def _packed(history: DataFrame, content: StructType) -> DataFrame:
+    """History rows with their content in one struct, so that its names can clash with nothing."""
+    members = [
+        typed.column(field.name) if field.name in history.columns else F.lit(None).cast(field.dataType)
+        for field in content
+    ]
+    return history.select(*ENVELOPE, _struct(dict(zip(content.names, members, strict=True))).alias("content"))
+
 
+def _struct(members: dict[str, Column]) -> Column:
+    return F.struct(*(member.alias(name) for name, member in members.items()))
 
-def _trails(records: DataFrame, run_count: int, columns: Sequence[str]) -> DataFrame:
+
+def _trails(records: DataFrame, run_count: int, *columns: str) -> DataFrame:
     """Each key's ``trail`` of winners, with the given columns, and their ``hashes``.
 
     Partial aggregation leaves each task one row per key, however often a record is repeated.
@@ -154,38 +172,55 @@ def _trails(records: DataFrame, run_count: int, columns: Sequence[str]) -> DataF
     return trails.selectExpr("*", "trail.row_hash AS hashes")
 
 
-def _winners(trails: DataFrame, timeline: _Timeline) -> DataFrame:
-    """One row per winner, classified by how long the rows that came before it stay current.
+def _with_winners(trails: DataFrame, timeline: _Timeline, stored_until: str) -> DataFrame:
+    """Add each trail's ``winners`` in the form of ``_STORED_ROW``, classified by the rows that came before.
 
-    ``stored_until`` is the run that closes the last stored row of the key. Until then a winner can only
-    touch stored rows; from then on each winner leaves a version with its own hash and date current.
+    ``stored_until`` is SQL for the run that closes the key's last stored row, or -1 without one. Until then
+    a winner can only touch stored rows. From then on each winner leaves a version with its own hash and
+    date current, and ``closings`` tells for how long.
     """
     closing = timeline.closing_run("winner.row_hash", "winner.reg_date", since="i + 1")
     closings = f"transform(trail, (winner, i) -> if(i >= stored_until AND hashes[i] <> '{UNREAD}', {closing}, NULL))"
-    earlier_until = "greatest(stored_until, array_max(slice(closings, 1, run_no)))"
+    earlier_until = "greatest(stored_until, array_max(slice(closings, 1, i)))"
+    winners = f"""transform(trail, (winner, i) -> struct(
+        winner.row_hash AS row_hash,
+        winner.reg_date AS reg_date,
+        winner.content AS content,
+        {timeline.instant("i")} AS valid_from,
+        timestamp(NULL) AS valid_to,
+        timestamp(NULL) AS synced_at,
+        i AS run_no,
+        CASE sign({earlier_until} - i) WHEN 1 THEN 'touched' WHEN 0 THEN 'updated' ELSE 'inserted' END AS change,
+        closings[i] AS closed_in))"""
     return (
-        trails.selectExpr("*", f"{closings} AS closings")
-        .selectExpr("natural_key", "hashes", "stored_until", "closings", "posexplode(trail) AS (run_no, winner)")
-        .where(f"winner.row_hash <> '{UNREAD}'")
-        .selectExpr(
-            "natural_key",
-            "winner.*",
-            f"{timeline.instant('run_no')} AS valid_from",
-            "CAST(NULL AS timestamp) AS valid_to",
-            "CAST(NULL AS timestamp) AS synced_at",
-            "hashes",
-            "run_no",
-            f"""CASE sign({earlier_until} - run_no)
-                    WHEN 1 THEN 'touched' WHEN 0 THEN 'updated' ELSE 'inserted'
-                END AS change""",
-            "if(change = 'touched', NULL, closings[run_no]) AS closed_in",
-        )
+        trails.selectExpr("*", f"{stored_until} AS stored_until")
+        .selectExpr("*", f"{closings} AS closings")
+        .selectExpr("*", f"nvl(filter({winners}, winner -> winner.row_hash <> '{UNREAD}'), array()) AS winners")
+    )
+
+
+def _fates(keys: DataFrame, timeline: _Timeline, rows: str) -> DataFrame:
+    """Unnest each key's array of ``rows``, and end each row's span with the run that it is ``closed_in``."""
+    is_deleted = f"closed_in < {timeline.never} AND get(hashes, closed_in) IS NULL AND {_IS_VERSION}"
+    unnested = keys.selectExpr("natural_key", "hashes", f"inline({rows})").where("row_hash IS NOT NULL")
+    return unnested.selectExpr(
+        "natural_key",
+        "row_hash",
+        "valid_from",
+        f"coalesce({timeline.instant('closed_in')}, valid_to) AS valid_to",
+        f"closed_in = {timeline.never} AS is_current",
+        f"coalesce({timeline.instant(timeline.last_confirmation())}, synced_at) AS synced_at",
+        "reg_date",
+        "content",
+        "run_no",
+        "change",
+        f"if({is_deleted}, closed_in, NULL) AS deleted_in",
     )
 
 
 def versions(reconciled: DataFrame) -> DataFrame:
     """The history rows that replace the ones given to ``reconcile``."""
-    return reconciled.where("change IS DISTINCT FROM 'touched'").selectExpr(*ENVELOPE, "content.*")
+    return reconciled.where(_IS_VERSION).selectExpr(*ENVELOPE, "content.*")
 
 
 def change_counts(run_count: int) -> Column:
@@ -201,3 +236,21 @@ def change_counts(run_count: int) -> Column:
 def empty_history(records: DataFrame) -> DataFrame:
     """A history without rows, in the columns that these records would give it."""
     return versions(reconcile(None, records.limit(0), [Sighting(datetime.now(UTC))]))
+
+
+def conform(records: DataFrame, history: StructType) -> DataFrame:
+    """Give the records' ``content`` all of a history's content columns, null where they lack one, and then its own.
+
+    Raises:
+        TypeError: A column has changed its type, so that the files already written could not be read with it.
+    """
+    given = records.schema["content"].dataType
+    stored = {field.name: field.dataType for field in history if field.name not in ENVELOPE}
+    changed = [f.name for f in given if stored.get(f.name, f.dataType).simpleString() != f.dataType.simpleString()]
+    if changed:
+        raise TypeError(f"columns {changed} have another type in the history; cast them to it")
+    if given.names == list(stored):
+        return records
+    columns = {name: F.lit(None).cast(kind) for name, kind in stored.items()}
+    columns |= {name: F.col("content")[name] for name in given.names}
+    return records.withColumn("content", _struct(columns))

@@ -25,6 +25,11 @@ from annals.sources.tables import Landing
 # Fields of a grant that the source rewrites without the grant having changed.
 NOISY_GRANT_FIELDS = ("urlBR", "observaciones")
 
+# Hides who received a grant. The secret is no secret: it serves only for trying the policy out.
+TRIAL_REDACTION = Redaction(
+    drop=("urlBR",), blank=("idPersona",), pseudonymize=("beneficiario",), secret="mirror-test-secret"
+)
+
 
 def adopt_history(target: Target, entity: Entity, stored: DataFrame) -> None:
     """Start an entity's table from a history that was kept elsewhere, unless the target already has one."""
@@ -146,12 +151,14 @@ def sync_ignoring_fields(
 
 
 def sync_grants_redacted(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None, *, redaction: Redaction
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, redaction: Redaction = TRIAL_REDACTION
 ) -> DataFrame:
     """Version grants after redacting them, so that the target never holds a beneficiary's identity.
 
     The result also shows each version's ``pseudonym``, by which grants can still be grouped.
     """
+    if target_dir and redaction.secret == TRIAL_REDACTION.secret:
+        raise ValueError("a lasting target needs a redaction with a secret of its own")
     history = _history(spark, data_dir, target_dir, entities.GRANTS.with_rules(redaction=redaction))
     return with_fields(history, "payload", pseudonym=text("beneficiario"))
 

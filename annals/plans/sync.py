@@ -22,13 +22,14 @@ from itertools import batched
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Observation, SparkSession
+from pyspark.sql.types import StructType
 
 from annals.entities import Entity
 from annals.functions.dates import from_micros
-from annals.operators.reconcile import MAX_RUNS_PER_PASS, change_counts, empty_history, reconcile, versions
+from annals.operators.reconcile import MAX_RUNS_PER_PASS, change_counts, conform, empty_history, reconcile, versions
 from annals.plans.batch import Batch
 from annals.runs import Counters, Outcome, Run
-from annals.sinks.history import HistoryTable
+from annals.sinks.history import HistoryTable, has_unique_keys
 from annals.sinks.table import Commit, Draft
 from annals.sinks.target import Target
 from annals.sources.tables import Landing
@@ -52,10 +53,11 @@ class Merge:
 def merge(history: HistoryTable, batch: Batch) -> Merge:
     """Reconcile the sound runs of a batch with the parts of the history that they can affect."""
     base = history.head()
-    records = batch.records()
+    records = conform(batch.records(), StructType.fromJson(base.schema)) if base.schema else batch.records()
     sightings = [batch.entity.sighting(run) for run in batch.sound_runs]
     affected = history.affected_parts(base, records, [sighting.scope for sighting in sightings])
-    reconciled = reconcile(history.read(base, affected) if affected else None, records, sightings)
+    current = history.read(base, affected) if affected else None
+    reconciled = reconcile(current, records, sightings, has_unique_keys(base))
 
     # The counters are gathered by the tasks that write, which saves a second pass.
     observed = Observation()
@@ -92,7 +94,7 @@ def apply_batch(target: Target, batch: Batch) -> list[Outcome]:
 def _commit(target: Target, history: HistoryTable, batch: Batch) -> dict[Run, Counters]:
     if not batch.sound_runs:
         if not history.head().number:
-            history.replace(empty_history(batch.records()))
+            history.append(empty_history(batch.records()))
         return {}
     merged = merge(history, batch)
     rejects = batch.rejects()
@@ -100,7 +102,7 @@ def _commit(target: Target, history: HistoryTable, batch: Batch) -> dict[Run, Co
         "runs": [(run.extract_id, run.run_type, run.run_id, counts) for run, counts in merged.counters.items()],
         "rejects": None if rejects is None else asdict(target.errors.write(rejects)),
     }
-    history.publish(merged.draft, merged.base, merged.replacing, receipt=receipt)
+    history.publish(merged.draft, merged.base, merged.replacing, has_unique_keys(merged.base), receipt=receipt)
     return merged.counters
 
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from annals.operators.joins import lookup
 from annals.operators.reconcile import Scope
-from annals.sinks.table import Commit, Table
+from annals.sinks.table import Commit, Draft, Table
 
 _CURRENT = "current-"
 _UNDATED = "undated"
@@ -29,6 +29,12 @@ class HistoryTable(Table):
         name = f"coalesce(left(string(reg_date), {_PERIOD_LENGTHS[period]}), '{_UNDATED}')"
         super().__init__(spark, location, part=f"if(is_current, '{_CURRENT}' || {name}, 'closed')")
 
+    def publish(
+        self, draft: Draft, base: Commit, replacing: Collection[str] = (), unique_keys: bool = False, **note
+    ) -> None:
+        """As for any table. With ``unique_keys`` the writer vouches that no key has several current rows."""
+        super().publish(draft, base, replacing, unique_keys=unique_keys, **note)
+
     def current(self) -> DataFrame:
         """The current rows, without opening any file of closed ones."""
         head = self.head()
@@ -54,6 +60,11 @@ def current_parts(commit: Commit) -> set[str]:
     return {part for part in commit.parts if part.startswith(_CURRENT)}
 
 
+def has_unique_keys(commit: Commit) -> bool:
+    """Whether no key can have several current rows, which is so if nothing but syncs wrote the history."""
+    return not commit.parts or commit.note["unique_keys"]
+
+
 def _reaches(scope: Scope, part: str) -> bool:
     period = part.removeprefix(_CURRENT)
     if scope.everything or period == _UNDATED or not (scope.first_day and scope.last_day):

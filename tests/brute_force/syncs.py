@@ -1,5 +1,6 @@
 """Syncs, applied one run and one key at a time."""
 
+import hmac
 from collections import Counter, defaultdict, namedtuple
 from dataclasses import astuple, dataclass
 from datetime import date, timedelta
@@ -230,6 +231,19 @@ def sync_ignoring_fields(t):
     return Mirror(t, without_noise).rows(b.GRANTS)
 
 
+def sync_grants_redacted(t):
+    def redacted(record):
+        value = {name: member for name, member in b.parsed(record.payload).items() if name != "urlBR"}
+        name = b.as_text(value.get("beneficiario"))
+        value |= dict.fromkeys(value.keys() & {"idPersona", "beneficiario"})
+        if name is not None:
+            # The secret is made up for trials.
+            value["beneficiario"] = hmac.new(b"mirror-test-secret", name.encode(), "sha256").hexdigest()
+        return record._replace(hash=b.hash_of(value), payload=b.canonical(value))
+
+    return [(*row, b.parsed(row[-1]).get("beneficiario")) for row in Mirror(t, redacted).rows(b.GRANTS)]
+
+
 def stream_extract_sync(t):
     return Mirror(t).rows(b.GRANTS)
 

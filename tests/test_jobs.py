@@ -36,6 +36,7 @@ LOOSE_COLUMNS = {
     "sync_state_aid_pages": ANY_LAYOUT,
     "sync_swept_catalogs": ANY_LAYOUT,
     "sync_plan_details": ANY_LAYOUT,
+    "sync_grants_redacted": ANY_LAYOUT,
     "sync_minimis_typed": {"row_hash": bool},
     "write_run_log": {"occurred_at": lambda _: None, "error": bool},
 }
