@@ -195,36 +195,30 @@ class OrderedGroups:
         crowded = lookup(rows, self.crowded, self.crowded.columns, "left_semi")
         pieces = self._cut(crowded.distinct() if distinct else crowded, order)
         for phase in phases:
-            pieces = self._scan_pieces(pieces, order, phase)
+            pieces = _scan_pieces(pieces, order, phase)
         return ordinary.unionByName(pieces.drop("_piece"))
 
     def _cut(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Number ranges of the sort order as ``_piece``. They are stored, so every read sees the same bounds."""
+        """Name each group's ranges of the sort order in ``_piece``, and deal the pieces out to tasks."""
         ranges = rows.repartitionByRange(self.pieces, *self.keys, *map(_sort_column, order))
-        return materialize(ranges.selectExpr("*", "spark_partition_id() AS _piece"), "group-pieces")
-
-    def _scan_pieces(self, pieces: DataFrame, order: Sequence[str], steps: Mapping[str, Step]) -> DataFrame:
-        piece_keys = [*self.keys, "_piece"]
-        window = _window(piece_keys, order)
-        local = pieces.selectExpr("*", f"row_number() OVER ({window}) AS _n", *_within(steps, window))
-
-        summaries = {f"_summary_{name}": step.summary.format(local=name) for name, step in steps.items()}
-        across = _window(self.keys, ["_piece"])
-        inherited = summarize(local, piece_keys, _size="count(*)", **summaries).selectExpr(
-            *piece_keys,
-            "_size",
-            *(
-                f"{step.across.format(summary=f'_summary_{name}', w=across)} AS _inherited_{name}"
-                for name, step in steps.items()
-            ),
-        )
-        return lookup(local, inherited, piece_keys).selectExpr(
-            *pieces.columns,
-            *(
-                f"{step.combined.format(local=name, inherited=f'_inherited_{name}')} AS {name}"
-                for name, step in steps.items()
-            ),
-        )
+        # The bounds come from a sample. Storing the ranges makes every later read see the same ones.
+        stored = materialize(ranges.selectExpr("*", "spark_partition_id() AS _range"), "group-pieces")
+        piece = f"struct(struct({', '.join(self.keys)}) AS owner, _range) AS _piece"
+        return stored.selectExpr("* EXCEPT (_range)", piece).repartition(self.pieces, "_piece")
+
+
+def _scan_pieces(pieces: DataFrame, order: Sequence[str], steps: Mapping[str, Step]) -> DataFrame:
+    window = _window(["_piece"], order)
+    local = pieces.selectExpr("*", f"row_number() OVER ({window}) AS _n", *_within(steps, window))
+
+    summaries, inherited, combined = {}, [], []
+    for name, step in steps.items():
+        summaries[f"_summary_{name}"] = step.summary.format(local=name)
+        across = step.across.format(summary=f"_summary_{name}", w=_window(["_piece.owner"], ["_piece._range"]))
+        inherited.append(f"{across} AS _inherited_{name}")
+        combined.append(f"{step.combined.format(local=name, inherited=f'_inherited_{name}')} AS {name}")
+    heritage = summarize(local, ["_piece"], _size="count(*)", **summaries).selectExpr("_piece", "_size", *inherited)
+    return local.join(heritage, "_piece").selectExpr(*pieces.columns, *combined)
 
 
 def _window(keys: Sequence[str], order: Sequence[str]) -> str:

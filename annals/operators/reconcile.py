@@ -169,7 +169,7 @@ def _trails(records: DataFrame, run_count: int, *columns: str) -> DataFrame:
     record = f"struct({', '.join(columns)})"
     winners = _array(f"max_by({record}, arrival) FILTER (WHERE run_no = {n})" for n in range(run_count))
     trails = summarize(records.where("natural_key IS NOT NULL"), ["natural_key"], trail=winners)
-    return trails.selectExpr("*", "trail.row_hash AS hashes")
+    return trails.selectExpr("*", "transform(trail, winner -> winner.row_hash) AS hashes")
 
 
 def _with_winners(trails: DataFrame, timeline: _Timeline, stored_until: str) -> DataFrame:
@@ -195,14 +195,14 @@ def _with_winners(trails: DataFrame, timeline: _Timeline, stored_until: str) ->
     return (
         trails.selectExpr("*", f"{stored_until} AS stored_until")
         .selectExpr("*", f"{closings} AS closings")
-        .selectExpr("*", f"nvl(filter({winners}, winner -> winner.row_hash <> '{UNREAD}'), array()) AS winners")
+        .selectExpr("*", f"coalesce({winners}, array()) AS winners")
     )
 
 
 def _fates(keys: DataFrame, timeline: _Timeline, rows: str) -> DataFrame:
-    """Unnest each key's array of ``rows``, and end each row's span with the run that it is ``closed_in``."""
+    """Unnest the filled places of each key's array of ``rows``, and end each span where it is ``closed_in``."""
     is_deleted = f"closed_in < {timeline.never} AND get(hashes, closed_in) IS NULL AND {_IS_VERSION}"
-    unnested = keys.selectExpr("natural_key", "hashes", f"inline({rows})").where("row_hash IS NOT NULL")
+    unnested = keys.selectExpr("natural_key", "hashes", f"inline(filter({rows}, one -> one.row_hash <> '{UNREAD}'))")
     return unnested.selectExpr(
         "natural_key",
         "row_hash",

@@ -60,13 +60,15 @@ def overlap_join(
     With ``keep_unmatched`` every left row appears at least once, and may also appear with nulls on the
     right even though it has a match. That suits callers that go on to pick one best row.
     """
-    left_cells = _on_grids(left, grids, "_l_", *left_span)
-    right_cells = _on_grids(right, grids, "_r_", *right_span)
-    shared = [*keys, "_width", "_cell"]
+    # Two spans that have both risen above their own grid have met before. Lanes keep them apart.
+    left_cells = _on_grids(left, grids, "_l_", *left_span).selectExpr("*", "_l_rise > 0 AS _lane")
+    right_cells = _on_grids(right, grids, "_r_", *right_span).selectExpr(
+        "*", "explode(if(_r_rise > 0, array(false), array(false, true))) AS _lane"
+    )
+    shared = [*keys, "_width", "_cell", "_lane"]
     right_cells = right_cells.withColumnsRenamed({name: f"_r_{name}" for name in shared})
     condition = [
         *(f"{name} = _r_{name}" for name in shared),
-        "least(_l_rise, _r_rise) = 0",
         "greatest(_l_first, _r_first) <= least(_l_last, _r_last)",
         "greatest(_l_first, _r_first) DIV _width = _cell",
     ]
