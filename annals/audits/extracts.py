@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from annals.entities import CALLS, DETAIL_ENTITIES, ENTITIES, GRANTS, SMALL_AID, STATE_AID, is_among
 from annals.functions import fields, typed
-from annals.functions.batched import with_struct
+from annals.functions.columns import with_struct
 from annals.functions.fingerprints import canonical_form, fingerprint, with_natural_key
 from annals.functions.structure import path_differences, shape
 from annals.operators.groups import first_rows, summarize

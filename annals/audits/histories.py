@@ -120,7 +120,7 @@ def change_lags(history: DataFrame) -> DataFrame:
 
 
 def change_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how long after registration grants arrive, change or vanish, to judge which windows pay."""
+    """Measure how long after registration grants arrive, change or vanish, to see which windows pay."""
     return change_lags(read_table(spark, data_dir, "grant_history"))
 
 

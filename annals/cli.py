@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import pkgutil
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
@@ -42,6 +43,11 @@ def _parser() -> argparse.ArgumentParser:
     one.add_argument("--window", help="daily, weekly, monthly or annual")
     one.add_argument("--since", help="first day of a backfill")
     one.add_argument("--until", help="last day of a backfill; by default yesterday")
+
+    report = jobs.add_parser("run", help="run an audit, report, stream or model")
+    report.add_argument("name", help="the job's module and function, such as audits.run_log.run_status")
+    report.add_argument("--data", required=True, help="folder of the tables, which may be a target")
+    report.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
     return parser
 
 
@@ -50,7 +56,21 @@ def _describe(outcome: Outcome) -> str:
     return f"{outcome.run.entity} {outcome.run.run_type} {outcome.status}: {counts or outcome.error}"
 
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> int:
+def _report(spark: SparkSession, args: argparse.Namespace) -> int:
+    try:
+        job = pkgutil.resolve_name(f"annals.{args.name}")
+        inspect.signature(job).bind(spark=spark, data_dir=args.data)
+    except (AttributeError, TypeError, ValueError) as unknown:
+        raise RefusedCommand(f"there is no job {args.name}") from unknown
+    result = job(spark, args.data)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=40)
+    return 0
+
+
+def _sync(spark: SparkSession, args: argparse.Namespace) -> int:
     now = datetime.now(UTC)
     day = args.day or now.date()
     if args.job == "sync":
@@ -82,6 +102,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         print(*entity_names(args.kind), sep="\n")
         return 0
     try:
-        return _run(SparkSession.getActiveSession() or build_session(), args)
+        run = _report if args.job == "run" else _sync
+        return run(SparkSession.getActiveSession() or build_session(), args)
     except RefusedCommand as refusal:
         parser.error(str(refusal))

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from annals.functions.columns import computed_once
 from annals.session import prepare
 
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
@@ -124,11 +125,10 @@ def with_fields(rows: DataFrame, source: str, /, **wanted: Field) -> DataFrame:
     """
     prepare(rows.sparkSession)
     members = sorted({field.member for field in wanted.values() if field.path})
-    # A generator keeps Catalyst from copying the parse into every expression that uses its result.
-    parsed = rows.selectExpr("*", f"explode(array({_parse_object(source, members)})) AS _pair")
+    parsed = rows.selectExpr("*", f"{_parse_object(source, members)} AS _pair")
     records = parsed.selectExpr("*", f"if(get(_pair, 1)._end = xxhash64({source}), _pair[0], NULL) AS _record")
-    columns = [f"{field.sql('_record')} AS `{name}`" for name, field in wanted.items()]
-    return records.selectExpr("* EXCEPT (_pair, _record)", *columns)
+    columns = {name: field.sql("_record") for name, field in wanted.items()}
+    return computed_once(records, **columns).drop("_pair", "_record")
 
 
 def array_length(source: str) -> str:

@@ -18,7 +18,7 @@ from annals.operators.joins import lookup
 from annals.session import materialize
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each Arrow batch of edges by stars that connect the same nodes: a combiner for edges."""
     for batch in batches:
         nodes, ends = np.unique(np.concatenate([column.to_numpy() for column in batch.columns]), return_inverse=True)
@@ -33,7 +33,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _stored(edges: DataFrame) -> DataFrame:
-    return materialize(edges.mapInArrow(_contract, "node bigint, lower bigint"), "edges")
+    return materialize(edges.mapInArrow(_as_stars, "node bigint, lower bigint"), "edges")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

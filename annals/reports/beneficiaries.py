@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from annals.entities import SANCTIONS
+from annals.functions.columns import computed_once
 from annals.functions.dates import start_of_day
 from annals.functions.fields import day, tax_id, text, with_fields
 from annals.operators.components import connected_components
@@ -116,11 +117,9 @@ def grants_during_ban(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find grants awarded to a beneficiary while a sanction, in the latest list, barred them from aid."""
     landing = Landing(spark, data_dir)
     latest = landing.latest_whole_runs(SANCTIONS.name)
-    grants = current_grants(spark, data_dir, "beneficiary", "award_date", "amount").selectExpr(
-        "natural_key", f"{tax_id('beneficiary')} AS tax_id", "award_date", "amount"
-    )
+    grants = current_grants(spark, data_dir, "beneficiary", "award_date", "amount")
     barred = overlap_join(
-        grants,
+        computed_once(grants, tax_id=tax_id("beneficiary")).select("natural_key", "tax_id", "award_date", "amount"),
         ban_periods(landing.rows("listing_records", latest)),
         ["tax_id"],
         (start_of_day("award_date"), None),

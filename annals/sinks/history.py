@@ -11,6 +11,7 @@ from annals.operators.reconcile import Scope
 from annals.sinks.table import Commit, Draft, Table
 
 _CURRENT = "current-"
+_CLOSED = "closed"
 _UNDATED = "undated"
 
 # How many leading characters of a year-month-day text name its period.
@@ -27,7 +28,7 @@ class HistoryTable(Table):
 
     def __init__(self, spark: SparkSession, location: str, period: str = "year") -> None:
         name = f"coalesce(left(string(reg_date), {_PERIOD_LENGTHS[period]}), '{_UNDATED}')"
-        super().__init__(spark, location, part=f"if(is_current, '{_CURRENT}' || {name}, 'closed')")
+        super().__init__(spark, location, part=f"if(is_current, '{_CURRENT}' || {name}, '{_CLOSED}')")
 
     def publish(
         self, draft: Draft, base: Commit, replacing: Collection[str] = (), unique_keys: bool = False, **note
@@ -40,6 +41,12 @@ class HistoryTable(Table):
         head = self.head()
         return self.read(head, current_parts(head))
 
+    def compact_closed(self) -> None:
+        """Rewrite the closed rows, to which every sync adds a few small files, as files of a useful size."""
+        base = self.head()
+        draft = self.write(self.read(base, {_CLOSED}).hint("rebalance"))
+        self.publish(draft, base, {_CLOSED}, has_unique_keys(base))
+
     def affected_parts(self, commit: Commit, keys: DataFrame, scopes: Sequence[Scope]) -> set[str]:
         """The parts whose rows a batch may touch or close.
 

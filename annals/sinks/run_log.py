@@ -12,9 +12,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from annals.runs import Counters, Run
+from annals.schemas import SCHEMAS
 from annals.session import small_frame
 from annals.sinks.files import Folder
-from annals.sources.tables import SCHEMAS
 
 MARKER_SCHEMA = "table_name string, last_synced_at timestamp, last_run_id bigint"
 
@@ -64,6 +64,10 @@ class RunLog:
         """The whole log, in the columns of ``sync_runs``."""
         return self._read("sync_runs", SCHEMAS["sync_runs"])
 
+    def stream(self) -> DataFrame:
+        """The log as a stream that grows with it."""
+        return self._spark.readStream.schema(SCHEMAS["sync_runs"]).json(self._folder.path("sync_runs"))
+
     def markers(self) -> DataFrame:
         """One row per table that has had a successful run."""
         return self._read("sync_state", MARKER_SCHEMA)

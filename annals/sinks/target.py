@@ -6,12 +6,12 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
+from annals.schemas import SCHEMAS
 from annals.session import small_frame, work_folder
 from annals.sinks.files import Folder
 from annals.sinks.history import HistoryTable
 from annals.sinks.run_log import RunLog
-from annals.sinks.table import Draft, Table
-from annals.sources.tables import SCHEMAS
+from annals.sinks.table import Draft, MissingTable, Table
 
 
 class ErrorLog:
@@ -56,6 +56,13 @@ class Target:
         """The target at ``location``, or a new one under the session's shared working folder."""
         return cls(spark, location or work_folder(spark, "target"))
 
+    @classmethod
+    def existing(cls, spark: SparkSession, location: str) -> Target:
+        """The target at ``location``, which must be one: a mistyped path is not to pass for an empty mirror."""
+        if not Folder(spark, location).exists("history"):
+            raise MissingTable(f"{location} holds neither the table nor a target")
+        return cls(spark, location)
+
     def history(self, name: str) -> HistoryTable:
         return HistoryTable(self.spark, f"{self.location}/history/{name}", self._period)
 

@@ -22,7 +22,7 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 
-from annals.functions.batched import with_struct
+from annals.functions.columns import with_struct
 from annals.functions.fingerprints import RecordRules
 
 REJECTED = "rejected"

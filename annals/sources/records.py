@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from annals.functions import typed
-from annals.functions.batched import with_struct
+from annals.functions.columns import with_struct
 from annals.functions.fingerprints import BAD_DATE, RecordRules, fingerprint, tagged_fingerprint
 from annals.operators.joins import lookup
 from annals.operators.reconcile import ENVELOPE

@@ -1,4 +1,8 @@
-"""The declared schemas of the landed and stored tables, and readers for a folder of them."""
+"""Reading the tables in a folder, each under its declared schema.
+
+Each table is Parquet at ``<name>.parquet``. The folder may also be a target that syncs keep up to date: a
+stored table that has no such path is then read from there, so every audit and report runs on a live mirror.
+"""
 
 from __future__ import annotations
 
@@ -6,44 +10,20 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from annals.entities import CALLS, GRANTS
 from annals.functions.dates import from_micros
 from annals.runs import Run
+from annals.schemas import SCHEMAS
 from annals.session import prepare
-
-_LANDED = "extract_id bigint, fetched_at timestamp"
-
-_HISTORY = """
-    natural_key string, row_hash string, valid_from timestamp, valid_to timestamp, is_current boolean,
-    synced_at timestamp, reg_date date, payload string"""
-
-# The first column of a landed table is its landing number: the higher, the later the row arrived.
-SCHEMAS = {
-    "extracts": """
-        extract_id bigint, entity string, run_type string, run_ts timestamp, window_start date,
-        window_end date, fetch_error string""",
-    "grant_records": f"""
-        record_id bigint, {_LANDED}, date_from date, date_to date, call_code string, payload string""",
-    "aid_pages": f"page_id bigint, {_LANDED}, request_id bigint, page_no int, total_pages int, body string",
-    "minimis_rows": f"""
-        record_id bigint, {_LANDED}, id_concesion bigint, numero_convocatoria string, id_convocatoria bigint,
-        id_persona bigint, codigo_concesion string, convocante string, reglamento string,
-        sector_producto string, instrumento string, fecha_concesion date, fecha_registro date,
-        beneficiario string, sector_actividad string, ayuda_equivalente decimal(18,2)""",
-    "listing_records": f"record_id bigint, {_LANDED}, sweep_value string, payload string",
-    "catalog_records": f"record_id bigint, {_LANDED}, payload string",
-    "detail_responses": f"response_id bigint, {_LANDED}, request_key string, body string",
-    "grant_history": _HISTORY,
-    "call_history": _HISTORY,
-    "sync_runs": """
-        run_id bigint, table_name string, run_type string, event string, occurred_at timestamp,
-        rows_fetched bigint, rows_inserted bigint, rows_soft_deleted bigint, rows_skipped bigint,
-        error string""",
-    "sync_errors": """
-        error_id bigint, run_id bigint, table_name string, context string, content string,
-        occurred_at timestamp""",
-    "sync_commands": """
-        command_id bigint, entity string, as_of date, window_name string, since_text string,
-        until_text string""",
+from annals.sinks.files import Folder
+from annals.sinks.target import Target
+
+# Where a target keeps each stored table.
+_IN_TARGET = {
+    "grant_history": lambda target: target.history(GRANTS.name).read(),
+    "call_history": lambda target: target.history(CALLS.name).read(),
+    "sync_runs": lambda target: target.log.events(),
+    "sync_errors": lambda target: target.errors.read(),
 }
 
 
@@ -52,12 +32,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Folder(spark, table_path(data_dir, name)).exists("")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    if name in _IN_TARGET and not has_table(spark, data_dir, name):
+        return _IN_TARGET[name](Target.existing(spark, data_dir))
     return prepare(spark).read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 2**39) -> DataFrame:
     """Read a table as a stream of its files, at most about ``batch_bytes`` of them per micro-batch."""
+    if name == "sync_runs" and not has_table(spark, data_dir, name):
+        return Target.existing(spark, data_dir).log.stream()
     reader = prepare(spark).readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # The file source accepts a single file only by way of a glob.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from annals.entities import GRANTS
-from annals.functions.batched import with_struct
+from annals.functions.columns import with_struct
 from annals.functions.fields import is_object, with_fields
 from annals.functions.fingerprints import fingerprint, with_natural_key
 from annals.operators.groups import OrderedGroups, first_rows, following, previous, running_sum, summarize

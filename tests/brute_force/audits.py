@@ -100,7 +100,9 @@ def listing_detail_mismatch(t):
         for code in listings.keys() & details.keys():
             for name in ("id", "mrr", "descripcion", "fechaRecepcion", "nivel1", "nivel2", "nivel3"):
                 holder = b.as_object(details[code].get("organo")) if name.startswith("nivel") else details[code]
-                texts = [None if side.get(name) is None else b.canonical(side[name]) for side in (listings[code], holder)]
+                texts = [
+                    None if side.get(name) is None else b.canonical(side[name]) for side in (listings[code], holder)
+                ]
                 if texts[0] != texts[1]:
                     yield extract.extract_id, code, name, *texts
 
@@ -111,7 +113,9 @@ def schema_drift(t):
         records = [(extracts.get(row.extract_id), b.parsed(row[-1])) for row in getattr(t, table)]
         records = [(extract, value) for extract, value in records if extract and value is not None]
         totals = Counter(extract.entity for extract, _ in records)
-        uses = [(e.entity, k, JSON_TYPES.get(type(v), "null"), e.run_ts) for e, value in records for k, v in value.items()]
+        uses = [
+            (e.entity, k, JSON_TYPES.get(type(v), "null"), e.run_ts) for e, value in records for k, v in value.items()
+        ]
         for field, seen in b.grouped(uses, lambda use: use[:3]).items():
             yield table, *field, len(seen), len(seen) / totals[field[0]], min(seen)[3], max(seen)[3]
 
@@ -134,7 +138,9 @@ def classify_batch_changes(t):
 def dry_run_diff_stats(t):
     for extract in t.runs(b.GRANTS):
         changes, in_scope = changes_of(t, extract)
-        n = Counter(kind for _, kind, *_ in changes) + Counter(bool(grant_key(r)) for r in t.of("grant_records", extract))
+        n = Counter(kind for _, kind, *_ in changes) + Counter(
+            bool(grant_key(r)) for r in t.of("grant_records", extract)
+        )
         counts = n[True], n[False], n["inserted"], n["updated"], n["touched"], in_scope, n["soft_deleted"]
         yield extract.extract_id, *counts, n["soft_deleted"] / in_scope if in_scope else None
 
@@ -176,7 +182,9 @@ def history_audit(t):
 
 
 def freshness_and_retention(t):
-    for month, rows in b.grouped(b.current(t.grant_history), lambda r: r.reg_date and r.reg_date.replace(day=1)).items():
+    for month, rows in b.grouped(
+        b.current(t.grant_history), lambda r: r.reg_date and r.reg_date.replace(day=1)
+    ).items():
         awards = [b.as_date(b.members(row.payload).get("fechaConcesion")) for row in rows]
         yield (
             month,

@@ -26,9 +26,25 @@ CATALOGS = (
     "regiones",
     "grandesbeneficiarios_anios",
 )
-SWEEPS = {"organos": ("idAdmon", "CALO"), "organos_agrupacion": ("idAdmon", "CALO"), "reglamentos": ("ambito", "CAMSPG")}
-DATED = (GRANTS, "ayudasestado_busqueda", "minimis_busqueda", "partidospoliticos_busqueda", "convocatorias_busqueda", CALLS)
-FULL = (*CATALOGS, *SWEEPS, *PLANS, "sanciones_busqueda", "grandesbeneficiarios_busqueda", "planesestrategicos_busqueda")
+SWEEPS = {
+    "organos": ("idAdmon", "CALO"), "organos_agrupacion": ("idAdmon", "CALO"), "reglamentos": ("ambito", "CAMSPG")
+}
+DATED = (
+    GRANTS,
+    "ayudasestado_busqueda",
+    "minimis_busqueda",
+    "partidospoliticos_busqueda",
+    "convocatorias_busqueda",
+    CALLS,
+)
+FULL = (
+    *CATALOGS,
+    *SWEEPS,
+    *PLANS,
+    "sanciones_busqueda",
+    "grandesbeneficiarios_busqueda",
+    "planesestrategicos_busqueda",
+)
 
 
 class Tables:
@@ -47,7 +63,9 @@ class Tables:
 
     def of(self, table, extract):
         """An extract's rows of a table, in landing order."""
-        return sorted((row for row in getattr(self, table) if row.extract_id == extract.extract_id), key=lambda row: row[0])
+        return sorted(
+            (row for row in getattr(self, table) if row.extract_id == extract.extract_id), key=lambda row: row[0]
+        )
 
     def runs(self, *entities):
         return sorted((e for e in self.extracts if e.entity in entities), key=lambda e: e.run_ts)

@@ -24,7 +24,9 @@ def grant(row):
 
 def call(row):
     field = b.members(row.payload).get
-    return Call(b.as_text(field("codigoConvocatoria")), b.as_money(field("presupuestoTotal")), b.as_flag(field("abierto")))
+    return Call(
+        b.as_text(field("codigoConvocatoria")), b.as_money(field("presupuestoTotal")), b.as_flag(field("abierto"))
+    )
 
 
 def latest_grants(t):
@@ -72,7 +74,13 @@ def snapshot_diff(t):
         old, new = before.get(key), after.get(key)
         if not (old and new and old.row_hash == new.row_hash):
             was, now = old and grant(old).amount, new and grant(new).amount
-            yield key, "added" if not old else "changed" if new else "removed", was, now, b.added([now]) - b.added([was])
+            yield (
+                key,
+                "added" if not old else "changed" if new else "removed",
+                was,
+                now,
+                b.added([now]) - b.added([was]),
+            )
 
 
 def change_feed(t):
@@ -86,7 +94,15 @@ def field_changes(t):
                 old, new = ({k: b.canonical(v) for k, v in b.members(row.payload).items()} for row in pair)
                 for name in old | new:
                     if old.get(name) != new.get(name):
-                        yield entity, pair[1].natural_key, number, name, pair[1].valid_from, old.get(name), new.get(name)
+                        yield (
+                            entity,
+                            pair[1].natural_key,
+                            number,
+                            name,
+                            pair[1].valid_from,
+                            old.get(name),
+                            new.get(name),
+                        )
 
 
 def call_versions(t):
@@ -139,7 +155,13 @@ def call_budget_use(t):
     grants = b.grouped(latest_grants(t), lambda g: g.call)
     for code in (budgets.keys() | grants.keys()) - {None}:
         budget, counts = budgets.get(code), tally(grants[code])
-        yield code, code in budgets, budget, *counts, float(counts[2]) / float(budget) if budget and budget > 0 else None
+        yield (
+            code,
+            code in budgets,
+            budget,
+            *counts,
+            float(counts[2]) / float(budget) if budget and budget > 0 else None,
+        )
 
 
 def top_beneficiaries(t):
@@ -185,7 +207,11 @@ def minimis_rolling_totals(t):
 def grants_during_ban(t):
     sanctions = [b.members(r.payload) for e in t.latest_whole("sanciones_busqueda") for r in t.of("listing_records", e)]
     bans = {
-        (b.as_tax_id(s.get("sancionado")), b.as_date(s.get("inicioInhabilitacion")), b.as_date(s.get("finInhabilitacion")))
+        (
+            b.as_tax_id(s.get("sancionado")),
+            b.as_date(s.get("inicioInhabilitacion")),
+            b.as_date(s.get("finInhabilitacion")),
+        )
         for s in sanctions
     }
     for row in b.current(t.grant_history):

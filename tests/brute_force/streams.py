@@ -19,7 +19,15 @@ def stream_grant_versions(t):
         versions = [list(same) for _, same in groupby(rows, grant_hash)]
         for same, following in zip(versions, [*versions[1:], None], strict=True):
             span = same[0].fetched_at, following and following[0].fetched_at
-            yield key, same[0].record_id, grant_hash(same[0]), *span, not following, same[-1].fetched_at, grant_date(same[0])
+            yield (
+                key,
+                same[0].record_id,
+                grant_hash(same[0]),
+                *span,
+                not following,
+                same[-1].fetched_at,
+                grant_date(same[0]),
+            )
 
 
 def stream_distinct_records(t):

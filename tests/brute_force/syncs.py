@@ -225,7 +225,9 @@ def sync_plan_details(t):
 
 def sync_ignoring_fields(t):
     def without_noise(record):
-        kept = {name: value for name, value in b.parsed(record.payload).items() if name not in ("urlBR", "observaciones")}
+        kept = {
+            name: value for name, value in b.parsed(record.payload).items() if name not in ("urlBR", "observaciones")
+        }
         return record._replace(hash=b.hash_of(kept))
 
     return Mirror(t, without_noise).rows(b.GRANTS)
@@ -324,7 +326,10 @@ def plan_request_chunks(t):
 
 
 def repair_duplicate_current(t):
-    return [*{row for row in t.grant_history if row.is_current}, *(row for row in t.grant_history if not row.is_current)]
+    return [
+        *{row for row in t.grant_history if row.is_current},
+        *(row for row in t.grant_history if not row.is_current),
+    ]
 
 
 def rehash_and_compact_history(t):

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from annals.sources.tables import SCHEMAS
+from annals.schemas import SCHEMAS
 
 
 def rows_of(frame):

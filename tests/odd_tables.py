@@ -18,7 +18,14 @@ NON_OBJECTS += ['[{"id":1}]', '{"id":1},{"id":2}', "", "null", "503", '"text"',
 ODD_VALUES = [None, "", " 7", "007", 1.0, 1e3, -2, True, [2, 1], {"a": None}, "2025-02-30", "x\x1f\n", 2**64, "２"]
 AMOUNTS = [0, 10, 10.0, 1200.5, "1200.50", -3.005, "-0.125", 1e-5, 1e17, 999999.995, "1e3", "12.", 200000]
 NAMES = ["A1 ONE", "a1 one", "  B2 TWO", "B2", "***3** THREE", "ç4 FOUR", "C5\tFIVE", "D6 SIX", "E7 😀", " ", "F8*"]
-DAYS = [date(2020, 12, 31), date(2023, 1, 1), date(2024, 4, 28), date(2024, 12, 31), date(2025, 3, 3), date(2025, 4, 10)]
+DAYS = [
+    date(2020, 12, 31),
+    date(2023, 1, 1),
+    date(2024, 4, 28),
+    date(2024, 12, 31),
+    date(2025, 3, 3),
+    date(2025, 4, 10),
+]
 DAYS += [date(2025, 4, 23), date(2025, 4, 24), date(2025, 4, 27), date(2025, 4, 28), date(2025, 4, 30)]
 INSTANTS = [b.midnight(2024, 1, 9), b.midnight(2024, 3, 31) + timedelta(hours=1, minutes=30), b.midnight(2024, 10, 1)]
 INSTANTS += [b.midnight(2024, 10, 1) + timedelta(microseconds=1), b.midnight(2024, 10, 20), b.midnight(2025, 3, 1)]
@@ -56,7 +63,9 @@ class OddRegister:
         return f"{day.year}-{day.month}-{day.day}" if self.chance(0.2) else day.isoformat()
 
     def tree(self, depth):
-        children = [self.tree(depth - 1) if self.chance(0.9) else 5 for _ in range(self.pick([0, 1, 2]) if depth else 0)]
+        children = [
+            self.tree(depth - 1) if self.chance(0.9) else 5 for _ in range(self.pick([0, 1, 2]) if depth else 0)
+        ]
         return self.drifted({"id": self.pick(range(12)), "descripcion": self.pick(REGIONS), "children": children})
 
     def new_record(self, number):
@@ -72,7 +81,9 @@ class OddRegister:
         loose |= {name: self.day_text(self.pick(DAYS)) for name in ("fechaConcesion", "finInhabilitacion")}
         loose |= {name: self.chance(0.5) for name in ("abierto", "mrr", "tieneProyecto")}
         loose |= {name: [self.tree(0) for _ in range(self.pick(range(4)))] for name in ("regiones", "fondos")}
-        loose |= {"inicioInhabilitacion": self.day_text(self.pick(DAYS[:5])), "instrumento": self.pick(["LOAN", "GIFT"])}
+        loose |= {
+            "inicioInhabilitacion": self.day_text(self.pick(DAYS[:5])), "instrumento": self.pick(["LOAN", "GIFT"])
+        }
         loose |= {"beneficiario": self.pick(NAMES), "descripcion": self.pick(REGIONS), "urlBR": "https://a.example"}
         loose |= {"children": [self.tree(3), self.tree(1)], "organo": self.drifted(levels | {"urlBR": "nested"})}
         return self.drifted(fixed | levels | loose, spared=fixed)
@@ -151,7 +162,11 @@ class OddRegister:
                 add("catalog_records", "[]" if is_spoilt and self.chance(0.2) else json.dumps({"id": year}))
             for record in self.random.sample(self.pool, 9) if entity in (b.CALLS, *b.PLANS) else ():
                 asked = record["codigoConvocatoria"] if entity == b.CALLS else str(record["id"])
-                add("detail_responses", asked, self.or_null(self.pick(NON_OBJECTS) if self.chance(0.3) else self.text(record)))
+                add(
+                    "detail_responses",
+                    asked,
+                    self.or_null(self.pick(NON_OBJECTS) if self.chance(0.3) else self.text(record)),
+                )
 
     def add_history(self, table, key_field):
         versions = {}

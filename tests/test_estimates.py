@@ -76,7 +76,9 @@ def test_extract_overlap(spark, any_size):
 
 def test_correction_labels_and_held_out_ranking(spark, any_size):
     labels = {
-        first.natural_key: any(r.row_hash != first.row_hash and r.valid_from <= first.valid_from + timedelta(30) for r in rest)
+        first.natural_key: any(
+            r.row_hash != first.row_hash and r.valid_from <= first.valid_from + timedelta(30) for r in rest
+        )
         for first, *rest in b.lives(any_size.grant_history)
         if first.valid_from >= utc(2025, 1, 1)
     }
@@ -107,7 +109,9 @@ def version(key, year, **fields):
 def test_purposes_come_from_the_title_alone_whatever_its_case(spark, tmp_path):
     calls = [(2024, "sheep farms", "Farming"), (2024, "school books", "Schools"), (2024, 5, "")]
     calls += [(2025, "SHEEP 2025", "Schools"), (2025, "sheep 2025", "Unseen"), (2024, None, None)]
-    history = [version(n, year, descripcion=title, descripcionFinalidad=aim) for n, (year, title, aim) in enumerate(calls)]
+    history = [
+        version(n, year, descripcion=title, descripcionFinalidad=aim) for n, (year, title, aim) in enumerate(calls)
+    ]
     upper, lower, untitled = sorted(rows_of(classify_call_purpose(spark, write_tables(tmp_path, call_history=history))))
     assert upper[2:] == lower[2:] and upper[2] == "Farming"
     assert untitled[2] in ("Farming", "Schools", "")
@@ -133,7 +137,9 @@ def test_forecast_does_not_look_ahead(spark):
     past = [("fading", first_day - timedelta(back), back) for back in range(150, 180)]
     future = [("fading", first_day, 1000), ("new", first_day, 5)]
     blind, sighted = (
-        rows_of(forecast_daily(spark.createDataFrame(rows, "series string, day date, n bigint"), "series", first_day, 28))
+        rows_of(
+            forecast_daily(spark.createDataFrame(rows, "series string, day date, n bigint"), "series", first_day, 28)
+        )
         for rows in (past, past + future)
     )
     assert [row[3] for row in blind] == [row[3] for row in sighted] == [0] * 28

@@ -10,7 +10,8 @@ from annals.audits import extracts, histories, previews, run_log
 from annals.operators.groups import MAX_GROUP_ROWS
 from annals.plans import commands, entity_syncs, maintenance
 from annals.reports import beneficiaries, call_totals, hierarchies, time_travel, views
-from annals.sources.tables import SCHEMAS, table_path
+from annals.schemas import SCHEMAS
+from annals.sources.tables import table_path
 from annals.streaming import details, grants, monitor
 from tests.brute_force import audits, basics, reports, streams, syncs
 from tests.helpers import assert_same_rows, rows_of, write_tables

@@ -19,7 +19,9 @@ from tests.helpers import assert_same_rows, rows_of
 @pytest.mark.parametrize("limit", [15, 10_000])
 def test_scans_are_exact_whether_or_not_groups_are_cut(spark, configured, limit):
     rng = random.Random(1)
-    rows = [(rng.choice(["hot"] * 9 + [None, None, str(n % 9)]), n, rng.choice([None] * 9 + [n % 13])) for n in range(240)]
+    rows = [
+        (rng.choice(["hot"] * 9 + [None, None, str(n % 9)]), n, rng.choice([None] * 9 + [n % 13])) for n in range(240)
+    ]
     frame = small_frame(spark, rows + rows[::3], "key string, n int, value int")
     with configured({MAX_GROUP_ROWS: limit}):
         keys = OrderedGroups.of(frame, "key")
@@ -43,7 +45,9 @@ def test_scans_are_exact_whether_or_not_groups_are_cut(spark, configured, limit)
             peak = max((value for value in values[:i] if value is not None), default=None)
             known = next((value for value in values[i::-1] if value is not None), None)
             rises += None not in (peak, values[i]) and values[i] > peak
-            expected.append((*row, i + 1, [None, *values][i], [*numbers, None][i + 1], peak, known, numbers[:i][-14:], rises))
+            expected.append(
+                (*row, i + 1, [None, *values][i], [*numbers, None][i + 1], peak, known, numbers[:i][-14:], rises)
+            )
     assert (keys.crowded is not None) == (limit == 15)
     assert_same_rows(scanned, expected, recent=tuple)
 
@@ -52,7 +56,10 @@ def random_spans(rng, count):
     """Spans from microseconds to years long, some endless, empty or reversed, and some before 1970."""
     steps = [timedelta(microseconds=1), timedelta(milliseconds=1), timedelta(minutes=9), timedelta(days=400)]
     instants = [utc(1969, 12, 31) + step * n for step in steps for n in range(6)]
-    return [(rng.choice(["hot", "hot", "b", None]), n, rng.choice(instants), rng.choice([None, *instants])) for n in range(count)]
+    return [
+        (rng.choice(["hot", "hot", "b", None]), n, rng.choice(instants), rng.choice([None, *instants]))
+        for n in range(count)
+    ]
 
 
 def test_overlap_join_finds_each_pair_once(spark):
@@ -83,12 +90,16 @@ def test_as_of_join_picks_the_newest_of_overlapping_versions(spark, count):
         small_frame(spark, facts, "key string, fact int, at timestamp"),
         ["fact"],
         "at",
-        small_frame(spark, versions, "key string, version int, valid_from timestamp, valid_to timestamp, payload string"),
+        small_frame(
+            spark, versions, "key string, version int, valid_from timestamp, valid_to timestamp, payload string"
+        ),
         "key",
     )
 
     def newest(key, at):
-        valid = [(start, n) for k, n, start, end, _ in versions if key and k == key and start <= at and (not end or at < end)]
+        valid = [
+            (start, n) for k, n, start, end, _ in versions if key and k == key and start <= at and (not end or at < end)
+        ]
         return max(valid, default=(None, None))
 
     assert_same_rows(joined, [(key, fact, at, *newest(key, at)) for key, fact, at in facts])

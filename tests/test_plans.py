@@ -82,7 +82,9 @@ def test_range_conditions_become_equi_joins(spark, sample, job):
 
 
 def test_the_hot_key_of_a_lookup_is_split_over_tasks(spark, configured):
-    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 500) AS key", "sha1(string(id)) AS v")
+    rows = spark.range(0, 60_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id % 500) AS key", "sha1(string(id)) AS v"
+    )
     scaled_down = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",

@@ -85,7 +85,12 @@ def test_sync_command_fetches_and_applies(spark, target, tmp_path, capsys):
 
 @pytest.mark.parametrize(
     "arguments",
-    [["nothing"], [GRANTS.name], [GRANTS.name, "--window", "daily", "--since", "2024-01-01"], ["sectores", "--since", "x"]],
+    [
+        ["nothing"],
+        [GRANTS.name],
+        [GRANTS.name, "--window", "daily", "--since", "2024-01-01"],
+        ["sectores", "--since", "x"],
+    ],
 )
 def test_a_refused_command_starts_no_run(spark, target, tmp_path, arguments):
     with pytest.raises(SystemExit) as refusal:
