@@ -43,7 +43,7 @@ def batched(helper: Callable, returns: str, shortcut: Shortcut | None = None) ->
 
     def apply(*columns: pa.Array) -> pa.Array:
         compute = with_shortcut if shortcut else row_by_row
-        starts = range(0, len(columns[0]), _SLICE_ROWS)
+        starts = range(0, len(columns[0]) or 1, _SLICE_ROWS)
         return pa.concat_arrays([compute(*(column.slice(at, _SLICE_ROWS) for column in columns)) for at in starts])
 
     apply.__name__ = helper.__name__

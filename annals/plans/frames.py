@@ -54,7 +54,8 @@ def sync_frame(
             in its window, and none if it has no window or the rules name no date field.
         rows: Either JSON texts in a single ``payload`` column, or any typed columns, nested ones too.
         newest_by: The column whose greatest value wins among records with one key. Without it, records
-            that share a key must agree, or the run fails.
+            that share a key must agree, or the run fails. In typed rows it is content like any other
+            column, unless the rules ignore it.
     """
     source = _Frame(run.extract_id, newest_by)
     entity = Entity(run.entity, source, rules, first_year=None if run.run_type == FULL else MINYEAR)

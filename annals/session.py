@@ -25,6 +25,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # JSON compresses tenfold, so even a file of a few megabytes is worth splitting over tasks.
     "spark.sql.files.openCostInBytes": str(1024 * 1024),
+    # A row can be a result page of several hundred kilobytes. The usual 4,096 of them exhaust a task's memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Streams keep late records' state for good, which has to live on disk and be saved incrementally.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -6,6 +6,7 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from annals.operators.groups import summarize
 from annals.operators.joins import lookup
 from annals.operators.reconcile import Scope
 from annals.sinks.table import Commit, Draft, Table
@@ -41,11 +42,16 @@ class HistoryTable(Table):
         head = self.head()
         return self.read(head, current_parts(head))
 
-    def compact_closed(self) -> None:
-        """Rewrite the closed rows, to which every sync adds a few small files, as files of a useful size."""
+    def tidy(self) -> None:
+        """Occasional upkeep, which changes no row.
+
+        Rewrites the closed rows, to which every sync adds a few small files, as files of a useful size. If
+        an imported history no longer has a key with several current rows, later syncs get the cheaper merge.
+        """
         base = self.head()
-        draft = self.write(self.read(base, {_CLOSED}).hint("rebalance"))
-        self.publish(draft, base, {_CLOSED}, has_unique_keys(base))
+        keys = summarize(self.read(base, current_parts(base)), ["natural_key"], rows="count(*)")
+        unique_keys = has_unique_keys(base) or keys.where("rows > 1").isEmpty()
+        self.publish(self.write(self.read(base, {_CLOSED}).hint("rebalance")), base, {_CLOSED}, unique_keys)
 
     def affected_parts(self, commit: Commit, keys: DataFrame, scopes: Sequence[Scope]) -> set[str]:
         """The parts whose rows a batch may touch or close.
@@ -68,7 +74,7 @@ def current_parts(commit: Commit) -> set[str]:
 
 
 def has_unique_keys(commit: Commit) -> bool:
-    """Whether no key can have several current rows, which is so if nothing but syncs wrote the history."""
+    """Whether it is known that no key has several current rows, as when nothing but syncs wrote the history."""
     return not commit.parts or commit.note["unique_keys"]
 
 
