@@ -82,9 +82,11 @@ def _sync(spark: SparkSession, args: argparse.Namespace) -> int:
     if args.fetcher:
         fetch_extracts(Remote(pkgutil.resolve_name(args.fetcher)), landing, plan_extracts(spark, commands, now))
     if args.job == "sync":
-        outcomes = run_command(target, landing, commands[0])
+        outcomes = run_command(target, landing, commands[0], day)
+    elif args.job == "full-load":
+        outcomes = full_load(target, landing, day)
     else:
-        outcomes = (full_load if args.job == "full-load" else daily_load)(target, landing, day)
+        outcomes = daily_load(target, landing, day, not_before=now if args.fetcher else None)
 
     for outcome in outcomes:
         print(_describe(outcome))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 from annals.functions.fields import identifier, text
@@ -133,6 +134,6 @@ def entity_names(kind: str) -> list[str]:
     return [entity.name for entity in kinds[kind]]
 
 
-def is_among(column: str, entities) -> str:
+def is_among(column: str, entities: Iterable[Entity]) -> str:
     """SQL that tells whether a column names one of the given entities."""
     return f"{column} IN ({', '.join(repr(entity.name) for entity in entities)})"

@@ -1,22 +1,29 @@
-"""Adding costly columns so that they are computed once per row.
-
-Catalyst copies a projected expression into every filter and join condition that uses it. It cannot do so
-with the output of a generator, so these columns pass through one that yields a single row.
-"""
+"""Small helpers for building columns."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def with_struct(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add each field of a struct as a column."""
+    """Add each field of a costly struct as a column, computing it once per row.
+
+    Catalyst copies a projected expression into every filter and join condition that uses it. It cannot
+    do so with the output of a generator, so the struct passes through one that yields a single row.
+    """
     return rows.select("*", F.inline(F.array(struct)))
 
 
 def computed_once(rows: DataFrame, /, **columns: str) -> DataFrame:
-    """Add one column per SQL expression."""
+    """Add one column per costly SQL expression, in the manner of ``with_struct``."""
     members = ", ".join(f"{sql} AS `{name}`" for name, sql in columns.items())
     computed = rows.selectExpr("*", f"struct({members}) AS _computed")
     return computed.selectExpr("* EXCEPT (_computed)", "inline(array(_computed))")
+
+
+def bigint_array(numbers: Iterable[int]) -> str:
+    """Some numbers, or none, as a SQL constant."""
+    return f"CAST(array({', '.join(f'{number}L' for number in numbers)}) AS array<bigint>)"

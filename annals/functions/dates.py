@@ -27,10 +27,12 @@ def utc(year: int, month: int, day: int) -> datetime:
 
 
 def to_micros(instant: datetime) -> int:
+    """The microseconds from the epoch to an instant, which must have a time zone."""
     return (instant - _EPOCH) // timedelta(microseconds=1)
 
 
 def from_micros(micros: int) -> datetime:
+    """The UTC instant so many microseconds after the epoch."""
     return _EPOCH + timedelta(microseconds=micros)
 
 

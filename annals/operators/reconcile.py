@@ -20,7 +20,7 @@ shuffles and writes the history once, not seven times.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from itertools import pairwise
@@ -104,7 +104,7 @@ class _Timeline:
         return f"array_max(filter({self.numbers}, n -> n < closed_in AND hashes[n] = row_hash))"
 
 
-def _array(elements) -> str:
+def _array(elements: Iterable[str]) -> str:
     return f"array({', '.join(elements)})"
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from annals.entities import Entity
+from annals.functions.columns import bigint_array
 from annals.operators.groups import OrderedGroups, position
 from annals.operators.reconcile import UNREAD
 from annals.runs import Run
@@ -54,7 +55,7 @@ class Batch(ExitStack):
     @cached_property
     def _staged(self) -> tuple[DataFrame, dict[Run, Tally]]:
         """The stored rows, each with the ``place`` of its run, and the tallies taken while writing them."""
-        place = f"array_position({_ids(run.extract_id for run in self.runs)}, extract_id) - 1"
+        place = f"array_position({bigint_array(run.extract_id for run in self.runs)}, extract_id) - 1"
         rows = self._stage().selectExpr("* EXCEPT (extract_id)", f"{place} AS place")
         tallies = [_tally(f"place = {place}") for place in range(len(self.runs))]
         observed = Observation()
@@ -78,7 +79,7 @@ class Batch(ExitStack):
         return [run for run in self.runs if self.error(run) is None]
 
     def _of_sound_runs(self) -> DataFrame:
-        run_no = f"int(array_position({_ids(map(self.runs.index, self.sound_runs))}, place)) - 1"
+        run_no = f"int(array_position({bigint_array(map(self.runs.index, self.sound_runs))}, place)) - 1"
         return self._staged[0].selectExpr("* EXCEPT (place)", f"{run_no} AS run_no").where("run_no >= 0")
 
     def records(self) -> DataFrame:
@@ -106,7 +107,7 @@ class Batch(ExitStack):
             return None
         rejected = self._of_sound_runs().where(f"problem = '{REJECTED}'")
         numbered = OrderedGroups.of(rejected, "run_no", at_most=most).scan(rejected, ["arrival"], place=position())
-        run_id = f"{_ids(run.run_id for run in self.sound_runs)}[run_no]"
+        run_id = f"{bigint_array(run.run_id for run in self.sound_runs)}[run_no]"
         return numbered.selectExpr(
             f"{run_id} + place - 1 AS error_id",
             f"{run_id} AS run_id",
@@ -117,10 +118,6 @@ class Batch(ExitStack):
         )
 
 
-def _ids(numbers) -> str:
-    return f"CAST(array({', '.join(f'{number}L' for number in numbers)}) AS array<bigint>)"
-
-
 def _tally(of_run: str) -> str:
     is_fault = f"{of_run} AND problem <> '{REJECTED}'"
     return f"""named_struct(

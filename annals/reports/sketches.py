@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from annals.audits.extracts import fingerprinted_grants
 from annals.entities import GRANTS
+from annals.functions.columns import bigint_array
 from annals.functions.fields import with_fields
 from annals.operators.groups import summarize
 from annals.reports.views import current_grants, grant_fields
@@ -83,7 +84,7 @@ def approx_extract_overlap(spark: SparkSession, data_dir: str, sketch_dir: str |
     contents = summarize(records, ["extract_id"], content=f"theta_sketch_agg(row_hash, {_THETA_BITS})")
     sketches = _stored(contents, sketch_dir, "extract-sketches")
 
-    in_order = f"CAST(array({', '.join(f'{run.extract_id}L' for run in whole)}) AS array<bigint>)"
+    in_order = bigint_array(run.extract_id for run in whole)
     earlier_ids = f"slice({in_order}, 1, array_position({in_order}, extract_id) - 1)"
     later = sketches.selectExpr("extract_id AS later_id", "content AS later", f"explode({earlier_ids}) AS earlier_id")
     shared = "theta_sketch_estimate(theta_intersection(earlier, later))"

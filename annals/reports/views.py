@@ -40,10 +40,12 @@ CALL_ATTRIBUTES = ("instrumentos", "tiposBeneficiarios", "sectores", "regiones",
 
 
 def grant_fields(*names: str) -> dict[str, Field]:
+    """Some of the ``GRANT_FIELDS``, as ``with_fields`` takes them."""
     return {name: GRANT_FIELDS[name] for name in names}
 
 
 def call_fields(*names: str) -> dict[str, Field]:
+    """Some of the ``CALL_FIELDS``, as ``with_fields`` takes them."""
     return {name: CALL_FIELDS[name] for name in names}
 
 

@@ -21,6 +21,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # A hot join key is split even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Shuffled JSON is compressed about fivefold, so a partition is too large long before the usual 256 MB.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     # Unlike INT96, these timestamps have statistics, so filters on validity skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # JSON compresses tenfold, so even a file of a few megabytes is worth splitting over tasks.

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 from annals.session import work_folder
@@ -22,10 +23,10 @@ class Folder:
         self._new_path = self._hadoop("Path")
         self._files = self._new_path(self.location).getFileSystem(self._conf)
 
-    def _hadoop(self, name: str):
+    def _hadoop(self, name: str) -> JavaClass:
         return getattr(self._gateway.jvm, f"org.apache.hadoop.fs.{name}")
 
-    def _path(self, name: str):
+    def _path(self, name: str) -> JavaObject:
         return self._new_path(self.path(name))
 
     def path(self, name: str) -> str:
@@ -71,7 +72,7 @@ class Folder:
         context = self._hadoop("FileContext").getFileContext(self._files.getUri(), self._conf)
         context.rename(self._write_hidden(name, content), self._path(name), options)
 
-    def _write_hidden(self, name: str, content: dict):
+    def _write_hidden(self, name: str, content: dict) -> JavaObject:
         """Write beside ``name``, under a name that Spark and the globs here pass over."""
         path = self._path(f"{name.rpartition('/')[0]}/_{uuid.uuid4().hex}.tmp")
         stream = self._files.create(path, False)

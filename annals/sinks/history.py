@@ -70,6 +70,7 @@ class HistoryTable(Table):
 
 
 def current_parts(commit: Commit) -> set[str]:
+    """The names of the parts that hold current rows."""
     return {part for part in commit.parts if part.startswith(_CURRENT)}
 
 

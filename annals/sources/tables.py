@@ -33,10 +33,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder has the table as Parquet of its own."""
     return Folder(spark, table_path(data_dir, name)).exists("")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table. Its schema is declared, so no job is run to infer it."""
     if name in _IN_TARGET and not has_table(spark, data_dir, name):
         return _IN_TARGET[name](Target.existing(spark, data_dir))
     return prepare(spark).read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 
 def checkpointed(stream: DataFrame, location: str) -> DataStreamWriter:
+    """A writer for a stream that keeps its checkpoint under the job's location."""
     return stream.writeStream.option("checkpointLocation", f"{location}/checkpoint")
 
 

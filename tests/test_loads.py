@@ -1,15 +1,17 @@
 """The jobs that cover all 23 entities."""
 
 from dataclasses import astuple
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
 from annals.entities import entity_names
+from annals.functions.dates import utc
 from annals.plans import loads
 from annals.sinks.target import Target
+from annals.sources.tables import Landing
 from tests.brute_force import basics, syncs
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, write_tables
 
 
 def test_first_load_then_daily_loads(spark, odd, tmp_path):
@@ -41,3 +43,11 @@ def test_registry():
     assert sorted(entity_names("dated")) == sorted(basics.DATED)
     with pytest.raises(ValueError):
         entity_names("search")
+
+
+def test_a_failed_day_can_be_fetched_and_loaded_again(spark, target, tmp_path):
+    night, morning = utc(2025, 6, 3), utc(2025, 6, 3) + timedelta(hours=8)
+    extracts = [(1, "sectores", "full", night, None, None, "reset"), (2, "sectores", "full", morning, None, None, None)]
+    landing = Landing(spark, write_tables(tmp_path / "landing", extracts=extracts))
+    for not_before, status in [(None, "failed"), (morning, "success")]:
+        assert [run.status for run in loads.daily_load(target, landing, night.date(), not_before)] == [status]
