@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from annals.functions import fields
 from annals.functions.batched import batched
 from annals.functions.canonical import canonical_text, compact_text, decode, digest
+from annals.functions.columns import computed_once, with_struct
 from annals.functions.flat_records import FlatRecords
 from annals.functions.redaction import Redaction
 
@@ -59,6 +60,13 @@ class RecordRules:
         if needed:
             raise ValueError(f"key and date fields cannot be ignored or redacted: {sorted(needed)}")
 
+    def key(self, record: dict) -> bytes | None:
+        """The natural key of a parsed record, or ``None`` if it lacks a key field."""
+        try:
+            return b"[%b]" % b",".join([canonical_text(record[name]) for name in self.key_fields])
+        except KeyError:
+            return None
+
     def describe(self, record: Any, rewrite: bool) -> tuple:
         """The ``FINGERPRINT`` of one parsed record, which is used up in the process."""
         if not isinstance(record, dict):
@@ -67,11 +75,8 @@ class RecordRules:
             self.redaction.apply(record)
         rewritten = compact_text(record) if rewrite or self.redaction else None
         reg_date = _read_date(record.get(self.date_field))
-        try:
-            key = b"[%b]" % b",".join([canonical_text(record[name]) for name in self.key_fields])
-            problem = BAD_DATE if self.date_field and reg_date is None else None
-        except KeyError:
-            key, problem = None, MISSING_KEY
+        key = self.key(record)
+        problem = MISSING_KEY if key is None else BAD_DATE if self.date_field and reg_date is None else None
         for name in self.ignored_fields:
             record.pop(name, None)
         is_canonical = rewritten and b"[" not in rewritten and not self.ignored_fields
@@ -154,8 +159,13 @@ def with_natural_key(rows: DataFrame, key_field: str, **wanted: fields.Field) ->
 
     Integer keys, which are nearly all of them, are built in the JVM. Only the other records go to Python.
     """
+
+    def record_key(text: str | None) -> bytes | None:
+        return None if text is None else rules.key(decode(text) or {})
+
+    rules = RecordRules((key_field,))
     read = fields.with_fields(rows, "payload", _integer=fields.integer(key_field), **wanted)
-    others = read.withColumn("payload", F.expr("if(_integer IS NULL, payload, NULL)"))
-    other_key = fingerprint("payload", RecordRules((key_field,)))["natural_key"]
-    key = F.coalesce(F.expr("'[' || _integer || ']'"), other_key)
-    return others.select("*", F.explode(F.array(key)).alias("natural_key")).drop("_integer", "payload")
+    # Payloads that are not needed are blanked first, so they are not queued while their batch is in Python.
+    others = computed_once(read, _other="if(_integer IS NULL, payload, NULL)").drop("payload")
+    key = F.coalesce(F.expr("'[' || _integer || ']'"), batched(record_key, "string")("_other"))
+    return with_struct(others, F.struct(key.alias("natural_key"))).drop("_integer", "_other")
