@@ -91,6 +91,15 @@ def test_empty_tables_give_no_rows(spark, tmp_path, name):
     assert JOBS[name][0](spark, write_tables(tmp_path)).isEmpty()
 
 
+def test_a_tree_deeper_than_the_call_stack_is_flattened(spark, tmp_path):
+    depth, at = 1100, basics.midnight(2025, 1, 1)
+    tree = "".join(f'{{"id":{n},"children":[' for n in range(depth)) + "]}" * depth
+    extract = (1, "regiones", "full", at, None, None, None)
+    folder = write_tables(tmp_path, extracts=[extract], catalog_records=[(1, 1, at, tree)])
+    nodes = hierarchies.flatten_catalog_trees(spark, folder).select("node_id", "tree_depth", "descendants")
+    assert_same_rows(nodes, [(n, n, depth - 1 - n) for n in range(depth)])
+
+
 def test_validation_foretells_each_run(spark, tables):
     verdicts = {row.extract_id: row for row in extracts.validate_extracts(spark, tables.folder).collect()}
     for extract in tables.runs(*basics.FULL, *basics.DATED):

@@ -8,6 +8,7 @@ import pytest
 
 from annals import entities
 from annals.functions.dates import lookback, utc
+from annals.operators.reconcile import MAX_RUNS_PER_PASS
 from annals.plans.sync import sync
 from annals.runs import Counters
 from annals.sources.tables import Landing
@@ -109,3 +110,11 @@ def test_an_error_page_counts_as_absence_unless_rejects_are_protected(play, prot
     answers = [json.dumps(record(1)), "<html>"]
     counters = play(entity, *(("daily", listing(record(1)) | {"detail_responses": [("1", body)]}) for body in answers))
     assert counters == [Counters(fetched=1, inserted=1), Counters(soft_deleted=deleted, skipped=1)]
+
+
+def test_a_backlog_longer_than_one_pass(play, target):
+    days = range(MAX_RUNS_PER_PASS + 3)
+    steps = [("full", {"catalog_records": [(json.dumps({"id": 1, "edition": day // 3}),)]}) for day in days]
+    expected = [Counters(1, touched=1) if day % 3 else Counters(1, updated=1) for day in days[1:]]
+    assert play(entities.REGIONS, *steps) == [Counters(1, inserted=1), *expected]
+    assert target.history("regiones").head().number == 2
