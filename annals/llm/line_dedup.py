@@ -67,7 +67,8 @@ class LineRuns:
         if batch in self._state["batches"]:
             return
         runs = self._runs()
-        counts = summarize(lines, ["line_hash"], documents="count(DISTINCT document)")
+        # Stored, since Catalyst would otherwise move the anti-joins before the count, where a hot line is still whole.
+        counts = stored(summarize(lines, ["line_hash"], documents="count(DISTINCT document)"), "line-counts")
         counts = counts.repartition(self._state["buckets"], "line_hash")
         for run in runs:
             # A line that is already common needs no further counting.
