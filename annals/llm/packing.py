@@ -1,8 +1,9 @@
 """Packing tokenized documents into training sequences by Karmarkar-Karp multiway differencing.
 
-A document is cut only where it is longer than a sequence. Spark deals the pieces to pools of bounded size, and each
+A document is cut where it is longer than a sequence. Spark deals the pieces to pools of bounded size, and each
 pool is partitioned into windows of nearly equal length: as few as its tokens need, and more for as long as the
 longest exceeds the capacity. See Karmarkar and Karp, "The Differencing Method of Set Partitioning" (1982).
+If that leaves more padding than the caller allows, a few windows are cut up to fill the widest gaps of the others.
 """
 
 from __future__ import annotations
@@ -11,7 +12,9 @@ import heapq
 import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +33,14 @@ _SLICE_BYTES = 2**24
 Window = tuple[int, list[int]]
 
 
+class Part(NamedTuple):
+    """The ``length`` tokens of an item that follow its first ``skip``."""
+
+    item: int
+    skip: int
+    length: int
+
+
 def difference(lengths: Sequence[int], count: int) -> list[Window]:
     """Partition one or more items into at most ``count`` windows of nearly equal length.
 
@@ -71,6 +82,26 @@ def fill_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     return full
 
 
+def top_up(windows: list[list[Part]], capacity: int, max_padding: float) -> list[list[Part]]:
+    """Pour the emptiest windows into the widest gaps of the others, until at most a share of them is padding."""
+
+    def filled(window: list[Part]) -> int:
+        return sum(part.length for part in window)
+
+    total, windows = sum(map(filled, windows)), sorted(windows, key=filled)
+    surplus = 0
+    while (room := (len(windows) - surplus) * capacity) - total > max_padding * room and room - capacity >= total:
+        surplus += 1
+    loose = [part for window in windows[:surplus] for part in window]
+    for window in windows[surplus:]:
+        while loose and (gap := capacity - filled(window)):
+            item, skip, length = loose.pop()
+            window.append(Part(item, skip, min(length, gap)))
+            if length > gap:
+                loose.append(Part(item, skip + gap, length - gap))
+    return windows[surplus:]
+
+
 def _cut(batch: pa.RecordBatch, tokenizer: BatchTokenizer, capacity: int, end_id: int, id_type: type) -> pa.RecordBatch:
     """The pieces of some documents."""
     ids, offsets = tokenizer.encode(batch["text"])
@@ -85,7 +116,12 @@ def _cut(batch: pa.RecordBatch, tokenizer: BatchTokenizer, capacity: int, end_id
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 1, pool_bytes: int = 2**22
+    documents: DataFrame,
+    tokenizer_path: str,
+    capacity: int = 2048,
+    end_id: int = 1,
+    max_padding: float = 0.01,
+    pool_bytes: int = 2**22,
 ) -> DataFrame:
     """Tokenize every ``text``, close it with ``end_id``, and place each id in exactly one sequence.
 
@@ -95,6 +131,7 @@ def pack_documents(
     Args:
         tokenizer_path: A file of the ``tokenizers`` library. Only the submitting machine needs it.
         capacity: The most tokens in a sequence.
+        max_padding: The share of padding from which on documents are cut to fill gaps. With 1 none ever is.
         pool_bytes: About how much text one pool is made from. Larger pools leave less padding.
 
     Returns:
@@ -123,16 +160,24 @@ def pack_documents(
     def pack(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([(name, "ascending") for name in ("doc_id", "start", "doc_tokens", "ids")])
         lengths = pool["length"].to_pylist()
-        window, offset = np.empty((2, len(pool)), np.int64)
-        for number, items in enumerate(fill_windows(lengths, capacity)):
-            used = 0
-            for item in items:
-                window[item], offset[item] = number, used
-                used += lengths[item]
-        ids, offsets = from_blobs(pool["ids"], id_type)
-        placed = {"sequence_id": window * pools + pool["pool"][0].as_py(), "offset": offset}
-        kept = {name: pool[name] for name in ("doc_id", "start", "length", "doc_tokens")}
-        return pa.table(kept | placed | {"ids": as_blobs(ids.astype("<u4"), offsets)})
+        whole = [[Part(item, 0, lengths[item]) for item in items] for items in fill_windows(lengths, capacity)]
+        placed = [
+            (*part, number, offset)
+            for number, parts in enumerate(top_up(whole, capacity, max_padding))
+            for part, offset in zip(parts, accumulate((part.length for part in parts), initial=0), strict=False)
+        ]
+        item, skip, length, window, offset = np.array(sorted(placed)).T
+        return pa.table(
+            {
+                "doc_id": pool["doc_id"].take(item),
+                "start": pool["start"].to_numpy()[item] + skip,
+                "length": length,
+                "ids": as_blobs(from_blobs(pool["ids"], id_type)[0].astype("<u4"), offsets_of(length)),
+                "doc_tokens": pool["doc_tokens"].take(item),
+                "sequence_id": window * pools + pool["pool"][0].as_py(),
+                "offset": offset,
+            }
+        )
 
     texts = documents.selectExpr("CAST(doc_id AS bigint) AS doc_id", "text")
     # A short text counts as 256 bytes, which bounds the number of pieces in a pool too.
