@@ -9,34 +9,49 @@ from __future__ import annotations
 
 import hashlib
 import json
+from contextlib import suppress
 from typing import Any
 
-_CONTAINERS = frozenset((dict, list))
+from annals.functions import extreme_json
 
 
 def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
+def _parse(text: str) -> Any:
+    try:
+        # The keyword makes json build a decoder per call, so it is passed only where it can matter.
+        if "NaN" in text or "Infinity" in text:
+            return json.loads(text, parse_constant=_refuse_constant)
+        return json.loads(text)
+    except json.JSONDecodeError:
+        raise
+    except (ValueError, RecursionError):
+        return extreme_json.parse(text)
+
+
 def decode(text: str | None, expected: type = dict) -> Any:
     """Parse strict JSON. Gives ``None`` unless the text is exactly one value of the expected type."""
     if text is None:
         return None
     try:
-        # The keyword makes json build a decoder per call, so it is passed only where it can matter.
-        if "NaN" in text or "Infinity" in text:
-            value = json.loads(text, parse_constant=_refuse_constant)
-        else:
-            value = json.loads(text)
-    except (ValueError, RecursionError):
+        value = _parse(text)
+    except ValueError:
         return None
     return value if isinstance(value, expected) else None
 
 
 _compact = json.JSONEncoder(
-    ensure_ascii=False, check_circular=False, sort_keys=True, separators=(",", ":")
+    ensure_ascii=False, check_circular=False, allow_nan=False, sort_keys=True, separators=(",", ":")
 ).encode
 
+# What that encoder raises for a long integer, an overflowed number and a very deep value.
+_TOO_EXTREME = (TypeError, ValueError, RecursionError)
+
+# Sorting prints a nested array once per level above it. From this many on, it is cheaper to print each just once.
+_MANY_CONTAINERS = 2000
+
 
 def to_utf8(text: str) -> bytes:
     """Encode text, leaving half a surrogate pair in the escaped form that JSON has for it."""
@@ -45,23 +60,25 @@ def to_utf8(text: str) -> bytes:
 
 def compact_text(value: Any) -> bytes:
     """A value as JSON without white space, its arrays in their own order."""
-    return b"%d" % value if type(value) is int else to_utf8(_compact(value))
+    try:
+        return b"%d" % value if type(value) is int else to_utf8(_compact(value))
+    except _TOO_EXTREME:
+        return to_utf8(extreme_json.printed(value, sort_arrays=False))
 
 
 def canonical_text(value: Any) -> bytes:
     """A value as JSON without white space, with members sorted by name and elements by their text.
 
-    The arrays of ``value`` are sorted in place.
+    The arrays of ``value`` may be sorted in place.
     """
-    containers = [value] if type(value) in _CONTAINERS else []
-    for container in containers:
-        members = container.values() if type(container) is dict else container
-        containers += [member for member in members if type(member) in _CONTAINERS]
-    # Parents were listed before their children, so going backwards sorts the innermost arrays first.
-    for container in reversed(containers):
-        if type(container) is list and len(container) > 1:
-            container.sort(key=_compact)
-    return compact_text(value)
+    containers = extreme_json.containers_of(value)
+    if len(containers) <= _MANY_CONTAINERS:
+        with suppress(*_TOO_EXTREME):
+            for container in reversed(containers):
+                if type(container) is list and len(container) > 1:
+                    container.sort(key=_compact)
+            return compact_text(value)
+    return to_utf8(extreme_json.printed(value, sort_arrays=True))
 
 
 def digest(canonical: bytes) -> str:

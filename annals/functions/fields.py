@@ -2,19 +2,33 @@
 
 Fields come and go and change type upstream. A value that is absent, null or of the wrong kind reads as
 null, and never spoils its row or another field. Nothing is trimmed or coerced beyond the rules here.
+
+The JVM's parser gives up on a valid record if any part of it is extremely deep or long. Only the texts that it
+rejects go to the exact parser in Python, which hands back what is wanted of them in a form that the JVM can read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from annals.functions.columns import computed_once
+from annals.functions.batched import batched
+from annals.functions.canonical import compact_text, decode
+from annals.functions.columns import computed_once, with_struct
+from annals.functions.extreme_json import LongInteger
 from annals.session import prepare
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'trouble')"""
+
+# No text of up to this many characters reaches a limit of the JVM's parser.
+_ALWAYS_READABLE = 1000
 
 
 @dataclass(frozen=True)
@@ -106,16 +120,44 @@ def texts_of(path: str, member: str) -> Field:
     )
 
 
-def _parse_object(source: str, members: Iterable[str]) -> str:
-    """SQL for a struct with one variant per member, or null if the text is no single JSON object.
+def _record_type(members: Iterable[str]) -> str:
+    return f"struct<{', '.join(['_guard: string', *(f'`{member}`: variant' for member in members)])}>"
+
+
+def _parse(source: str, data_type: str, guard: str, read_guard: str) -> str:
+    """SQL for a JSON text as a value of some type; null unless the parser got through all of it without trouble.
 
-    ``from_json`` stops after the first value and would accept an object followed by anything. The text
-    is therefore parsed as the first of two array elements; the second, which holds the text's own
-    hash, is reached only if nothing lies between them.
+    ``from_json`` stops after the first value and would accept one that is followed by anything. The text is
+    therefore parsed between two guards of the same type. They hold its own hash, which it cannot forge.
+
+    Args:
+        guard: The JSON text of a guard, with ``#`` for the hash.
+        read_guard: SQL for that hash, with ``{}`` for the parsed guard.
     """
-    schema = ", ".join(["_end: bigint", *(f"`{member}`: variant" for member in members)])
-    pair = f"""concat('[', {source}, ',{{"_end":', xxhash64({source}), '}}]')"""
-    return f"from_json({pair}, 'array<struct<{schema}>>', {_STRICT_JSON})"
+    mark = "'{}', xxhash64({source}), '{}'".format(*guard.split("#"), source=source)
+    framed = f"""concat('{{"all":[', {mark}, ',', {source}, ',', {mark}, ']}}')"""
+    parsed = f"from_json({framed}, 'all array<{data_type}>, trouble string', {_STRICT_JSON})"
+    guarded = " AND ".join(f"{read_guard.format(f'get(parsed.all, {n})')} = string(xxhash64({source}))" for n in (0, 2))
+    return f"transform(array({parsed}), parsed -> if(parsed.trouble IS NULL AND {guarded}, parsed.all[1], NULL))[0]"
+
+
+def _second_opinion(helper: Callable[[str], bytes | None], rejected: str) -> Column:
+    """Apply a helper to the few texts of a column that are not null."""
+
+    def skip_nulls(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        return np.flatnonzero(texts.is_null()), pa.nulls(texts.null_count, pa.string())
+
+    return batched(helper, "string", skip_nulls)(rejected)
+
+
+def _within_limits(value: Any, levels: int) -> Any:
+    """A value without what no field can read: deeper levels, very long names, and integers of many digits."""
+    if type(value) is dict:
+        named = (name for name in value if levels and len(name) <= _ALWAYS_READABLE)
+        return {name: _within_limits(value[name], levels - 1) for name in named}
+    if type(value) is list:
+        return [_within_limits(element, levels - 1) for element in value if levels]
+    return None if type(value) is LongInteger or type(value) is int and value.bit_length() > 128 else value
 
 
 def with_fields(rows: DataFrame, source: str, /, **wanted: Field) -> DataFrame:
@@ -123,20 +165,35 @@ def with_fields(rows: DataFrame, source: str, /, **wanted: Field) -> DataFrame:
 
     Each record is parsed once, whatever filters follow, and only the wanted members are kept.
     """
+
+    def wanted_members(text: str) -> bytes | None:
+        record = decode(text)
+        return None if record is None else compact_text({m: _within_limits(record.get(m), levels) for m in members})
+
     prepare(rows.sparkSession)
     members = sorted({field.member for field in wanted.values() if field.path})
-    parsed = rows.selectExpr("*", f"{_parse_object(source, members)} AS _pair")
-    records = parsed.selectExpr("*", f"if(get(_pair, 1)._end = xxhash64({source}), _pair[0], NULL) AS _record")
+    levels = 2 + max((field.path.count(".") for field in wanted.values()), default=0)
+    accepted = computed_once(rows, _read=_parse(source, _record_type(members), '{"_guard":"#"}', "{}._guard"))
+    # Texts that are not needed are blanked first, so they are not queued while their batch is in Python.
+    is_doubtful = f"_read IS NULL AND octet_length({source}) > {_ALWAYS_READABLE}"
+    doubted = computed_once(accepted, _rejected=f"if({is_doubtful}, {source}, NULL)")
+    rescued = doubted.withColumn("_rescued", _second_opinion(wanted_members, "_rejected"))
+    records = rescued.selectExpr("*", f"coalesce(_read, from_json(_rescued, '{_record_type(members)}')) AS _record")
     columns = {name: field.sql("_record") for name, field in wanted.items()}
-    return computed_once(records, **columns).drop("_pair", "_record")
+    return computed_once(records, **columns).drop("_read", "_rejected", "_rescued", "_record")
+
+
+def with_array_length(rows: DataFrame, source: str, name: str) -> DataFrame:
+    """Add the length of the JSON array in a text column; null if it is no single, strict array."""
 
+    def exact_length(text: str) -> bytes | None:
+        elements = decode(text, list)
+        return None if elements is None else b"%d" % len(elements)
 
-def array_length(source: str) -> str:
-    """SQL for the length of the JSON array in a text column; null if it is no single, strict array."""
-    pair = f"concat('[', {source}, ',[\"', xxhash64({source}), '\"]]')"
-    parsed = f"from_json({pair}, 'array<array<string>>', {_STRICT_JSON})"
-    is_whole = f"get(pair, 1) = array(string(xxhash64({source})))"
-    return f"transform(array({parsed}), pair -> if({is_whole}, array_size(pair[0]), NULL))[0]"
+    length = f"array_size({_parse(source, 'array<string>', '["#"]', 'get({}, 0)')})"
+    doubted = computed_once(computed_once(rows, _read=length), _rejected=f"if(_read IS NULL, {source}, NULL)")
+    settled = F.coalesce("_read", _second_opinion(exact_length, "_rejected").cast("int"))
+    return with_struct(doubted, F.struct(settled.alias(name))).drop("_read", "_rejected")
 
 
 def tax_id(source: str) -> str:

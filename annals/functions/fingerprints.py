@@ -60,6 +60,14 @@ class RecordRules:
         if needed:
             raise ValueError(f"key and date fields cannot be ignored or redacted: {sorted(needed)}")
 
+    def policy(self) -> dict[str, list[str]]:
+        """What a stored history remembers of the rules, since its keys and hashes mean nothing under others."""
+        return {
+            "key_fields": list(self.key_fields),
+            "ignored_fields": sorted(set(self.ignored_fields)),
+            "redacted_fields": sorted(self.redaction.fields) if self.redaction else [],
+        }
+
     def key(self, record: dict) -> bytes | None:
         """The natural key of a parsed record, or ``None`` if it lacks a key field."""
         try:
@@ -111,6 +119,18 @@ def fingerprint(payload: Column | str, rules: RecordRules = RecordRules()) -> Co
     return batched(fingerprint_record, FINGERPRINT, None if rules.redaction else rules.describe_flat)(payload)
 
 
+def fingerprint_and_value(payload: Column | str, rules: RecordRules, field: str) -> Column:
+    """The ``FINGERPRINT`` of a record, and as ``value`` the key that it would have with ``field`` alone."""
+    by_field = RecordRules((field,))
+
+    def fingerprint_with_value(text: str | None) -> tuple:
+        record = decode(text)
+        value = by_field.key(record or {})
+        return *rules.describe(record, rewrite=False), value
+
+    return batched(fingerprint_with_value, FINGERPRINT.replace(">", ",value:string>"))(payload)
+
+
 def tagged_fingerprint(payload: Column | str, rules: RecordRules, field: str, tag: Column | str) -> Column:
     """The ``FINGERPRINT`` of a record after setting a field that the source leaves out of its answer."""
 
@@ -147,11 +167,9 @@ def canonical_form(payload: Column | str) -> Column:
 
 def key_of_value(value: Column | str) -> Column:
     """The natural key of a record whose one key field holds this text or integer."""
-
-    def single_field_key(part: str | int | None) -> bytes:
-        return compact_text([part])
-
-    return batched(single_field_key, "string")(value)
+    # Spark escapes the same characters as canonical text does, but with upper-case hex digits.
+    parts = F.regexp_extract_all(F.to_json(F.array(value)), F.lit(r"\\u....|\\.|[^\\]+"), 0)
+    return F.array_join(F.transform(parts, lambda p: F.when(p.startswith("\\u"), F.lower(p)).otherwise(p)), "")
 
 
 def with_natural_key(rows: DataFrame, key_field: str, **wanted: fields.Field) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from annals.functions.fields import array_length
+from annals.functions.fields import with_array_length
 from annals.functions.fingerprints import FINGERPRINT, RecordRules, page_fingerprints
 from annals.operators.groups import first_rows, summarize
 from annals.operators.joins import lookup
@@ -56,7 +56,7 @@ def request_completeness(pages: DataFrame) -> DataFrame:
 
     Bodies are measured where they are scanned, so only a few numbers per page are shuffled.
     """
-    measured = pages.selectExpr(*_PAGE, "page_id", "total_pages", f"{array_length('body')} AS elements")
+    measured = with_array_length(pages, "body", "elements")
     counted = summarize(
         measured,
         _PAGE,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from annals.functions import typed
 from annals.functions.columns import with_struct
-from annals.functions.fingerprints import BAD_DATE, RecordRules, fingerprint, tagged_fingerprint
+from annals.functions.fingerprints import BAD_DATE, RecordRules, fingerprint, fingerprint_and_value, tagged_fingerprint
 from annals.operators.joins import lookup
 from annals.operators.reconcile import ENVELOPE
 from annals.sources.base import Landed, staged, with_faults
@@ -48,7 +48,7 @@ class Sweep:
 class CatalogSweep:
     """A listing limited to the values of ``field`` that a catalog, fetched in the same run, has as ids.
 
-    ``catalog`` is the endpoint that lists the values, and ``parameter`` the name under which each is sent.
+    ``catalog`` is the endpoint that lists the values, and ``parameter`` the name under which they are sent.
     """
 
     field: str
@@ -59,9 +59,7 @@ class CatalogSweep:
     def stage(self, landed: Landed, rules: RecordRules) -> DataFrame:
         catalog = with_struct(landed("catalog_records"), fingerprint("payload", RecordRules(("id",))))
         valid = catalog.selectExpr("extract_id", "natural_key AS value", "true AS is_valid").distinct()
-        value = fingerprint("payload", RecordRules((self.field,)))["natural_key"]
-        listing = landed(self.table).withColumn("value", value)
-        records = staged(listing, fingerprint("payload", rules), "record_id", "value")
+        records = staged(landed(self.table), fingerprint_and_value("payload", rules, self.field), "record_id", "value")
         kept = lookup(records, valid, ["extract_id", "value"]).where("is_valid OR problem IS NOT NULL")
         return with_faults(kept.drop("value", "is_valid"), catalog.where("problem IS NOT NULL"), "bad_catalog")
 
