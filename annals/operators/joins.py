@@ -1,10 +1,18 @@
-"""A join that stays balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows, and that read no more than they need."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import takewhile
+from operator import or_
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A scan is narrowed to at most this many ranges of keys, told apart by at most this many leading characters.
+_MAX_RANGES = 64
+_MAX_PREFIX = 16
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -18,3 +26,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     key = f"struct({', '.join(keys)}) AS _key"
     values = [f"`{name}`" for name in table.columns if name not in keys]
     return rows.selectExpr(key, "*").join(table.selectExpr(key, *values), "_key", how).drop("_key")
+
+
+def matching_rows(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows that agree with a row of ``keys``, which has only key columns and is cheap to read.
+
+    The values of the first key column are covered by a few ranges, one per prefix, and that filter reaches the scan.
+    In files that are sorted by this column, Parquet then skips whatever lies far from every wanted key.
+    """
+    column = keys.columns[0]
+    prefixes = keys.selectExpr(f"{column} AS key", f"explode(sequence(0, {_MAX_PREFIX})) AS length").dropna()
+    ranges = prefixes.groupBy("length", F.expr("left(string(key), length)")).agg(F.min("key"), F.max("key"))
+    # Longer prefixes give more ranges, so the first rows hold every length that has few enough.
+    shortest = ranges.orderBy("length").limit(_MAX_RANGES * (_MAX_PREFIX + 1) + 1).collect()
+    by_length = [[row[2:] for row in shortest if row.length == length] for length in range(_MAX_PREFIX + 1)]
+    *_, finest = takewhile(lambda bounds: len(bounds) <= _MAX_RANGES, by_length)
+    near = reduce(or_, (stored[column].between(*bounds) for bounds in finest), stored[column].isNull())
+    return lookup(stored.where(near), keys.distinct(), keys.columns, "left_semi")

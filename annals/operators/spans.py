@@ -5,16 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from annals.operators.groups import OrderedGroups, earlier_max, first_rows, position, previous
+from annals.operators.groups import OrderedGroups, earlier_max, first_rows, position, previous, running_sum, summarize
 from annals.operators.versions import VERSION_ORDER
+from annals.session import materialize
 
-# Cell widths of the time grids, in microseconds: from a millisecond to 13 days, and last a single cell.
-GRIDS = (2**10, 2**20, 2**30, 2**40, 2**63 - 1)
-
-# Enough for spans that are whole days long.
-DAY_GRIDS = GRIDS[-2:]
+# A range of starts is unnested this many at a time, which bounds the size of a row.
+_STARTS_AT_ONCE = 4096
 
 # Added to every instant, so that those before 1970 are positive too.
 _SHIFT = 2**60
@@ -26,17 +23,33 @@ def _bounds(start: str, end: str | None) -> tuple[str, str]:
     return first, f"coalesce(unix_micros({end}) - 1, {_SHIFT}) + {_SHIFT}" if end else first
 
 
-def _on_grids(spans: DataFrame, grids: tuple[int, ...], side: str, start: str, end: str | None) -> DataFrame:
-    """Place each span in the cells it touches, on the finest grid that fits it and all coarser ones."""
+def _stored_spans(rows: DataFrame, start: str, end: str | None) -> DataFrame:
     first, last = _bounds(start, end)
-    fitting = f"filter(array{grids}, width -> width > {side}last - {side}first)" if end else f"array{grids}"
-    cells = f"explode(sequence({side}first DIV _width, {side}last DIV _width))" if end else f"{side}first DIV _width"
-    return (
-        spans.selectExpr("*", f"{first} AS {side}first", f"{last} AS {side}last")
-        .where(f"{side}first <= {side}last")
-        .selectExpr("*", f"posexplode({fitting}) AS ({side}rise, _width)")
-        .selectExpr("*", f"{cells} AS _cell")
+    return materialize(rows.selectExpr("*", f"{first} AS _first", f"{last} AS _last").where("_first <= _last"), "spans")
+
+
+def _ranked_bounds(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each bound ``_at`` of a key's spans: how many distinct starts either side has up to then."""
+
+    def bounds(spans: DataFrame, side: str) -> DataFrame:
+        return spans.dropna(subset=keys).selectExpr(*keys, f"stack(2, _first, '{side}', _last, '') AS (_at, _starts)")
+
+    flags = {f"_is_{side}": f"max(int(_starts = '{side}'))" for side in ("left", "right")}
+    distinct = summarize(bounds(left, "left").union(bounds(right, "right")), [*keys, "_at"], **flags)
+    counts = {"_lefts": running_sum("_is_left"), "_rights": running_sum("_is_right")}
+    return materialize(OrderedGroups.of(distinct, *keys).scan(distinct, ["_at"], **counts), "span-bounds")
+
+
+def _in_cells(spans: DataFrame, at_first: DataFrame, at_last: DataFrame, keys: Sequence[str], sign: int) -> DataFrame:
+    """Each span in the cell of its own start, and in the cell of each start of the other side that it holds."""
+    ranked = spans.join(at_first.toDF(*keys, "_first", "_own", "_from"), [*keys, "_first"], "left")
+    ranked = ranked.join(at_last.toDF(*keys, "_last", "_to"), [*keys, "_last"], "left")
+    stretches = f"array_append(if(_from <= _to, sequence(_from, _to, {_STARTS_AT_ONCE}), array()), NULL)"
+    others = f"sequence({-sign} * _stretch, {-sign} * least(_stretch + {_STARTS_AT_ONCE - 1}, _to))"
+    cells = ranked.selectExpr("*", f"explode({stretches}) AS _stretch").selectExpr(
+        "*", f"explode(if(_stretch IS NULL, array({sign} * _own), {others})) AS _cell"
     )
+    return cells.drop("_first", "_last", "_own", "_from", "_to", "_stretch")
 
 
 def overlap_join(
@@ -46,35 +59,30 @@ def overlap_join(
     left_span: tuple[str, str | None],
     right_span: tuple[str, str],
     keep_unmatched: bool = False,
-    grids: tuple[int, ...] = GRIDS,
 ) -> DataFrame:
     """Pair the rows that have equal keys and whose spans share some time.
 
     A span is given as SQL for its start and its exclusive end; a null end means no end. With ``None``
     as the left end, the left rows are instants.
 
-    Comparing every pair within a key would cost the product of its row counts. Instead, spans meet in
-    cells of time about as long as the longer of the two, so only neighbours are compared. A pair is
-    kept in just one cell: the one in which the later span starts.
+    Two spans overlap if one holds the start of the other. A key's distinct starts are numbered, the left ones
+    up from 1 and the right ones down from -1, so the starts that a span holds are a range of numbers. An equi-join
+    on those numbers meets every overlapping pair once and no other pair, so the work follows the result.
 
     With ``keep_unmatched`` every left row appears at least once, and may also appear with nulls on the
     right even though it has a match. That suits callers that go on to pick one best row.
     """
-    # Two spans that have both risen above their own grid have met before. Lanes keep them apart.
-    left_cells = _on_grids(left, grids, "_l_", *left_span).selectExpr("*", "_l_rise > 0 AS _lane")
-    right_cells = _on_grids(right, grids, "_r_", *right_span).selectExpr(
-        "*", "explode(if(_r_rise > 0, array(false), array(false, true))) AS _lane"
-    )
-    shared = [*keys, "_width", "_cell", "_lane"]
-    right_cells = right_cells.withColumnsRenamed({name: f"_r_{name}" for name in shared})
-    condition = [
-        *(f"{name} = _r_{name}" for name in shared),
-        "greatest(_l_first, _r_first) <= least(_l_last, _r_last)",
-        "greatest(_l_first, _r_first) DIV _width = _cell",
-    ]
-    pairs = left_cells.join(right_cells, F.expr(" AND ".join(condition)), "left" if keep_unmatched else "inner")
-    kept = pairs.where("_l_rise = 0 OR _r_rise IS NOT NULL")
-    return kept.select(*left.columns, *(name for name in right.columns if name not in keys))
+    lefts, rights = _stored_spans(left, *left_span), _stored_spans(right, *right_span)
+    bounds = _ranked_bounds(lefts, rights, keys)
+
+    def ranks(*counts: str) -> DataFrame:
+        return bounds.selectExpr(*keys, "_at", *counts)
+
+    # Of two spans that start together, the right one counts as holding the left one's start.
+    left_cells = _in_cells(lefts, ranks("_lefts", "_rights + 1"), ranks("_rights"), keys, sign=1)
+    right_cells = _in_cells(rights, ranks("_rights", "_lefts - _is_left + 1"), ranks("_lefts"), keys, sign=-1)
+    pairs = left_cells.join(right_cells, [*keys, "_cell"], "left" if keep_unmatched else "inner")
+    return pairs.select(*left.columns, *(name for name in right.columns if name not in keys))
 
 
 def _winning_spans(groups: OrderedGroups, versions: DataFrame) -> DataFrame:

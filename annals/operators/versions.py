@@ -7,19 +7,26 @@ then ``payload``; rows that agree in both are copies.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from annals.functions.dates import instant_sql
 from annals.functions.fields import Field, with_fields
-from annals.operators.groups import OrderedGroups, Step, first_rows, following, position, previous
+from annals.operators.groups import OrderedGroups, Step, first_rows, following, position, previous, summarize
 
 VERSION_ORDER = ("valid_from", "payload")
 NEWEST_FIRST = "valid_from DESC, payload DESC"
 
+# The same order for rows that come from ``with_tiebreak``.
+LEAN_ORDER = ("valid_from", "tiebreak")
+
+# The filter of tied rows has at most 2**22 words of 64 bits, however large the history is.
+_FILTER_WORD_BITS = 22
+
 
 def stack(tables: Mapping[str, DataFrame], label: str = "entity") -> DataFrame:
     """Put tables with the same columns below each other, with each one's name in a first column."""
@@ -32,15 +39,36 @@ def key_columns(history: DataFrame) -> list[str]:
     return [name for name in ("entity", "natural_key") if name in history.columns]
 
 
+def with_tiebreak(history: DataFrame) -> DataFrame:
+    """Add ``tiebreak``, which orders a key's versions as the payload does, but is null on nearly every row.
+
+    Only rows that share their key and ``valid_from`` need their payload for that. A pass over those columns marks
+    them in a Bloom filter of bounded size. So a job that returns no payload shuffles next to none, and a false
+    alarm merely carries one along.
+    """
+    spot = f"xxhash64({', '.join(key_columns(history))}, valid_from)"
+    word, bit = f"shiftrightunsigned(_spot, {64 - _FILTER_WORD_BITS}) AS _word", "shiftleft(1L, int(_spot & 63))"
+    tied = summarize(history.selectExpr(f"{spot} AS _spot"), ["_spot"], rows="count(*)").where("rows > 1")
+    words = summarize(tied.selectExpr("_spot", word), ["_word"], _bits=f"bit_or({bit})")
+    marked = history.selectExpr("*", f"{spot} AS _spot", word).join(F.broadcast(words), "_word", "left")
+    return marked.selectExpr("* EXCEPT (_spot, _word, _bits)", f"if(_bits & {bit} != 0, payload, NULL) AS tiebreak")
+
+
+def _first_of_each_key(history: DataFrame, direction: str, wanted: Mapping[str, Field]) -> DataFrame:
+    lean = with_tiebreak(history)
+    read = with_fields(lean, "payload", **wanted) if wanted else lean
+    order = ", ".join(f"{name} {direction}" for name in LEAN_ORDER)
+    return first_rows(read, key_columns(history), order).drop("tiebreak")
+
+
 def current_rows(history: DataFrame, **wanted: Field) -> DataFrame:
     """The newest current row of each key, with a column for each wanted field."""
-    newest = first_rows(history.where("is_current"), key_columns(history), NEWEST_FIRST)
-    return with_fields(newest, "payload", **wanted) if wanted else newest
+    return _first_of_each_key(history.where("is_current"), "DESC", wanted)
 
 
 def first_versions(history: DataFrame, **wanted: Field) -> DataFrame:
     """The oldest row of each key, with a column for each wanted field."""
-    return with_fields(first_rows(history, key_columns(history), ", ".join(VERSION_ORDER)), "payload", **wanted)
+    return _first_of_each_key(history, "ASC", wanted)
 
 
 def is_valid_at(instant: str) -> str:
@@ -63,20 +91,33 @@ def distinct_versions(history: DataFrame, **wanted: Field) -> DataFrame:
     return read.selectExpr(*columns, "unhex(sha2(payload, 256)) AS digest").distinct().drop("digest")
 
 
-def numbered_versions(history: DataFrame, **steps: Step) -> DataFrame:
-    """Each version once, with its ``version_no`` within its key and a column for each further step."""
+def _numbered(history: DataFrame, rows: DataFrame, order: Sequence[str], steps: Mapping[str, Step]) -> DataFrame:
     groups = OrderedGroups.of(history, *key_columns(history))
-    scanned = groups.scan(history, VERSION_ORDER, distinct=True, _position=position(), **steps)
+    scanned = groups.scan(rows, order, distinct=True, _position=position(), **steps)
     return scanned.selectExpr("* EXCEPT (_position)", "int(_position) AS version_no")
 
 
+def numbered_versions(history: DataFrame, **steps: Step) -> DataFrame:
+    """Each version once, with its ``version_no`` within its key and a column for each further step."""
+    return _numbered(history, history, VERSION_ORDER, steps)
+
+
+def numbered_without_payloads(history: DataFrame, wanted: Mapping[str, Field], **steps: Step) -> DataFrame:
+    """``numbered_versions`` with the wanted fields in place of the payload, which is then not shuffled."""
+    lean = with_tiebreak(history)
+    read = with_fields(lean, "payload", **wanted) if wanted else lean
+    return _numbered(history, read.drop("payload"), LEAN_ORDER, steps).drop("tiebreak")
+
+
 def change_events(history: DataFrame) -> DataFrame:
-    """Each version once per event that it stands for, with ``change_type`` and ``changed_at``.
+    """Each version once per event that it stands for, with ``change_type`` and ``changed_at`` but no payload.
 
     A history stores no reason for closing, so events are told from the gaps between spans: a version
     that nothing follows at once was deleted, and one that follows a gap was reinserted.
     """
-    versions = numbered_versions(history, previous_end=previous("valid_to"), next_start=following("valid_from"))
+    versions = numbered_without_payloads(
+        history, {}, previous_end=previous("valid_to"), next_start=following("valid_from")
+    )
     opening = "CASE WHEN version_no = 1 THEN 'insert' WHEN previous_end < valid_from THEN 'reinsert' ELSE 'update' END"
     deleted_at = "if(next_start <= valid_to, NULL, valid_to)"
     return versions.selectExpr(

@@ -20,6 +20,7 @@ from annals.operators.versions import (
     is_valid_at,
     key_columns,
     numbered_versions,
+    numbered_without_payloads,
     rows_as_of,
 )
 from annals.reports.views import GRANT_FIELDS, call_fields, grant_fields, total
@@ -83,8 +84,8 @@ def field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grants_with_call_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join each grant version to its call as the mirror knew it when that version was first seen."""
-    versions = numbered_versions(read_table(spark, data_dir, "grant_history").select("natural_key", *VERSION_ORDER))
-    grants = with_fields(versions, "payload", **grant_fields("call_code"))
+    history = read_table(spark, data_dir, "grant_history").select("natural_key", *VERSION_ORDER)
+    grants = numbered_without_payloads(history, grant_fields("call_code"))
     wanted = call_fields("call_code", "budget", "is_open")
     calls = with_fields(read_table(spark, data_dir, "call_history"), "payload", **wanted)
     joined = join_as_of(

@@ -1,19 +1,20 @@
 """Ordered scans, span joins and connected components, on inputs in which one key dominates."""
 
 import random
+import re
 from datetime import timedelta
 
 import pytest
 
 from annals.functions.dates import utc
-from annals.operators import groups
+from annals.operators import groups, spans
 from annals.operators.components import connected_components
 from annals.operators.groups import MAX_GROUP_ROWS, OrderedGroups
-from annals.operators.joins import lookup
+from annals.operators.joins import lookup, matching_rows
 from annals.operators.spans import join_as_of, overlap_join
 from annals.session import small_frame
 from tests.brute_force.basics import grouped
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, final_plan, rows_of
 
 
 @pytest.mark.parametrize("limit", [15, 10_000])
@@ -62,7 +63,8 @@ def random_spans(rng, count):
     ]
 
 
-def test_overlap_join_finds_each_pair_once(spark):
+def test_overlap_join_finds_each_pair_once_and_compares_no_other(spark, monkeypatch):
+    monkeypatch.setattr(spans, "_STARTS_AT_ONCE", 3)
     rng = random.Random(2)
     left, right = random_spans(rng, 120), random_spans(rng, 120)
     pairs = overlap_join(
@@ -79,6 +81,7 @@ def test_overlap_join_finds_each_pair_once(spark):
         if key and key == other and all(end is None or max(a_from, b_from) < end for end in (a_to, b_to))
     ]
     assert_same_rows(pairs.select("a", "b"), expected)
+    assert re.search(r"Join \[key#\d+, _cell.*\], Inner(, Build\w+(, false)?)?$", final_plan(pairs), re.MULTILINE)
 
 
 @pytest.mark.parametrize("count", [25, 150])
@@ -111,6 +114,13 @@ def test_lookup_matches_null_keys(spark):
     assert_same_rows(lookup(rows, table, ["key"]), [("a", 1, "A"), (None, 2, "null"), ("b", 3, None)])
 
 
+@pytest.mark.parametrize("wanted", [[], [None, "[5]"], [f"[{n}]" for n in range(0, 3000, 7)]])
+def test_matching_rows_are_all_found_however_scattered(spark, wanted):
+    stored = small_frame(spark, [(None,), *((f"[{n}]",) for n in range(3000))], "key string")
+    keys = [(key,) for key in wanted]
+    assert_same_rows(matching_rows(stored, small_frame(spark, keys * 2, "key string")), keys)
+
+
 @pytest.mark.parametrize("batch_rows", [2, 10_000])
 def test_components_of_a_long_chain_and_a_hub(spark, configured, batch_rows):
     rng = random.Random(3)
