@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annals.functions.dates import instant_sql, utc, utc_day
+from annals.models.store import load_model, save_model
 from annals.operators.groups import summarize, top_rows
 from annals.operators.versions import first_versions
 from annals.reports.views import grant_fields
@@ -56,13 +57,13 @@ def train_risk_model(grants: DataFrame, model_dir: str) -> bool:
         FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=2**12),
         LogisticRegression(weightCol="weight", regParam=0.001, maxIter=30, tol=1e-5),
     ]
-    Pipeline(stages=stages).fit(examples).save(model_dir)
+    save_model(grants.sparkSession, Pipeline(stages=stages).fit(examples), model_dir)
     return True
 
 
 def score_risk(grants: DataFrame, model_dir: str) -> DataFrame:
     """Add the saved model's ``risk``, rounded so that the order of summation in training does not show."""
-    scored = PipelineModel.load(model_dir).transform(grants)
+    scored = load_model(grants.sparkSession, model_dir).transform(grants)
     return scored.select(*grants.columns, F.round(vector_to_array("probability")[1], 6).alias("risk"))
 
 

@@ -6,39 +6,46 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annals.functions.dates import day_sql
+from annals.models.store import load_model, save_model
 from annals.operators.versions import current_rows
 from annals.reports.views import call_fields
 from annals.session import materialize, work_folder
 from annals.sources.tables import read_table
 
+# Smoothing adds this many words to each purpose, spread evenly over however many features there are.
+_PRIOR_WORDS = 1000
+
 
 def _with_words(calls: DataFrame) -> DataFrame:
-    """Add the lower-case words of each title, after an empty one that keeps the vocabulary from being empty."""
+    """Add the lower-case words of each title."""
     words = r"regexp_extract_all(lower(coalesce(title, '')), r'[\p{L}\p{M}]+', 0)"
-    return calls.selectExpr("*", f"array_prepend({words}, '') AS words")
+    return calls.selectExpr("*", f"{words} AS words")
+
 
+def train_purpose_model(calls: DataFrame, model_dir: str, features: int = 2**15) -> None:
+    """Fit naive Bayes on the words of each ``title`` against its ``purpose``, and save the model.
 
-def train_purpose_model(calls: DataFrame, model_dir: str) -> None:
-    """Fit naive Bayes on the words of each ``title`` against its ``purpose``, and save the model."""
+    Words are hashed to ``features`` counts, so every word takes part and no vocabulary is collected.
+    """
     stages = [
         StringIndexer(inputCol="purpose", outputCol="label", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="words", outputCol="features"),
-        NaiveBayes(),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=features),
+        NaiveBayes(smoothing=_PRIOR_WORDS / features),
     ]
     indexer, *scoring = Pipeline(stages=stages).fit(_with_words(calls)).stages
     naming = IndexToString(inputCol="prediction", outputCol="predicted_purpose", labels=indexer.labels)
-    PipelineModel([*scoring, naming]).save(model_dir)
+    save_model(calls.sparkSession, PipelineModel([*scoring, naming]), model_dir)
 
 
 def predict_purposes(calls: DataFrame, model_dir: str) -> DataFrame:
     """Add the saved model's ``predicted_purpose`` and its ``confidence``. Only the ``title`` is used."""
-    scored = PipelineModel.load(model_dir).transform(_with_words(calls))
+    scored = load_model(calls.sparkSession, model_dir).transform(_with_words(calls))
     confidence = F.round(F.array_max(vector_to_array("probability")), 6)
     return scored.select(*calls.columns, "predicted_purpose", confidence.alias("confidence"))
 

@@ -2,59 +2,131 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, timedelta
+from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from annals.functions.dates import day_sql
 from annals.operators.groups import summarize
 from annals.operators.versions import first_versions
 from annals.reports.views import grant_fields
+from annals.session import materialize
 from annals.sources.tables import read_table
 
-# In rolling backtests, half a year gave a steadier trend than eight or thirteen weeks.
-_TREND_WEEKS = 26
-_PROFILE_WEEKS = 52
 
+class Setting(NamedTuple):
+    """How a series is fitted.
 
-def forecast_daily(counts: DataFrame, series: str, first_day: date, days: int) -> DataFrame:
-    """Forecast each series for ``days`` days from ``first_day``, from its counts before that day alone.
-
-    ``counts`` has the series column, a ``day`` and its count ``n``; days without a row count as 0. The
-    forecast is a least-squares line through the recent weekly totals, shared out over the week by
-    the last year's weekday profile. Both come down to sums, so all series are fitted in one aggregation.
+    Attributes:
+        half_life: A week's weight halves every so many weeks.
+        doubling: The trend's slope doubles every so many weeks. With 0 the trend is a straight line.
+        pooled: All series share one weekday profile.
+        typical: The forecast's share of the fitted mean. Bursts lift the mean above the typical day.
     """
-    ahead = f"datediff(day, {day_sql(first_day)}) AS ahead"
-    aged = counts.selectExpr(series, "n", ahead, "floor(ahead / 7) AS week", "pmod(ahead, 7) AS slot")
-    middle_week = -(_TREND_WEEKS + 1) / 2
-    spread = _TREND_WEEKS * (_TREND_WEEKS**2 - 1) / 12
-    in_trend = f"week BETWEEN {-_TREND_WEEKS} AND -1"
+
+    half_life: float
+    doubling: float
+    pooled: bool
+    typical: float
+
+
+# What backtests choose among, for each part of a setting.
+CHOICES = Setting((4, 8, 13, 26, 52, 104), (0, 26, 52, 104), (False, True), (1, 0.95, 0.9, 0.85, 0.8))
+
+_FIT = ["origin", "half_life", "doubling"]
+
+
+def _trend_axis(week: str) -> str:
+    return f"if(doubling = 0, {week}, pow(2, try_divide({week}, doubling)))"
+
+
+def _with_each(rows: DataFrame, **values: Sequence) -> DataFrame:
+    for name, some in values.items():
+        rows = rows.withColumn(name, F.explode(F.lit(list(some))))
+    return rows
+
+
+def _forecasts(counts: DataFrame, series: str, origins: Sequence[date], days: int, choices: Setting) -> DataFrame:
+    """A forecast from each origin with each mix of the choices. All come down to sums, made in one aggregation."""
+    weighed = _with_each(counts, origin=origins, half_life=choices.half_life, doubling=choices.doubling).selectExpr(
+        "*",
+        "datediff(day, origin) AS ahead",
+        "floor(ahead / 7) AS week",
+        "if(week < 0, n * pow(2, week / half_life), 0) AS weighed",
+    )
     # One extra registration per weekday keeps the profile of a sparse series from having holes.
-    profile = [f"1 + sum(if(week BETWEEN {-_PROFILE_WEEKS} AND -1 AND slot = {slot}, n, 0))" for slot in range(7)]
-    fitted = summarize(
-        aged,
-        [series],
-        has_past="any(ahead < 0)",
-        level=f"sum(if({in_trend}, n, 0)) / {_TREND_WEEKS}",
-        slope=f"sum(if({in_trend}, n * (week - {middle_week}D), 0)) / {spread}D",
-        profile=f"array({', '.join(profile)})",
+    profile = f"array({', '.join(f'1 + sum(if(pmod(ahead, 7) = {slot}, weighed, 0))' for slot in range(7))})"
+    sums = summarize(
+        weighed,
+        [series, *_FIT],
+        first_week="min(week)",
+        total="sum(weighed)",
+        moment=f"sum(weighed * {_trend_axis('least(week, 0)')})",
+        own_profile=profile,
         actuals=f"map_from_entries(collect_list(if(ahead >= 0 AND ahead < {days}, struct(ahead, n), NULL)))",
+    ).join(summarize(weighed, _FIT, shared_profile=profile), _FIT)
+
+    def over_weeks(power: int) -> str:
+        term = f"pow(2, week / half_life) * pow({_trend_axis('week')}, {power})"
+        return f"aggregate(sequence(first_week, -1), 0D, (all, week) -> all + {term})"
+
+    fitted = sums.where("first_week < 0").selectExpr(
+        "*",
+        f"{over_weeks(0)} AS weight",
+        f"{over_weeks(1)} / weight AS middle",
+        f"{over_weeks(2)} - weight * middle * middle AS spread",
+        "if(first_week = -1, 0, (moment - total * middle) / spread) AS slope",
     )
-    weekly_total = f"greatest(level + slope * (ahead DIV 7 - {middle_week}D), 0)"
-    weekday_share = "profile[ahead % 7] / aggregate(profile, 0L, (all, one) -> all + one)"
-    horizon = fitted.where("has_past").selectExpr("*", f"explode(sequence(0, {days - 1})) AS ahead")
-    return horizon.selectExpr(
+    weekly_total = f"greatest(total / weight + slope * ({_trend_axis('ahead DIV 7')} - middle), 0)"
+    weekday_share = "profile[ahead % 7] / aggregate(profile, 0D, (all, one) -> all + one)"
+    horizon = _with_each(fitted, pooled=choices.pooled, typical=choices.typical, ahead=range(days))
+    return horizon.selectExpr("*", "if(pooled, shared_profile, own_profile) AS profile").selectExpr(
         series,
-        f"{day_sql(first_day)} + ahead AS forecast_date",
+        "origin + ahead AS forecast_date",
         "coalesce(actuals[ahead], 0) AS actual",
-        f"{weekly_total} * {weekday_share} AS predicted",
+        f"typical * {weekly_total} * {weekday_share} AS predicted",
+        *Setting._fields,
     )
 
 
+def best_setting(
+    counts: DataFrame, series: str, first_day: date, days: int, half_life: float | None = None, backtests: int = 13
+) -> Setting:
+    """The setting that errs least over the last periods of ``days`` days before ``first_day``. No later day counts."""
+    choices = CHOICES._replace(half_life=[half_life]) if half_life else CHOICES
+    origins = [first_day - timedelta(days * back) for back in range(1, backtests + 1)]
+    trials = _forecasts(counts.where(f"day < {day_sql(first_day)}"), series, origins, days, choices)
+    errors = summarize(trials, Setting._fields, error="round(sum(abs(actual - predicted)), 3)")
+    best = errors.orderBy("error", *Setting._fields).drop("error").first()
+    return Setting(*(best or (values[0] for values in choices)))
+
+
+def forecast_daily(
+    counts: DataFrame, series: str, first_day: date, days: int, half_life: float | None = None
+) -> DataFrame:
+    """Forecast each series for ``days`` days from ``first_day``, from all its counts before that day.
+
+    ``counts`` has the series column, a ``day`` and its count ``n``; days without a row count as 0. The forecast
+    is a weighted least-squares trend through the weekly totals, shared out over the week by the weekday profile.
+    Backtests choose its ``Setting``, as far as the caller does not.
+    """
+    only = Setting(*([value] for value in best_setting(counts, series, first_day, days, half_life)))
+    return _forecasts(counts, series, [first_day], days, only).drop(*Setting._fields)
+
+
 def forecast_daily_registrations(
-    spark: SparkSession, data_dir: str, first_day: date = date(2025, 3, 1), days: int = 28
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = date(2025, 3, 1),
+    days: int = 28,
+    half_life: float | None = None,
 ) -> DataFrame:
     """Forecast daily grant registrations per level of government, to plan fetch time under the rate limit."""
     grants = first_versions(read_table(spark, data_dir, "grant_history"), **grant_fields("agency_level"))
     registered = grants.selectExpr("agency_level", "reg_date AS day").dropna()
-    return forecast_daily(summarize(registered, registered.columns, n="count(*)"), "agency_level", first_day, days)
+    counts = materialize(summarize(registered, registered.columns, n="count(*)"), "daily-registrations")
+    return forecast_daily(counts, "agency_level", first_day, days, half_life)

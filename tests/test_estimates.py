@@ -11,7 +11,7 @@ import pytest
 from annals.functions.dates import utc
 from annals.models.corrections import predict_grant_correction
 from annals.models.purposes import classify_call_purpose
-from annals.models.registrations import forecast_daily, forecast_daily_registrations
+from annals.models.registrations import HALF_LIVES, best_setting, forecast_daily, forecast_daily_registrations
 from annals.reports import sketches
 from tests.brute_force import basics as b
 from tests.brute_force.audits import grant_hash
@@ -91,8 +91,9 @@ def test_correction_labels_and_held_out_ranking(spark, any_size):
         assert outranked / (len(calm) * len(corrected)) >= 0.7
 
 
-def test_risks_are_repeatable(spark, data_root):
-    first, second = (sorted(rows_of(predict_grant_correction(spark, f"{data_root}/sf0.01"))) for _ in range(2))
+def test_training_again_into_the_same_folder_gives_the_same_risks(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.01"
+    first, second = (sorted(rows_of(predict_grant_correction(spark, folder, str(tmp_path)))) for _ in range(2))
     assert first == second
 
 
@@ -144,3 +145,21 @@ def test_forecast_does_not_look_ahead(spark):
     )
     assert [row[3] for row in blind] == [row[3] for row in sighted] == [0] * 28
     assert sighted[0] == ("fading", first_day, 1000, 0)
+
+
+def daily_counts(spark, count_of):
+    days = [("all", date(2025, 3, 1) - timedelta(back), count_of(back)) for back in range(1, 7 * 160 + 1)]
+    return spark.createDataFrame(days, "series string, day date, n bigint")
+
+
+def test_every_training_day_has_weight(spark):
+    def forecast(oldest):
+        counts = daily_counts(spark, lambda back: oldest if back > 1100 else 10)
+        return [row.predicted for row in forecast_daily(counts, "series", date(2025, 3, 1), 7, half_life=52).collect()]
+
+    assert forecast(oldest=10) == pytest.approx([10] * 7) and forecast(oldest=500) != pytest.approx([10] * 7, abs=0.1)
+
+
+def test_backtests_choose_a_short_memory_after_a_change_of_level(spark):
+    counts = daily_counts(spark, lambda back: 100 if back < 420 else 10)
+    assert best_setting(counts, "series", date(2025, 3, 1), 28).half_life == HALF_LIVES[0]
