@@ -1,20 +1,31 @@
 from datetime import date, timedelta
 
-import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from annals.functions.dates import cut_ranges, due_window, lookback, utc, utc_day, within_days, year_slices
+from annals.session import small_frame
 from tests.brute_force.basics import window_due
-from tests.helpers import rows_of
-
-
-@pytest.mark.parametrize("days", [1, 2, 7, 30, 91, 200])
-def test_chunks_hold_every_day_once(spark, days):
-    start, end = date(2024, 1, 1), date(2024, 3, 31)
-    ranges = spark.createDataFrame([(start, end), (end, start), (None, end)], "first date, last date")
-    chunks = cut_ranges(ranges, "first", "last", days).orderBy("chunk_no").collect()
-    covered = [day for c in chunks for day in range(c.chunk_start.toordinal(), c.chunk_end.toordinal() + 1)]
-    assert covered == list(range(start.toordinal(), end.toordinal() + 1))
-    assert all((chunk.chunk_end - chunk.chunk_start).days == days - 1 for chunk in chunks[:-1])
+from tests.helpers import assert_same_rows, rows_of
+
+RANGES = st.builds(
+    lambda first, length: (first, first + timedelta(length)),
+    st.dates(date(1900, 1, 1), date(2200, 1, 1)),
+    st.integers(-3, 150),
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(RANGES | st.tuples(st.none(), st.dates()), min_size=1, max_size=12, unique=True), st.integers(1, 160))
+def test_a_day_lies_in_the_one_chunk_that_its_distance_from_the_start_names(spark, ranges, size):
+    chunks = cut_ranges(small_frame(spark, ranges, "first date, last date"), "first", "last", size)
+    days = chunks.selectExpr("first", "last", "chunk_no", "explode(sequence(chunk_start, chunk_end))")
+    expected = [
+        (first, last, distance // size, first + timedelta(distance))
+        for first, last in ranges
+        for distance in range((last - first).days + 1 if first else 0)
+    ]
+    assert_same_rows(days, expected)
 
 
 def test_windows_end_yesterday():
