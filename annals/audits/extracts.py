@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annals.entities import CALLS, DETAIL_ENTITIES, ENTITIES, GRANTS, SMALL_AID, STATE_AID, is_among
+from annals.entities import CALLS, DETAIL_ENTITIES, ENTITIES, GRANTS, SMALL_AID, STATE_AID
 from annals.functions import fields, typed
 from annals.functions.columns import with_struct
 from annals.functions.fingerprints import canonical_form, fingerprint, with_natural_key
@@ -15,7 +16,7 @@ from annals.functions.structure import path_differences, shape
 from annals.operators.groups import first_rows, summarize
 from annals.operators.joins import lookup
 from annals.operators.versions import stack
-from annals.session import materialize
+from annals.session import materialize, reading_pages
 from annals.sources.base import REJECTED
 from annals.sources.pages import request_completeness, unpack_pages
 from annals.sources.records import content_columns
@@ -42,6 +43,12 @@ def _raw_records(landing: Landing, *names: str) -> DataFrame:
     return stack({name: uniform(landing.table(name)) for name in names}, "source_table")
 
 
+def _from_pages(rows: DataFrame) -> DataFrame:
+    """Compute now what is read from result pages, so that the caller's own reads keep their usual batch size."""
+    with reading_pages(rows.sparkSession):
+        return materialize(rows, "from-pages")
+
+
 def fingerprinted_grants(records: DataFrame) -> DataFrame:
     """Landed grant records with their key, hash, registration date and problem in place of the payload."""
     return with_struct(records, fingerprint("payload", GRANTS.rules)).drop("payload", "rewritten")
@@ -67,15 +74,15 @@ def typed_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every landed extract of every entity whether its run would fail, and why. Nothing is written."""
+    """Tell for every landed extract of every entity whether its run would fail, and why. No target is needed."""
     landing = Landing(spark, data_dir)
     # Entities that differ only in name are staged together.
-    alike = {(entity.source, entity.rules): [] for entity in ENTITIES.values()}
-    for run in landing.runs(*ENTITIES):
-        alike[ENTITIES[run.entity].source, ENTITIES[run.entity].rules].append(run)
+    alike = defaultdict(list)
+    for entity in ENTITIES.values():
+        alike[entity.source, entity.rules].append(entity.name)
     problems = [
-        source.stage(partial(landing.rows, runs=runs), rules).select("extract_id", "problem")
-        for (source, rules), runs in alike.items()
+        source.stage(partial(landing.rows_of, extracts=landing.extracts(*names)), rules).select("extract_id", "problem")
+        for (source, rules), names in alike.items()
     ]
     tallies = summarize(
         reduce(DataFrame.union, problems),
@@ -85,8 +92,8 @@ def validate_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
         faults=f"count_if(problem <> '{REJECTED}')",
         first_fault=f"min(nullif(problem, '{REJECTED}'))",
     )
-    extracts = landing.table("extracts").where(is_among("entity", ENTITIES.values()))
-    judged = extracts.select("extract_id", "entity", "fetch_error").join(tallies, "extract_id", "left").fillna(0)
+    extracts = landing.extracts(*ENTITIES).select("extract_id", "entity", "fetch_error")
+    judged = extracts.join(_from_pages(tallies), "extract_id", "left").fillna(0)
     return judged.selectExpr("*", "fetch_error IS NOT NULL OR faults > 0 AS run_fails")
 
 
@@ -116,12 +123,12 @@ def dedupe_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_all_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the last attempt at every state-aid page into keyed, fingerprinted records."""
-    return unpack_pages(read_table(spark, data_dir, "aid_pages"), STATE_AID.rules)
+    return _from_pages(unpack_pages(read_table(spark, data_dir, "aid_pages"), STATE_AID.rules))
 
 
 def page_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each paged request whether it was read in full, as it must be to delete anything."""
-    return request_completeness(read_table(spark, data_dir, "aid_pages"))
+    return _from_pages(request_completeness(read_table(spark, data_dir, "aid_pages")))
 
 
 def request_boundaries(records: DataFrame) -> DataFrame:
@@ -172,13 +179,13 @@ def boundary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def detail_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each key's lookup went, so that failed ones can be retried before they look like deletions."""
     landing = Landing(spark, data_dir)
-    runs = landing.runs(*(entity.name for entity in DETAIL_ENTITIES))
+    extracts = landing.extracts(*(entity.name for entity in DETAIL_ENTITIES))
     key = ["extract_id", "request_key"]
-    responses = fields.with_fields(landing.rows("detail_responses", runs), "body", usable=fields.is_object())
+    responses = fields.with_fields(landing.rows_of("detail_responses", extracts), "body", usable=fields.is_object())
     mentions = responses.selectExpr(*key, "true AS answered", "usable", "body IS NOT NULL AS has_body")
     for source in dict.fromkeys(entity.source for entity in DETAIL_ENTITIES):
-        own_runs = [run for run in runs if ENTITIES[run.entity].source == source]
-        listed = source.listed(landing.rows(source.table, own_runs)).where("request_key IS NOT NULL")
+        own = landing.extracts(*(entity.name for entity in DETAIL_ENTITIES if entity.source == source))
+        listed = source.listed(landing.rows_of(source.table, own)).where("request_key IS NOT NULL")
         mentions = mentions.union(listed.selectExpr(*key, "false", "false", "false"))
     coverage = summarize(
         mentions,
@@ -198,11 +205,11 @@ def detail_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_detail_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields in which a call's listing record and its details, fetched in the same run, disagree."""
     landing = Landing(spark, data_dir)
-    runs = landing.runs(CALLS.name)
+    extracts = landing.extracts(CALLS.name)
     key = ["extract_id", "request_key"]
 
-    listed = CALLS.source.listed(landing.rows("listing_records", runs)).where("request_key IS NOT NULL")
-    answers = fields.with_fields(landing.rows("detail_responses", runs), "body", usable=fields.is_object())
+    listed = CALLS.source.listed(landing.rows_of("listing_records", extracts)).where("request_key IS NOT NULL")
+    answers = fields.with_fields(landing.rows_of("detail_responses", extracts), "body", usable=fields.is_object())
     listings = first_rows(listed, key, "record_id DESC").select(*key, "payload")
     details = first_rows(answers.where("usable"), key, "response_id DESC").select(*key, "body")
     differences = path_differences("payload", "body", SHARED_CALL_FIELDS)

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from annals.audits.extracts import fingerprinted_grants
 from annals.entities import GRANTS
 from annals.functions import fields
-from annals.functions.dates import cut_ranges, day_sql
+from annals.functions.columns import computed_once
+from annals.functions.dates import cut_ranges
 from annals.functions.fingerprints import with_natural_key
 from annals.operators.groups import summarize
 from annals.operators.joins import lookup
-from annals.operators.reconcile import Scope
+from annals.operators.reconcile import Scope, change_of
 from annals.operators.versions import current_rows
 from annals.session import materialize
 from annals.sources.tables import Landing
@@ -19,24 +20,11 @@ from annals.sources.tables import Landing
 
 def classify_changes(stored: DataFrame, batch: DataFrame, scope: Scope) -> DataFrame:
     """What a batch would do to each key. Both sides have one row per ``natural_key``."""
-    in_scope = f"{scope.everything} OR reg_date BETWEEN {day_sql(scope.first_day)} AND {day_sql(scope.last_day)}"
     old = stored.selectExpr("natural_key", "row_hash AS old_hash", "reg_date")
     new = batch.selectExpr("natural_key", "row_hash AS new_hash")
-    return (
-        old.join(new, "natural_key", "full")
-        .where(f"new_hash IS NOT NULL OR {in_scope}")
-        .selectExpr(
-            "natural_key",
-            """CASE
-                   WHEN old_hash IS NULL THEN 'inserted'
-                   WHEN new_hash IS NULL THEN 'soft_deleted'
-                   WHEN old_hash = new_hash THEN 'touched'
-                   ELSE 'updated'
-               END AS change_type""",
-            "old_hash",
-            "new_hash",
-        )
-    )
+    change = change_of("old_hash", "reg_date", "new_hash", scope)
+    pairs = computed_once(old.join(new, "natural_key", "full"), change_type=change).where("change_type IS NOT NULL")
+    return pairs.select("natural_key", "change_type", "old_hash", "new_hash")
 
 
 def classify_batch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,10 +37,6 @@ def classify_batch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_changes(current_rows(landing.table("grant_history")), batch, scope)
 
 
-def _grant_extracts(landing: Landing) -> DataFrame:
-    return landing.table("extracts").where(f"entity = '{GRANTS.name}'")
-
-
 def _by_day(ranges: DataFrame, start: str, end: str) -> DataFrame:
     """Each range once per ``reg_date`` in it, so that dates find their ranges in an equi-join."""
     return ranges.where(f"{start} <= {end}").selectExpr("*", f"explode(sequence({start}, {end})) AS reg_date")
@@ -61,7 +45,7 @@ def _by_day(ranges: DataFrame, start: str, end: str) -> DataFrame:
 def dry_run_diff_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what each grant extract alone would change. A large ``deleted_share`` betrays a truncated fetch."""
     landing = Landing(spark, data_dir)
-    windows = _grant_extracts(landing).select("extract_id", "window_start", "window_end")
+    windows = landing.extracts(GRANTS.name).select("extract_id", "window_start", "window_end")
     current = current_rows(landing.table("grant_history"))
     stored = materialize(current.selectExpr("natural_key", "row_hash AS old_hash", "reg_date"), "current-hashes")
 
@@ -73,13 +57,13 @@ def dry_run_diff_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     compared = lookup(winners.join(stored, "natural_key", "left"), windows, ["extract_id"], "inner")
     batches = summarize(
-        compared,
+        computed_once(compared, change=change_of("old_hash", "reg_date", "new_hash")),
         ["extract_id"],
         fetched="sum(if(natural_key IS NULL, 0, copies))",
         unusable="sum(if(natural_key IS NULL, copies, 0))",
-        inserted="count_if(natural_key IS NOT NULL AND old_hash IS NULL)",
-        updated="count_if(old_hash <> new_hash)",
-        touched="count_if(old_hash = new_hash)",
+        inserted="count_if(natural_key IS NOT NULL AND change = 'inserted')",
+        updated="count_if(change = 'updated')",
+        touched="count_if(change = 'touched')",
         still_there="count_if(reg_date BETWEEN window_start AND window_end)",
     )
     per_day = summarize(stored, ["reg_date"], keys="count(*)")
@@ -94,30 +78,32 @@ def dry_run_diff_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _keys_per_range(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    """How many distinct ``keys`` have a row dated in each range; in their own extract's, if the rows name one.
+
+    Keys with the same dates, which for nearly all is a single one, are counted before they meet any range.
+    """
+    owner = [name for name in rows.columns if name in ranges.columns]
+    dated = summarize(rows, [*owner, "natural_key"], days="sort_array(collect_set(reg_date))")
+    alike = summarize(dated, [*owner, "days"], keys="count(*)").selectExpr("*", "explode(days) AS reg_date")
+    met = alike.join(_by_day(ranges, "range_start", "range_end"), [*owner, "reg_date"])
+    return summarize(met.drop("reg_date").distinct(), ranges.columns, keys="sum(keys)")
+
+
 def reconcile_counts(spark: SparkSession, data_dir: str, range_days: int = 28) -> DataFrame:
     """Compare source and mirror key counts over ranges of each extract's window, to find what to re-sync.
 
     Single days may differ by the records registered just at midnight; over longer ranges that washes out.
     """
     landing = Landing(spark, data_dir)
-    windows = _grant_extracts(landing).where("fetch_error IS NULL")
+    windows = landing.extracts(GRANTS.name).where("fetch_error IS NULL")
     ranges = cut_ranges(windows, "window_start", "window_end", range_days).selectExpr(
         "extract_id", "chunk_start AS range_start", "chunk_end AS range_end"
     )
-    range_of_day = _by_day(ranges, "range_start", "range_end")
-
     fetched = with_natural_key(landing.table("grant_records"), "id", reg_date=fields.day(GRANTS.rules.date_field))
-    in_source = fetched.join(range_of_day, ["extract_id", "reg_date"])
-    in_mirror = landing.table("grant_history").where("is_current").join(range_of_day, "reg_date")
-    sides = (
-        in_source.selectExpr(*ranges.columns, "natural_key", "true AS in_source")
-        .unionByName(in_mirror.selectExpr(*ranges.columns, "natural_key", "false AS in_source"))
-        .unionByName(ranges, allowMissingColumns=True)
-    )
-    counted = summarize(
-        sides.distinct(),
-        ranges.columns,
-        source_keys="count(natural_key) FILTER (WHERE in_source)",
-        stored_keys="count(natural_key) FILTER (WHERE NOT in_source)",
-    )
-    return counted.selectExpr("*", "source_keys - stored_keys AS difference")
+    in_source = fetched.where("natural_key IS NOT NULL").select("extract_id", "natural_key", "reg_date")
+    in_mirror = landing.table("grant_history").where("is_current").select("natural_key", "reg_date")
+    counted = ranges
+    for name, rows in {"source_keys": in_source, "stored_keys": in_mirror}.items():
+        counted = counted.join(_keys_per_range(rows, ranges).withColumnRenamed("keys", name), ranges.columns, "left")
+    return counted.fillna(0).selectExpr("*", "source_keys - stored_keys AS difference")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from annals.entities import DATED_ENTITIES, is_among
-from annals.functions.dates import day_sql, due_window, from_micros, utc_day
+from annals.functions.dates import day_sql, due_window, utc_day
 from annals.operators.groups import OrderedGroups, first_rows, position, summarize, trailing
 from annals.operators.joins import lookup
 from annals.runs import FULL
@@ -59,10 +59,7 @@ def last_successes(events: DataFrame) -> DataFrame:
 def last_success_state(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Rebuild a target's last-success markers, one per synced table, from the event log."""
     log = Target.open(spark, target_dir).log
-    markers = last_successes(read_table(spark, data_dir, "sync_runs"))
-    markers = markers.selectExpr("table_name", "unix_micros(last_synced_at)", "last_run_id")
-    for table_name, micros, run_id in markers.collect():
-        log.mark(table_name, from_micros(micros), run_id)
+    log.upsert_markers(last_successes(read_table(spark, data_dir, "sync_runs")))
     return log.markers()
 
 

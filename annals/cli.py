@@ -4,19 +4,33 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import pkgutil
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
+from decimal import Decimal
+from pathlib import Path
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 from annals import __version__
 from annals.entities import entity_names
-from annals.plans.commands import RefusedCommand, parse_command, run_command
-from annals.plans.fetch import fetch_extracts, plan_extracts
-from annals.plans.loads import daily_commands, daily_load, first_load_commands, full_load, missing_commands
+from annals.plans.commands import Command, RefusedCommand, parse_command, run_command
+from annals.plans.exports import export_target
+from annals.plans.loads import (
+    daily_commands,
+    daily_load,
+    first_load_commands,
+    full_load,
+    missing_commands,
+    tidy_histories,
+)
+from annals.plans.source_loads import load_from_source, orders_for
 from annals.runs import Outcome
 from annals.session import build_session
+from annals.sinks.database import Database
+from annals.sinks.history import PERIODS
 from annals.sinks.target import Target
 from annals.sources.remote import Remote
 from annals.sources.tables import Landing
@@ -29,12 +43,12 @@ def _parser() -> argparse.ArgumentParser:
     jobs.add_parser("list", help="print entity names").add_argument("--kind", choices=["full", "dated"], default="full")
 
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--landing", required=True, help="folder of the landed tables")
     shared.add_argument("--target", required=True, help="folder of the mirror")
-    shared.add_argument("--period", choices=["year", "month"], default="year", help="how current rows are split")
-    when = shared.add_mutually_exclusive_group()
-    when.add_argument("--day", type=date.fromisoformat, help="apply what landed for this UTC day, not for today")
-    when.add_argument("--fetcher", metavar="MODULE:FUNCTION", help="first fetch the extracts with this function")
+    shared.add_argument("--period", choices=list(PERIODS), default="auto", help="how current rows are split")
+    shared.add_argument("--day", type=date.fromisoformat, help="act as on this UTC day, not as today")
+    origin = shared.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--landing", help="folder of the landed tables")
+    origin.add_argument("--fetcher", metavar="MODULE:FUNCTION", help="fetch each extract with this function")
 
     jobs.add_parser("full-load", parents=[shared], help="fill a fresh target")
     jobs.add_parser("daily-load", parents=[shared], help="run the pass that is due")
@@ -48,6 +62,15 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name", help="the job's module and function, such as audits.run_log.run_status")
     report.add_argument("--data", required=True, help="folder of the tables, which may be a target")
     report.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
+    report.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="an argument of the job; commas part a list"
+    )
+
+    jobs.add_parser("tidy", help="merge the small files of all histories").add_argument("--target", required=True)
+    export = jobs.add_parser("export", help="deliver all histories and control tables to a SQL database")
+    export.add_argument("--target", required=True, help="folder of the mirror")
+    export.add_argument("--url", required=True, help="the database's JDBC address")
+    export.add_argument("--options", type=Path, help="JSON file of further JDBC options, such as user and password")
     return parser
 
 
@@ -56,13 +79,34 @@ def _describe(outcome: Outcome) -> str:
     return f"{outcome.run.entity} {outcome.run.run_type} {outcome.status}: {counts or outcome.error}"
 
 
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
+def _argument(annotation: str, text: str) -> Any:
+    """A value from the command line, as the type with which a job declares the argument."""
+    kind = annotation.removesuffix(" | None")
+    if kind.startswith("Sequence["):
+        return [_argument(kind.removeprefix("Sequence[")[:-1], part) for part in text.split(",") if part]
+    readers = {"str": str, "int": int, "float": float, "Decimal": Decimal, "date": date.fromisoformat}
+    return _instant(text) if kind == "datetime" else readers[kind](text)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> int:
     try:
         job = pkgutil.resolve_name(f"annals.{args.name}")
         inspect.signature(job).bind(spark=spark, data_dir=args.data)
     except (AttributeError, TypeError, ValueError) as unknown:
         raise RefusedCommand(f"there is no job {args.name}") from unknown
-    result = job(spark, args.data)
+    arguments = {}
+    for setting in args.set:
+        name, _, text = setting.partition("=")
+        try:
+            arguments[name] = _argument(inspect.signature(job).parameters[name].annotation, text)
+        except (KeyError, ValueError, ArithmeticError) as unfit:
+            raise RefusedCommand(f"{args.name} does not take {setting}") from unfit
+    result = job(spark, args.data, **arguments)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -70,9 +114,28 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _tidy(spark: SparkSession, args: argparse.Namespace) -> int:
+    tidy_histories(Target.existing(spark, args.target))
+    return 0
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> int:
+    options = json.loads(args.options.read_text(encoding="utf-8")) if args.options else {}
+    print(*export_target(Target.existing(spark, args.target), Database(spark, args.url, **options)), sep="\n")
+    return 0
+
+
+def _fetch_and_apply(target: Target, commands: Sequence[Command], day: date, args: argparse.Namespace) -> list[Outcome]:
+    """A first load is done once and a daily load once a day, so both resume. A single sync always runs."""
+    occasion = {"full-load": "first", "daily-load": day, "sync": datetime.now(UTC)}[args.job]
+    source, is_daily = Remote(pkgutil.resolve_name(args.fetcher)), args.job == "daily-load"
+    outcomes = load_from_source(target, source, orders_for(commands, day, str(occasion)), stop_at_failure=is_daily)
+    tidy_histories(target, only_untidy=True)
+    return outcomes
+
+
 def _sync(spark: SparkSession, args: argparse.Namespace) -> int:
-    now = datetime.now(UTC)
-    day = args.day or now.date()
+    day = args.day or datetime.now(UTC).date()
     if args.job == "sync":
         commands = [parse_command(spark, args.entity, day, args.window, args.since, args.until)]
     else:
@@ -80,13 +143,11 @@ def _sync(spark: SparkSession, args: argparse.Namespace) -> int:
 
     landing, target = Landing(spark, args.landing), Target(spark, args.target, args.period)
     if args.fetcher:
-        fetch_extracts(Remote(pkgutil.resolve_name(args.fetcher)), landing, plan_extracts(spark, commands, now))
-    if args.job == "sync":
+        outcomes = _fetch_and_apply(target, commands, day, args)
+    elif args.job == "sync":
         outcomes = run_command(target, landing, commands[0], day)
-    elif args.job == "full-load":
-        outcomes = full_load(target, landing, day)
     else:
-        outcomes = daily_load(target, landing, day, not_before=now if args.fetcher else None)
+        outcomes = (full_load if args.job == "full-load" else daily_load)(target, landing, day)
 
     for outcome in outcomes:
         print(_describe(outcome))
@@ -104,7 +165,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         print(*entity_names(args.kind), sep="\n")
         return 0
     try:
-        run = _report if args.job == "run" else _sync
+        run = {"run": _report, "tidy": _tidy, "export": _export}.get(args.job, _sync)
         return run(SparkSession.getActiveSession() or build_session(), args)
     except RefusedCommand as refusal:
         parser.error(str(refusal))

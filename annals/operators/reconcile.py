@@ -36,6 +36,7 @@ from annals.operators.joins import lookup
 
 # The columns that every history has. Any others hold the record's content.
 ENVELOPE = ("natural_key", "row_hash", "valid_from", "valid_to", "is_current", "synced_at", "reg_date")
+_SPAN = ("valid_from", "valid_to", "synced_at")
 
 CHANGES = ("inserted", "updated", "touched", "soft_deleted")
 
@@ -48,10 +49,8 @@ MAX_RUNS_PER_PASS = 32
 # A winner that only touches is counted, but is no row of the history.
 _IS_VERSION = "change IS DISTINCT FROM 'touched'"
 
-# A stored row, in the form in which it can share an array with its key's winners.
-_STORED_ROW = """array(struct(
-    row_hash, reg_date, content, valid_from, valid_to, synced_at,
-    int(NULL) AS run_no, string(NULL) AS change, stored_until AS closed_in))"""
+# Up to this many current rows of one key are gathered in an array, which lets a single join do.
+_MAX_GATHERED_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -75,13 +74,14 @@ class Sighting:
 
 
 class _Timeline:
-    """SQL over the run numbers of a pass and the column ``hashes``, which holds a trail's hashes."""
+    """SQL over the run numbers of a pass and ``hashes``, the array of a trail's hashes."""
 
-    def __init__(self, runs: Sequence[Sighting]) -> None:
+    def __init__(self, runs: Sequence[Sighting], hashes: str = "hashes") -> None:
         if not 0 < len(runs) <= MAX_RUNS_PER_PASS:
             raise ValueError(f"a pass takes 1 to {MAX_RUNS_PER_PASS} runs")
         if any(earlier.at > later.at for earlier, later in pairwise(runs)):
             raise ValueError("runs must be given in the order of their clock values")
+        self._hashes = hashes
         self.never = len(runs)
         self.numbers = f"sequence(0, {len(runs) - 1})"
         self._instants = _array(instant_sql(run.at) for run in runs)
@@ -96,20 +96,32 @@ class _Timeline:
     def closing_run(self, row_hash: str, reg_date: str, since: str) -> str:
         """The first run from ``since`` on that closes a current row; ``never`` if none does."""
         in_scope = f"{self._everything}[n] OR {reg_date} BETWEEN {self._first_days}[n] AND {self._last_days}[n]"
-        closes = f"if(hashes[n] IS NULL, {in_scope}, hashes[n] NOT IN ({row_hash}, '{UNREAD}'))"
+        closes = f"if({self._hashes}[n] IS NULL, {in_scope}, {self._hashes}[n] NOT IN ({row_hash}, '{UNREAD}'))"
         return f"coalesce(array_min(filter({self.numbers}, n -> n >= {since} AND {closes})), {self.never})"
 
     def last_confirmation(self) -> str:
         """The last run that saw a row's hash before the run ``closed_in``."""
-        return f"array_max(filter({self.numbers}, n -> n < closed_in AND hashes[n] = row_hash))"
+        return f"array_max(filter({self.numbers}, n -> n < closed_in AND {self._hashes}[n] = row_hash))"
 
 
 def _array(elements: Iterable[str]) -> str:
     return f"array({', '.join(elements)})"
 
 
+def _change(until: str, run_no: str) -> str:
+    """SQL for what a run's winner does to a key whose current rows last ``until`` some run, or -1 without any."""
+    return f"CASE sign({until} - {run_no}) WHEN 1 THEN 'touched' WHEN 0 THEN 'updated' ELSE 'inserted' END"
+
+
+def change_of(stored_hash: str, stored_date: str, new_hash: str, scope: Scope = Scope()) -> str:
+    """SQL for which of ``CHANGES`` one run would make to a key, if any. A side that lacks the key has a null hash."""
+    timeline = _Timeline([Sighting(datetime.now(UTC), scope)], hashes=f"array({new_hash})")
+    until = f"if({stored_hash} IS NULL, -1, {timeline.closing_run(stored_hash, stored_date, since='0')})"
+    return f"if({new_hash} IS NULL, if({until} = 0, 'soft_deleted', NULL), {_change(until, '0')})"
+
+
 def reconcile(
-    current: DataFrame | None, records: DataFrame, runs: Sequence[Sighting], unique_keys: bool = False
+    current: DataFrame | None, records: DataFrame, runs: Sequence[Sighting], rows_per_key: int | None = None
 ) -> DataFrame:
     """Apply consecutive runs to the current rows of a history.
 
@@ -120,8 +132,8 @@ def reconcile(
             ``run_no`` (an index into ``runs``) and ``arrival``. Of a key's records in one run, the one
             with the greatest ``arrival`` wins. Equal hashes must imply equal registration dates.
         runs: The runs, oldest first.
-        unique_keys: It is known that no key has several current rows, so a single join will do.
-            A history that has this property keeps it.
+        rows_per_key: A known bound on the current rows of a key, which no run can break. Unless it is large
+            or unknown, a single join will do.
 
     Returns:
         The envelope and ``content`` of every row of ``current`` and of every winner, with three more columns:
@@ -134,27 +146,43 @@ def reconcile(
         return _fates(_with_winners(trails, timeline, stored_until="-1"), timeline, "winners")
 
     stored = _packed(current, records.schema["content"].dataType)
-    closing = timeline.closing_run("row_hash", "reg_date", since="0")
-    if unique_keys:
-        pairs = stored.join(trails, "natural_key", "full")
-        pairs = _with_winners(pairs, timeline, stored_until=f"if(row_hash IS NULL, -1, {closing})")
-        return _fates(pairs, timeline, f"concat({_STORED_ROW}, winners)")
+    if rows_per_key is not None and rows_per_key <= _MAX_GATHERED_ROWS:
+        if rows_per_key > 1:
+            # The rows are gathered after the shuffle that the join needs anyway.
+            keys = summarize(stored.repartition("natural_key"), ["natural_key"], rows="collect_list(stored)")
+        else:
+            keys = stored.selectExpr("natural_key", "array(stored) AS rows")
+        fated = f"coalesce(transform(rows, stored -> {_stored_row(timeline)}), array()) AS fated"
+        pairs = keys.join(trails, "natural_key", "full").selectExpr("*", fated)
+        pairs = _with_winners(pairs, timeline, stored_until="nvl(array_max(fated.closed_in), -1)")
+        return _fates(pairs, timeline, "concat(fated, winners)")
 
     # The stored rows meet only the hashes, so a key with a great many of them can be split over tasks.
     hashes = _trails(records, len(runs), "row_hash").drop("trail")
-    stored = lookup(stored, hashes, ["natural_key"]).selectExpr("*", f"{closing} AS stored_until")
-    lasting = summarize(stored.where("hashes IS NOT NULL"), ["natural_key"], until="max(stored_until)")
+    stored = lookup(stored, hashes, ["natural_key"])
+    lasting = summarize(stored.where("hashes IS NOT NULL"), ["natural_key"], until=f"max({_closing(timeline)})")
     trails = _with_winners(trails.join(lasting, "natural_key", "left"), timeline, stored_until="nvl(until, -1)")
-    return _fates(stored, timeline, _STORED_ROW).unionByName(_fates(trails, timeline, "winners"))
+    return _fates(stored, timeline, f"array({_stored_row(timeline)})").unionByName(_fates(trails, timeline, "winners"))
+
+
+def _closing(timeline: _Timeline) -> str:
+    return timeline.closing_run("stored.row_hash", "stored.reg_date", since="0")
+
+
+def _stored_row(timeline: _Timeline) -> str:
+    """SQL for a ``stored`` row in the form in which it can share an array with its key's winners."""
+    kept = ", ".join(f"stored.{name} AS {name}" for name in ("row_hash", "reg_date", "content", *_SPAN))
+    return f"struct({kept}, int(NULL) AS run_no, string(NULL) AS change, {_closing(timeline)} AS closed_in)"
 
 
 def _packed(history: DataFrame, content: StructType) -> DataFrame:
-    """History rows with their content in one struct, so that its names can clash with nothing."""
+    """Each ``natural_key`` with its ``stored`` row, whose content is one struct so that no name can clash."""
     members = [
         typed.column(field.name) if field.name in history.columns else F.lit(None).cast(field.dataType)
         for field in content
     ]
-    return history.select(*ENVELOPE, _struct(dict(zip(content.names, members, strict=True))).alias("content"))
+    packed = _struct(dict(zip(content.names, members, strict=True))).alias("content")
+    return history.select("natural_key", F.struct("row_hash", "reg_date", packed, *_SPAN).alias("stored"))
 
 
 def _struct(members: dict[str, Column]) -> Column:
@@ -173,7 +201,7 @@ def _trails(records: DataFrame, run_count: int, *columns: str) -> DataFrame:
 
 
 def _with_winners(trails: DataFrame, timeline: _Timeline, stored_until: str) -> DataFrame:
-    """Add each trail's ``winners`` in the form of ``_STORED_ROW``, classified by the rows that came before.
+    """Add each trail's ``winners`` in the form of ``_stored_row``, classified by the rows that came before.
 
     ``stored_until`` is SQL for the run that closes the key's last stored row, or -1 without one. Until then
     a winner can only touch stored rows. From then on each winner leaves a version with its own hash and
@@ -190,7 +218,7 @@ def _with_winners(trails: DataFrame, timeline: _Timeline, stored_until: str) ->
         timestamp(NULL) AS valid_to,
         timestamp(NULL) AS synced_at,
         i AS run_no,
-        CASE sign({earlier_until} - i) WHEN 1 THEN 'touched' WHEN 0 THEN 'updated' ELSE 'inserted' END AS change,
+        {_change(earlier_until, "i")} AS change,
         closings[i] AS closed_in))"""
     return (
         trails.selectExpr("*", f"{stored_until} AS stored_until")
@@ -211,7 +239,7 @@ def _fates(keys: DataFrame, timeline: _Timeline, rows: str) -> DataFrame:
         f"closed_in = {timeline.never} AS is_current",
         f"coalesce({timeline.instant(timeline.last_confirmation())}, synced_at) AS synced_at",
         "reg_date",
-        "content",
+        f"if({_IS_VERSION}, content, NULL) AS content",
         "run_no",
         "change",
         f"if({is_deleted}, closed_in, NULL) AS deleted_in",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from contextlib import ExitStack, nullcontext
 from functools import cached_property
 from typing import NamedTuple
 
@@ -16,8 +16,10 @@ from annals.functions.columns import bigint_array
 from annals.operators.groups import OrderedGroups, position
 from annals.operators.reconcile import UNREAD
 from annals.runs import Run
+from annals.session import reading_pages
 from annals.sinks.files import scratch_folder
 from annals.sources.base import REJECTED
+from annals.sources.pages import Pages
 from annals.sources.tables import Landing
 
 
@@ -60,7 +62,8 @@ class Batch(ExitStack):
         tallies = [_tally(f"place = {place}") for place in range(len(self.runs))]
         observed = Observation()
         folder = self.enter_context(scratch_folder(rows.sparkSession, "staged"))
-        rows.observe(observed, F.expr(f"to_json(array({', '.join(tallies)})) AS tallies")).write.parquet(folder)
+        with reading_pages(rows.sparkSession) if isinstance(self.entity.source, Pages) else nullcontext():
+            rows.observe(observed, F.expr(f"to_json(array({', '.join(tallies)})) AS tallies")).write.parquet(folder)
         counted = [Tally(**tally) for tally in json.loads(observed.get["tallies"])]
         return rows.sparkSession.read.schema(rows.schema).parquet(folder), dict(zip(self.runs, counted, strict=True))
 
@@ -97,20 +100,19 @@ class Batch(ExitStack):
             .drop("problem", "reject")
         )
 
-    def rejects(self) -> DataFrame | None:
+    def rejects(self, run_ids: Sequence[int], first_ids: Sequence[int]) -> DataFrame | None:
         """The rejected answers of the sound runs as rows of the error log, or ``None`` if there are none.
 
-        An error's id is its run's id plus its position among that run's rejects.
+        For each of those runs, the arguments give the id that it is logged under and the id of its first error.
         """
         most = max((self.tally(run).skipped for run in self.sound_runs), default=0)
         if not most:
             return None
         rejected = self._of_sound_runs().where(f"problem = '{REJECTED}'")
         numbered = OrderedGroups.of(rejected, "run_no", at_most=most).scan(rejected, ["arrival"], place=position())
-        run_id = f"{bigint_array(run.run_id for run in self.sound_runs)}[run_no]"
         return numbered.selectExpr(
-            f"{run_id} + place - 1 AS error_id",
-            f"{run_id} AS run_id",
+            f"{bigint_array(first_ids)}[run_no] + place - 1 AS error_id",
+            f"{bigint_array(run_ids)}[run_no] AS run_id",
             f"'{self.entity.name}' AS table_name",
             f"'{self.entity.name} ' || reject.context AS context",
             "reject.content",

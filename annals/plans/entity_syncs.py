@@ -17,8 +17,8 @@ from annals.functions.fields import text, with_fields
 from annals.functions.redaction import Redaction
 from annals.operators.reconcile import ENVELOPE
 from annals.operators.versions import stack
-from annals.plans.sync import sync, sync_all
-from annals.runs import BACKFILL
+from annals.plans.sync import OVERTAKEN, sync, sync_all
+from annals.runs import BACKFILL, Outcome
 from annals.sinks.target import Target
 from annals.sources.tables import Landing
 
@@ -31,6 +31,16 @@ TRIAL_REDACTION = Redaction(
 )
 
 
+class OvertakenRuns(RuntimeError):
+    """Some extracts are older than what the target has applied. They have been logged as failed."""
+
+
+def _insist_on_order(outcomes: Sequence[Outcome]) -> None:
+    """A job that returns only the history must not let it pass for up to date."""
+    if overtaken := [outcome.run.extract_id for outcome in outcomes if outcome.error == OVERTAKEN]:
+        raise OvertakenRuns(f"extracts {overtaken} were not applied, since {OVERTAKEN}; fetch them anew")
+
+
 def adopt_history(target: Target, entity: Entity, stored: DataFrame) -> None:
     """Start an entity's table from a history that was kept elsewhere, unless the target already has one."""
     history = target.history(entity.name)
@@ -60,7 +70,8 @@ def _continued(
     landing, target = Landing(spark, data_dir), Target.open(spark, target_dir)
     adopt_history(target, entity, landing.table(stored))
     runs = [run for run in landing.runs(entity.name) if (run.run_type == BACKFILL) == backfill]
-    sync(target, landing, entity, runs, one_by_one=backfill)
+    new = [run for run in runs if not target.log.verdict(run)]
+    _insist_on_order(sync(target, landing, entity, new, one_by_one=backfill))
     return target.history(entity.name).read()
 
 
@@ -76,6 +87,9 @@ def backfill_grants_by_year(spark: SparkSession, data_dir: str, target_dir: str
     """Reload the stored grant history year by year, committing each year on its own.
 
     This catches old corrections and withdrawals that no rolling window reaches.
+
+    Raises:
+        OvertakenRuns: The target has applied a later run than some slices. Each slice is reported once.
     """
     return _continued(spark, data_dir, target_dir, entities.GRANTS, "grant_history", backfill=True)
 

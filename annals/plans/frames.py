@@ -13,7 +13,7 @@ from annals.functions import typed
 from annals.functions.fingerprints import RecordRules, fingerprint
 from annals.operators.groups import summarize
 from annals.plans.batch import Batch
-from annals.plans.sync import apply_batch, split_finished
+from annals.plans.sync import apply_batch, log_if_overtaken, split_finished, under_stored_policy
 from annals.runs import FULL, Outcome, Run
 from annals.sinks.target import Target
 from annals.sources.base import Landed, staged, with_faults
@@ -58,9 +58,10 @@ def sync_frame(
             column, unless the rules ignore it.
     """
     source = _Frame(run.extract_id, newest_by)
-    entity = Entity(run.entity, source, rules, first_year=None if run.run_type == FULL else MINYEAR)
+    first_year = None if run.run_type == FULL else MINYEAR
+    entity = under_stored_policy(target, Entity(run.entity, source, rules, first_year))
     finished, pending = split_finished(target, entity, [run])
     if not pending:
-        return finished[0]
-    with Batch(entity, pending, lambda: source.stage(lambda _: rows, rules)) as batch:
+        return log_if_overtaken(target, finished[0])
+    with Batch(entity, pending, lambda: source.stage(lambda _: rows, entity.rules)) as batch:
         return apply_batch(target, batch)[0]

@@ -12,7 +12,6 @@ from annals.functions.fingerprints import RecordRules, fingerprint
 from annals.operators.groups import OrderedGroups, position, previous, running_sum, summarize
 from annals.operators.versions import VERSION_ORDER
 from annals.session import materialize
-from annals.sinks.database import Database
 from annals.sinks.target import Target
 from annals.sources.tables import read_table
 
@@ -73,21 +72,10 @@ def rehash_and_compact_history(
 ) -> DataFrame:
     """Publish the call history under a new fingerprint policy, so that the next sync re-versions nothing.
 
-    The table gets the history's own columns, ready to be synced into. The result also has the counts.
+    The table gets the history's own columns and the policy, which later syncs adopt. The result also has the counts.
     """
     history = read_table(spark, data_dir, "call_history")
     migrated = materialize(rehash_and_compact(history, ignored_fields), "migrated")
-    Target.open(spark, target_dir).history(CALLS.name).replace(migrated.select(*history.columns))
+    policy = CALLS.with_rules(ignored_fields=tuple(ignored_fields)).rules.policy()
+    Target.open(spark, target_dir).history(CALLS.name).replace(migrated.select(*history.columns), policy=policy)
     return migrated
-
-
-def export_history_database(spark: SparkSession, data_dir: str, url: str | None = None, **options: str) -> DataFrame:
-    """Deliver the grant history to the SQL database at a JDBC ``url``, and read it back from there.
-
-    Without a ``url`` the export is rehearsed against a database embedded in the local session: it is run
-    twice, as on two consecutive days, to show that the second leaves the same rows.
-    """
-    database = Database(spark, url, **options) if url else Database.embedded(spark)
-    for _ in range(1 if url else 2):
-        database.replace(GRANTS.name, read_table(spark, data_dir, "grant_history"))
-    return database.read(GRANTS.name)

@@ -9,13 +9,15 @@ A run goes through these steps, in this order:
 5. The rejects are published, ``success`` is logged and the table's marker moves.
 
 A stop before step 4 leaves the history as it was. After a stop between 4 and 5, the next sync finishes
-the bookkeeping from the receipt. Either way it is safe to submit the same runs again.
+the bookkeeping from the receipt. Either way it is safe to submit the same runs again: those that succeeded or
+were refused are skipped, and the others get a new attempt under an id of its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from itertools import batched
@@ -25,11 +27,11 @@ from pyspark.sql import Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from annals.entities import Entity
-from annals.functions.dates import from_micros
+from annals.functions.dates import from_micros, to_micros
 from annals.operators.reconcile import MAX_RUNS_PER_PASS, change_counts, conform, empty_history, reconcile, versions
 from annals.plans.batch import Batch
 from annals.runs import Counters, Outcome, Run
-from annals.sinks.history import HistoryTable, has_unique_keys
+from annals.sinks.history import HistoryTable
 from annals.sinks.table import Commit, Draft
 from annals.sinks.target import Target
 from annals.sources.tables import Landing
@@ -37,7 +39,11 @@ from annals.sources.tables import Landing
 # How many entities have Spark jobs in flight at once. Most are far too small to fill a cluster alone.
 PARALLEL_ENTITIES = 12
 
-_SUPERSEDED = "a later run has already been applied"
+OVERTAKEN = "a later run has already been applied"
+
+
+class PolicyConflict(ValueError):
+    """A history was keyed, hashed or redacted by other rules than those of the sync."""
 
 
 @dataclass(frozen=True)
@@ -47,73 +53,109 @@ class Merge:
     base: Commit
     draft: Draft
     replacing: set[str]
+    rows_per_key: int
     counters: dict[Run, Counters]
 
 
-def merge(history: HistoryTable, batch: Batch) -> Merge:
-    """Reconcile the sound runs of a batch with the parts of the history that they can affect."""
-    base = history.head()
+def under_stored_policy(target: Target, entity: Entity) -> Entity:
+    """An entity that names no fields to ignore, made to ignore those that its stored history does."""
+    policy = target.history(entity.name).head().note.get("policy")
+    if not policy or entity.rules.ignored_fields:
+        return entity
+    return entity.with_rules(ignored_fields=tuple(policy["ignored_fields"]))
+
+
+def merge(history: HistoryTable, batch: Batch) -> Merge | None:
+    """Reconcile the sound runs of a batch, if it has any, with the rows of the history that they can affect.
+
+    Raises:
+        PolicyConflict: The batch's fingerprints cannot be compared with the stored ones.
+    """
+    if not batch.sound_runs:
+        return None
+    base, policy = history.head(), batch.entity.rules.policy()
+    if base.note.get("policy", policy) != policy:
+        raise PolicyConflict(f"{batch.entity.name} is stored under {base.note['policy']}, not {policy}")
     records = conform(batch.records(), StructType.fromJson(base.schema)) if base.schema else batch.records()
     sightings = [batch.entity.sighting(run) for run in batch.sound_runs]
-    affected = history.affected_parts(base, records, [sighting.scope for sighting in sightings])
-    current = history.read(base, affected) if affected else None
-    reconciled = reconcile(current, records, sightings, has_unique_keys(base))
-
-    # The counters are gathered by the tasks that write, which saves a second pass.
+    reach = history.reach(base, records, [sighting.scope for sighting in sightings])
+    current = untouched = None
+    if reach.parts:
+        stored = history.read(base, reach.parts)
+        current, untouched = stored.where(reach.condition), stored.where(f"NOT {reach.condition}")
+    rows_per_key = history.rows_per_key(base)
+    reconciled = reconcile(current, records, sightings, rows_per_key)
+
+    # The tasks that write gather the counters. That saves a pass, and unlike earlier tasks they never count twice.
     observed = Observation()
-    draft = history.write(versions(reconciled.observe(observed, change_counts(len(sightings)))))
+    changed = versions(history.by_part(reconciled).observe(observed, change_counts(len(sightings))))
+    rows = changed if untouched is None else changed.unionByName(untouched, allowMissingColumns=True)
+    draft = history.write(rows, arranged=True)
     changes = observed.get["change_counts"]
     counters = {
         run: Counters(batch.tally(run).fetched, *counts, batch.tally(run).skipped)
         for run, counts in zip(batch.sound_runs, changes, strict=True)
     }
-    return Merge(base, draft, affected, counters)
+    return Merge(base, draft, reach.parts, rows_per_key, counters)
+
+
+@contextmanager
+def logged(target: Target, runs: Sequence[Run], fresh_ids: bool = False) -> Iterator[list[Run]]:
+    """Log the start of an attempt at each run, and its failure if the block raises."""
+    attempts = [target.log.started(run, fresh_ids) for run in runs]
+    try:
+        yield attempts
+    except Exception as trouble:
+        for attempt in attempts:
+            target.log.failed(attempt, f"{type(trouble).__name__}: {trouble}")
+        raise
 
 
-def apply_batch(target: Target, batch: Batch) -> list[Outcome]:
+def apply_batch(target: Target, batch: Batch, prepared: Future[Merge | None] | None = None) -> list[Outcome]:
     """Apply the runs of a batch in one commit. A run with a bad extract fails and changes nothing.
 
     Any other trouble, such as a full disk, is logged as a failure of all the batch's runs and raised.
+
+    Args:
+        prepared: The batch's ``merge``, if that is already under way. Its trouble counts as this call's.
     """
     history = target.history(batch.entity.name)
-    for run in batch.runs:
-        target.log.started(run)
-    try:
-        for run in batch.runs:
-            if error := batch.error(run):
-                target.log.failed(run, error)
-        counters = _commit(target, history, batch)
-    except Exception as trouble:
-        for run in batch.runs:
-            target.log.failed(run, f"{type(trouble).__name__}: {trouble}")
-        raise
-    _settle(target, batch.entity, history.head())
-    return [Outcome(run, counters.get(run), batch.error(run)) for run in batch.runs]
+    with logged(target, batch.runs) as attempts:
+        merged = prepared.result() if prepared else merge(history, batch)
+        for attempt in attempts:
+            if error := batch.error(attempt):
+                target.log.refused(attempt, error)
+        if merged:
+            commit(target, batch, merged, [attempt for attempt in attempts if attempt in merged.counters])
+        elif not history.head().number:
+            history.append(empty_history(batch.records()))
+    settle(target, batch.entity)
+    return [Outcome(attempt, merged and merged.counters.get(attempt), batch.error(attempt)) for attempt in attempts]
 
 
-def _commit(target: Target, history: HistoryTable, batch: Batch) -> dict[Run, Counters]:
-    if not batch.sound_runs:
-        if not history.head().number:
-            history.append(empty_history(batch.records()))
-        return {}
-    merged = merge(history, batch)
-    rejects = batch.rejects()
+def commit(target: Target, batch: Batch, merged: Merge, attempts: Sequence[Run]) -> None:
+    """Publish a merge, with a receipt for the attempts at its runs from which ``settle`` does the bookkeeping."""
+    # Ids that come from the time may lie close together, so their errors' ids have to be reserved.
+    first_ids = [
+        target.errors.reserve(run.run_id, batch.tally(run).skipped) if run.attempt_id else run.run_id for run in attempts
+    ]
+    rejects = batch.rejects([run.run_id for run in attempts], first_ids)
     receipt = {
-        "runs": [(run.extract_id, run.run_type, run.run_id, counts) for run, counts in merged.counters.items()],
+        "runs": [(r.extract_id, r.run_type, to_micros(r.run_ts), r.attempt_id, merged.counters[r]) for r in attempts],
         "rejects": None if rejects is None else asdict(target.errors.write(rejects)),
     }
-    history.publish(merged.draft, merged.base, merged.replacing, has_unique_keys(merged.base), receipt=receipt)
-    return merged.counters
+    note = {"receipt": receipt, "policy": batch.entity.rules.policy()}
+    target.history(batch.entity.name).publish(merged.draft, merged.base, merged.replacing, merged.rows_per_key, **note)
 
 
-def _settle(target: Target, entity: Entity, head: Commit) -> datetime | None:
+def settle(target: Target, entity: Entity) -> datetime | None:
     """Finish the bookkeeping of a history's latest runs, and return the clock value of the last one."""
-    receipt = head.note.get("receipt")
+    receipt = target.history(entity.name).head().note.get("receipt")
     if receipt is None:
         return None
     applied = {
-        Run(extract_id, entity.name, run_type, from_micros(run_id)): Counters(*counts)
-        for extract_id, run_type, run_id, counts in receipt["runs"]
+        Run(extract_id, entity.name, run_type, from_micros(clock), attempt_id=attempt_id): Counters(*counts)
+        for extract_id, run_type, clock, attempt_id, counts in receipt["runs"]
     }
     *_, last = applied
     if target.log.marked_run(entity.name) != last.run_id:
@@ -126,15 +168,21 @@ def _settle(target: Target, entity: Entity, head: Commit) -> datetime | None:
 
 
 def split_finished(target: Target, entity: Entity, runs: Sequence[Run]) -> tuple[list[Outcome], list[Run]]:
-    """Separate the runs that the target is already past, with their outcomes, from those still to apply.
+    """Separate the runs that are decided, with their outcomes, from those still to apply.
 
-    A history only moves forward in time, so a run that a later one has overtaken stays unapplied.
+    A history only moves forward in time, so a run that a later one has overtaken is decided too: it fails.
     """
-    reached = _settle(target, entity, target.history(entity.name).head())
-    past = [run for run in runs if reached and run.run_ts <= reached]
-    known = [(run, target.log.counters(run)) for run in past]
-    outcomes = [Outcome(run, counters, None if counters else _SUPERSEDED) for run, counters in known]
-    return outcomes, [run for run in runs if run not in past]
+    reached = settle(target, entity)
+    verdicts = {run: target.log.verdict(run) for run in runs}
+    pending = [run for run, verdict in verdicts.items() if not verdict and not (reached and run.run_ts <= reached)]
+    return [verdict or Outcome(run, error=OVERTAKEN) for run, verdict in verdicts.items() if run not in pending], pending
+
+
+def log_if_overtaken(target: Target, outcome: Outcome) -> Outcome:
+    """Log the failure of an overtaken run, unless the log has it."""
+    if outcome.error == OVERTAKEN and not target.log.verdict(outcome.run):
+        target.log.refused(target.log.started(outcome.run), OVERTAKEN)
+    return outcome
 
 
 def sync(
@@ -146,12 +194,14 @@ def sync(
     had been applied in turn. With ``one_by_one`` each gets its own commit, so that a stop loses only
     the run in flight; that suits the long slices of a backfill.
     """
-    outcomes, pending = split_finished(target, entity, runs)
+    entity = under_stored_policy(target, entity)
+    finished, pending = split_finished(target, entity, runs)
+    outcomes = [log_if_overtaken(target, outcome) for outcome in finished]
     # Even without a pending run there is one, empty, group: applying it creates the table.
     for group in list(batched(pending, 1 if one_by_one else MAX_RUNS_PER_PASS)) or [()]:
         with Batch.landed(landing, entity, group) as batch:
             outcomes += apply_batch(target, batch)
-    return outcomes
+    return sorted(outcomes, key=lambda outcome: outcome.run.run_ts)
 
 
 def sync_all(
@@ -166,11 +216,17 @@ def sync_all(
     return sorted(outcomes, key=lambda outcome: outcome.run.run_ts)
 
 
-def side_by_side[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
-    """Submit independent Spark jobs from several threads. After an exception no further one starts."""
+@contextmanager
+def under_way[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> Iterator[list[Future[R]]]:
+    """Submit independent Spark jobs from several threads. Those not yet begun when the block ends never begin."""
     with ThreadPoolExecutor(PARALLEL_ENTITIES) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         try:
-            return [future.result() for future in futures]
+            yield [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def side_by_side[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """Get jobs ``under_way`` and wait for their results. After an exception no further one starts."""
+    with under_way(spark, job, items) as futures:
+        return [future.result() for future in futures]

@@ -39,10 +39,9 @@ def flatten_catalog_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = Landing(spark, data_dir)
 
     def roots(entity: Entity, table: str, sweep_value: str) -> DataFrame:
-        rows = landing.rows(table, [run for run in runs if run.entity == entity.name])
+        rows = landing.rows_of(table, landing.extracts(entity.name))
         return rows.selectExpr("extract_id", f"{sweep_value} AS sweep_value", "payload")
 
-    runs = landing.runs(AGENCIES.name, REGIONS.name)
     agencies = roots(AGENCIES, "listing_records", "sweep_value")
     regions = roots(REGIONS, "catalog_records", "string(NULL)")
     nodes = flatten_trees(stack({AGENCIES.name: agencies, REGIONS.name: regions}))

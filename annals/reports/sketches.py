@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from annals.audits.extracts import fingerprinted_grants
 from annals.entities import GRANTS
-from annals.functions.columns import bigint_array
 from annals.functions.fields import with_fields
 from annals.operators.groups import summarize
 from annals.reports.views import current_grants, grant_fields
@@ -20,6 +19,9 @@ _HLL_BITS = 16
 # A theta sketch of 2**15 entries has a standard error of about 0.55%, in 256 KiB.
 _THETA_BITS = 15
 
+# Theta sketches are compared in blocks of about this many.
+_BLOCK_SKETCHES = 32
+
 # A KLL sketch of this size is exact for as many values, and beyond that off by about 0.04% in rank.
 _KLL_SIZE = 8192
 
@@ -76,22 +78,28 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_extract_overlap(spark: SparkSession, data_dir: str, sketch_dir: str | None = None) -> DataFrame:
     """Estimate how much of each grant extract repeats the content of every earlier one.
 
-    The records are read once, into one sketch per extract at ``sketch_dir``. Only sketches are compared.
+    The records are read once, into one sketch per extract at ``sketch_dir``. Sketches meet block by block, so
+    each is copied once per block and not once per pair.
     """
     landing = Landing(spark, data_dir)
-    whole = [run for run in landing.runs(GRANTS.name) if run.fetch_error is None]
-    records = fingerprinted_grants(landing.rows("grant_records", whole)).where("row_hash IS NOT NULL")
+    whole = landing.extracts(GRANTS.name).where("fetch_error IS NULL")
+    records = fingerprinted_grants(landing.rows_of("grant_records", whole)).where("row_hash IS NOT NULL")
     contents = summarize(records, ["extract_id"], content=f"theta_sketch_agg(row_hash, {_THETA_BITS})")
     sketches = _stored(contents, sketch_dir, "extract-sketches")
 
-    in_order = bigint_array(run.extract_id for run in whole)
-    earlier_ids = f"slice({in_order}, 1, array_position({in_order}, extract_id) - 1)"
-    later = sketches.selectExpr("extract_id AS later_id", "content AS later", f"explode({earlier_ids}) AS earlier_id")
-    shared = "theta_sketch_estimate(theta_intersection(earlier, later))"
-    return later.join(sketches.toDF("earlier_id", "earlier"), "earlier_id").selectExpr(
-        "earlier_id",
-        "later_id",
-        "theta_sketch_estimate(earlier) AS earlier_size",
-        "theta_sketch_estimate(later) AS later_size",
-        f"least({shared}, earlier_size, later_size) AS shared_size",
+    last_block = sketches.count() // _BLOCK_SKETCHES
+    blocks = summarize(
+        sketches.join(whole, "extract_id").selectExpr("*", f"pmod(hash(extract_id), {last_block + 1}) AS block"),
+        ["block"],
+        members="collect_list(struct(struct(run_ts, extract_id) AS run, theta_sketch_estimate(content) AS size, content))",
     )
+    met = blocks.selectExpr("members AS others", f"explode(sequence(0, {last_block})) AS block").join(blocks, "block")
+    pair = """struct(
+        earlier.run.extract_id AS earlier_id,
+        later.run.extract_id AS later_id,
+        earlier.size AS earlier_size,
+        later.size AS later_size,
+        least(theta_sketch_estimate(theta_intersection(earlier.content, later.content)), earlier.size, later.size)
+            AS shared_size)"""
+    pairs = f"transform(members, later -> transform(filter(others, other -> other.run < later.run), earlier -> {pair}))"
+    return met.selectExpr(f"inline(flatten({pairs}))")

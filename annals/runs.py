@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, datetime
 from typing import NamedTuple
 
@@ -26,6 +26,7 @@ class Run:
         window_start: First registration day that was fetched; ``None`` for a full run.
         window_end: Last registration day that was fetched.
         fetch_error: Set if the fetch broke off, so that records are missing.
+        attempt_id: The id under which this attempt is logged, if that is not the clock value.
     """
 
     extract_id: int
@@ -35,10 +36,11 @@ class Run:
     window_start: date | None = None
     window_end: date | None = None
     fetch_error: str | None = None
+    attempt_id: int | None = field(default=None, compare=False)
 
     @property
     def run_id(self) -> int:
-        return to_micros(self.run_ts)
+        return self.attempt_id or to_micros(self.run_ts)
 
 
 class Counters(NamedTuple):

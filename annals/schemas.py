@@ -1,4 +1,4 @@
-"""The declared schemas of the landed and the stored tables."""
+"""The declared schemas of the landed, the stored and the recorded tables."""
 
 _LANDED = "extract_id bigint, fetched_at timestamp"
 
@@ -34,4 +34,10 @@ SCHEMAS = {
     "sync_commands": """
         command_id bigint, entity string, as_of date, window_name string, since_text string,
         until_text string""",
+    "source_commands": """
+        command_id bigint, entity string, as_of date, window_name string, since_text string,
+        until_text string, run_ts timestamp""",
+    "source_replies": """
+        reply_id bigint, host_id bigint, as_of date, endpoint string, params string, page_no int, failures int,
+        total_pages int, body string""",
 }

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark import StorageLevel
@@ -28,8 +29,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # JSON compresses tenfold, so even a file of a few megabytes is worth splitting over tasks.
     "spark.sql.files.openCostInBytes": str(1024 * 1024),
-    # A row can be a result page of several hundred kilobytes. The usual 4,096 of them exhaust a task's memory.
-    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Streams keep late records' state for good, which has to live on disk and be saved incrementally.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -46,20 +45,37 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+# For each overridden setting of a session: its own value, and then one value per block that is still open.
+_overrides: dict[tuple[SparkSession, str], list[str | None]] = {}
+_overrides_lock = threading.Lock()
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a ``with`` block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Change session settings for the length of a ``with`` block. Blocks in several threads may overlap."""
+    with _overrides_lock:
+        for name, value in settings.items():
+            _overrides.setdefault((spark, name), [spark.conf.get(name, None)]).append(value)
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _overrides_lock:
+            for name, value in settings.items():
+                own, *still_open = _overrides.pop((spark, name))
+                still_open.remove(value)
+                if still_open:
+                    _overrides[spark, name] = [own, *still_open]
+                    spark.conf.set(name, still_open[-1])
+                elif own is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, own)
+
+
+def reading_pages(spark: SparkSession) -> AbstractContextManager[None]:
+    """For a job whose rows are result pages of several hundred kilobytes, of which the usual 4,096 exhaust a task."""
+    return overridden(spark, {"spark.sql.parquet.columnarReaderBatchSize": "256"})
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

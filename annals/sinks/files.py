@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,6 +14,16 @@ from pyspark.sql import SparkSession
 from annals.session import work_folder
 
 
+def file_name(name: str) -> str:
+    """Any text as one path segment that neither Spark nor Hadoop takes for hidden, a scheme or a pattern."""
+    return re.sub(r"^_|[^A-Za-z0-9_]|\A\Z", lambda odd: f"~{odd[0].encode().hex()}~", name)
+
+
+def name_of_file(segment: str) -> str:
+    """The text that a ``file_name`` stands for."""
+    return re.sub("~([0-9a-f]*)~", lambda odd: bytes.fromhex(odd[1]).decode(), segment)
+
+
 class Folder:
     """A folder reached through Hadoop's file API, so a local path, HDFS or an object store will do."""
 
@@ -39,11 +50,6 @@ class Folder:
         """The last path segment of everything that matches a glob, in sorted order."""
         return [match.getPath().getName() for match in self._files.globStatus(self._path(pattern)) or ()]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of ``names``, without fetching the others."""
-        matches = self._files.globStatus(self._path(pattern))
-        return matches[-1].getPath().getName() if matches else None
-
     def read(self, name: str) -> dict | None:
         """The content of a JSON file, or ``None`` if there is no such file."""
         if not self.exists(name):

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from annals.functions.dates import day_sql
 from annals.operators.groups import summarize
-from annals.operators.joins import lookup
 from annals.operators.reconcile import Scope
 from annals.sinks.table import Commit, Draft, Table
 
@@ -15,33 +16,60 @@ _CURRENT = "current-"
 _CLOSED = "closed"
 _UNDATED = "undated"
 
-# How many leading characters of a year-month-day text name its period.
-_PERIOD_LENGTHS = {"year": 4, "month": 7}
+# How many leading characters of a year-month-day text name its period. With `auto`, the rows that a lookback
+# window can still reach lie by month. Older ones are reached by backfills, a year at a time, and lie by year.
+PERIODS = {
+    "auto": "if(year(reg_date) < year(date_from_unix_date(int(unix_seconds(synced_at) DIV 86400))) - 1, 4, 7)",
+    "month": "7",
+    "year": "4",
+}
+
+# Every sync adds a folder of closed rows. So many of them are worth a ``tidy``.
+_UNTIDY_FOLDERS = 64
+
+
+@dataclass(frozen=True)
+class Reach:
+    """The current rows that a batch may touch or close: those in some ``parts`` that meet a SQL ``condition``."""
+
+    parts: set[str]
+    condition: str = "true"
 
 
 class HistoryTable(Table):
     """A history whose closed rows lie apart, and whose current rows are split by registration period.
 
     Closed rows never change, so a sync only appends to them. Of the current rows it rewrites just the
-    periods that it can affect, which for a weekly window is a small share of a large table. The period
+    periods that it can affect, which for a weekly window is a month or two of a large table. The period
     applies to new writes and may be changed at any time.
     """
 
-    def __init__(self, spark: SparkSession, location: str, period: str = "year") -> None:
-        name = f"coalesce(left(string(reg_date), {_PERIOD_LENGTHS[period]}), '{_UNDATED}')"
+    def __init__(self, spark: SparkSession, location: str, period: str = "auto") -> None:
+        name = f"coalesce(left(string(reg_date), {PERIODS[period]}), '{_UNDATED}')"
         super().__init__(spark, location, part=f"if(is_current, '{_CURRENT}' || {name}, '{_CLOSED}')")
 
     def publish(
-        self, draft: Draft, base: Commit, replacing: Collection[str] = (), unique_keys: bool = False, **note
+        self, draft: Draft, base: Commit, replacing: Collection[str] = (), rows_per_key: int | None = None, **note
     ) -> None:
-        """As for any table. With ``unique_keys`` the writer vouches that no key has several current rows."""
-        super().publish(draft, base, replacing, unique_keys=unique_keys, **note)
+        """As for any table. With ``rows_per_key`` the writer vouches that no key has more current rows."""
+        super().publish(draft, base, replacing, rows_per_key=rows_per_key, **note)
 
     def current(self) -> DataFrame:
         """The current rows, without opening any file of closed ones."""
         head = self.head()
         return self.read(head, current_parts(head))
 
+    def rows_per_key(self, commit: Commit) -> int:
+        """A bound on the current rows of a key. It is 1 if nothing but syncs wrote the history."""
+        return 1 if has_unique_keys(commit) else commit.note.get("rows_per_key") or self._count_rows_per_key(commit)
+
+    def _count_rows_per_key(self, commit: Commit) -> int:
+        keys = summarize(self.read(commit, current_parts(commit)), ["natural_key"], rows="count(*)")
+        return keys.selectExpr("coalesce(max(rows), 1)").first()[0]
+
+    def is_untidy(self) -> bool:
+        return len(self.head().parts.get(_CLOSED, ())) >= _UNTIDY_FOLDERS
+
     def tidy(self) -> None:
         """Occasional upkeep, which changes no row.
 
@@ -49,24 +77,28 @@ class HistoryTable(Table):
         an imported history no longer has a key with several current rows, later syncs get the cheaper merge.
         """
         base = self.head()
-        keys = summarize(self.read(base, current_parts(base)), ["natural_key"], rows="count(*)")
-        unique_keys = has_unique_keys(base) or keys.where("rows > 1").isEmpty()
-        self.publish(self.write(self.read(base, {_CLOSED}).hint("rebalance")), base, {_CLOSED}, unique_keys)
+        rows_per_key = 1 if has_unique_keys(base) else self._count_rows_per_key(base)
+        self.publish(self.write(self.read(base, {_CLOSED})), base, {_CLOSED}, rows_per_key)
 
-    def affected_parts(self, commit: Commit, keys: DataFrame, scopes: Sequence[Scope]) -> set[str]:
-        """The parts whose rows a batch may touch or close.
+    def reach(self, commit: Commit, keys: DataFrame, scopes: Sequence[Scope]) -> Reach:
+        """The rows that a batch may affect: those of the days that its scopes cover or that hold one of its keys.
 
-        These are the periods that its scopes reach and those that hold one of its keys. The second
-        kind has to be looked up, because a stored row may carry another date than its new record.
+        The second kind has to be looked up, on keys and dates alone, because a stored row may carry another date
+        than its new record. What comes back is no longer than the calendar.
         """
         parts = current_parts(commit)
-        reached = {part for part in parts if any(_reaches(scope, part) for scope in scopes)}
-        if reached == parts:
-            return reached
-        others = self.read(commit, parts - reached).selectExpr("natural_key", "_metadata.file_path AS file")
-        matched = lookup(others, keys.select("natural_key").distinct(), ["natural_key"], "left_semi")
-        holding = matched.selectExpr("regexp_extract(file, '_part=([^/]+)/[^/]+$')").distinct()
-        return reached | {part for (part,) in holding.collect()}
+        if not parts or any(scope.everything for scope in scopes) or parts == {_CURRENT + _UNDATED}:
+            return Reach(parts)
+        windows = [scope for scope in scopes if scope.first_day and scope.last_day]
+        covered = [f"reg_date BETWEEN {day_sql(w.first_day)} AND {day_sql(w.last_day)}" for w in windows]
+        stored = self.read(commit, parts).selectExpr("natural_key", "reg_date", "_metadata.file_path AS file")
+        others = stored.where(f"NOT {_any_of(covered)}").join(keys.select("natural_key"), "natural_key", "left_semi")
+        holding = others.selectExpr("regexp_extract(file, '_part=([^/]+)/[^/]+$')", "reg_date").distinct().collect()
+
+        days = {day for _, day in holding}
+        covered.append(f"reg_date IN ({', '.join(map(day_sql, days | {None}))})")
+        reached = {part for part in parts if any(_overlaps(window, part) for window in windows)}
+        return Reach(reached | {part for part, _ in holding}, _any_of([*covered, f"reg_date IS NULL AND {None in days}"]))
 
 
 def current_parts(commit: Commit) -> set[str]:
@@ -76,11 +108,13 @@ def current_parts(commit: Commit) -> set[str]:
 
 def has_unique_keys(commit: Commit) -> bool:
     """Whether it is known that no key has several current rows, as when nothing but syncs wrote the history."""
-    return not commit.parts or commit.note["unique_keys"]
+    return not commit.parts or commit.note.get("rows_per_key") == 1
+
+
+def _any_of(conditions: Sequence[str]) -> str:
+    return f"coalesce({' OR '.join(['false', *conditions])}, false)"
 
 
-def _reaches(scope: Scope, part: str) -> bool:
+def _overlaps(window: Scope, part: str) -> bool:
     period = part.removeprefix(_CURRENT)
-    if scope.everything or period == _UNDATED or not (scope.first_day and scope.last_day):
-        return scope.everything
-    return scope.first_day.isoformat()[: len(period)] <= period <= scope.last_day.isoformat()[: len(period)]
+    return window.first_day.isoformat()[: len(period)] <= period <= window.last_day.isoformat()[: len(period)]

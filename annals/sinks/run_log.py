@@ -2,22 +2,34 @@
 
 Every event is a one-line JSON file of its own, written apart from the data. So a failure that discards a
 run's data still leaves its events, entities can log side by side, and logging an event twice does nothing.
+
+Each attempt at a run is logged under an id of its own. The run's *verdict*, a success or the refusal of its
+extract, is final, and is filed under the run's clock value whichever attempt reached it.
 """
 
 from __future__ import annotations
 
 import logging
+import threading
+from collections.abc import Collection
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from annals.runs import Counters, Run
+from annals.functions.dates import to_micros
+from annals.operators.groups import first_rows
+from annals.runs import Counters, Outcome, Run
 from annals.schemas import SCHEMAS
 from annals.session import small_frame
-from annals.sinks.files import Folder
+from annals.sinks.files import Folder, file_name
+from annals.sinks.table import Table
 
 MARKER_SCHEMA = "table_name string, last_synced_at timestamp, last_run_id bigint"
 
+_COUNTERS = f"struct<{', '.join(f'{name}: bigint' for name in Counters._fields)}>"
+
 logger = logging.getLogger(__name__)
 
 
@@ -27,18 +39,35 @@ class RunLog:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark
         self._folder = Folder(spark, location)
-
-    def started(self, run: Run) -> None:
-        self._append(run, "started")
-
-    def failed(self, run: Run, error: str) -> None:
-        self._append(run, "failed", error=error)
-
-    def succeeded(self, run: Run, counters: Counters) -> None:
-        """Log a run whose data is committed. ``rows_inserted`` counts the versions that it opened."""
+        self._rebuilt_markers = Table(spark, f"{location}/rebuilt_state")
+        self._last_id = 0
+        self._id_lock = threading.Lock()
+
+    def started(self, run: Run, fresh_id: bool = False) -> Run:
+        """Log the start of an attempt, and return the run with that attempt's id.
+
+        A first attempt has the run's clock value as its id, unless it asks for a ``fresh_id``. Others get the time.
+        """
+        attempt = replace(run, attempt_id=self._next_id() if fresh_id else None)
+        while not self._append(attempt, "started"):
+            attempt = replace(run, attempt_id=self._next_id())
+        return attempt
+
+    def failed(self, attempt: Run, error: str) -> None:
+        """Log the failure of an attempt that has no verdict. The run may be tried again."""
+        if not self.verdict(attempt):
+            self._append(attempt, "failed", error=error)
+
+    def refused(self, attempt: Run, error: str) -> None:
+        """Log a failure that trying again cannot mend."""
+        self._append(attempt, "failed", is_verdict=True, error=error)
+
+    def succeeded(self, attempt: Run, counters: Counters) -> None:
+        """Log an attempt whose data is committed. ``rows_inserted`` counts the versions that it opened."""
         self._append(
-            run,
+            attempt,
             "success",
+            is_verdict=True,
             rows_fetched=counters.fetched,
             rows_inserted=counters.inserted + counters.updated,
             rows_soft_deleted=counters.soft_deleted,
@@ -46,37 +75,60 @@ class RunLog:
             counters=counters._asdict(),
         )
 
-    def counters(self, run: Run) -> Counters | None:
-        """What a run did, or ``None`` if it has logged no success."""
-        event = self._folder.read(_event_file(run, "success"))
-        return Counters(**event["counters"]) if event else None
+    def verdict(self, run: Run) -> Outcome | None:
+        """How a run ended for good, or ``None`` if it has not."""
+        event = self._folder.read(_verdict_file(run))
+        if event is None:
+            return None
+        return Outcome(run, Counters(**event["counters"])) if "counters" in event else Outcome(run, error=event["error"])
+
+    def applied_extracts(self, extract_ids: Collection[int]) -> dict[tuple[str, int], Counters]:
+        """The counters of those of some extracts that a run has applied, by entity and extract."""
+        successes = self.attempts().where((F.col("event") == "success") & F.col("extract_id").isin(*extract_ids))
+        return {(row.table_name, row.extract_id): Counters(*row.counters) for row in successes.collect()}
 
     def mark(self, table_name: str, synced_at: datetime, run_id: int) -> None:
-        """Insert or update a table's marker."""
+        """Insert or update one table's marker."""
         marker = {"table_name": table_name, "last_synced_at": synced_at.isoformat(), "last_run_id": run_id}
-        self._folder.put(f"sync_state/{table_name}.json", marker)
+        self._folder.put(_marker_file(table_name), marker)
 
     def marked_run(self, table_name: str) -> int | None:
-        marker = self._folder.read(f"sync_state/{table_name}.json")
+        marker = self._folder.read(_marker_file(table_name))
         return marker["last_run_id"] if marker else None
 
+    def upsert_markers(self, markers: DataFrame) -> None:
+        """Insert or update any number of markers. A table's newer marker stays."""
+        self._rebuilt_markers.replace(_newest(self.markers().unionByName(markers)))
+
+    def markers(self) -> DataFrame:
+        """One row per table that has had a successful run."""
+        own, rebuilt = self._read("sync_state", MARKER_SCHEMA), self._rebuilt_markers.head()
+        return _newest(own.unionByName(self._rebuilt_markers.read(rebuilt))) if rebuilt.number else own
+
     def events(self) -> DataFrame:
         """The whole log, in the columns of ``sync_runs``."""
         return self._read("sync_runs", SCHEMAS["sync_runs"])
 
+    def attempts(self) -> DataFrame:
+        """The ``events``, each with its ``extract_id`` and on success all its ``counters``."""
+        return self._read("sync_runs", f"{SCHEMAS['sync_runs']}, extract_id bigint, counters {_COUNTERS}")
+
     def stream(self) -> DataFrame:
         """The log as a stream that grows with it."""
         return self._spark.readStream.schema(SCHEMAS["sync_runs"]).json(self._folder.path("sync_runs"))
 
-    def markers(self) -> DataFrame:
-        """One row per table that has had a successful run."""
-        return self._read("sync_state", MARKER_SCHEMA)
+    def _next_id(self) -> int:
+        with self._id_lock:
+            self._last_id = max(self._last_id + 1, to_micros(datetime.now(UTC)))
+            return self._last_id
 
-    def _append(self, run: Run, event: str, **details) -> None:
-        logger.info("%s run %d (%s) %s %s", run.entity, run.run_id, run.run_type, event, details or "")
+    def _append(self, run: Run, event: str, is_verdict: bool = False, **details) -> bool:
         identity = {"run_id": run.run_id, "table_name": run.entity, "run_type": run.run_type, "event": event}
-        now = {"occurred_at": datetime.now(UTC).isoformat()}
-        self._folder.create(_event_file(run, event), identity | now | details)
+        content = identity | {"occurred_at": datetime.now(UTC).isoformat(), "extract_id": run.extract_id} | details
+        name = _verdict_file(run) if is_verdict else f"sync_runs/{run.run_id}-{file_name(run.entity)}-{event}.json"
+        if is_new := self._folder.create(name, content):
+            logger.info("%s run %d (%s) %s %s", run.entity, run.run_id, run.run_type, event, details or "")
+        return is_new
 
     def _read(self, name: str, schema: str) -> DataFrame:
         if not self._folder.exists(name):
@@ -84,5 +136,13 @@ class RunLog:
         return self._spark.read.schema(schema).json(self._folder.path(name), mode="FAILFAST")
 
 
-def _event_file(run: Run, event: str) -> str:
-    return f"sync_runs/{run.run_id}-{run.entity}-{event}.json"
+def _newest(markers: DataFrame) -> DataFrame:
+    return first_rows(markers, ["table_name"], "last_synced_at DESC, last_run_id DESC")
+
+
+def _verdict_file(run: Run) -> str:
+    return f"sync_runs/{to_micros(run.run_ts)}-{file_name(run.entity)}-verdict.json"
+
+
+def _marker_file(table_name: str) -> str:
+    return f"sync_state/{file_name(table_name)}.json"

@@ -11,7 +11,7 @@ Each table has one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,21 +48,33 @@ class Draft:
     parts: list[str]
 
 
+def _commit_file(number: int) -> str:
+    return f"commits/{number:010d}.json"
+
+
 class Table:
     """One table, known by its location alone. It comes into being with its first commit.
 
-    ``part`` is SQL for the name of the part that a written row goes to.
+    Args:
+        part: SQL for the name of the part that a written row goes to. Rows are then shuffled by it, so that a
+            part gets few files of a useful size, and not one from every task.
+        order: The columns by which each file is sorted, which lets readers skip ranges of them.
     """
 
-    def __init__(self, spark: SparkSession, location: str, part: str = "'all'") -> None:
+    def __init__(self, spark: SparkSession, location: str, part: str | None = None, order: Sequence[str] = ()) -> None:
         self.spark = prepare(spark)
         self._folder = Folder(spark, location)
         self._part = part
+        self._order = order
 
     def head(self) -> Commit:
-        """The latest commit; number 0 if there is none."""
-        name = self._folder.last_name("commits/*.json")
-        return Commit(**self._folder.read(f"commits/{name}")) if name else Commit()
+        """The latest commit; number 0 if there is none. It is found by bisection, without listing the others."""
+        known, step = 0, 1
+        while self._folder.exists(_commit_file(known + step)):
+            known, step = known + step, 2 * step
+        while step := step // 2:
+            known += step * self._folder.exists(_commit_file(known + step))
+        return Commit(**self._folder.read(_commit_file(known))) if known else Commit()
 
     def read(self, commit: Commit | None = None, parts: Collection[str] | None = None) -> DataFrame:
         """The rows of a commit, by default the latest. Files of other parts than those named stay closed."""
@@ -77,11 +89,19 @@ class Table:
         ]
         return self.spark.read.schema(StructType.fromJson(commit.schema)).parquet(*folders)
 
-    def write(self, rows: DataFrame) -> Draft:
-        """Write rows without showing them."""
+    def by_part(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that each task holds few parts, and a large part is spread over several tasks."""
+        if self._part is None:
+            return rows
+        return rows.selectExpr("*", f"{self._part} AS _part").hint("rebalance", "_part").drop("_part")
+
+    def write(self, rows: DataFrame, arranged: bool = False) -> Draft:
+        """Write rows without showing them. ``arranged`` rows come from ``by_part`` or straight from this table."""
         name = uuid.uuid4().hex
-        writer = rows.selectExpr("*", f"{self._part} AS _part").write.partitionBy("_part")
-        writer.parquet(self._folder.path(f"data/{name}"))
+        placed = (rows if arranged else self.by_part(rows)).selectExpr("*", f"{self._part or repr('all')} AS _part")
+        if self._order:
+            placed = placed.sortWithinPartitions("_part", *self._order)
+        placed.write.partitionBy("_part").parquet(self._folder.path(f"data/{name}"))
         parts = [folder.removeprefix("_part=") for folder in self._folder.names(f"data/{name}/_part=*")]
         return Draft(name, rows.schema.jsonValue(), parts)
 
@@ -95,7 +115,7 @@ class Table:
         for part in draft.parts:
             parts[part] = list(dict.fromkeys([*parts.get(part, ()), draft.folder]))
         commit = Commit(base.number + 1, draft.schema, parts, base.note | note)
-        if not self._folder.create(f"commits/{commit.number:010d}.json", asdict(commit)):
+        if not self._folder.create(_commit_file(commit.number), asdict(commit)):
             raise ConcurrentWrite(self._folder.location)
 
     def replace(self, rows: DataFrame, **note) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from annals.schemas import SCHEMAS
 from annals.session import small_frame, work_folder
-from annals.sinks.files import Folder
+from annals.sinks.files import Folder, file_name, name_of_file
 from annals.sinks.history import HistoryTable
 from annals.sinks.run_log import RunLog
 from annals.sinks.table import Draft, MissingTable, Table
@@ -20,6 +20,14 @@ class ErrorLog:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._table = Table(spark, location, part="table_name")
         self._one_writer = threading.Lock()
+        self._next_id = 0
+
+    def reserve(self, earliest: int, count: int) -> int:
+        """The first of ``count`` error ids from ``earliest`` on that no other reservation holds."""
+        with self._one_writer:
+            first = max(earliest, self._next_id, self._table.head().note.get("next_id", 0))
+            self._next_id = first + count
+        return first
 
     def write(self, rejects: DataFrame) -> Draft:
         """Write rejects without showing them, since their run may still fail."""
@@ -28,7 +36,8 @@ class ErrorLog:
     def publish(self, draft: Draft) -> None:
         """Append written rejects. Publishing them again adds nothing."""
         with self._one_writer:
-            self._table.publish(draft, self._table.head())
+            head = self._table.head()
+            self._table.publish(draft, head, next_id=max(self._next_id, head.note.get("next_id", 0)))
 
     def read(self) -> DataFrame:
         """The whole log, in the columns of ``sync_errors``."""
@@ -40,11 +49,11 @@ class Target:
     """A mirror of the register, opened by its location alone. Tables are created on first use.
 
     Args:
-        period: ``year`` or ``month``, the registration period by which current rows are split. Months
-            mean smaller rewrites and more files, and pay off from some gigabytes per month.
+        period: The registration period by which current rows are split: ``month``, ``year``, or ``auto`` for
+            months as far back as a lookback window reaches, and years before that.
     """
 
-    def __init__(self, spark: SparkSession, location: str, period: str = "year") -> None:
+    def __init__(self, spark: SparkSession, location: str, period: str = "auto") -> None:
         self.spark = spark
         self.location = location
         self._period = period
@@ -64,9 +73,9 @@ class Target:
         return cls(spark, location)
 
     def history(self, name: str) -> HistoryTable:
-        return HistoryTable(self.spark, f"{self.location}/history/{name}", self._period)
+        return HistoryTable(self.spark, f"{self.location}/history/{file_name(name)}", self._period)
 
     def table_names(self) -> list[str]:
         """The histories that have been committed."""
-        names = Folder(self.spark, self.location).names("history/*")
+        names = map(name_of_file, Folder(self.spark, self.location).names("history/*"))
         return [name for name in names if self.history(name).head().number]

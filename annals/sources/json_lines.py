@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from annals.functions.fields import Field, is_object, with_fields
+from annals.sinks.files import Folder
 
 
 def write_lines(records: DataFrame, folder: str) -> None:
@@ -12,7 +13,9 @@ def write_lines(records: DataFrame, folder: str) -> None:
 
     Line breaks become spaces. In valid JSON they occur only between tokens, so no content changes.
     """
-    lines = records.selectExpr("extract_id", r"replace(replace(payload, '\r', ' '), '\n', ' ') AS value")
+    # Readers drop a byte order mark at the start of a file, so a blank line goes before any line that has one.
+    guard = r"if(startswith(payload, '\uFEFF'), '\n', '')"
+    lines = records.selectExpr("extract_id", rf"{guard} || replace(replace(payload, '\r', ' '), '\n', ' ') AS value")
     lines.write.mode("append").partitionBy("extract_id").text(folder)
 
 
@@ -29,7 +32,10 @@ def read_lines(spark: SparkSession, folder: str, **schema: Field) -> DataFrame:
 
 
 def load_lines(spark: SparkSession, folder: str, quarantine: str, **schema: Field) -> DataFrame:
-    """``read_lines``, after copying the corrupt lines to a quarantine folder of the same layout."""
+    """``read_lines``, after copying the corrupt lines to a quarantine folder of the same layout that lacks them."""
     lines = read_lines(spark, folder, **schema)
-    write_lines(lines.where("is_corrupt").selectExpr("extract_id", "raw_line AS payload"), quarantine)
+    corrupt = lines.where("is_corrupt").select("extract_id", "raw_line")
+    if Folder(spark, quarantine).exists(""):
+        corrupt = corrupt.exceptAll(read_lines(spark, quarantine).select(corrupt.columns))
+    write_lines(corrupt.toDF("extract_id", "payload"), quarantine)
     return lines

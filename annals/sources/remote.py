@@ -1,31 +1,34 @@
-"""Asking a remote source from the executors, under one rate limit and with retries.
+"""Asking a live source from the executors, under one rate limit and with retries.
 
-The library brings no HTTP client. Callers supply a ``Fetcher``, which has to be safe to call twice.
+The library brings no HTTP client. Callers supply a ``Fetcher``, which has to be safe to call twice, and from
+several threads at once.
 """
 
 from __future__ import annotations
 
 import math
+import threading
 import time
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Callable, Collection, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from annals.session import materialize
+from annals.session import materialize, small_frame, work_folder
+from annals.sources.upstream import ATTEMPTS
 
-_ANSWER_COLUMNS = "fetched_at timestamp, body string, total_pages int, error string"
-_ANSWER_TYPES = {
-    "fetched_at": pa.timestamp("us", "UTC"),
-    "body": pa.string(),
-    "total_pages": pa.int32(),
-    "error": pa.string(),
-}
+_ANSWER = pa.schema(
+    {"reply_no": pa.int64(), "retries": pa.int32(), "error": pa.string(), "body": pa.string(), "total_pages": pa.int32()}
+)
 
 # A worker hands its answers back this many at a time, since each may be a large page.
 _ANSWERS_PER_BATCH = 64
@@ -42,68 +45,90 @@ class Answer(NamedTuple):
 Fetcher = Callable[[str, dict[str, str], int | None], Answer]
 
 
+class _Slots:
+    """One worker's share of the clock: every ``workers``-th slot of ``spacing`` seconds, each used once."""
+
+    def __init__(self, worker: int, workers: int, spacing: float) -> None:
+        self._offset, self._period = worker * spacing, workers * spacing
+        self._taken = 0
+        self._lock = threading.Lock()
+
+    def wait(self) -> None:
+        if self._period > 0:
+            with self._lock:
+                turn = self._taken = max(self._taken + 1, math.ceil((time.time() - self._offset) / self._period))
+            time.sleep(max(turn * self._period + self._offset - time.time(), 0))
+
+
 @dataclass(frozen=True)
 class Remote:
-    """A source that allows about ten requests a second, and refuses bursts even below that.
+    """An ``Upstream`` that allows about ten requests a second, and refuses bursts even below that.
 
     The clock is divided into slots of ``spacing`` seconds, dealt out to the workers in turn. A worker
     starts a request only in a slot of its own, so all of them share one limit without ever talking to
     each other. Keep speculative execution off: two copies of a task would use the same slots.
 
     Attributes:
+        workers: How many tasks ask, as far as that many can run at once.
+        in_flight: How many requests all of them have open at most. A slow answer holds up no other.
         attempts: How often a request is tried, ``retry_wait`` seconds apart. The defaults ride out
             about two minutes of trouble at the source.
+        slice_requests: Answers are stored after about so many requests, which is all that a lost task repeats.
     """
 
     fetcher: Fetcher
-    workers: int = 8
+    workers: int = 2
+    in_flight: int = 8
     spacing: float = 0.105
-    attempts: int = 8
+    attempts: int = ATTEMPTS
     retry_wait: float = 15.0
+    slice_requests: int = 3000
+    is_paced = True
+
+    def hosts(self, spark: SparkSession) -> DataFrame:
+        return small_frame(spark, [(0,)], "host_id bigint")
+
+    def narrowed(self, days: Collection[date], endpoints: Collection[str]) -> Remote:
+        return self
 
     def ask(self, requests: DataFrame) -> DataFrame:
-        """Send one request per row of ``endpoint``, ``params`` and ``page_no``.
-
-        Adds ``fetched_at``, ``body``, ``total_pages``, and the ``error`` of a request that was given up.
-        The answers are stored at once, so no later step can cause the source to be asked again.
-        """
-        schema = StructType([*requests.schema, *StructType.fromDDL(_ANSWER_COLUMNS)])
-        return materialize(requests.repartition(self.workers).mapInArrow(self._work, schema), "answers")
-
-    def all_pages(self, requests: DataFrame) -> DataFrame:
-        """``ask`` for the first page of each request, and then for all the others that it announces."""
-        first = self.ask(requests.selectExpr("*", "0 AS page_no"))
-        rest = first.where("total_pages > 1").selectExpr(
-            *requests.columns, "explode(sequence(1, total_pages - 1)) AS page_no"
-        )
-        return first.unionByName(self.ask(rest))
-
-    def _work(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        worker = TaskContext.get().partitionId()
-        for batch in batches:
-            for start in range(0, len(batch), _ANSWERS_PER_BATCH):
-                some = batch.slice(start, _ANSWERS_PER_BATCH)
-                asked = some.select(["endpoint", "params", "page_no"]).to_pylist()
-                answers = zip(*(self._send(worker, **request) for request in asked), strict=True)
-                for (name, kind), values in zip(_ANSWER_TYPES.items(), answers, strict=True):
-                    some = some.append_column(name, pa.array(values, kind))
-                yield some
-
-    def _send(self, worker: int, endpoint: str, params: list[tuple], page_no: int | None) -> tuple:
+        spark, pending = requests.sparkSession, materialize(requests, "requests")
+        workers = min(self.workers, self.in_flight, spark.sparkContext.defaultParallelism)
+        slices = pending.count() // self.slice_requests + 1
+        schema, folder = StructType([*pending.schema, *from_arrow_schema(_ANSWER)]), work_folder(spark, "answers")
+        for number in range(slices):
+            some = pending.where(f"pmod(hash(endpoint, map_entries(params), page_no), {slices}) = {number}")
+            some.repartition(workers).mapInArrow(partial(self._work, workers), schema).write.parquet(folder, "append")
+        return spark.read.schema(schema).parquet(folder)
+
+    def _work(self, workers: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slots = _Slots(TaskContext.get().partitionId(), workers, self.spacing)
+        with ThreadPoolExecutor(self.in_flight // workers) as pool:
+            sent = deque()
+            for batch in batches:
+                for start in range(0, len(batch), _ANSWERS_PER_BATCH):
+                    some = batch.slice(start, _ANSWERS_PER_BATCH)
+                    asked = some.select(["endpoint", "params", "page_no"]).to_pylist()
+                    sent.append((some, [pool.submit(self._send, slots, **request) for request in asked]))
+                    # The next requests are queued before these are awaited, so no slot goes unused in between.
+                    if len(sent) > 1:
+                        yield _answered(*sent.popleft())
+            yield from (_answered(*last) for last in sent)
+
+    def _send(self, slots: _Slots, endpoint: str, params: list[tuple], page_no: int | None) -> dict:
         error = None
         for attempt in range(self.attempts):
             if attempt:
                 time.sleep(self.retry_wait)
-            self._wait_for_slot(worker)
+            slots.wait()
             try:
-                answer = self.fetcher(endpoint, dict(params), page_no)
-                return datetime.now(UTC), *answer, None
+                answer = Answer(*self.fetcher(endpoint, dict(params), page_no))
+                return {"reply_no": time.time_ns(), "retries": attempt, **answer._asdict()}
             except Exception as trouble:
                 error = f"{type(trouble).__name__}: {trouble}"
-        return datetime.now(UTC), None, None, error
+        return {"retries": self.attempts, "error": error}
+
 
-    def _wait_for_slot(self, worker: int) -> None:
-        if self.spacing > 0:
-            now = time.time() / self.spacing
-            own_slot = math.floor((now - worker) / self.workers + 1) * self.workers + worker
-            time.sleep((own_slot - now) * self.spacing)
+def _answered(requests: pa.RecordBatch, sent: list[Future]) -> pa.RecordBatch:
+    answers = pa.RecordBatch.from_pylist([future.result() for future in sent], _ANSWER)
+    return pa.record_batch([*requests.columns, *answers.columns], [*requests.column_names, *_ANSWER.names])

@@ -7,11 +7,13 @@ stored table that has no such path is then read from there, so every audit and r
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from annals.entities import CALLS, GRANTS
-from annals.functions.dates import from_micros
+from annals.functions.dates import from_micros, within_days
+from annals.operators.groups import first_rows
 from annals.runs import Run
 from annals.schemas import SCHEMAS
 from annals.session import prepare
@@ -71,15 +73,26 @@ class Landing:
         return read_table(self.spark, self.data_dir, name)
 
     def rows(self, name: str, runs: Iterable[Run]) -> DataFrame:
-        """The rows that the extracts of some runs left in a table. The filter reaches the scan."""
+        """The rows that the extracts of a few runs left in a table. The filter reaches the scan."""
         extract_ids = ", ".join(f"{run.extract_id}L" for run in runs)
         return self.table(name).where(f"extract_id IN ({extract_ids})" if extract_ids else "false")
 
-    def runs(self, *entities: str) -> list[Run]:
-        """The landed runs of the given entities, or of all, oldest first."""
+    def rows_of(self, name: str, extracts: DataFrame) -> DataFrame:
+        """The rows that any number of extracts left in a table."""
+        rows = self.table(name)
+        return rows.join(extracts.select("extract_id"), "extract_id", "left_semi").select(rows.columns)
+
+    def extracts(self, *entities: str) -> DataFrame:
+        """The extracts of the given entities, or of all."""
         extracts = self.table("extracts")
-        return runs_of(extracts.where(extracts.entity.isin(*entities)) if entities else extracts)
+        return extracts.where(extracts.entity.isin(*entities)) if entities else extracts
+
+    def runs(self, *entities: str, day: date | None = None) -> list[Run]:
+        """The landed runs of the given entities, or of all, oldest first. With a ``day``, only that day's."""
+        extracts = self.extracts(*entities)
+        return runs_of(within_days(extracts, "run_ts", day, day) if day else extracts)
 
     def latest_whole_runs(self, *entities: str) -> list[Run]:
         """The newest run of each entity whose fetch did not break off, if there is one."""
-        return list({run.entity: run for run in self.runs(*entities) if run.fetch_error is None}.values())
+        whole = self.extracts(*entities).where("fetch_error IS NULL")
+        return runs_of(first_rows(whole, ["entity"], "run_ts DESC, extract_id DESC"))

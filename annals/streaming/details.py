@@ -9,7 +9,7 @@ from annals.entities import CALLS
 from annals.functions.fields import is_object, with_fields
 from annals.functions.fingerprints import fingerprint
 from annals.operators.groups import OrderedGroups, latest_known
-from annals.operators.joins import lookup
+from annals.operators.joins import lookup, matching_rows
 from annals.reports.views import call_fields
 from annals.session import cached, work_folder
 from annals.sinks.keyed import KeyedTable
@@ -79,9 +79,9 @@ def match_calls(
     """Keep table ``matches`` with one row per listed call and its answer, which is null until one comes.
 
     Either stream may run ahead by any length of time, so both are kept in table ``events``, and a
-    lookup's matches are worked out again whenever either adds to it.
+    lookup's matches are worked out again whenever either adds to it. Only the events of its own extracts are read.
     """
-    stored = Table(listings.sparkSession, f"{location}/events")
+    stored = Table(listings.sparkSession, f"{location}/events", order=_LOOKUP)
     matches = KeyedTable(listings.sparkSession, f"{location}/matches", ["record_id"])
     call_extracts = extracts.where(f"entity = '{CALLS.name}'").select("extract_id")
 
@@ -97,8 +97,7 @@ def match_calls(
         stored.append_once(batch.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
         known = stored.read()
         if matches.step() is not None:
-            arrived = known.where(f"batch_id = {batch_id}").select(*_LOOKUP).distinct()
-            known = lookup(known, arrived, _LOOKUP, "left_semi")
+            known = matching_rows(known, known.where(f"batch_id = {batch_id}").select(*_LOOKUP))
         matches.upsert(first_answers(known, patience), batch_id)
 
     return each_batch(events, location, process)

@@ -11,7 +11,7 @@ from annals.functions.columns import with_struct
 from annals.functions.fields import is_object, with_fields
 from annals.functions.fingerprints import fingerprint, with_natural_key
 from annals.operators.groups import OrderedGroups, first_rows, following, previous, running_sum, summarize
-from annals.operators.joins import lookup
+from annals.operators.joins import matching_rows
 from annals.plans.sync import sync
 from annals.reports.call_totals import CallTotals
 from annals.reports.views import grant_fields
@@ -58,11 +58,12 @@ def version_records(records: DataFrame, location: str) -> DataStreamWriter:
     """Keep table ``history`` of the versions of arriving grants.
 
     A late record can split a version or move its start, so all fetches are kept in table ``records``,
-    and a key's versions are rebuilt whenever one arrives. Unusable records go to that table's
-    ``quarantined`` part. A version's ``record_id`` leads to its payload there.
+    and a key's versions are rebuilt whenever one arrives. Both tables are sorted by key, so a micro-batch reads
+    only the surroundings of its own keys. Unusable records go to the ``quarantined`` part of ``records``. A
+    version's ``record_id`` leads to its payload there.
     """
     spark = records.sparkSession
-    fetched = Table(spark, f"{location}/records", part="if(problem IS NULL, 'accepted', 'quarantined')")
+    fetched = Table(spark, f"{location}/records", "if(problem IS NULL, 'accepted', 'quarantined')", ["natural_key"])
     history = KeyedTable(spark, f"{location}/history", _VERSION_KEY)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -73,10 +74,10 @@ def version_records(records: DataFrame, location: str) -> DataStreamWriter:
         if history.step() is None:
             history.upsert(versions_of(sightings), batch_id)
             return
-        arrived = accepted.where(f"batch_id = {batch_id}").select("natural_key").distinct()
-        rebuilt = versions_of(lookup(sightings, arrived, ["natural_key"], "left_semi"))
-        before = history.read(matching=arrived).select(*_VERSION_KEY)
-        history.upsert(rebuilt.join(before, _VERSION_KEY, "full"), batch_id, delete_if="row_hash IS NULL")
+        arrived = accepted.where(f"batch_id = {batch_id}").select("natural_key")
+        with cached(matching_rows(sightings, arrived)) as own:
+            before = history.read(matching=arrived).select(*_VERSION_KEY)
+            history.upsert(versions_of(own).join(before, _VERSION_KEY, "full"), batch_id, delete_if="row_hash IS NULL")
 
     return each_batch(records, location, process)
 

@@ -11,17 +11,20 @@ from annals.sinks.table import Table
 from annals.sources.tables import stream_table
 from annals.streaming.runner import drain, each_batch
 
+_RUN = ["table_name", "run_id"]
+
 
 def watch_runs(events: DataFrame, location: str, job_limit: str = "6 hours") -> DataStreamWriter:
     """Keep table ``alerts`` of the runs that failed, or did not succeed within the job limit.
 
     The clock is the newest event in the log. Any event can move it, and a late one can withdraw an
-    alert, so the stream keeps one small row per run and the alerts are derived anew from those.
+    alert. A micro-batch passes on only the runs that it has news of. Table ``watched`` holds those that have not
+    succeeded in time, which are few, and the alerts are derived anew from these.
     """
-    alerts = Table(events.sparkSession, f"{location}/alerts")
+    alerts, watched = (Table(events.sparkSession, f"{location}/{name}") for name in ("alerts", "watched"))
     runs = summarize(
         events,
-        ["table_name", "run_id"],
+        _RUN,
         started_at="min(if(event = 'started', occurred_at, NULL))",
         succeeded_at="min(if(event = 'success', occurred_at, NULL))",
         failure="min(if(event = 'failed', struct(occurred_at, error), NULL))",
@@ -29,20 +32,25 @@ def watch_runs(events: DataFrame, location: str, job_limit: str = "6 hours") ->
     )
 
     def process(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch.selectExpr("*", f"started_at + INTERVAL {job_limit} AS deadline")) as known:
-            (clock,) = known.selectExpr("coalesce(max(last_event), 0)").first()
-            overdue = f"unix_micros(deadline) < {clock} AND coalesce(succeeded_at > deadline, true)"
-            standing = known.where(f"failure IS NOT NULL OR {overdue}").selectExpr(
-                "table_name",
-                "run_id",
+        head = watched.head()
+        with cached(batch.selectExpr("*", f"started_at + INTERVAL {job_limit} AS deadline")) as updated:
+            (clock,) = updated.selectExpr(f"greatest(max(last_event), {head.note.get('clock', 0)}L)").first()
+            troubled = updated.where("failure IS NOT NULL OR coalesce(succeeded_at > deadline, true)")
+            if head.number:
+                troubled = troubled.unionByName(watched.read(head).join(updated, _RUN, "left_anti"))
+            watched.replace(troubled, clock=clock)
+        standing = watched.read().where(f"failure IS NOT NULL OR unix_micros(deadline) < {clock}")
+        alerts.replace(
+            standing.selectExpr(
+                *_RUN,
                 "if(failure IS NULL, 'timed_out', 'failed') AS alert",
                 "started_at",
                 "coalesce(failure.occurred_at, deadline) AS alert_at",
                 "failure.error",
             )
-            alerts.replace(standing)
+        )
 
-    return each_batch(runs, location, process).outputMode("complete")
+    return each_batch(runs, location, process).outputMode("update")
 
 
 def stream_run_monitor(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ def _listing(endpoint, params):
     if "fechaDesde" in params:
         return _dated(date.fromisoformat(params["fechaDesde"]), date.fromisoformat(params["fechaHasta"]) + timedelta(1))
     if endpoint == "grandesbeneficiarios_busqueda":
-        return [{"idPersona": 1, "ejercicio": int(params["anios"])}]
+        return [{"idPersona": 1, "ejercicio": int(year)} for year in params["anios"].split(",")]
     return [{"id": n, "numeroConvocatoria": str(n), "sancionado": None, "fechaSancion": None} for n in (1, 2, 3)]
 
 

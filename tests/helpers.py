@@ -11,6 +11,10 @@ from pyspark.sql.types import StructType
 from annals.schemas import SCHEMAS
 
 
+class Killed(BaseException):
+    """Stands for the death of the process, which no handler gets to see."""
+
+
 def rows_of(frame):
     """A DataFrame's rows as tuples, with timestamps as instants that do not depend on any time zone."""
     return [tuple(row.values()) for row in frame.toArrow().to_pylist()]
@@ -48,3 +52,23 @@ def final_plan(frame):
     """The physical plan after adaptive execution has run it."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def shuffled_columns(frame):
+    """The names of the columns that cross any shuffle of a plan."""
+    names, pending = set(), [frame._jdf.queryExecution().executedPlan().initialPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            names.update(node.schema().fieldNames())
+        pending += [node.children().apply(n) for n in range(node.children().size())]
+    return names
+
+
+def rows_scanned(spark):
+    """How many rows the session's remembered stages have read from files, by stage."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, None).take(80)
+    return {stage.stageId(): stage.inputRecords() for stage in map(stages.apply, range(stages.size()))}

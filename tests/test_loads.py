@@ -8,6 +8,8 @@ import pytest
 from annals.entities import entity_names
 from annals.functions.dates import utc
 from annals.plans import loads
+from annals.sinks import history
+from annals.sinks.history import HistoryTable
 from annals.sinks.target import Target
 from annals.sources.tables import Landing
 from tests.brute_force import basics, syncs
@@ -51,3 +53,41 @@ def test_a_failed_day_can_be_fetched_and_loaded_again(spark, target, tmp_path):
     landing = Landing(spark, write_tables(tmp_path / "landing", extracts=extracts))
     for not_before, status in [(None, "failed"), (morning, "success")]:
         assert [run.status for run in loads.daily_load(target, landing, night.date(), not_before)] == [status]
+
+
+@pytest.mark.parametrize("step", ["staging", "commit"])
+def test_trouble_is_logged_in_its_own_run_and_ends_the_day(spark, target, tmp_path, monkeypatch, step):
+    names, day = ["sectores", "sanciones_busqueda", "objetivos", "regiones"], utc(2025, 6, 3)
+    extracts = [(n, name, "full", day + timedelta(hours=n), None, None, None) for n, name in enumerate(names)]
+    landing, publish = Landing(spark, write_tables(tmp_path / "landing", extracts=extracts)), HistoryTable.publish
+
+    def fails_the_second(*arguments, **note):
+        if target.table_names():
+            raise OSError("no space left")
+        publish(*arguments, **note)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="no space left|listing_records"):
+        if step == "commit":
+            patch.setattr(HistoryTable, "publish", fails_the_second)
+        else:
+            # An unreadable file, made up for the test.
+            (tmp_path / "landing" / "listing_records.parquet").write_text("no Parquet at all")
+        loads.daily_load(target, landing, day.date())
+    logged = [(names[0], "started"), (names[0], "success"), (names[1], "started"), (names[1], "failed")]
+    assert_same_rows(target.log.events().select("table_name", "event"), logged)
+    assert target.table_names() == names[:1]
+
+    write_tables(tmp_path / "landing", extracts=extracts)
+    assert [outcome.status for outcome in loads.daily_load(target, landing, day.date())] == ["success"] * 4
+
+
+def test_daily_loads_tidy_a_history_that_has_gathered_many_folders(spark, target, tmp_path, monkeypatch):
+    monkeypatch.setattr(history, "_UNTIDY_FOLDERS", 2)
+    days = [utc(2025, 6, day) for day in (3, 4, 5)]
+    folder = write_tables(
+        tmp_path / "landing",
+        extracts=[(n, "sectores", "full", day, None, None, None) for n, day in enumerate(days)],
+        catalog_records=[(n, n, day, f'{{"id":{n}}}') for n, day in enumerate(days)],
+    )
+    loads.daily_loads(target, Landing(spark, folder), date(2025, 6, 2), date(2025, 6, 5))
+    assert len(target.history("sectores").head().parts["closed"]) == 1 and target.history("sectores").read().count() == 3

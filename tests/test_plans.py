@@ -1,22 +1,32 @@
 """Properties of the physical plans that decide whether a job survives large and skewed tables."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from annals.audits import extracts, histories, previews
-from annals.entities import GRANTS, SMALL_AID
+from annals.entities import GRANTS, SMALL_AID, STATE_AID
 from annals.operators.groups import summarize
 from annals.operators.joins import lookup
+from annals.operators.versions import with_tiebreak
+from annals.plans.batch import Batch
+from annals.plans.entity_syncs import adopt_history
+from annals.plans.sync import merge
 from annals.reports import beneficiaries, sketches, time_travel, views
-from annals.sources.tables import Landing
-from tests.helpers import final_plan
+from annals.sources.pages import unpack_pages
+from annals.sources.tables import Landing, read_table
+from tests.helpers import assert_same_rows, final_plan, shuffled_columns
 
 
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def python_inputs(plan):
+    return re.findall(r"EvalPython \[\w+\((\w+)#", plan)
+
+
 @pytest.fixture(autouse=True)
 def whole_plans(configured):
     with configured({"spark.sql.maxMetadataStringLength": 2000}):
@@ -43,8 +53,7 @@ def test_typed_rows_never_reach_python(spark, sample):
     [
         (extracts.canonical_fingerprints, 3),
         (extracts.dedupe_batch, 1),
-        (extracts.boundary_audit, 1),
-        (extracts.scan_all_pages, 1),
+        (lambda spark, folder: unpack_pages(read_table(spark, folder, "aid_pages"), STATE_AID.rules), 1),
         (time_travel.field_changes, 1),
     ],
 )
@@ -55,10 +64,40 @@ def test_records_cross_to_python_once(spark, sample, job, branches):
 @pytest.mark.parametrize("job", [views.current_grants_typed, beneficiaries.top_beneficiaries])
 def test_payloads_are_parsed_once_in_the_jvm_and_hot_keys_shrink_before_the_shuffle(spark, sample, job):
     plan = plan_of(job(spark, sample.folder))
-    assert plan.count("from_json") == 1 and "Python" not in plan
+    assert plan.count("from_json(StructField(all") == 1 and python_inputs(plan) == ["_rejected"]
     assert re.search(r"WindowGroupLimit \[natural_key.*Partial", plan)
 
 
+def test_keys_without_hashes_send_only_unusual_records_to_python(spark, sample):
+    assert python_inputs(plan_of(extracts.boundary_audit(spark, sample.folder))) == ["_other", "_rejected"]
+
+
+@pytest.mark.parametrize(
+    "job", [beneficiaries.top_beneficiaries, previews.classify_batch_changes, time_travel.change_feed]
+)
+def test_reports_shuffle_no_payloads(spark, sample, job):
+    shuffled = shuffled_columns(job(spark, sample.folder))
+    assert "tiebreak" in shuffled and "payload" not in shuffled
+
+
+def test_only_tied_rows_carry_their_payload_as_a_tiebreak(spark, odd):
+    ties = Counter((row.natural_key, row.valid_from) for row in odd.grant_history)
+    expected = [(row.payload if ties[row.natural_key, row.valid_from] > 1 else None,) for row in odd.grant_history]
+    assert_same_rows(with_tiebreak(read_table(spark, odd.folder, "grant_history")).select("tiebreak"), expected)
+
+
+def test_an_imported_history_is_merged_with_one_join(spark, sample, target, monkeypatch, configured):
+    landing, history, plans = Landing(spark, sample.folder), target.history(GRANTS.name), []
+    adopt_history(target, GRANTS, landing.table("grant_history"))
+    write = history.write
+    monkeypatch.setattr(history, "write", lambda rows, arranged: plans.append(plan_of(rows)) or write(rows, arranged))
+    weekly = [run for run in landing.runs(GRANTS.name) if run.run_type == "weekly"][:1]
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}), Batch.landed(landing, GRANTS, weekly) as batch:
+        assert merge(history, batch).rows_per_key > 1
+    # One scan is that of the days which the batch cannot affect, and goes to the writer without a shuffle.
+    assert [plans[0].count(node) for node in ("Join ", "FileScan", "Exchange")] == [1, 3, 3]
+
+
 def test_date_filters_and_projections_reach_the_scan(spark, sample):
     plan = plan_of(views.lookback_slices(spark, sample.folder))
     assert "GreaterThanOrEqual(reg_date,2020-01-01)" in plan and "payload" not in plan

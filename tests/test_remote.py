@@ -5,18 +5,19 @@ from datetime import date
 from itertools import pairwise
 
 import pytest
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 from annals.cli import main
 from annals.entities import ENTITIES, GRANTS
-from annals.functions.dates import utc
 from annals.plans.commands import Command
-from annals.plans.fetch import fetch_extracts, plan_extracts
-from annals.plans.loads import daily_commands, daily_load
+from annals.plans.loads import daily_commands
+from annals.plans.source_loads import attempt_report, load_from_source, orders_for
 from annals.sources.remote import Answer, Remote
-from annals.sources.tables import Landing
 from tests import fake_source
 from tests.brute_force import basics
+from tests.helpers import Killed, write_tables
+
+MONDAY = date(2025, 3, 3)
 
 cloudpickle.register_pickle_by_value(fake_source)
 
@@ -44,13 +45,38 @@ def test_requests_are_retried_and_then_given_up(spark):
 
     answers = Remote(flaky, spacing=0, attempts=3, retry_wait=0).ask(requests(spark, 4)).orderBy("endpoint").collect()
     assert [row.body or row.error for row in answers] == ["1", "2", "3", "TimeoutError: slow"]
+    assert [row.retries for row in answers] == [0, 1, 2, 3]
+
+
+def test_slow_answers_do_not_waste_the_rate_limit(spark):
+    def slow(*_):
+        start = time.time()
+        time.sleep(0.9)
+        return Answer(repr(start))
+
+    starts = sorted(float(row.body) for row in Remote(slow).ask(requests(spark, 48)).collect())
+    assert 9.5 / 2 <= 47 / (starts[-1] - starts[0]) <= 9.6
+    assert all(later - earlier >= 0.9 for earlier, later in zip(starts, starts[8:], strict=False))
+
+
+def test_a_lost_task_repeats_only_its_share_of_one_slice(spark, tmp_path):
+    def dies_once(endpoint, *_):
+        with open(tmp_path / "asked", "a") as asked:
+            print(endpoint, file=asked)
+        if endpoint == "77" and TaskContext.get().attemptNumber() == 0:
+            raise SystemExit("executor lost")
+        return Answer(endpoint)
+
+    answers = Remote(dies_once, spacing=0, slice_requests=40).ask(requests(spark, 200))
+    assert sorted(int(row.body) for row in answers.collect()) == list(range(200))
+    assert 200 < len((tmp_path / "asked").read_text().split()) < 240
 
 
-def test_a_fetched_day_syncs_every_record_once(spark, target, tmp_path):
-    landing, monday = Landing(spark, str(tmp_path / "landing")), date(2025, 3, 3)
-    planned = plan_extracts(spark, daily_commands(spark, monday), utc(2025, 3, 3))
-    fetch_extracts(Remote(fake_source.fetch, spacing=0), landing, planned)
-    outcomes = {outcome.run.entity: outcome.counters for outcome in daily_load(target, landing, monday)}
+def test_a_fetched_day_syncs_every_record_once(spark, target, monkeypatch):
+    monkeypatch.setattr(Remote, "is_paced", False)
+    orders = orders_for(daily_commands(spark, MONDAY), MONDAY, "test")
+    loaded = load_from_source(target, Remote(fake_source.fetch, spacing=0), orders)
+    outcomes = {outcome.run.entity: outcome.counters for outcome in loaded}
 
     expected = dict.fromkeys(basics.FULL, 3) | dict.fromkeys(basics.DATED, 30) | dict.fromkeys(basics.PLANS, 1)
     expected |= {name: 3 * len(values) for name, (_, values) in basics.SWEEPS.items()}
@@ -60,26 +86,51 @@ def test_a_fetched_day_syncs_every_record_once(spark, target, tmp_path):
     assert '"ayudaEquivalente":1.0' in target.history(GRANTS.name).current().first().payload
 
 
-def test_a_fetch_with_holes_is_announced_as_broken(spark, tmp_path):
+def test_a_fetch_with_holes_fails_its_run(spark, target):
     def broken(endpoint, params, page_no):
         if page_no == 1 and endpoint == "sectores":
             raise ConnectionError("reset")
         return Answer("<html>") if endpoint == "objetivos" else fake_source.fetch(endpoint, params, page_no)
 
-    commands = [Command(ENTITIES[name], "full") for name in ("sectores", "objetivos", "regiones")]
-    landing = Landing(spark, str(tmp_path))
-    fetch_extracts(Remote(broken, spacing=0, attempts=1), landing, plan_extracts(spark, commands, utc(2025, 1, 1)))
-    assert [run.fetch_error for run in landing.runs()] == ["ConnectionError: reset", "a page is no JSON array", None]
+    orders = orders_for([Command(ENTITIES[name], "full") for name in ("sectores", "objetivos", "regiones")], MONDAY, "")
+    source = Remote(broken, spacing=0, attempts=1)
+    assert len(load_from_source(target, source, orders, stop_at_failure=True)) == 1
+    errors = [outcome.run.fetch_error for outcome in load_from_source(target, source, orders)]
+    assert errors == ["ConnectionError: reset", "a page is no JSON array", None]
+    assert target.history("sectores").read().isEmpty()
+
+
+def test_a_restart_fetches_only_the_slices_that_did_not_succeed(spark, target, monkeypatch):
+    days = [date(year, 1, 1) for year in (2021, 2022, 2023)]
+    orders = orders_for([Command(GRANTS, "backfill", day, day) for day in days], MONDAY, "first")
+    asked = []
+
+    class FailsThenDies(Remote):
+        def ask(self, pending):
+            asked.append(pending.first().params["fechaRegInicio"][:4])
+            assert target.log.events().where("event = 'started'").count() == len(asked)
+            if len(asked) == 3:
+                raise Killed
+            return Remote(self.fetcher if len(asked) > 1 else lambda *_: Answer("<html>"), spacing=0).ask(pending)
+
+    source = FailsThenDies(fake_source.fetch)
+    with pytest.raises(Killed):
+        load_from_source(target, source, orders)
+    assert [outcome.status for outcome in load_from_source(target, source, orders)] == ["success"] * 3
+    assert asked == ["2021", "2022", "2023", "2021", "2023"]
+    statuses = [row.status for row in attempt_report(target).orderBy("run_id").collect()]
+    assert statuses == ["failed", "success", "unfinished", "success", "success"]
+    assert sorted(row.reg_date for row in target.history(GRANTS.name).current().collect()) == days
 
 
 def test_sync_command_fetches_and_applies(spark, target, tmp_path, capsys):
-    arguments = ["sync", GRANTS.name, "--landing", str(tmp_path / "landing"), "--target", target.location]
+    arguments = ["sync", GRANTS.name, "--target", target.location]
     fetching = ["--fetcher", "tests.fake_source:fetch"]
     assert main([*arguments, *fetching, "--since", "2024-02-28", "--until", "2024-03-01"]) == 0
     assert "backfill success: fetched=3 inserted=3" in capsys.readouterr().out
     assert main([*arguments, *fetching, "--since", "2024-03-01", "--until", "2024-03-02"]) == 0
     assert "fetched=2 inserted=1 updated=0 touched=1" in capsys.readouterr().out
-    assert main([*arguments, "--window", "daily"]) == 1
+    assert main([*arguments, "--landing", write_tables(tmp_path / "landing"), "--window", "daily"]) == 1
     assert "not done" in capsys.readouterr().out
 
 

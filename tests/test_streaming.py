@@ -1,13 +1,15 @@
 """Streams that get their input in shuffled portions, are stopped after each, and replay a batch."""
 
 import random
+from datetime import date
 
 import pytest
 
+from annals.functions.dates import utc
 from annals.sinks.table import Table
 from annals.streaming import details, grants, monitor
 from tests.brute_force import audits, streams, syncs
-from tests.helpers import assert_same_rows, write_rows
+from tests.helpers import assert_same_rows, rows_scanned, write_rows
 
 STREAMED_TABLES = {
     grants.stream_grant_versions: ["grant_records"],
@@ -60,3 +62,19 @@ def test_unusable_records_are_quarantined(spark, odd, tmp_path):
     unusable = [row for row in odd.grant_records if not (audits.grant_key(row) and audits.grant_date(row))]
     assert unusable
     assert_same_rows(quarantined.select("record_id", "payload"), [(row.record_id, row.payload) for row in unusable])
+
+
+def test_a_late_micro_batch_reads_no_more_than_an_early_one(spark, tmp_path):
+    day, scanned = date(2025, 1, 1), []
+    for batch in range(7):
+        # Each batch fetches the grants of the one before again, and as many new ones.
+        grant_ids = range(1000 + 100 * batch, 1200 + 100 * batch)
+        rows = [
+            (10_000 * batch + n, batch, utc(2025, 1, batch + 1), day, day, None, f'{{"id":{n},"fechaAlta":"{day}"}}')
+            for n in grant_ids
+        ]
+        write_rows(tmp_path / "grant_records.parquet" / f"{batch}.parquet", "grant_records", rows)
+        earlier = max(rows_scanned(spark), default=-1)
+        grants.stream_grant_versions(spark, str(tmp_path), str(tmp_path / "job"))
+        scanned.append(sum(count for stage, count in rows_scanned(spark).items() if stage > earlier))
+    assert 0 < scanned[-1] <= 1.2 * scanned[1]
