@@ -205,14 +205,17 @@ def _visits(signatures: DataFrame, labelled: DataFrame) -> DataFrame:
     split = summarize(tallies, ["signature"], commonest="min(struct(-holders, label)).label", labels="count(*)")
     unsettled = lookup(shares, split.where("labels > 1"), ["signature"], "inner")
     hosts = summarize(unsettled, ["signature", *_BLOCK], settled="any(label = commonest)")
-    strays = summarize(unsettled.where("label != commonest"), ["signature", *_BLOCK], sets="flatten(collect_list(sets))")
+    astray = unsettled.where("label != commonest")
+    strays = summarize(astray, ["signature", *_BLOCK], sets="flatten(collect_list(sets))")
     routes = strays.selectExpr("signature", "struct(home, part) AS origin", "sets").join(hosts, "signature")
     needed = routes.where("struct(home, part) < origin OR settled AND struct(home, part) != origin")
     parties = summarize(needed, ["origin", *_BLOCK], sets="array_distinct(flatten(collect_list(sets)))")
     return parties.selectExpr("inline(sets)", *_BLOCK)
 
 
-def _link_across(visits: DataFrame, blocks: DataFrame, sets: DataFrame, similarity: _Similarity, limit: int) -> DataFrame:
+def _link_across(
+    visits: DataFrame, blocks: DataFrame, sets: DataFrame, similarity: _Similarity, limit: int
+) -> DataFrame:
     """Compare each block with its visitors. Returns links from ``doc_id`` to ``label``."""
 
     def label(tile: pa.Table) -> pa.Table:

@@ -158,7 +158,8 @@ def without_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
     split = joined.select("row", _lines("row.text").alias("lines"), F.coalesce("dropped", F.array()).alias("dropped"))
     kept = F.expr(r"array_join(transform(array_except(sequence(0, size(lines) - 1), dropped), n -> lines[n]), '\n')")
     counts = F.size("lines").cast("bigint").alias("n_lines"), F.size("dropped").cast("bigint").alias("n_dropped")
-    return split.select(F.col("row").withField("text", kept).alias("row"), *counts).select("row.*", "n_lines", "n_dropped")
+    cleaned = split.select(F.col("row").withField("text", kept).alias("row"), *counts)
+    return cleaned.select("row.*", "n_lines", "n_dropped")
 
 
 def clean_batch(documents: DataFrame, runs: LineRuns, batch: str, min_length: int = 1) -> DataFrame:

@@ -141,7 +141,8 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> Mix:
     other. Rows that agree in ``doc_id``, be it null, and in source and text are one document: all its rows
     count towards the source's size, and they take their turns together. Other columns are ignored.
     """
-    each = documents.select("doc_id", "source", _shuffle_key(recipe), F.size(words("text")).cast("bigint").alias("size"))
+    size = F.size(words("text")).cast("bigint").alias("size")
+    each = documents.select("doc_id", "source", _shuffle_key(recipe), size)
     sized = stored(summarize(each, [*_DOCUMENT, "size"], rows="count(*)"), "mix-sizes")
     sources, budget = _targets(sized, recipe)
 

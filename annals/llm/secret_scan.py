@@ -123,7 +123,8 @@ class BlobLedger:
     def spans(self, rules: Sequence[Rule]) -> DataFrame:
         """Each ``blob`` with the ``spans`` that the given rules found in it, by start and then in their order."""
         found = self.entries().selectExpr("blob", "inline(findings)")
-        ranked = found.withColumn("rank", F.array_position(F.array(*map(_version, rules)), found.rule)).where("rank > 0")
+        rank = F.array_position(F.array(*map(_version, rules)), found.rule)
+        ranked = found.withColumn("rank", rank).where("rank > 0")
         kinds = F.array(*(F.lit(rule.kind) for rule in rules))
         ordered = summarize(ranked, ["blob"], spans="sort_array(collect_list(struct(start, rank, `end`)))")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-from itertools import chain, pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,8 @@ _SPACE = ord(" ")
 # The first bytes of the UTF-8 sequences among which Unicode's further white space lies.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
-_WORDS_PER_CALL = 256
+_WORDS_PER_TEXT = 256
+_TEXTS_PER_CALL = 64
 
 
 class BatchTokenizer:
@@ -50,21 +51,21 @@ class BatchTokenizer:
         return ids, offsets[np.searchsorted(starts, text_starts)]
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """The ids of each word, as a blob. Many words share a call, and the tokens' lengths part them again."""
+        """The ids of each word, as a blob. Many are encoded as one text, and the tokens' lengths part them again."""
         content, starts = from_blobs(words, np.uint8)
         # The first word of a text may lack the space that would keep it apart from the word before it.
-        begins_call = ~np.isin(starts, _word_starts(content))
-        begins_call[::_WORDS_PER_CALL] = begins_call[-1] = True
+        begins_text = ~np.isin(starts, _word_starts(content))
+        begins_text[::_WORDS_PER_TEXT] = begins_text[-1] = True
         joined = content.tobytes()
-        ids, _ = self._encode([joined[start:stop].decode() for start, stop in pairwise(starts[begins_call].tolist())])
+        ids, _ = self._encode([joined[start:stop].decode() for start, stop in pairwise(starts[begins_text].tolist())])
         return as_blobs(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), starts))
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        lists = (
-            (np.array(each.ids, np.uint32) for each in self._tokenizer.encode_batch_fast(some, add_special_tokens=False))
-            for some in (texts[at : at + 64] for at in range(0, len(texts), 64))
-        )
-        ids = list(chain.from_iterable(lists))
+        ids = [
+            np.array(encoding.ids, np.uint32)
+            for some in batched(texts, _TEXTS_PER_CALL)
+            for encoding in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
+        ]
         return np.concatenate([np.empty(0, np.uint32), *ids]), offsets_of([len(each) for each in ids])
 
 

@@ -85,7 +85,7 @@ def _longest_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _blocked_aliases(edges: DataFrame, nodes: DataFrame, ruled: DataFrame) -> DataFrame:
-    """Each ``address`` whose component holds a blocked address and no allowed one, with the rule it is ``blocked_by``."""
+    """Each ``address`` with a blocked alias and no allowed one, and the rule that it is ``blocked_by``."""
     numbers = nodes.select("address", "node")
     numbered = edges.join(numbers.toDF("source", "one"), "source").join(numbers.toDF("target", "other"), "target")
     members = nodes.join(components(numbered.select("one", "other")), "node", "left").selectExpr(

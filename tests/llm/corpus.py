@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 
 from annals.session import small_frame
 
-ODD_TEXTS = [None, "", " \t\r\n", "\n", "x", "12 34", "Ünï ÇODE\u00a0字字 😀\x0bend\u2028", "a\x00b", "word " * 30_000]
+ODD_TEXTS = [None, "", " \t\r\n", "\n", "x", "12 34", "Ünï ÇODE\u00a0字字 😀\x0bend\u2028", "a\x00b"]
+ODD_TEXTS.append("word " * 30_000)
 
 _TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

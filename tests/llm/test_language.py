@@ -21,7 +21,8 @@ def model(spark):
 
 def plain_profile(text, dimensions, seed):
     def letter(character):
-        return 1 - 2 * np.random.default_rng([seed, ord(character)]).integers(2, size=dimensions, dtype=np.uint8).astype(int)
+        bits = np.random.default_rng([seed, ord(character)]).integers(2, size=dimensions, dtype=np.uint8)
+        return np.where(bits, -1, 1)
 
     spaced = " " + " ".join("".join(c.lower()[0] if c.isalpha() else " " for c in text).split()) + " "
     profile = np.zeros(dimensions)

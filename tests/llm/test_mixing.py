@@ -16,7 +16,8 @@ SOURCES = ["hot"] * 6 + ["", "Z", "\uffff", "😀", None, None]
 
 
 def sourced(spark, rows):
-    return documents(spark, rows, ["size", "rank", "target", "row", "turns"], "doc_id bigint, text string, source string")
+    clashing = ["size", "rank", "target", "row", "turns"]
+    return documents(spark, rows, clashing, "doc_id bigint, text string, source string")
 
 
 def random_rows():

@@ -1,6 +1,7 @@
 import random
 import zlib
 from collections import Counter
+from functools import partial
 from itertools import accumulate, pairwise
 from pathlib import Path
 
@@ -18,7 +19,8 @@ from tests.brute_force.basics import grouped
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table_rows
 
-FRAGMENTS = [*" " * 6, *"\n\t\x1c\x85\u00a0\u2003\u3000\u1680", *"aé1.'s¡—の😀\x00", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" " * 6, *"\n\t\x1c\x85\u00a0\u2003\u3000\u1680", *"aé1.'s¡—の😀\x00"]
+FRAGMENTS += ["'ll", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -98,7 +100,8 @@ def test_documents_that_fit_can_be_kept_whole(spark, vocabulary):
 def test_odd_rows_come_back_out_of_the_sequences(spark, vocabulary):
     tokenizer = Tokenizer.from_file(vocabulary)
     rows = [*enumerate(ODD_TEXTS), *((100 + n, prose(n, n)) for n in range(60)), (None, "no id"), *[(7, "again")] * 30]
-    packed = pack_documents(documents(spark, rows, ["start", "ids", "pool"]), vocabulary, capacity=48, pool_bytes=20_000)
+    pack = partial(pack_documents, tokenizer_path=vocabulary, capacity=48, pool_bytes=20_000)
+    packed = pack(documents(spark, rows, ["start", "ids", "pool"]))
     pieces = packed.collect()
     sequence_lengths(pieces, 48)
 
@@ -109,12 +112,15 @@ def test_odd_rows_come_back_out_of_the_sequences(spark, vocabulary):
     unpacked = Counter(
         (piece.doc_id, piece.start + n, token)
         for piece in pieces
-        for n, token in enumerate(np.frombuffer(sequences[piece.sequence_id].ids, "<u4")[piece.offset :][: piece.length])
+        for n, token in enumerate(
+            np.frombuffer(sequences[piece.sequence_id].ids, "<u4", count=piece.length, offset=4 * piece.offset)
+        )
     )
-    assert unpacked == Counter((i, *placed) for i, text in rows for placed in enumerate([*plain_ids(tokenizer, text), 1]))
+    expected = ((doc_id, *placed) for doc_id, text in rows for placed in enumerate([*plain_ids(tokenizer, text), 1]))
+    assert unpacked == Counter(expected)
 
-    reordered = pack_documents(documents(spark, rows[:-29][::-1]).coalesce(1), vocabulary, 48, pool_bytes=20_000)
-    assert_same_rows(reordered, rows_of(pack_documents(documents(spark, rows[:-29]), vocabulary, 48, pool_bytes=20_000)))
+    distinct = rows[:-29]
+    assert_same_rows(pack(documents(spark, distinct[::-1]).coalesce(1)), rows_of(pack(documents(spark, distinct))))
 
 
 def test_empty_table(spark, vocabulary):

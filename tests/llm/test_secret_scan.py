@@ -52,7 +52,8 @@ def test_sample_documents_equal_brute_force(spark, corpus_dir):
 
 def test_odd_rows_equal_brute_force(spark, ledger):
     rng = random.Random(1)
-    parts = ["TOKEN", "api_key", "to\u212aen", "secret", "=", " : ", '"', " ", "\n", "😀é", "AKIA", "MADEUP12", "0f" * 8, "x"]
+    parts = ["TOKEN", "api_key", "to\u212aen", "secret", "=", " : ", '"', " ", "\n", "😀é"]
+    parts += ["AKIA", "MADEUP12", "0f" * 8, "x"]
     rows = [(n, "".join(rng.choices(parts, k=60))) for n in range(100, 300)] + list(enumerate(ODD_TEXTS))
     rows += [(None, "token=secret = swallowed-by-the-match-before"), *[(20, "a" * 32)] * 3, (20, "a" * 31)]
     rows.append((21, "😀 passwd=made-up-1 " * 5000))

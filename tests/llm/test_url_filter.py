@@ -35,8 +35,8 @@ def test_sample_pages_equal_brute_force(spark, corpus_dir):
 
 def test_odd_urls_and_rules(spark):
     urls = [None, "", "net/", "://", "http://", "x://NET/", "http://a.net", "http://a.net?/", "http://internet/"]
-    urls += ["HTTP://A.Example.NET/en/x#y", "http://example.net/EN/", "http://a.net:80/", "http://É.org/fr/?q=://x.net/"]
-    urls += ["http://a.b/cd/e", "http://a.net/\n" + "p" * 100_000]
+    urls += ["HTTP://A.Example.NET/en/x#y", "http://example.net/EN/", "http://a.net:80/"]
+    urls += ["http://É.org/fr/?q=://x.net/", "http://a.b/cd/e", "http://a.net/\n" + "p" * 100_000]
     rows = [*enumerate(urls), (None, urls[5]), (5, urls[5])]
     rules = [*jobs.URL_RULES, ("block", "a.b", "/"), ("allow", "b", "/cd"), ("allow", "b", "/cd")]
     useless = [(None, "net", "/en"), ("block", None, "/"), ("block", "org", None), ("ponder", "internet", "/")]
@@ -49,7 +49,8 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark):
     links = [*zip(chain, [*chain[1:], "https://BAD/never-crawled#top"], strict=True)]
     links += [(f"http://fan/{n}", "http://bad/hub") for n in range(300)]
     links += [("http://mirror/", "http://bad/1"), ("http://good/", "http://mirror/")]
-    links += [("http://plain/", "http://other/"), ("http://lost/", None), ("nonsense", "http://bad/1"), (None, "http://bad/")]
+    links += [("http://plain/", "http://other/"), ("http://lost/", None)]
+    links += [("nonsense", "http://bad/1"), (None, "http://bad/")]
     expected = {
         "https://hop0/#x": ("block", "bad/"),
         "http://fan/7": ("block", "bad/"),
@@ -78,7 +79,8 @@ def test_links_are_read_from_canonical_tags_and_refresh_redirects(spark):
     }
     others = [None, "", '<link rel="stylesheet" href="/s.css">', '<link rel="canonical">', '<meta content="0;url=/x">']
     others += ['<!-- <link rel="canonical" href="/old"> -->', "<script>'<link rel=canonical href=/js>'</script>"]
-    pages = small_frame(spark, [("http://site/a/b/c.html?x", html) for html in [*targets, *others]], "url string, html string")
+    rows = [("http://site/a/b/c.html?x", html) for html in [*targets, *others]]
+    pages = small_frame(spark, rows, "url string, html string")
     assert_same_rows(page_links(pages).select("target"), [(target,) for target in targets.values()])
 
 

@@ -50,7 +50,8 @@ def plain_duplicates(rows, threshold):
     links = [
         (one, other)
         for (one, a, label), (other, b, same) in combinations(usable(rows), 2)
-        if label == same and label is not None and len(a) == len(b) and a @ b >= threshold * math.sqrt((a @ a) * (b @ b))
+        if label == same and label is not None and len(a) == len(b)
+        if a @ b >= threshold * math.sqrt((a @ a) * (b @ b))
     ]
     ends = [vec_id for link in links for vec_id in link]
     groups = least_reachable({row[0] for row in rows} - {None}, links)
