@@ -11,9 +11,9 @@ import re
 from dataclasses import dataclass
 from typing import Any
 
-_TOKEN = re.compile(
-    r"""[ \t\n\r]*+([][{},:]|"(?:[^"\\]++|\\.)*+"|-?(?:0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?|true|false|null|\Z)"""
-)
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
+_TOKEN = re.compile(rf"[ \t\n\r]*+([][{{}},:]|{_STRING}|{_NUMBER}|true|false|null|\Z)")
 _CLOSER = {list: "]", dict: "}"}
 
 

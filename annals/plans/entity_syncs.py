@@ -1,7 +1,8 @@
 """One job per kind of entity: sync its landed extracts into a target and return what is then stored.
 
 Every job reads the tables in ``data_dir``. ``target_dir`` names the target to keep up to date; without
-it, a new one is made under the session's shared working folder.
+it, a new one is made under the session's shared working folder. A job that finds new extracts older than what the
+target has applied logs them as failed, applies the others, and raises ``OvertakenRuns``.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from annals.functions.fields import text, with_fields
 from annals.functions.redaction import Redaction
 from annals.operators.reconcile import ENVELOPE
 from annals.operators.versions import stack
-from annals.plans.sync import OVERTAKEN, sync, sync_all
-from annals.runs import BACKFILL, Outcome
+from annals.plans.sync import OVERTAKEN, sync_all
+from annals.runs import BACKFILL, Run
 from annals.sinks.target import Target
 from annals.sources.tables import Landing
 
@@ -35,8 +36,9 @@ class OvertakenRuns(RuntimeError):
     """Some extracts are older than what the target has applied. They have been logged as failed."""
 
 
-def _insist_on_order(outcomes: Sequence[Outcome]) -> None:
-    """A job that returns only the history must not let it pass for up to date."""
+def _apply_new(target: Target, landing: Landing, chosen: Sequence[Entity], runs: list[Run], one_by_one: bool) -> None:
+    """Apply the runs that have no verdict yet. A history that lacks some must not pass for up to date."""
+    outcomes = sync_all(target, landing, chosen, [run for run in runs if not target.log.verdict(run)], one_by_one)
     if overtaken := [outcome.run.extract_id for outcome in outcomes if outcome.error == OVERTAKEN]:
         raise OvertakenRuns(f"extracts {overtaken} were not applied, since {OVERTAKEN}; fetch them anew")
 
@@ -50,7 +52,7 @@ def adopt_history(target: Target, entity: Entity, stored: DataFrame) -> None:
 
 def _synced(spark: SparkSession, data_dir: str, target_dir: str | None, *chosen: Entity) -> Target:
     landing, target = Landing(spark, data_dir), Target.open(spark, target_dir)
-    sync_all(target, landing, chosen, landing.runs(*(entity.name for entity in chosen)))
+    _apply_new(target, landing, chosen, landing.runs(*(entity.name for entity in chosen)), one_by_one=False)
     return target
 
 
@@ -70,8 +72,7 @@ def _continued(
     landing, target = Landing(spark, data_dir), Target.open(spark, target_dir)
     adopt_history(target, entity, landing.table(stored))
     runs = [run for run in landing.runs(entity.name) if (run.run_type == BACKFILL) == backfill]
-    new = [run for run in runs if not target.log.verdict(run)]
-    _insist_on_order(sync(target, landing, entity, new, one_by_one=backfill))
+    _apply_new(target, landing, [entity], runs, one_by_one=backfill)
     return target.history(entity.name).read()
 
 
@@ -87,9 +88,6 @@ def backfill_grants_by_year(spark: SparkSession, data_dir: str, target_dir: str
     """Reload the stored grant history year by year, committing each year on its own.
 
     This catches old corrections and withdrawals that no rolling window reaches.
-
-    Raises:
-        OvertakenRuns: The target has applied a later run than some slices. Each slice is reported once.
     """
     return _continued(spark, data_dir, target_dir, entities.GRANTS, "grant_history", backfill=True)
 

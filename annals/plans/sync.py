@@ -137,7 +137,8 @@ def commit(target: Target, batch: Batch, merged: Merge, attempts: Sequence[Run])
     """Publish a merge, with a receipt for the attempts at its runs from which ``settle`` does the bookkeeping."""
     # Ids that come from the time may lie close together, so their errors' ids have to be reserved.
     first_ids = [
-        target.errors.reserve(run.run_id, batch.tally(run).skipped) if run.attempt_id else run.run_id for run in attempts
+        target.errors.reserve(run.run_id, batch.tally(run).skipped) if run.attempt_id else run.run_id
+        for run in attempts
     ]
     rejects = batch.rejects([run.run_id for run in attempts], first_ids)
     receipt = {
@@ -175,7 +176,7 @@ def split_finished(target: Target, entity: Entity, runs: Sequence[Run]) -> tuple
     reached = settle(target, entity)
     verdicts = {run: target.log.verdict(run) for run in runs}
     pending = [run for run, verdict in verdicts.items() if not verdict and not (reached and run.run_ts <= reached)]
-    return [verdict or Outcome(run, error=OVERTAKEN) for run, verdict in verdicts.items() if run not in pending], pending
+    return [verdicts[run] or Outcome(run, error=OVERTAKEN) for run in runs if run not in pending], pending
 
 
 def log_if_overtaken(target: Target, outcome: Outcome) -> Outcome:

@@ -88,10 +88,11 @@ def approx_extract_overlap(spark: SparkSession, data_dir: str, sketch_dir: str |
     sketches = _stored(contents, sketch_dir, "extract-sketches")
 
     last_block = sketches.count() // _BLOCK_SKETCHES
+    member = "struct(struct(run_ts, extract_id) AS run, theta_sketch_estimate(content) AS size, content)"
     blocks = summarize(
         sketches.join(whole, "extract_id").selectExpr("*", f"pmod(hash(extract_id), {last_block + 1}) AS block"),
         ["block"],
-        members="collect_list(struct(struct(run_ts, extract_id) AS run, theta_sketch_estimate(content) AS size, content))",
+        members=f"collect_list({member})",
     )
     met = blocks.selectExpr("members AS others", f"explode(sequence(0, {last_block})) AS block").join(blocks, "block")
     pair = """struct(

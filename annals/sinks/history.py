@@ -96,9 +96,9 @@ class HistoryTable(Table):
         holding = others.selectExpr("regexp_extract(file, '_part=([^/]+)/[^/]+$')", "reg_date").distinct().collect()
 
         days = {day for _, day in holding}
-        covered.append(f"reg_date IN ({', '.join(map(day_sql, days | {None}))})")
+        covered += [f"reg_date IN ({', '.join(map(day_sql, days | {None}))})", f"reg_date IS NULL AND {None in days}"]
         reached = {part for part in parts if any(_overlaps(window, part) for window in windows)}
-        return Reach(reached | {part for part, _ in holding}, _any_of([*covered, f"reg_date IS NULL AND {None in days}"]))
+        return Reach(reached | {part for part, _ in holding}, _any_of(covered))
 
 
 def current_parts(commit: Commit) -> set[str]:

@@ -80,7 +80,7 @@ class RunLog:
         event = self._folder.read(_verdict_file(run))
         if event is None:
             return None
-        return Outcome(run, Counters(**event["counters"])) if "counters" in event else Outcome(run, error=event["error"])
+        return Outcome(run, Counters(**event["counters"]) if "counters" in event else None, event.get("error"))
 
     def applied_extracts(self, extract_ids: Collection[int]) -> dict[tuple[str, int], Counters]:
         """The counters of those of some extracts that a run has applied, by entity and extract."""

@@ -27,7 +27,13 @@ from annals.session import materialize, small_frame, work_folder
 from annals.sources.upstream import ATTEMPTS
 
 _ANSWER = pa.schema(
-    {"reply_no": pa.int64(), "retries": pa.int32(), "error": pa.string(), "body": pa.string(), "total_pages": pa.int32()}
+    [
+        ("reply_no", pa.int64()),
+        ("retries", pa.int32()),
+        ("error", pa.string()),
+        ("body", pa.string()),
+        ("total_pages", pa.int32()),
+    ]
 )
 
 # A worker hands its answers back this many at a time, since each may be a large page.

@@ -97,7 +97,8 @@ class Replay:
         except BadExtract:
             return "failed", None, None, None, None
         if command.entity == LARGE:
-            records = [r for r in records if b.canonical(b.parsed(r.payload)["ejercicio"]) in map(b.canonical, self.years)]
+            valid = set(map(b.canonical, self.years))
+            records = [r for r in records if b.canonical(b.parsed(r.payload)["ejercicio"]) in valid]
         _, run_type, first, last = syncs.resolved(command)
         inserted, updated, _, deleted = syncs.apply_run(
             self.histories[command.entity],

@@ -34,11 +34,11 @@ def plain_awards(t):
     for entity in b.DATED:
         mirror.rows(entity, lambda extract: extract.entity not in (b.GRANTS, b.CALLS) or not syncs.is_backfill(extract))
     details = [b.members(row.payload) for row in sorted(b.current(mirror.histories[b.CALLS]), key=b.age)]
-    calls = {
-        code: (True, b.as_text(call.get("descripcionFinalidad")), b.as_text(b.as_object(call.get("organo")).get("nivel1")))
-        for call in details
-        if (code := b.as_text(call.get("codigoConvocatoria"))) is not None
-    }
+    calls = {}
+    for call in details:
+        if (code := b.as_text(call.get("codigoConvocatoria"))) is not None:
+            level = b.as_object(call.get("organo")).get("nivel1")
+            calls[code] = True, b.as_text(call.get("descripcionFinalidad")), b.as_text(level)
     columns = [
         ("numeroConvocatoria", b.as_text, "numero_convocatoria"),
         ("idPersona", b.as_id, "id_persona"),

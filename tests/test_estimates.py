@@ -11,7 +11,7 @@ import pytest
 from annals.functions.dates import utc
 from annals.models.corrections import predict_grant_correction
 from annals.models.purposes import classify_call_purpose
-from annals.models.registrations import HALF_LIVES, best_setting, forecast_daily, forecast_daily_registrations
+from annals.models.registrations import CHOICES, best_setting, forecast_daily, forecast_daily_registrations
 from annals.reports import sketches
 from tests.brute_force import basics as b
 from tests.brute_force.audits import grant_hash
@@ -162,4 +162,4 @@ def test_every_training_day_has_weight(spark):
 
 def test_backtests_choose_a_short_memory_after_a_change_of_level(spark):
     counts = daily_counts(spark, lambda back: 100 if back < 420 else 10)
-    assert best_setting(counts, "series", date(2025, 3, 1), 28).half_life == HALF_LIVES[0]
+    assert best_setting(counts, "series", date(2025, 3, 1), 28).half_life == min(CHOICES.half_life)

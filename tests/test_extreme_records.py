@@ -24,7 +24,8 @@ EXTREMES = [
     '{"' + "n" * 50_001 + '":1}',
 ]
 
-TOKENS = [*"[]{},: ", '"a"', '"a":', '"b\\n":', '"\\x"', '"\n"', "1", "-0", "01", "1.50", "1e3", "1.", "null", "true", "NaN"]
+TOKENS = [*"[]{},: ", '"a"', '"a":', '"b\\n":', '"\\x"', '"\n"']
+TOKENS += ["1", "-0", "01", "1.50", "1e3", "1.", "null", "true", "NaN"]
 
 VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text(),

@@ -90,4 +90,5 @@ def test_daily_loads_tidy_a_history_that_has_gathered_many_folders(spark, target
         catalog_records=[(n, n, day, f'{{"id":{n}}}') for n, day in enumerate(days)],
     )
     loads.daily_loads(target, Landing(spark, folder), date(2025, 6, 2), date(2025, 6, 5))
-    assert len(target.history("sectores").head().parts["closed"]) == 1 and target.history("sectores").read().count() == 3
+    assert len(target.history("sectores").head().parts["closed"]) == 1
+    assert target.history("sectores").read().count() == 3
