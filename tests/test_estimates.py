@@ -161,5 +161,6 @@ def test_every_training_day_has_weight(spark):
 
 
 def test_backtests_choose_a_short_memory_after_a_change_of_level(spark):
-    counts = daily_counts(spark, lambda back: 100 if back < 420 else 10)
+    # The change lies well before every backtest, so the less a fit remembers of it, the better.
+    counts = daily_counts(spark, lambda back: 100 if back < 700 else 10)
     assert best_setting(counts, "series", date(2025, 3, 1), 28).half_life == min(CHOICES.half_life)
