@@ -58,6 +58,11 @@ class _Similarity:
         above, below = self.threshold.as_integer_ratio()
         return f"(({size} * {above} + {below - 1}) DIV {below})"
 
+    def is_tight(self, size: str, shared: str) -> str:
+        """SQL for whether a set shares enough of its shingles to be the smaller of two that match."""
+        above, below = self.threshold.as_integer_ratio()
+        return f"{shared} * {above + below}L >= {size} * {2 * above}L"
+
     def forest(self, tile: pa.Table, one: np.ndarray, other: np.ndarray) -> np.ndarray:
         """Compare two selections of a tile's rows. Returns for each row the first row that matches lead to."""
         sizes = pc.list_value_length(tile["shingles"]).to_numpy().astype(np.int64)
@@ -108,15 +113,15 @@ def _sets(texts: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "size": np.diff(offsets), "shingles": sets})
 
     key = ["doc_id", "text_hash"]
-    wanted = texts.join(broadcast_if_small(chosen.select(key), row_bytes=32), key, "left_semi")
+    wanted = texts.join(broadcast_if_small(chosen.select(key), row_bytes=96), key, "left_semi")
     return first_rows(wanted, key, "doc_id").mapInArrow(shingle, "doc_id bigint, size bigint, shingles array<bigint>")
 
 
 def _prefixes(sets: DataFrame, similarity: _Similarity) -> DataFrame:
-    """For each set that can match another: a ``prefix`` that holds two shingles of any match, and in its first
-    ``listed`` places one.
+    """The ``prefix`` of each set that can match another.
 
-    Shingles that no other set holds would lead the prefix. They cannot be shared, and are left out.
+    It shares two shingles with the prefix of any match, and its first ``listed`` places share one. Shingles that
+    no other set holds would lead it. They cannot be shared, and are left out.
     """
     members = sets.select("doc_id", "size", F.explode("shingles").alias("shingle"))
     frequencies = stored(summarize(members, ["shingle"], holders="count(*)").where("holders > 1"), "shared-shingles")
@@ -126,7 +131,13 @@ def _prefixes(sets: DataFrame, similarity: _Similarity) -> DataFrame:
         shared="sort_array(collect_list(struct(holders, shingle))).shingle",
     )
     slack = ranked.selectExpr("*", f"CAST(size(shared) - {similarity.least_overlap('size')} + 1 AS int) AS listed")
-    return slack.where("listed > 0").selectExpr("doc_id", "size", "listed", "slice(shared, 1, listed + 1) AS prefix")
+    return slack.where("listed > 0").selectExpr(
+        "doc_id",
+        "size",
+        f"{similarity.is_tight('size', 'size(shared)')} AS tight",
+        "listed",
+        "slice(shared, 1, listed + 1) AS prefix",
+    )
 
 
 def _cheapest_boundary(prefixes: DataFrame) -> int:
@@ -147,7 +158,7 @@ def _cheapest_boundary(prefixes: DataFrame) -> int:
 
 
 def _signatures(prefixes: DataFrame, similarity: _Similarity, boundary: int) -> DataFrame:
-    """``doc_id``, ``size`` and ``signature``, such that any two sets that match have a signature in common.
+    """Each set once per ``signature``, such that any two sets that match have a signature in common.
 
     A light set also enters the lists if its size lets it match a set that enumerates no subsets: a heavy one,
     or one so small that a single shared shingle makes a match.
@@ -157,16 +168,17 @@ def _signatures(prefixes: DataFrame, similarity: _Similarity, boundary: int) ->
     in_lists = f"{similarity.least_overlap('size')} <= {tiny} OR size >= {similarity.least_overlap(f'{boundary + 1}L')}"
     subsets = "flatten(transform(prefix, (a, n) -> transform(slice(prefix, 1, n), b -> xxhash64(a, b))))"
     both = f"concat(if({light}, {subsets}, array()), if({in_lists}, slice(prefix, 1, listed), array()))"
-    return prefixes.selectExpr("doc_id", "size", f"explode({both}) AS signature")
+    return prefixes.selectExpr("doc_id", "size", "tight", f"explode({both}) AS signature")
 
 
 def _blocks(signatures: DataFrame, limit: int) -> DataFrame:
     """Place each set that shares a signature in a bounded block, named by ``home`` and ``part``.
 
-    A set's home is the set that leads most of its signatures, so near copies mostly have the same one.
+    A set's home is the set that leads most of its signatures, so near copies mostly have the same one. A signature
+    without a tight holder yields no match, which disposes of documents that merely share a long passage.
     """
-    leaders = summarize(signatures, ["signature"], leader="min(doc_id)", holders="count(*)").where("holders > 1")
-    led = lookup(signatures, leaders.drop("holders"), ["signature"], "inner")
+    leaders = summarize(signatures, ["signature"], leader="min(doc_id) FILTER (WHERE tight)", holders="count(*)")
+    led = lookup(signatures, leaders.where("holders > 1 AND leader IS NOT NULL"), ["signature"], "inner")
     votes = summarize(led, ["doc_id", "size", "leader"], votes="count(*)")
     homes = stored(summarize(votes, ["doc_id", "size"], home="min(struct(-votes, leader)).leader"), "homes")
     parts = summarize(homes, ["home"], parts=f"ceil(sum({_WEIGHT}) / {limit})")
@@ -282,4 +294,4 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float
     """The rows, unchanged, less those whose ``doc_id`` is not the least of its ``near_duplicate_groups``."""
     groups = near_duplicate_groups(documents, width, threshold)
     surplus = stored(groups.where("doc_id != component_id").select("doc_id"), "near-duplicates")
-    return documents.join(broadcast_if_small(surplus, row_bytes=16), documents.doc_id == surplus.doc_id, "left_anti")
+    return documents.join(broadcast_if_small(surplus, row_bytes=48), documents.doc_id == surplus.doc_id, "left_anti")
