@@ -23,9 +23,14 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+def fits_broadcast(rows: int, row_bytes: int) -> bool:
+    """Whether so many rows, of at most ``row_bytes`` each in a hash table, may go to every executor."""
+    return rows * row_bytes <= _BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame, row_bytes: int) -> DataFrame:
-    """Mark a stored table for broadcast if its rows, of at most ``row_bytes`` each, are few. Else it is shuffled."""
-    return F.broadcast(table) if table.count() * row_bytes <= _BROADCAST_BYTES else table
+    """Mark a stored table for broadcast if it ``fits_broadcast``. Otherwise a join shuffles it."""
+    return F.broadcast(table) if fits_broadcast(table.count(), row_bytes) else table
 
 
 def scan_in_order(rows: DataFrame, order: Sequence[str], **steps: Step) -> DataFrame:
@@ -44,10 +49,12 @@ def tiles(rows: DataFrame, keys: Sequence[str], member: str, weight: str, limit:
     parts = summarize(
         rows,
         keys,
-        _resident_parts=f"ceil(sum({weight}) FILTER (WHERE NOT visitor) / {limit})",
-        _visitor_parts=f"ceil(sum({weight}) FILTER (WHERE visitor) / {limit})",
+        _resident_parts=f"(sum({weight}) FILTER (WHERE NOT visitor) + {limit - 1}) DIV {limit}",
+        _visitor_parts=f"(sum({weight}) FILTER (WHERE visitor) + {limit - 1}) DIV {limit}",
     )
-    copies = lookup(rows, parts.where("_resident_parts > 0 AND _visitor_parts > 0"), keys, "inner").selectExpr(
+    # Stored, its size is known, and Spark spares the rows a shuffle if there are few groups.
+    tiled = stored(parts.where("_resident_parts > 0 AND _visitor_parts > 0"), "tile-counts")
+    copies = lookup(rows, tiled, keys, "inner").selectExpr(
         *rows.columns,
         f"pmod(xxhash64({member}), if(visitor, _visitor_parts, _resident_parts)) AS _own",
         "explode(sequence(0, if(visitor, _resident_parts, _visitor_parts) - 1)) AS _other",

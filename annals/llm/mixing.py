@@ -83,7 +83,7 @@ class Mix:
         whole = self.schedule.where("words = size * rows")
         turns = stored(summarize(whole, ["doc_id", "shuffle_key"], turns="CAST(count(*) AS int)"), "mix-turns")
         keyed = documents.select("doc_id", _shuffle_key(self.recipe), F.struct("*").alias("row"))
-        chosen = lookup(keyed, broadcast_if_small(turns, row_bytes=64), ["doc_id", "shuffle_key"], "inner")
+        chosen = lookup(keyed, broadcast_if_small(turns, row_bytes=160), ["doc_id", "shuffle_key"], "inner")
         return chosen.selectExpr("row", "explode(sequence(1, turns))").select("row.*")
 
 

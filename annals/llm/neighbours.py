@@ -28,7 +28,10 @@ _NEAREST = "array<struct<score: double, vec_id: bigint>>"
 
 # A vector weighs its dimension, but no less than this, which bounds the rows of a block too.
 _WEIGHT = "greatest(dimension, 64)"
-_QUERIES_AT_ONCE = 128
+
+# Small blocks keep all cores busy, and large ones are copied to fewer tiles. A block holds between so many numbers.
+_BLOCK_VALUES = (2**17, 2**22)
+_PAIRS_AT_ONCE = 2**20
 
 # Single precision holds every sum of this many products of two int8 values exactly.
 _EXACT_TERMS = 2**24 // 127**2
@@ -72,8 +75,9 @@ def _search_tile(tile: pa.Table, count: int, skip_own: bool) -> pa.Table:
     if len(asking) and len(offered):
         queries, candidates = as_matrix(asking["embedding"]), as_matrix(offered["embedding"])
         coded, last = _Quantised.of(candidates), min(count, len(offered)) - 1
-        for start in range(0, len(queries), _QUERIES_AT_ONCE):
-            some = slice(start, start + _QUERIES_AT_ONCE)
+        step = max(_PAIRS_AT_ONCE // len(offered), 1)
+        for start in range(0, len(queries), step):
+            some = slice(start, start + step)
             lower, upper = _Quantised.of(queries[some]).bounds(coded)
             barred = (query_ids[some, None] == vec_ids) & skip_own
             upper[barred] = np.inf
@@ -93,7 +97,7 @@ def nearest_neighbours(
     candidates: DataFrame,
     count: int = 10,
     skip_own: bool = True,
-    block_values: int = 2**19,
+    block_values: int | None = None,
     fan_in: int = 256,
 ) -> DataFrame:
     """Each query's ``count`` nearest candidates by Euclidean distance, or all if there are fewer.
@@ -103,7 +107,7 @@ def nearest_neighbours(
 
     Args:
         skip_own: A candidate with the query's own id is passed over.
-        block_values: About how many numbers either side of a tile holds.
+        block_values: About how many numbers either side of a tile holds. By default it grows with the table.
         fan_in: How many lists of one query a task merges at most.
 
     Returns:
@@ -122,10 +126,13 @@ def nearest_neighbours(
     asking = distinct_vectors(queries).withColumn("visitor", F.lit(True))
     offered = distinct_vectors(candidates).withColumn("visitor", F.lit(False))
     sides = stored(asking.union(offered).where("usable").drop("usable"), "search-vectors")
+    (values,) = sides.where("NOT visitor").selectExpr(f"coalesce(sum({_WEIGHT}), 0)").first()
+    cores = sides.sparkSession.sparkContext.defaultParallelism
+    block_values = block_values or int(np.clip(values // cores, *_BLOCK_VALUES))
     tiled = tiles(sides, ["dimension"], "vec_id", _WEIGHT, block_values).groupBy("dimension", *TILE)
     lists = tiled.applyInArrow(search, f"query_id bigint, nearest {_NEAREST}, share bigint")
 
-    (shares,) = sides.where("NOT visitor").selectExpr(f"coalesce(ceil(sum({_WEIGHT}) / {block_values}), 0)").first()
+    shares = -(-values // block_values)
     while shares > 1:
         grouped = lists.groupBy("query_id", F.expr(f"share DIV {fan_in} AS share"))
         lists = grouped.agg(batched(merge_sorted, _NEAREST)(F.collect_list("nearest")).alias("nearest"))

@@ -58,7 +58,7 @@ def plain_duplicates(rows, threshold):
     return [(vec_id, ends.count(vec_id), group, vec_id == group) for vec_id, group in groups.items()]
 
 
-@pytest.mark.parametrize(("block_values", "fan_in"), [(2**19, 256), (64 * 30, 3)])
+@pytest.mark.parametrize(("block_values", "fan_in"), [(None, 256), (64 * 30, 3)])
 def test_neighbours_equal_brute_force(spark, block_values, fan_in):
     rows = clustered(1)
     queries = [row for row in rows[::2] if not row[1] or abs(row[1][0]) < 1e20]
