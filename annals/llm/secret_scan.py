@@ -16,7 +16,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annals.llm.frames import broadcast_if_small, stored
+from annals.llm.frames import fits_broadcast, stored
 from annals.llm.text import or_empty
 from annals.operators.groups import first_rows, summarize
 from annals.operators.joins import lookup
@@ -153,9 +153,13 @@ def scan_secrets(
     blob = F.unhex(F.sha2(or_empty("text"), 256)).alias("blob")
     places = stored(versions.select(F.struct(*path).alias("path"), blob), "blob-paths")
     due = stored(ledger.due(places, rules), "due-blobs")
-    if not due.isEmpty():
+    if due_blobs := due.count():
         contents = versions.select(blob, or_empty("text").alias("text"))
-        unseen = contents.join(broadcast_if_small(due, row_bytes=64 + 8 * len(rules)), "blob")
-        ledger.record(_scan(first_rows(unseen, ["blob"], "blob"), rules))
+        if fits_broadcast(due_blobs, row_bytes=256 + 8 * len(rules)):
+            # Few blobs are new, as in most scans, so the others' texts need not be shuffled.
+            unseen = first_rows(contents.join(F.broadcast(due), "blob"), ["blob"], "blob")
+        else:
+            unseen = first_rows(contents, ["blob"], "blob").join(due, "blob")
+        ledger.record(_scan(unseen, rules))
     found = lookup(places, ledger.spans(rules), ["blob"])
     return found.select("path.*", "blob", F.coalesce("spans", F.array()).alias("spans"))
