@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -9,6 +11,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A Python worker outlives its task, and would hold on to its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each slice holds at most ``max_bytes`` in its ``text`` column, or a single row."""
     for batch in batches:
@@ -19,6 +28,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[p
             stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+        release_memory()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

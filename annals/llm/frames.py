@@ -4,19 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annals.operators.groups import OrderedGroups, Step, summarize
 from annals.operators.joins import lookup
-from annals.session import materialize, overridden
+from annals.session import materialize, overridden, prepare
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BROADCAST_BYTES = 32 * 2**20
 
 # The columns that, with its group's keys, name a tile.
 TILE = ("resident_part", "visitor_part")
 
 
+def prepare_for_texts(spark: SparkSession) -> SparkSession:
+    """``prepare`` a session, and unless it has a limit of its own, send texts to Python in smaller batches."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "12m")
+    return prepare(spark)
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write a step's result to the shared folder, and let Spark drop the shuffle files that led to it."""
     with overridden(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):

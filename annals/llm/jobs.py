@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annals.llm.embedding_dedup import near_duplicate_vectors
+from annals.llm.frames import prepare_for_texts
 from annals.llm.jaccard import near_duplicate_groups
 from annals.llm.language import LanguageModel, identify_languages, learn_languages
 from annals.llm.line_dedup import drop_common_lines
@@ -18,7 +19,7 @@ from annals.llm.packing import pack_documents
 from annals.llm.secret_scan import BASE_RULES, BlobLedger, scan_secrets
 from annals.llm.token_counts import UnigramModel, count_tokens
 from annals.llm.url_filter import RULES_SCHEMA, judge_urls, page_links
-from annals.session import prepare, small_frame, work_folder
+from annals.session import small_frame, work_folder
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -38,7 +39,7 @@ RECIPE = Recipe(weights=(3, 1, 2), budget=1.5, max_passes=2)
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the corpus tables under its declared schema."""
-    return prepare(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return prepare_for_texts(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:

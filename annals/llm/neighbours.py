@@ -22,7 +22,6 @@ from annals.functions.batched import batched
 from annals.llm.arrays import as_matrix, offsets_of
 from annals.llm.frames import TILE, stored, tiles
 from annals.llm.vectors import distinct_vectors
-from annals.operators.groups import summarize
 
 _NEAREST = "array<struct<score: double, vec_id: bigint>>"
 

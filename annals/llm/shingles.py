@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from annals.llm.arrays import as_blobs, from_blobs, offsets_of, text_slices
+from annals.llm.arrays import as_blobs, from_blobs, offsets_of, release_memory, text_slices
 from annals.operators.groups import summarize
 
 SLICE_BYTES = 2**22
@@ -110,6 +110,7 @@ def private_shingles(documents: DataFrame, width: int, total: int) -> DataFrame:
             )
 
     def count(bucket: pa.Table) -> pa.Table:
+        release_memory()
         steps, offsets = from_blobs(bucket["owner_steps"], np.int64)
         sums = offsets_of(steps)
         owners = sums[1:] - np.repeat(sums[offsets[:-1]], np.diff(offsets))

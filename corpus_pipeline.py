@@ -9,20 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annals.llm.frames import stored
+from annals.llm.frames import prepare_for_texts, stored
 from annals.llm.jaccard import drop_near_duplicates
 from annals.llm.jobs import RECIPE, learn_from_training_share, packing_report, read_corpus
 from annals.llm.language import keep_languages
 from annals.llm.line_dedup import drop_common_lines
 from annals.llm.mixing import plan_mix
-from annals.session import prepare
 
 _COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def _documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The columns of ``documents`` and no others, in a session with the library's settings."""
-    prepare(spark)
+    prepare_for_texts(spark)
     return docs.select(_COLUMNS)
 
 
