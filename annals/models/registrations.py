@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, timedelta
-from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession

@@ -12,7 +12,7 @@ from annals.operators.joins import matching_rows
 from annals.sinks.table import Commit, Table
 
 # This many upserts of one size are merged into one of the next size.
-_UPSERTS_PER_MERGE = 16
+_UPSERTS_PER_MERGE = 4
 
 
 class KeyedTable:

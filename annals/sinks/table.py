@@ -20,6 +20,9 @@ from pyspark.sql.types import StructType
 from annals.session import prepare
 from annals.sinks.files import Folder
 
+# A page is the least that a reader can skip.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "500"}
+
 
 class MissingTable(LookupError):
     """Nothing was ever committed to the table."""
@@ -99,9 +102,10 @@ class Table:
         """Write rows without showing them. ``arranged`` rows come from ``by_part`` or straight from this table."""
         name = uuid.uuid4().hex
         placed = (rows if arranged else self.by_part(rows)).selectExpr("*", f"{self._part or repr('all')} AS _part")
+        writer = placed.write
         if self._order:
-            placed = placed.sortWithinPartitions("_part", *self._order)
-        placed.write.partitionBy("_part").parquet(self._folder.path(f"data/{name}"))
+            writer = placed.sortWithinPartitions("_part", *self._order).write.options(**_SMALL_PAGES)
+        writer.partitionBy("_part").parquet(self._folder.path(f"data/{name}"))
         parts = [folder.removeprefix("_part=") for folder in self._folder.names(f"data/{name}/_part=*")]
         return Draft(name, rows.schema.jsonValue(), parts)
 

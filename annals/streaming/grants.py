@@ -54,30 +54,43 @@ def versions_of(sightings: DataFrame) -> DataFrame:
     )
 
 
+def _revised_versions(known: DataFrame, arrived: DataFrame, late: DataFrame, sightings: DataFrame) -> DataFrame:
+    """What ``arrived`` fetches make of their keys' ``known`` versions. One that is gone has a null hash.
+
+    A key whose fetches come in order goes on from its current version, which stands for the two fetches at its
+    ends. Only the ``late`` keys are rebuilt from all their ``sightings``.
+    """
+    ends = known.where("is_current").withColumn("fetched_at", F.explode(F.array("valid_from", "synced_at")))
+    in_order = ends.select(arrived.columns).union(arrived).join(late, "natural_key", "left_anti")
+    revised = versions_of(in_order.unionByName(matching_rows(sightings, late)))
+    return revised.join(known.join(late, "natural_key", "left_semi").select(_VERSION_KEY), _VERSION_KEY, "full")
+
+
 def version_records(records: DataFrame, location: str) -> DataStreamWriter:
     """Keep table ``history`` of the versions of arriving grants.
 
-    A late record can split a version or move its start, so all fetches are kept in table ``records``,
-    and a key's versions are rebuilt whenever one arrives. Both tables are sorted by key, so a micro-batch reads
-    only the surroundings of its own keys. Unusable records go to the ``quarantined`` part of ``records``. A
-    version's ``record_id`` leads to its payload there.
+    A late record can split a version or move its start, so all fetches are kept in table ``records``. Both
+    tables are sorted by key, so a micro-batch reads only the surroundings of its own keys. Unusable records go
+    to the ``quarantined`` part of ``records``. A version's ``record_id`` leads to its payload there.
     """
     spark = records.sparkSession
     fetched = Table(spark, f"{location}/records", "if(problem IS NULL, 'accepted', 'quarantined')", ["natural_key"])
     history = KeyedTable(spark, f"{location}/history", _VERSION_KEY)
+    columns = ["natural_key", *_FETCH_ORDER, "row_hash", "reg_date"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         staged = with_struct(batch, fingerprint("payload", GRANTS.rules))
         fetched.append_once(staged.selectExpr("* EXCEPT (rewritten)", f"{batch_id}L AS batch_id"), batch_id)
         accepted = fetched.read(parts={"accepted"})
-        sightings = accepted.select("natural_key", *_FETCH_ORDER, "row_hash", "reg_date")
+        arrived = accepted.where(f"batch_id = {batch_id}").select(columns)
         if history.step() is None:
-            history.upsert(versions_of(sightings), batch_id)
-            return
-        arrived = accepted.where(f"batch_id = {batch_id}").select("natural_key")
-        with cached(matching_rows(sightings, arrived)) as own:
-            before = history.read(matching=arrived).select(*_VERSION_KEY)
-            history.upsert(versions_of(own).join(before, _VERSION_KEY, "full"), batch_id, delete_if="row_hash IS NULL")
+            history.upsert(versions_of(arrived), batch_id)
+        elif not history.has(batch_id):
+            with cached(history.read(matching=arrived.select("natural_key"))) as known:
+                reached = arrived.join(known.where("is_current").select("natural_key", "synced_at"), "natural_key")
+                with cached(reached.where("fetched_at <= synced_at").select("natural_key").distinct()) as late:
+                    revised = _revised_versions(known, arrived, late, accepted.select(columns))
+                    history.upsert(revised, batch_id, delete_if="row_hash IS NULL")
 
     return each_batch(records, location, process)
 

@@ -1,6 +1,8 @@
 """Comparing results, and building small inputs."""
 
+import json
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -65,10 +67,21 @@ def shuffled_columns(frame):
     return names
 
 
-def rows_scanned(spark):
-    """How many rows the session's remembered stages have read from files, by stage."""
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
-    stages = context.statusStore().stageList(None, False, False, no_quantiles, None).take(80)
-    return {stage.stageId(): stage.inputRecords() for stage in map(stages.apply, range(stages.size()))}
+@contextmanager
+def task_metrics(spark, folder):
+    """Writes an event log for a block. Afterwards the list holds the metrics of each of its tasks."""
+    context, jvm, metrics = spark.sparkContext._jsc.sc(), spark._jvm, []
+    folder.mkdir()
+    conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    no_attempt, location = jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri())
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener("events", no_attempt, location, conf)
+    listener.start()
+    context.addSparkListener(listener)
+    try:
+        yield metrics
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+    events = map(json.loads, (folder / "events").read_text().splitlines())
+    metrics += [event["Task Metrics"] for event in events if "Task Metrics" in event]

@@ -2,6 +2,7 @@
 
 import random
 from datetime import date
+from itertools import batched
 
 import pytest
 
@@ -9,7 +10,7 @@ from annals.functions.dates import utc
 from annals.sinks.table import Table
 from annals.streaming import details, grants, monitor
 from tests.brute_force import audits, streams, syncs
-from tests.helpers import assert_same_rows, rows_scanned, write_rows
+from tests.helpers import assert_same_rows, task_metrics, write_rows
 
 STREAMED_TABLES = {
     grants.stream_grant_versions: ["grant_records"],
@@ -44,6 +45,14 @@ def test_result_does_not_depend_on_how_the_stream_is_cut(spark, odd, tmp_path, j
     assert_same_rows(result, getattr(streams, job.__name__)(odd))
 
 
+def test_fetches_that_come_in_order_extend_the_current_versions(spark, odd, tmp_path):
+    rows = sorted(odd.grant_records, key=lambda row: row.fetched_at)
+    for portion, some in enumerate(batched(rows, len(rows) // 3 + 1)):
+        write_rows(tmp_path / "grant_records.parquet" / f"{portion}.parquet", "grant_records", some)
+        result = grants.stream_grant_versions(spark, str(tmp_path), str(tmp_path / "job"))
+    assert_same_rows(result, streams.stream_grant_versions(odd))
+
+
 def test_announced_extracts_are_applied_once(spark, odd, tmp_path):
     data, location = tmp_path / "data", tmp_path / "job"
     write_rows(data / "grant_records.parquet", "grant_records", odd.grant_records)
@@ -74,7 +83,7 @@ def test_a_late_micro_batch_reads_no_more_than_an_early_one(spark, tmp_path):
             for n in grant_ids
         ]
         write_rows(tmp_path / "grant_records.parquet" / f"{batch}.parquet", "grant_records", rows)
-        earlier = max(rows_scanned(spark), default=-1)
-        grants.stream_grant_versions(spark, str(tmp_path), str(tmp_path / "job"))
-        scanned.append(sum(count for stage, count in rows_scanned(spark).items() if stage > earlier))
+        with task_metrics(spark, tmp_path / f"log{batch}") as tasks:
+            grants.stream_grant_versions(spark, str(tmp_path), str(tmp_path / "job"))
+        scanned.append(sum(task["Input Metrics"]["Records Read"] for task in tasks))
     assert 0 < scanned[-1] <= 1.2 * scanned[1]
