@@ -29,6 +29,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # JSON compresses tenfold, so even a file of a few megabytes is worth splitting over tasks.
     "spark.sql.files.openCostInBytes": str(1024 * 1024),
+    # Listing the few dozen folders of a history one by one is faster than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Streams keep late records' state for good, which has to live on disk and be saved incrementally.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

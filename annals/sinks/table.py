@@ -17,12 +17,15 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from annals.session import prepare
+from annals.session import overridden, prepare
 from annals.sinks.files import Folder
 
 # A page is the least that a reader can skip.
 _SMALL_PAGES = {"parquet.page.row.count.limit": "500"}
 
+# Each file has a fixed cost, so even small parts are worth writing from several tasks.
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
+
 
 class MissingTable(LookupError):
     """Nothing was ever committed to the table."""
@@ -105,7 +108,8 @@ class Table:
         writer = placed.write
         if self._order:
             writer = placed.sortWithinPartitions("_part", *self._order).write.options(**_SMALL_PAGES)
-        writer.partitionBy("_part").parquet(self._folder.path(f"data/{name}"))
+        with overridden(self.spark, _SMALL_TASKS):
+            writer.partitionBy("_part").parquet(self._folder.path(f"data/{name}"))
         parts = [folder.removeprefix("_part=") for folder in self._folder.names(f"data/{name}/_part=*")]
         return Draft(name, rows.schema.jsonValue(), parts)
 
