@@ -27,7 +27,8 @@ from annals.llm.tokenizing import BatchTokenizer
 from annals.operators.groups import summarize
 
 _PIECE = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint"
-_SLICE_BYTES = 2**24
+_BATCH_BYTES = 2**24
+_CHUNK_BYTES = 2**20
 
 # A window's length and the items in it.
 Window = tuple[int, list[int]]
@@ -102,10 +103,19 @@ def top_up(windows: list[list[Part]], capacity: int, max_padding: float) -> list
     return windows[surplus:]
 
 
-def _cut(batch: pa.RecordBatch, tokenizer: BatchTokenizer, capacity: int, end_id: int, id_type: type) -> pa.RecordBatch:
+def _tokenized(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[tuple]:
+    """Small chunks of documents, each with its ids and their offsets."""
+    tokenizer = None
+    for batch in text_slices(batches, _BATCH_BYTES):
+        tokenizer = tokenizer or BatchTokenizer(definition)
+        chunks = list(text_slices([batch], _CHUNK_BYTES))
+        for chunk, encoded in zip(chunks, tokenizer.encode([chunk["text"] for chunk in chunks]), strict=True):
+            yield chunk, *encoded
+
+
+def _cut(batch: pa.RecordBatch, ids: np.ndarray, offsets: np.ndarray, capacity: int, end_id: int) -> pa.RecordBatch:
     """The pieces of some documents."""
-    ids, offsets = tokenizer.encode(batch["text"])
-    ids = np.insert(ids.astype(id_type), offsets[1:], end_id)
+    ids = np.insert(ids, offsets[1:], end_id)
     totals = np.diff(offsets) + 1
     counts = -(-totals // capacity)
     owner = np.repeat(np.arange(len(batch)), counts)
@@ -145,10 +155,9 @@ def pack_documents(
     id_type = np.min_scalar_type(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, seen = None, Counter()
-        for batch in text_slices(batches, _SLICE_BYTES):
-            tokenizer = tokenizer or BatchTokenizer(definition)
-            pieces = _cut(batch, tokenizer, capacity, end_id, id_type)
+        seen = Counter()
+        for chunk, tokens, offsets in _tokenized(batches, definition):
+            pieces = _cut(chunk, tokens.astype(id_type), offsets, capacity, end_id)
             # Numbering the repeats of a piece spreads them over the pools, in whatever order a task meets them.
             repeats = []
             for doc_id, start, ids in zip(*pieces.select(["doc_id", "start", "ids"]).to_pydict().values(), strict=True):

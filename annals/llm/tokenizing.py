@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterator, Sequence
 from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from annals.llm.arrays import as_blobs, from_blobs, offsets_of
+from annals.llm.arrays import as_blobs, from_blobs, offsets_of, release_memory
 
 _SPACE = ord(" ")
 
@@ -36,19 +37,27 @@ class BatchTokenizer:
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(json.loads(definition))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, end to end, and the offsets of the texts. A null text has none."""
-        texts = texts.fill_null("")
-        if self._token_bytes is None:
-            return self._encode(texts.to_pylist())
+    def encode(self, chunks: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each chunk of a batch: the ids of its texts, end to end, and their offsets. A null text has none.
 
-        content, text_starts = from_blobs(texts, np.uint8)
-        starts = np.zeros(len(content) + 1, bool)
-        starts[_word_starts(content)] = starts[text_starts] = True
-        starts = np.flatnonzero(starts)
-        words = as_blobs(content, starts).dictionary_encode()
-        ids, offsets = from_blobs(self._encode_words(words.dictionary).take(words.indices), np.uint32)
-        return ids, offsets[np.searchsorted(starts, text_starts)]
+        The larger the batch, the more words repeat. The smaller its chunks, the less memory they take.
+        """
+        chunks = [texts.fill_null("") for texts in chunks]
+        if self._token_bytes is None:
+            yield from (self._encode(texts.to_pylist()) for texts in chunks)
+            return
+
+        words, firsts = zip(*map(_words, chunks), strict=True)
+        bounds = offsets_of(list(map(len, words)))
+        words = pa.chunked_array(words).dictionary_encode()
+        distinct = words.chunk(0).dictionary if words.num_chunks else pa.array([], pa.binary())
+        numbers = pa.chunked_array([chunk.indices for chunk in words.chunks], pa.int32())
+        release_memory()
+        calls = range(0, len(distinct) + 1, _WORDS_PER_TEXT * _TEXTS_PER_CALL)
+        known = pa.concat_arrays([self._encode_words(distinct.slice(at, calls.step)) for at in calls])
+        for first, (start, stop) in zip(firsts, pairwise(bounds), strict=True):
+            ids, offsets = from_blobs(known.take(numbers[start:stop]), np.uint32)
+            yield ids, offsets[first]
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """The ids of each word, as a blob. Many are encoded as one text, and the tokens' lengths part them again."""
@@ -76,6 +85,15 @@ def _word_starts(content: np.ndarray) -> np.ndarray:
     return spaces[(following > _SPACE) & ~np.isin(following, _WIDE_SPACE_LEADS)]
 
 
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All the texts cut into words, each with the space before it, and where each text's words begin."""
+    content, text_starts = from_blobs(texts, np.uint8)
+    begins_word = np.zeros(len(content) + 1, bool)
+    begins_word[_word_starts(content)] = begins_word[text_starts] = True
+    starts = np.flatnonzero(begins_word)
+    return as_blobs(content, starts), np.searchsorted(starts, text_starts)
+
+
 def _token_bytes(definition: dict) -> np.ndarray | None:
     """How many bytes of text each id stands for, if the tokenizer is a plain byte-level BPE."""
     splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]

@@ -52,8 +52,10 @@ def sequence_lengths(pieces, capacity):
 @given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=15).map("".join), min_size=1, max_size=6))
 def test_encoding_distinct_words_gives_the_ids_of_whole_texts(tokenizers, texts):
     batch, plain = tokenizers
-    ids, offsets = batch.encode(pa.array(["skipped", *texts], pa.string())[1:])
-    assert [ids[start:stop].tolist() for start, stop in pairwise(offsets)] == [plain_ids(plain, text) for text in texts]
+    column = pa.array(["skipped", *texts], pa.string())
+    chunks = batch.encode([column[at : at + 2] for at in range(1, len(column), 2)])
+    encoded = [ids[start:stop].tolist() for ids, offsets in chunks for start, stop in pairwise(offsets)]
+    assert encoded == [plain_ids(plain, text) for text in texts]
 
 
 @pytest.mark.parametrize("count", [1, 2, 5, 30, 70])
