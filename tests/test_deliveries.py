@@ -4,8 +4,9 @@ import json
 
 from annals.cli import main
 from annals.entities import CALLS, SMALL_AID
+from annals.functions.dates import utc
 from annals.plans.entity_syncs import sync_call_details, sync_minimis_typed
-from annals.plans.exports import export_target, mirror_tables
+from annals.plans.exports import export_mirror_database, export_target, mirror_tables
 from annals.reports.awards import publish_award_table, publish_awards
 from annals.sinks.database import Database
 from tests.brute_force import basics as b
@@ -29,6 +30,19 @@ def test_a_whole_target_reaches_the_database_and_is_kept_up_to_date(spark, odd,
     assert json.loads(database.read(SMALL_AID.name).first().payload).keys() == set(odd.minimis_rows[0]._fields[3:])
 
 
+def test_the_mirror_is_read_back_as_the_daily_loads_left_it(spark, tmp_path):
+    first, second = utc(2025, 4, 29), utc(2025, 4, 30)
+    folder = write_tables(
+        tmp_path,
+        extracts=[(n, "sectores", "full", at, None, None, None) for n, at in enumerate([first, second])],
+        catalog_records=[(0, 0, first, '{"id":1}')],
+    )
+    rows = export_mirror_database(spark, folder, last_day=second.date())
+    events = [("_sync_runs", None, b.micros(at), event) for at in (first, second) for event in ("started", "success")]
+    expected = [("sectores", second, None, None), *events, ("_sync_state", None, b.micros(second), None)]
+    assert_same_rows(rows.select("db_table", "valid_to", "run_id", "event"), expected)
+
+
 def plain_awards(t):
     mirror = syncs.Mirror(t, concesiones_busqueda=t.grant_history, convocatorias=t.call_history)
     for entity in b.DATED:
