@@ -5,7 +5,7 @@ write goes to a new folder under ``data/``, and shows only once a numbered file
 it. A write that stops before that leaves files which no reader ever opens.
 
 A table is split into named *parts*, so that a job can read or replace some and leave the rest alone.
-Each table has one writer at a time.
+Each table has one writer at a time. Commits are numbered without gaps, so their small files must all be kept.
 """
 
 from __future__ import annotations
