@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from annals.functions.columns import with_struct
-from annals.llm.arrays import text_slices
+from annals.llm.arrays import release_memory, text_slices
 from annals.operators.groups import summarize
 
 UNDETERMINED = "und"
@@ -33,7 +33,8 @@ _SPACE = ord(" ")
 # These bound a task's matrices, whatever the length of a text or the size of its alphabet.
 _TEXTS_AT_ONCE = 64
 _CHARACTERS_AT_ONCE = 2**18
-_GRAMS_AT_ONCE = 2048
+_GRAMS_AT_ONCE = 1024
+_COUNTED_BYTES = 2**22
 
 # The prototypes of all languages go to every task.
 _MAX_MODEL_BYTES = 64 * 2**20
@@ -149,6 +150,7 @@ class LanguageModel:
                     cosines = np.einsum("td,ld->tl", profiles[lettered], self.prototypes) / lengths[lettered, None]
                     best[start + lettered] = cosines.argmax(axis=1)
                     score[start + lettered] = cosines.max(axis=1).clip(0, 1)
+                release_memory()
                 yield pa.StructArray.from_arrays([names.take(best), pa.array(score)], ["lang_pred", "score"])
 
         return nearest_prototype(text)
@@ -165,7 +167,7 @@ def learn_languages(labelled: DataFrame, dimensions: int = 2048, seed: int = 0)
     """
 
     def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 2**24):
+        for batch in text_slices(batches, _COUNTED_BYTES):
             for lang in batch["lang"].unique():
                 texts = batch["text"].filter(pc.equal(batch["lang"], lang)).to_pylist()
                 tallies = [pc.value_counts(grams).flatten() for grams, _ in _trigrams(texts)]

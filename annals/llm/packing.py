@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from annals.llm.arrays import as_blobs, from_blobs, offsets_of, text_slices
+from annals.llm.arrays import as_blobs, from_blobs, offsets_of, release_memory, text_slices
 from annals.llm.tokenizing import BatchTokenizer
 from annals.operators.groups import summarize
 
@@ -167,6 +167,7 @@ def pack_documents(
             yield pieces.append_column("repeat", pa.array(repeats))
 
     def pack(pool: pa.Table) -> pa.Table:
+        release_memory()
         pool = pool.sort_by([(name, "ascending") for name in ("doc_id", "start", "doc_tokens", "ids")])
         lengths = pool["length"].to_pylist()
         whole = [[Part(item, 0, lengths[item]) for item in items] for items in fill_windows(lengths, capacity)]
