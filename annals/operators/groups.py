@@ -145,7 +145,7 @@ class OrderedGroups:
 
     keys: tuple[str, ...]
     crowded: DataFrame | None = None
-    pieces: int = 0
+    crowded_rows: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str, at_most: int | None = None) -> OrderedGroups:
@@ -154,14 +154,14 @@ class OrderedGroups:
         ``rows`` may be any superset of the rows to scan, so pass the one that is cheapest to read.
         ``at_most`` is a known bound on the size of a group, which may make the count needless.
         """
-        limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
+        limit = _max_group_rows(rows)
         if at_most is not None and at_most <= limit:
             return cls(keys)
         crowded = summarize(rows, keys, _size="count(*)").where(f"_size > {limit}")
         (size,) = crowded.selectExpr("sum(_size)").first()
         if size is None:
             return cls(keys)
-        return cls(keys, materialize(crowded.drop("_size"), "crowded-groups"), size // _PIECE_ROWS + _SPARE_PIECES)
+        return cls(keys, materialize(crowded.drop("_size"), "crowded-groups"), size)
 
     def split_by(self, column: str) -> OrderedGroups:
         """The same groups, each divided further by a column."""
@@ -193,18 +193,32 @@ class OrderedGroups:
             return ordinary
 
         crowded = lookup(rows, self.crowded, self.crowded.columns, "left_semi")
-        pieces = self._cut(crowded.distinct() if distinct else crowded, order)
+        pieces = _cut(crowded.distinct() if distinct else crowded, self.keys, order, self.crowded_rows)
         for phase in phases:
             pieces = _scan_pieces(pieces, order, phase)
         return ordinary.unionByName(pieces.drop("_piece"))
 
-    def _cut(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Name each group's ranges of the sort order in ``_piece``, and deal the pieces out to tasks."""
-        ranges = rows.repartitionByRange(self.pieces, *self.keys, *map(_sort_column, order))
-        # The bounds come from a sample. Storing the ranges makes every later read see the same ones.
-        stored = materialize(ranges.selectExpr("*", "spark_partition_id() AS _range"), "group-pieces")
-        piece = f"struct(struct({', '.join(self.keys)}) AS owner, _range) AS _piece"
-        return stored.selectExpr("* EXCEPT (_range)", piece).repartition(self.pieces, "_piece")
+
+def scan_table(rows: DataFrame, order: Sequence[str], at_most: int, **steps: Step) -> DataFrame:
+    """Window functions over a whole table of ``at_most`` so many rows. A large one is scanned in ranges."""
+    whole = rows.withColumn("_table", F.lit(0))
+    if at_most <= _max_group_rows(rows):
+        return OrderedGroups(("_table",)).scan(whole, order, **steps).drop("_table")
+    return _scan_pieces(_cut(whole, ["_table"], order, at_most), order, steps).drop("_table", "_piece")
+
+
+def _max_group_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
+
+
+def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int) -> DataFrame:
+    """Name each group's ranges of the sort order in ``_piece``, and deal the pieces of ``size`` rows out to tasks."""
+    pieces = size // _PIECE_ROWS + _SPARE_PIECES
+    ranges = rows.repartitionByRange(pieces, *keys, *map(_sort_column, order))
+    # The bounds come from a sample. Storing the ranges makes every later read see the same ones.
+    stored = materialize(ranges.selectExpr("*", "spark_partition_id() AS _range"), "group-pieces")
+    piece = f"struct(struct({', '.join(keys)}) AS owner, _range) AS _piece"
+    return stored.selectExpr("* EXCEPT (_range)", piece).repartition(pieces, "_piece")
 
 
 def _scan_pieces(pieces: DataFrame, order: Sequence[str], steps: Mapping[str, Step]) -> DataFrame:
