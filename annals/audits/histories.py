@@ -13,15 +13,8 @@ from annals.functions.fingerprints import RecordRules, fingerprint
 from annals.operators.groups import OrderedGroups, earlier_max, following, summarize
 from annals.operators.joins import lookup
 from annals.operators.spans import overlap_join
-from annals.operators.versions import (
-    change_events,
-    current_rows,
-    distinct_versions,
-    key_columns,
-    numbered_versions,
-    stack,
-)
-from annals.sources.tables import read_table
+from annals.operators.versions import change_events, distinct_versions, key_columns, numbered_versions, stack
+from annals.sources.tables import read_current, read_table
 
 # The stored history of each entity that has one among the input tables.
 STORED_HISTORIES = {GRANTS: "grant_history", CALLS: "call_history"}
@@ -90,7 +83,7 @@ def freshness_and_retention(spark: SparkSession, data_dir: str, as_of: date = da
     """
     month_ago = start_of_day(day_sql(as_of - timedelta(WINDOW_DAYS["monthly"])))
     annual_start, _ = lookback("annual", as_of)
-    grants = current_rows(read_table(spark, data_dir, "grant_history"), award_date=fields.day("fechaConcesion"))
+    grants = read_current(spark, data_dir, "grant_history", award_date=fields.day("fechaConcesion"))
     return summarize(
         grants.selectExpr("*", "trunc(reg_date, 'month') AS reg_month"),
         ["reg_month"],

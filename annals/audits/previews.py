@@ -13,9 +13,8 @@ from annals.functions.fingerprints import with_natural_key
 from annals.operators.groups import summarize
 from annals.operators.joins import lookup
 from annals.operators.reconcile import Scope, change_of
-from annals.operators.versions import current_rows
 from annals.session import materialize
-from annals.sources.tables import Landing
+from annals.sources.tables import Landing, read_current
 
 
 def classify_changes(stored: DataFrame, batch: DataFrame, scope: Scope) -> DataFrame:
@@ -34,7 +33,7 @@ def classify_batch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     records = fingerprinted_grants(landing.rows("grant_records", newest))
     batch = summarize(records.where("natural_key IS NOT NULL"), ["natural_key"], row_hash="max_by(row_hash, record_id)")
     scope = GRANTS.sighting(newest[0]).scope if newest else Scope()
-    return classify_changes(current_rows(landing.table("grant_history")), batch, scope)
+    return classify_changes(read_current(spark, data_dir, "grant_history"), batch, scope)
 
 
 def _by_day(ranges: DataFrame, start: str, end: str) -> DataFrame:
@@ -46,7 +45,7 @@ def dry_run_diff_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what each grant extract alone would change. A large ``deleted_share`` betrays a truncated fetch."""
     landing = Landing(spark, data_dir)
     windows = landing.extracts(GRANTS.name).select("extract_id", "window_start", "window_end")
-    current = current_rows(landing.table("grant_history"))
+    current = read_current(spark, data_dir, "grant_history")
     stored = materialize(current.selectExpr("natural_key", "row_hash AS old_hash", "reg_date"), "current-hashes")
 
     winners = summarize(

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from annals.functions.dates import day_sql
 from annals.models.store import load_model, save_model
-from annals.operators.versions import current_rows
 from annals.reports.views import call_fields
 from annals.session import materialize, work_folder
-from annals.sources.tables import read_table
+from annals.sources.tables import read_current
 
 # Smoothing adds this many words to each purpose, spread evenly over however many features there are.
 _PRIOR_WORDS = 1000
@@ -55,7 +54,7 @@ def classify_call_purpose(
 ) -> DataFrame:
     """Learn from the calls registered before ``cutoff`` that state a purpose, and predict all the others'."""
     model_dir = model_dir or work_folder(spark, "purpose-model")
-    current = current_rows(read_table(spark, data_dir, "call_history"), **call_fields("title", "purpose"))
+    current = read_current(spark, data_dir, "call_history", **call_fields("title", "purpose"))
     is_known = f"coalesce(purpose IS NOT NULL AND reg_date < {day_sql(cutoff)}, false) AS is_known"
     calls = materialize(current.selectExpr("natural_key", "title", "purpose", is_known), "call-titles")
     known, others = calls.where("is_known"), calls.where("NOT is_known")

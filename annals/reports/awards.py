@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from annals.entities import CALLS, GRANTS, PARTY_GRANTS, SMALL_AID, STATE_AID, Entity
-from annals.functions.fields import Field, with_fields
 from annals.operators.groups import first_rows
 from annals.operators.joins import lookup
-from annals.operators.versions import NEWEST_FIRST, current_rows, stack
+from annals.operators.versions import NEWEST_FIRST, stack
 from annals.plans import entity_syncs
 from annals.plans.sync import side_by_side
 from annals.reports.views import call_fields, grant_fields
-from annals.sinks.history import has_unique_keys
 from annals.sinks.table import Table
 from annals.sinks.target import Target
 
@@ -38,25 +36,18 @@ _SYNCS = (
 )
 
 
-def _current(target: Target, entity: Entity, **wanted: Field) -> DataFrame:
-    """One current row per key with the wanted fields. A history that is known to have no more needs no ranking."""
-    history = target.history(entity.name)
-    if has_unique_keys(history.head()):
-        return with_fields(history.current(), "payload", **wanted)
-    return current_rows(history.current(), **wanted)
-
-
 def _register(target: Target, entity: Entity) -> DataFrame:
-    stored = target.history(entity.name).current()
+    history = target.history(entity.name)
+    stored = history.current()
     if "payload" in stored.columns:
-        return _current(target, entity, **grant_fields(*_AWARD_COLUMNS)).select("natural_key", *_AWARD_COLUMNS)
+        return history.latest(**grant_fields(*_AWARD_COLUMNS)).select("natural_key", *_AWARD_COLUMNS)
     newest = first_rows(stored, ["natural_key"], "valid_from DESC, row_hash DESC")
     return newest.selectExpr("natural_key", *(f"{column} AS {name}" for name, column in _AWARD_COLUMNS.items()))
 
 
 def current_awards(target: Target) -> DataFrame:
     """The current awards of a target's ``REGISTERS``, each with the purpose and level of government of its call."""
-    details = _current(target, CALLS, **call_fields("call_code", "purpose", "agency_level"))
+    details = target.history(CALLS.name).latest(**call_fields("call_code", "purpose", "agency_level"))
     calls = first_rows(details.where("call_code IS NOT NULL"), ["call_code"], NEWEST_FIRST).selectExpr(
         "call_code", "true AS has_call", "purpose AS call_purpose", "agency_level"
     )

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from annals.functions.dates import from_micros, instant_sql, to_micros, utc
 from annals.operators.groups import first_rows, summarize
-from annals.operators.versions import NEWEST_FIRST, current_rows, distinct_versions, is_valid_at
+from annals.operators.versions import NEWEST_FIRST, distinct_versions, is_valid_at
 from annals.reports.views import call_fields, current_grants, grant_fields, total
 from annals.session import cached, work_folder
 from annals.sinks.keyed import KeyedTable
-from annals.sources.tables import read_table
+from annals.sources.tables import read_current, read_table
 
 
 class CallTotals(KeyedTable):
@@ -73,7 +73,7 @@ def call_budget_use(spark: SparkSession, data_dir: str) -> DataFrame:
     granted = summarize(
         grants, ["call_code"], grants="count(*)", persons="count(DISTINCT person_id)", amount=total("amount")
     )
-    calls = current_rows(read_table(spark, data_dir, "call_history"), **call_fields("call_code", "budget"))
+    calls = read_current(spark, data_dir, "call_history", **call_fields("call_code", "budget"))
     budgets = first_rows(calls.where("call_code IS NOT NULL"), ["call_code"], NEWEST_FIRST)
     return budgets.join(granted, "call_code", "full").selectExpr(
         "call_code",

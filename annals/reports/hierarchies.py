@@ -9,9 +9,9 @@ from annals.entities import AGENCIES, REGIONS, Entity
 from annals.functions.fields import text, texts_of
 from annals.functions.structure import tree_nodes
 from annals.operators.groups import summarize
-from annals.operators.versions import current_rows, stack
+from annals.operators.versions import stack
 from annals.reports.views import call_fields, grant_fields, total
-from annals.sources.tables import Landing, read_table
+from annals.sources.tables import Landing, read_current
 
 _AGENCY_LEVELS = ("nivel1", "nivel2", "nivel3")
 
@@ -19,7 +19,7 @@ _AGENCY_LEVELS = ("nivel1", "nivel2", "nivel3")
 def agency_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the current grants up the three-level agency hierarchy, with exact beneficiary counts."""
     levels = {name: text(name) for name in _AGENCY_LEVELS}
-    grants = current_rows(read_table(spark, data_dir, "grant_history"), **levels, **grant_fields("person_id", "amount"))
+    grants = read_current(spark, data_dir, "grant_history", **levels, **grant_fields("person_id", "amount"))
     totals = grants.rollup(*levels).agg(
         F.expr(f"{len(levels)} - bit_count(grouping_id()) AS level_no"),
         F.expr("count(*) AS grant_count"),
@@ -70,7 +70,7 @@ def region_budget_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     reach = summarize(reached, ["description", "region_id"], is_direct="min(height) = 0")
 
     region_names = texts_of("regiones", "descripcion")
-    calls = current_rows(landing.table("call_history"), names=region_names, **call_fields("budget"))
+    calls = read_current(spark, data_dir, "call_history", names=region_names, **call_fields("budget"))
     named = calls.selectExpr("natural_key", "budget", "explode(array_distinct(names)) AS description")
     # Every region also gets a row without a call, so that those which no call reaches are reported.
     pairs = named.join(reach, "description").unionByName(reach, allowMissingColumns=True)

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from annals.functions.dates import REQUEST_DAYS, WINDOW_DAYS, day_sql, lookback, within_days
 from annals.functions.fields import Field, day, flag, identifier, money, text, texts_of
 from annals.operators.groups import summarize
-from annals.operators.versions import current_rows
 from annals.runs import BACKFILL
-from annals.sources.tables import read_table
+from annals.sources.tables import read_current, read_table
 
 # The columns under which consumers know the source's fields.
 GRANT_FIELDS = {
@@ -56,20 +55,20 @@ def total(amount: str) -> str:
 
 def current_grants(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     """One row per current grant: its ``natural_key`` and the named ``GRANT_FIELDS``."""
-    grants = current_rows(read_table(spark, data_dir, "grant_history"), **grant_fields(*names))
+    grants = read_current(spark, data_dir, "grant_history", **grant_fields(*names))
     return grants.select("natural_key", *names)
 
 
 def current_grants_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of each grant as typed columns. A field that has drifted reads as null."""
-    grants = current_rows(read_table(spark, data_dir, "grant_history"), **GRANT_FIELDS)
+    grants = read_current(spark, data_dir, "grant_history", **GRANT_FIELDS)
     return grants.select("natural_key", "valid_from", *GRANT_FIELDS)
 
 
 def current_call_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unnest the current calls' instruments, sectors, regions and the like, for filtering and joining."""
     arrays = {name: texts_of(name, "descripcion") for name in CALL_ATTRIBUTES}
-    calls = current_rows(read_table(spark, data_dir, "call_history"), **call_fields("agency_level", "budget"), **arrays)
+    calls = read_current(spark, data_dir, "call_history", **call_fields("agency_level", "budget"), **arrays)
     call = ["natural_key", "agency_level", "budget"]
     elements = calls.unpivot(call, list(arrays), "array_name", "descriptions").selectExpr(
         *call, "array_name", "explode(descriptions) AS description"

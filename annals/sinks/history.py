@@ -8,8 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from annals.functions.dates import day_sql
+from annals.functions.fields import Field, with_fields
 from annals.operators.groups import summarize
 from annals.operators.reconcile import Scope
+from annals.operators.versions import current_rows
 from annals.sinks.table import Commit, Draft, Table
 
 _CURRENT = "current-"
@@ -59,6 +61,14 @@ class HistoryTable(Table):
         head = self.head()
         return self.read(head, current_parts(head))
 
+    def latest(self, **wanted: Field) -> DataFrame:
+        """The newest current row of each key, with the wanted fields. If keys are unique, nothing is shuffled."""
+        head = self.head()
+        rows = self.read(head, current_parts(head))
+        if not has_unique_keys(head):
+            return current_rows(rows, **wanted)
+        return with_fields(rows, "payload", **wanted) if wanted else rows
+
     def rows_per_key(self, commit: Commit) -> int:
         """A bound on the current rows of a key. It is 1 if nothing but syncs wrote the history."""
         return 1 if has_unique_keys(commit) else commit.note.get("rows_per_key") or self._count_rows_per_key(commit)

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from annals.entities import CALLS, GRANTS
 from annals.functions.dates import from_micros, within_days
+from annals.functions.fields import Field
 from annals.operators.groups import first_rows
+from annals.operators.versions import current_rows
 from annals.runs import Run
 from annals.schemas import SCHEMAS
 from annals.session import prepare
@@ -21,12 +23,8 @@ from annals.sinks.files import Folder
 from annals.sinks.target import Target
 
 # Where a target keeps each stored table.
-_IN_TARGET = {
-    "grant_history": lambda target: target.history(GRANTS.name).read(),
-    "call_history": lambda target: target.history(CALLS.name).read(),
-    "sync_runs": lambda target: target.log.events(),
-    "sync_errors": lambda target: target.errors.read(),
-}
+_HISTORIES = {"grant_history": GRANTS.name, "call_history": CALLS.name}
+_LOGS = {"sync_runs": lambda target: target.log.events(), "sync_errors": lambda target: target.errors.read()}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -41,11 +39,19 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table. Its schema is declared, so no job is run to infer it."""
-    if name in _IN_TARGET and not has_table(spark, data_dir, name):
-        return _IN_TARGET[name](Target.existing(spark, data_dir))
+    if name in _HISTORIES | _LOGS and not has_table(spark, data_dir, name):
+        target = Target.existing(spark, data_dir)
+        return target.history(_HISTORIES[name]).read() if name in _HISTORIES else _LOGS[name](target)
     return prepare(spark).read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_current(spark: SparkSession, data_dir: str, name: str, /, **wanted: Field) -> DataFrame:
+    """Read the newest current row of each key of a stored history, with a column for each wanted field."""
+    if has_table(spark, data_dir, name):
+        return current_rows(read_table(spark, data_dir, name), **wanted)
+    return Target.existing(spark, data_dir).history(_HISTORIES[name]).latest(**wanted)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 2**39) -> DataFrame:
     """Read a table as a stream of its files, at most about ``batch_bytes`` of them per micro-batch."""
     if name == "sync_runs" and not has_table(spark, data_dir, name):

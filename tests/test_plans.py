@@ -9,14 +9,14 @@ from annals.audits import extracts, histories, previews
 from annals.entities import GRANTS, SMALL_AID, STATE_AID
 from annals.operators.groups import summarize
 from annals.operators.joins import lookup
-from annals.operators.versions import with_tiebreak
+from annals.operators.versions import current_rows, with_tiebreak
 from annals.plans.batch import Batch
 from annals.plans.entity_syncs import adopt_history
 from annals.plans.sync import merge
 from annals.reports import beneficiaries, sketches, time_travel, views
 from annals.sources.pages import unpack_pages
 from annals.sources.tables import Landing, read_table
-from tests.helpers import assert_same_rows, final_plan, shuffled_columns
+from tests.helpers import assert_same_rows, final_plan, rows_of, shuffled_columns
 
 
 def plan_of(frame):
@@ -80,6 +80,16 @@ def test_reports_shuffle_no_payloads(spark, sample, job):
     assert "tiebreak" in shuffled and "payload" not in shuffled
 
 
+@pytest.mark.parametrize("unique", [True, False])
+def test_current_rows_of_a_target_are_ranked_only_if_keys_may_repeat(spark, odd, target, unique):
+    stored, history = read_table(spark, odd.folder, "grant_history"), target.history(GRANTS.name)
+    history.replace(current_rows(stored) if unique else stored)
+    history.tidy()
+    grants = views.current_grants_typed(spark, target.location)
+    assert ("Exchange" not in plan_of(grants)) == unique
+    assert_same_rows(grants, rows_of(views.current_grants_typed(spark, odd.folder)))
+
+
 def test_only_tied_rows_carry_their_payload_as_a_tiebreak(spark, odd):
     ties = Counter((row.natural_key, row.valid_from) for row in odd.grant_history)
     expected = [(row.payload if ties[row.natural_key, row.valid_from] > 1 else None,) for row in odd.grant_history]
