@@ -18,7 +18,7 @@ from annals.llm.neighbours import nearest_neighbours
 from annals.llm.packing import pack_documents
 from annals.llm.secret_scan import BASE_RULES, BlobLedger, scan_secrets
 from annals.llm.token_counts import UnigramModel, count_tokens
-from annals.llm.url_filter import RULES_SCHEMA, judge_urls, page_links
+from annals.llm.url_filter import RULES_SCHEMA, judge_urls, page_links, spelling_links
 from annals.session import small_frame, work_folder
 
 SCHEMAS = {
@@ -64,9 +64,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by ``URL_RULES``, following the redirects and canonical links in the pages."""
+    """Allow or block every page by ``URL_RULES``, following redirects, canonical links and unusual spellings."""
     pages = read_corpus(spark, data_dir, "pages")
-    return judge_urls(pages, small_frame(spark, URL_RULES, RULES_SCHEMA), page_links(pages))
+    links = page_links(pages).union(spelling_links(pages))
+    return judge_urls(pages, small_frame(spark, URL_RULES, RULES_SCHEMA), links)
 
 
 def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Redirects and canonical links are the edges of a graph of addresses, and each connected component is one page
 under several names. A block on any of them holds for all that have no rule of their own, unless one of them is
-explicitly allowed.
+explicitly allowed. An unusual spelling of an address counts as a redirect to its standard one.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from annals.functions.columns import with_struct
 from annals.llm.frames import stored
 from annals.llm.graph import components
 from annals.llm.text import ascii_lower, or_empty
@@ -21,12 +22,19 @@ RULES_SCHEMA = "verdict string, host string, path string"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 # Comments and scripts are matched too, so that a tag inside them is passed over.
-_LINK_OR_META = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)|(<(?:link|meta)\s[^<>]*>)"
+_HEAD_TAG = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)|(<(?:base|link|meta)\s[^<>]*>)"
+_IS_BASE = r"(?is)^<base.*\shref\s*="
 _IS_CANONICAL = r"""(?is)^<link.*\srel\s*=\s*["']?canonical["'\s/>]"""
 _IS_REFRESH = r"""(?is)^<meta.*\shttp-equiv\s*=\s*["']?refresh["'\s/>]"""
-_CANONICAL_TARGET = r"""(?i)\shref\s*=\s*["']?\s*([^"'\s>]+)"""
+_HREF = r"""(?i)\shref\s*=\s*["']?\s*([^"'\s>]+)"""
 _REFRESH_TARGET = r"""(?i)[;,]\s*url\s*=\s*["']?([^"'\s>]+)"""
 
+# What may stand around a host's name without changing it: a user, a final dot, and the default ports of the web.
+_AROUND_HOST = r"(?s)^.*@|\.?(?::(?:80|443)?)?\z"
+
+# A percent sign, unless it escapes a letter, a digit or one of - . _ ~
+_NEEDED_ESCAPE = r"(?i)%(?![46][1-9a-f]|[57][0-9a]|3[0-9]|2[de]|5f|7e)"
+
 
 def _host(url: Column) -> Column:
     return ascii_lower(F.regexp_extract(or_empty(url), _HOST_AND_PATH, 1))
@@ -36,50 +44,94 @@ def _path(url: Column) -> Column:
     return F.regexp_extract(or_empty(url), _HOST_AND_PATH, 2)
 
 
+def _query(url: Column) -> Column:
+    return F.regexp_extract(url, r"://[^?#]*(\?[^#]*)?", 1)
+
+
 def _address(url: Column) -> Column:
     """A URL without its scheme and fragment, which do not change the page it names. Null if it has no host."""
-    query = F.regexp_extract(url, r"://[^?#]*(\?[^#]*)?", 1)
-    return F.when(_host(url) != "", F.concat(F.lit("://"), _host(url), _path(url), query))
+    return F.when(_host(url) != "", F.concat(F.lit("://"), _host(url), _path(url), _query(url)))
 
 
-def _resolve(base: Column, reference: Column) -> Column:
-    """The URL that a reference on the page at ``base`` points to."""
-    folder = F.when(reference.startswith("/"), "").otherwise(F.regexp_extract(_path(base), "^/(.*/)?", 1))
-    segments = F.split(F.concat(folder, F.regexp_extract(reference, "^/?([^?#]*)", 1)), "/")
+def _walk(steps: Column) -> Column:
+    """The path that some segments, ``.`` and ``..`` among them, lead to from the root."""
 
     def descend(path: Column, segment: Column) -> Column:
         parent = F.regexp_replace(path, "/[^/]*$", "")
         return F.when(segment == "..", parent).when(segment == ".", path).otherwise(F.concat_ws("/", path, segment))
 
+    # Dots at the end name a folder.
+    segments = F.split(F.regexp_replace(steps, r"(?<![^/])\.\.?\z", "$0/"), "/")
+    has_dots = steps.rlike(r"(?<![^/])\.\.?(?![^/])")
+    return F.when(has_dots, F.reduce(segments, F.lit(""), descend)).otherwise(F.concat(F.lit("/"), steps))
+
+
+def _resolve(base: Column, reference: Column) -> Column:
+    """The URL that a reference on the page at ``base`` points to."""
+    folder = F.when(reference.startswith("/"), "").otherwise(F.regexp_extract(_path(base), "^/(.*/)?", 1))
+    path = _walk(F.concat(folder, F.regexp_extract(reference, "^/?([^?#]*)", 1)))
     origin = F.concat(F.lit("://"), _host(base))
     return (
         F.when(reference.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), reference)
         .when(reference.startswith("//"), F.concat(F.lit(":"), reference))
         .when(reference.startswith("#"), base)
         .when(reference.startswith("?"), F.concat(origin, _path(base), reference))
-        .otherwise(F.concat(origin, F.reduce(segments, F.lit(""), descend), F.regexp_extract(reference, "[?#].*", 0)))
+        .otherwise(F.concat(origin, path, F.regexp_extract(reference, "[?#].*", 0)))
     )
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    """The ``url`` and ``target`` of each canonical link and each refresh redirect in the pages' ``html``."""
-    tags = pages.select("url", F.explode(F.regexp_extract_all("html", F.lit(_LINK_OR_META), 1)).alias("tag"))
+    """The ``url`` and ``target`` of each canonical link and each refresh redirect in the pages' ``html``.
+
+    A relative target starts from the page's first ``<base>``, or else from its URL. A null ``html`` has no links.
+    """
+    heads = pages.select("url", F.regexp_extract_all("html", F.lit(_HEAD_TAG), 1).alias("tags"))
+    first_base = F.get(F.filter("tags", lambda tag: tag.rlike(_IS_BASE)), 0)
+    heads = heads.withColumn("base", F.regexp_extract(first_base, _HREF, 1))
+    # A plain explode would make Catalyst search each page a second time, to filter out those without tags.
+    tags = heads.select("url", "base", F.explode_outer("tags").alias("tag"))
     reference = F.coalesce(
-        F.when(tags.tag.rlike(_IS_CANONICAL), F.regexp_extract("tag", _CANONICAL_TARGET, 1)),
+        F.when(tags.tag.rlike(_IS_CANONICAL), F.regexp_extract("tag", _HREF, 1)),
         F.when(tags.tag.rlike(_IS_REFRESH), F.regexp_extract("tag", _REFRESH_TARGET, 1)),
     )
-    found = tags.select("url", F.replace(reference, F.lit("&amp;"), F.lit("&")).alias("reference"))
-    return found.where("reference != ''").select("url", _resolve(found.url, found.reference).alias("target"))
+    found = tags.withColumn("reference", F.replace(reference, F.lit("&amp;"), F.lit("&"))).where("reference != ''")
+    based = found.withColumn("base", F.when(found.base != "", _resolve(found.url, found.base)).otherwise(found.url))
+    return based.select("url", _resolve(based.base, based.reference).alias("target"))
+
+
+def spelling_links(pages: DataFrame) -> DataFrame:
+    """Each ``url`` that is spelt in an unusual way, with its standard spelling as the ``target``.
+
+    That has no user, default port, final dot in the host, needless escape, dot segment or empty path, as in
+    section 6 of RFC 3986. With these links, none of them gets a page past a block. A URL without a host has no link.
+    """
+    url, host, path = F.col("url"), F.col("host"), F.col("path")
+    parts = with_struct(pages.select("url"), F.struct(_host(url).alias("host"), _path(url).alias("path")))
+    protected = F.replace(F.regexp_replace(path, _NEEDED_ESCAPE, "%25"), F.lit("+"), F.lit("%2B"))
+    steps = F.substr(F.when(path.contains("%"), F.url_decode(protected)).otherwise(path), F.lit(2))
+    standard = F.concat(F.regexp_replace(host, _AROUND_HOST, ""), _walk(steps))
+    unusual = parts.where((host != "") & (standard != F.concat(host, path)))
+    return unusual.select("url", F.concat(F.lit("://"), standard, _query(url)).alias("target"))
 
 
 def _longest_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
-    """The ``rule`` and its ``verdict`` for each ``host`` and ``path`` that any rule fits."""
-    labels = F.split("host", r"\.")
-    domains = F.transform(labels, lambda _, dropped: F.array_join(F.slice(labels, dropped + 1, F.size(labels)), "."))
+    """The ``rule`` and its ``verdict`` for each ``host`` and ``path`` that any rule fits.
+
+    A path is cut at each length that the rules of its domain have, and each cut is looked up. So a site with many
+    pages and many rules never pairs the one with the other.
+    """
     usable = rules.dropna(subset=["host", "path"]).where("verdict IN ('allow', 'block')")
-    by_domain = usable.select("verdict", ascii_lower(F.col("host")).alias("domain"), F.col("path").alias("prefix"))
-    fits = places.select("host", "path", F.explode(domains).alias("domain")).join(by_domain, "domain")
-    named = fits.where("startswith(path, prefix)").selectExpr("host", "path", "verdict", "domain || prefix AS rule")
+    lowered = usable.select("verdict", ascii_lower(F.col("host")).alias("domain"), F.col("path").alias("prefix"))
+    verdicts = summarize(lowered, ["domain", "prefix"], verdict="min(verdict)")
+    lengths = summarize(lowered, ["domain"], lengths="collect_set(length(prefix))")
+    (depth,) = lowered.selectExpr("coalesce(max(size(split(domain, '[.]'))), 1)").first()
+
+    domains = f"array_distinct(transform(sequence(1, {depth}), n -> substring_index(host, '.', -n)))"
+    hosted = lookup(places.selectExpr("host", "path", f"explode({domains}) AS domain"), lengths, ["domain"], "inner")
+    prefixes = "transform(filter(lengths, n -> n <= length(path)), n -> left(path, n))"
+    cuts = hosted.selectExpr("host", "path", "domain", f"explode({prefixes}) AS prefix")
+    fits = lookup(cuts, verdicts, ["domain", "prefix"], "inner")
+    named = fits.selectExpr("host", "path", "verdict", "domain || prefix AS rule")
     best = summarize(named, ["host", "path"], best="min(struct(-length(rule), verdict, rule))")
     return best.select("host", "path", "best.rule", "best.verdict")
 
@@ -110,7 +162,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
     Args:
         pages: ``page_id`` and ``url``.
         rules: ``verdict`` (``allow`` or ``block``), ``host`` and ``path``. There may be millions.
-        links: ``url`` and ``target``, from ``page_links`` or a crawler's redirect log. Neither needs to be a page.
+        links: ``url`` and ``target``, from ``page_links``, ``spelling_links`` or a crawler's redirect log. Neither
+            needs to be a page.
 
     Returns:
         ``page_id``, ``host``, ``path``, the fitting ``rule`` or null, ``verdict``, and ``blocked_by``: the rule

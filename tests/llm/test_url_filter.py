@@ -3,7 +3,7 @@
 import re
 
 from annals.llm import jobs
-from annals.llm.url_filter import RULES_SCHEMA, judge_urls, page_links
+from annals.llm.url_filter import RULES_SCHEMA, judge_urls, page_links, spelling_links
 from annals.session import small_frame
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import ascii_lower, documents, table_rows
@@ -37,12 +37,22 @@ def test_odd_urls_and_rules(spark):
     urls = [None, "", "net/", "://", "http://", "x://NET/", "http://a.net", "http://a.net?/", "http://internet/"]
     urls += ["HTTP://A.Example.NET/en/x#y", "http://example.net/EN/", "http://a.net:80/"]
     urls += ["http://É.org/fr/?q=://x.net/", "http://a.b/cd/e", "http://a.net/\n" + "p" * 100_000]
+    urls += [f"http://{'a.' * 100_000}net/", "http://.net/", "http://a..b/"]
     rows = [*enumerate(urls), (None, urls[5]), (5, urls[5])]
     rules = [*jobs.URL_RULES, ("block", "a.b", "/"), ("allow", "b", "/cd"), ("allow", "b", "/cd")]
     useless = [(None, "net", "/en"), ("block", None, "/"), ("block", "org", None), ("ponder", "internet", "/")]
     assert_same_rows(judge(spark, rows, rules + useless), [plain_verdict(*row, rules) for row in rows])
 
 
+def test_a_site_may_have_as_many_rules_as_pages(spark):
+    numbers = spark.range(200_000)
+    pages = numbers.selectExpr("id AS page_id", "'http://www.site/' || id || '/page' AS url")
+    rules = numbers.selectExpr("if(id % 3 = 0, 'block', 'allow') verdict", "'site' host", "'/' || id || '/' path")
+    judged = judge_urls(pages, rules, small_frame(spark, [], LINKS))
+    by_own_rule = judged.where("rule = 'site/' || page_id || '/' AND (verdict = 'block') = (page_id % 3 = 0)")
+    assert by_own_rule.count() == 200_000
+
+
 def test_blocks_reach_aliases_unless_one_is_allowed(spark):
     rules = [("block", "bad", "/"), ("allow", "good", "/")]
     chain = [f"http://hop{n}/" for n in range(40)]
@@ -76,6 +86,9 @@ def test_links_are_read_from_canonical_tags_and_refresh_redirects(spark):
         '<link\nrel="canonical" href="../up/./z?q">': "://site/a/up/z?q",
         '<link rel="canonical" href="?page=1">': "://site/a/b/c.html?page=1",
         '<meta http-equiv="Refresh" content="0; URL=next.html">': "://site/a/b/next.html",
+        '<link rel="canonical" href="..">': "://site/a/",
+        '<base target=_top><base href="//d/e/"><base href="/late/"><link rel=canonical href=f>': "://d/e/f",
+        '<!-- <base href="/old/"> --><link rel=canonical href=g>': "://site/a/b/g",
     }
     others = [None, "", '<link rel="stylesheet" href="/s.css">', '<link rel="canonical">', '<meta content="0;url=/x">']
     others += ['<!-- <link rel="canonical" href="/old"> -->', "<script>'<link rel=canonical href=/js>'</script>"]
@@ -84,5 +97,22 @@ def test_links_are_read_from_canonical_tags_and_refresh_redirects(spark):
     assert_same_rows(page_links(pages).select("target"), [(target,) for target in targets.values()])
 
 
+def test_an_unusual_spelling_does_not_get_past_a_block(spark):
+    standard = {
+        "http://bad:80/no/": "://bad/no/",
+        "https://someone@BAD.:443/no/x?q=%41#top": "://bad/no/x?q=%41",
+        "http://bad/%6e%6F/a+é%2Fb%zz%": "://bad/no/a+é%2Fb%zz%",
+        "http://bad/yes/%2e%2E/no/.": "://bad/no/",
+        "http://worse?x": "://worse/?x",
+    }
+    others = [None, "", "bad/no/", "http://", "http://bad:8080/no/", "http://bad/no%2F", "http://bad/.no/.../"]
+    urls = list(enumerate([*standard, *others]))
+    links = spelling_links(documents(spark, urls, ["host", "path", "target"], "page_id bigint, url string"))
+    assert_same_rows(links, standard.items())
+    judged = judge(spark, urls, [("block", "bad", "/no/"), ("block", "worse", "/")], standard.items())
+    expected = [(n, "block" if url in standard else "allow") for n, url in urls]
+    assert_same_rows(judged.select("page_id", "verdict"), expected)
+
+
 def test_empty_tables(spark):
     assert judge(spark, [], []).isEmpty()
