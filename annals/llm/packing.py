@@ -76,10 +76,11 @@ def fill_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     count = max(-(-sum(sizes) // capacity), sum(2 * size > capacity for size in sizes))
     while rest:
         windows = difference(sizes, count)
-        excess = sum(max(length - capacity, 0) for length, _ in windows)
-        if not excess:
+        excesses = [length - capacity for length, _ in windows if length > capacity]
+        if not excesses:
             return full + [[rest[place] for place in places] for _, places in windows]
-        count += -(-excess // capacity)
+        # Nearly equal windows shrink in proportion to their number. A few outliers need only one more each.
+        count += min(-(-count * max(excesses) // capacity), len(excesses))
     return full
 
 

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from annals.llm import jobs
+from annals.llm import jobs, packing
 from annals.llm.packing import assemble_sequences, difference, fill_windows, pack_documents
 from annals.llm.tokenizing import BatchTokenizer
 from tests.brute_force.basics import grouped
@@ -79,6 +79,18 @@ def test_the_window_count_rises_when_the_capacity_is_exceeded():
     assert [len(fill_windows([4] * 5, capacity)) for capacity in (12, 10)] == [2, 3]
 
 
+def test_the_window_count_is_found_in_a_few_tries(monkeypatch):
+    rng, tried = random.Random(1), []
+    lengths = [int(rng.lognormvariate(6.9, 0.6)) % 2047 + 1 for _ in range(1500)]
+    monkeypatch.setattr(packing, "difference", lambda sizes, count: tried.append(count) or difference(sizes, count))
+    assert sum(lengths) >= 0.9 * 2048 * len(fill_windows(lengths, 2048))
+    assert 1 < len(tried) <= 6
+
+
+def test_one_overfull_window_adds_only_one():
+    assert len(fill_windows([45] * 19 + [55] * 20 + [30, 30], 100)) == 21
+
+
 def test_sample_documents_are_packed_whole_with_little_padding(spark, corpus_dir, vocabulary):
     tokenizer = Tokenizer.from_file(vocabulary)
     pieces = jobs.packed_pieces(spark, corpus_dir).collect()
