@@ -17,9 +17,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from annals.llm.frames import broadcast_if_small, scan_in_order, stored
+from annals.llm.frames import broadcast_if_small, stored
 from annals.llm.text import words
-from annals.operators.groups import position, running_sum, summarize
+from annals.operators.groups import position, running_sum, scan_table, summarize
 from annals.operators.joins import lookup
 
 _DOCUMENT = ["doc_id", "source", "shuffle_key"]
@@ -91,7 +91,7 @@ def _shuffle_key(recipe: Recipe) -> Column:
     return F.xxhash64(F.lit(recipe.seed), "doc_id", F.isnull("source"), "source", "text").alias("shuffle_key")
 
 
-def _targets(sized: DataFrame, recipe: Recipe) -> tuple[DataFrame, int]:
+def _targets(sized: DataFrame, n_sources: int, recipe: Recipe) -> tuple[DataFrame, int]:
     """Each ``source`` with its ``rank``, ``source_size``, ``target`` and the words ``before`` it; and the budget.
 
     Every source gets one level times its weight, or its whole supply if that is less. Supposing that the first
@@ -99,7 +99,7 @@ def _targets(sized: DataFrame, recipe: Recipe) -> tuple[DataFrame, int]:
     right few. So the level is the greatest of these guesses.
     """
     totals = summarize(sized, ["source"], source_size="sum(size * rows)").selectExpr("*", "source IS NULL AS unnamed")
-    ranked = scan_in_order(totals, ["unnamed", "source"], rank=position(), through=running_sum("source_size"))
+    ranked = scan_table(totals, ["unnamed", "source"], n_sources, rank=position(), through=running_sum("source_size"))
     weighed = ranked.withColumn("weight", recipe.weight(F.col("source"), F.col("rank"))).selectExpr(
         "source",
         "rank",
@@ -113,7 +113,8 @@ def _targets(sized: DataFrame, recipe: Recipe) -> tuple[DataFrame, int]:
     size, weight = sources.selectExpr("coalesce(sum(source_size), 0)", "sum(CAST(weight AS decimal(38, 18)))").first()
     budget = size * Fraction(recipe.budget).limit_denominator(10**9)
 
-    spent = scan_in_order(sources, ["stamina", "rank"], supplied=running_sum("supply"), weighed=running_sum("weight"))
+    so_far = {"supplied": running_sum("supply"), "weighed": running_sum("weight")}
+    spent = scan_table(sources, ["stamina", "rank"], n_sources, **so_far)
     left = F.lit(float(budget)) - F.expr("supplied - supply")
     (level,) = spent.select(F.max(F.try_divide(left, float(weight or 0) - F.expr("weighed - weight")))).first()
     target = F.least(F.col("supply").cast("double"), F.col("weight") * (level or 0.0))
@@ -144,12 +145,14 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> Mix:
     size = F.size(words("text")).cast("bigint").alias("size")
     each = documents.select("doc_id", "source", _shuffle_key(recipe), size)
     sized = stored(summarize(each, [*_DOCUMENT, "size"], rows="count(*)"), "mix-sizes")
-    sources, budget = _targets(sized, recipe)
+    n_documents, n_sources = sized.selectExpr("count(*)", "count(DISTINCT struct(source))").first()
+    sources, budget = _targets(sized, n_sources, recipe)
 
-    shuffled = scan_in_order(
-        lookup(sized, sources, ["source"]), ["rank", "shuffle_key", "doc_id"], through=running_sum("size * rows")
-    )
+    sourced = lookup(sized, sources, ["source"])
+    shuffled = scan_table(sourced, ["rank", "shuffle_key", "doc_id"], n_documents, through=running_sum("size * rows"))
     queued = stored(shuffled.selectExpr("* EXCEPT (through, before)", "through - before AS queued"), "mix-queues")
-    merged = scan_in_order(_queue(queued, recipe), ["finish", "rank", "stop"], through=running_sum("words"))
+    # Cutting its last document gives a source one more turn.
+    n_turns = n_documents * recipe.max_passes + n_sources
+    merged = scan_table(_queue(queued, recipe), ["finish", "rank", "stop"], n_turns, through=running_sum("words"))
     schedule = merged.where(F.col("through") <= budget)
     return Mix(queued, schedule.selectExpr(*_DOCUMENT, "size", "rows", "words", "through - words AS offset"), recipe)
