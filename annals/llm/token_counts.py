@@ -29,8 +29,9 @@ _UNIT = 10**6
 # The text of the words in one trie.
 _TRIE_BYTES = 2**19
 
-# Only words of up to this many bytes are broadcast, which with their number bounds the broadcast.
-_SHORT_WORD_BYTES = 24
+# What a word's row takes in a broadcast, and the class of its occurrences per such byte, of a few hundred classes.
+_ROW_BYTES = "(octet_length(word) + 64L)"
+_WORTH = f"ceil(log(1.1, occurrences / {_ROW_BYTES}))"
 
 
 @dataclass(frozen=True)
@@ -109,19 +110,18 @@ def lexicon(documents: DataFrame, model: UnigramModel) -> DataFrame:
     return ordered.mapInArrow(split, "word string, occurrences bigint, tokens bigint, score bigint")
 
 
-def count_tokens(documents: DataFrame, model: UnigramModel, common_words: int = 2**18) -> DataFrame:
+def count_tokens(documents: DataFrame, model: UnigramModel, broadcast_bytes: int = 20 * 2**20) -> DataFrame:
     """Per ``doc_id``: ``n_words``, ``n_tokens``, and ``log_prob``, the log-probability of those tokens.
 
     Each word begins with the word-start mark, and white space itself costs nothing. A null text or one without
     words has zeros. Rows that repeat a ``doc_id``, be it null, add up under it. Other columns are ignored.
 
     Args:
-        common_words: This many of the commonest short words are broadcast, which spares the shuffle most of the
-            corpus and all hot keys. The other words are joined. It does not change the result.
+        broadcast_bytes: The commonest words are broadcast up to this size, which spares the shuffle most of the
+            corpus and its hot keys, long ones too. The other words are joined. It does not change the result.
     """
     known = stored(lexicon(documents, model), "lexicon")
-    short = known.where(F.octet_length("word") <= _SHORT_WORD_BYTES)
-    common = F.broadcast(short.where(F.col("occurrences") > _occurrences_at_rank(short, common_words)))
+    common = F.broadcast(_commonest(known, broadcast_bytes))
 
     each = documents.select("doc_id", F.explode(words("text")).alias("word"))
     scored = each.join(common, "word").union(each.join(common, "word", "left_anti").join(known, "word"))
@@ -135,12 +135,12 @@ def count_tokens(documents: DataFrame, model: UnigramModel, common_words: int =
     )
 
 
-def _occurrences_at_rank(known: DataFrame, rank: int) -> int:
-    """A number of occurrences that at most ``rank`` words exceed, from a histogram of a few hundred classes."""
-    classes = known.selectExpr("occurrences", "ceil(log(1.1, occurrences)) AS class")
-    above = 0
-    for row in sorted(summarize(classes, ["class"], most="max(occurrences)", words="count(*)").collect(), reverse=True):
-        above += row.words
-        if above > rank:
-            return row.most
-    return 0
+def _commonest(known: DataFrame, max_bytes: int) -> DataFrame:
+    """The rows of a lexicon with the most occurrences per byte, as far as they fit ``max_bytes``."""
+    classes = summarize(known.selectExpr("word", f"{_WORTH} AS worth"), ["worth"], size=f"sum({_ROW_BYTES})")
+    taken = 0
+    for worth, size in sorted(classes.collect(), reverse=True):
+        taken += size
+        if taken > max_bytes:
+            return known.where(f"{_WORTH} > {worth}")
+    return known
