@@ -43,6 +43,11 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def make(self) -> str:
+        """Create the folder if need be, and return its location in full, with the file system's scheme."""
+        self._files.mkdirs(self._path(""))
+        return self._files.makeQualified(self._path("")).toString()
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 
