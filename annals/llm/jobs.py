@@ -8,8 +8,9 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from annals.llm.conversations import end_digests, prefix_trie
 from annals.llm.embedding_dedup import near_duplicate_vectors
-from annals.llm.frames import prepare_for_texts
+from annals.llm.frames import prepare_for_texts, stored
 from annals.llm.jaccard import near_duplicate_groups
 from annals.llm.language import LanguageModel, identify_languages, learn_languages
 from annals.llm.line_dedup import drop_common_lines
@@ -17,11 +18,14 @@ from annals.llm.mixing import Recipe, plan_mix
 from annals.llm.neighbours import nearest_neighbours
 from annals.llm.packing import pack_documents
 from annals.llm.secret_scan import BASE_RULES, BlobLedger, scan_secrets
+from annals.llm.spelling import group_variants, letter_runs
 from annals.llm.token_counts import UnigramModel, count_tokens
 from annals.llm.url_filter import RULES_SCHEMA, judge_urls, page_links, spelling_links
+from annals.llm.warc import read_archives, resolve_revisits, write_archives
 from annals.session import small_frame, work_folder
 
 SCHEMAS = {
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
     "pages": "page_id bigint, url string, html string",
@@ -133,3 +137,38 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words of every document ``RECIPE`` takes, meeting each source's target to the word."""
     return plan_mix(read_corpus(spark, data_dir, "documents"), replace(RECIPE, cut_documents=True)).taken()
+
+
+def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Write all pages to web archives in a new folder, and report what reading those back finds for each page."""
+    folder = archive_dir or work_folder(spark, "web-archives")
+    write_archives(read_corpus(spark, data_dir, "pages"), folder)
+    page_id = "map('page-id', headers['page-id']) AS headers"
+    index = read_archives(spark, folder).selectExpr("* EXCEPT (url, headers, http_head, payload)", page_id)
+    return resolve_revisits(stored(index, "archive-index")).selectExpr(
+        "bigint(headers['page-id']) AS page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        "bigint(original_headers['page-id']) AS refers_to",
+    )
+
+
+def document_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lead each word of five or more letters that occurs three or more times to its commoner spelling."""
+    return group_variants(letter_runs(read_corpus(spark, data_dir, "documents")))
+
+
+def trie_report(turns: DataFrame, members: DataFrame | None = None) -> DataFrame:
+    """Every node of the conversations' prefix trie, with a digest of the conversations that end there."""
+    trie = prefix_trie(turns, members)
+    nodes = trie.nodes.join(end_digests(trie), "node_id", "left")
+    return nodes.selectExpr(
+        *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"),
+        "coalesce(ends_sha256, sha2('', 256)) AS ends_sha256",
+    )
+
+
+def shared_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which first turns the conversations share, and how much text is saved by processing those once."""
+    return trie_report(read_corpus(spark, data_dir, "conversations"))
