@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 
 from annals import __version__
 from annals.entities import entity_names
+from annals.plans import in_place
 from annals.plans.commands import Command, RefusedCommand, parse_command, run_command
 from annals.plans.exports import export_target
 from annals.plans.loads import (
@@ -28,13 +29,16 @@ from annals.plans.loads import (
 )
 from annals.plans.source_loads import load_from_source, orders_for
 from annals.runs import Outcome
-from annals.session import build_session
+from annals.session import build_session, working_scope
 from annals.sinks.database import Database
 from annals.sinks.history import PERIODS
+from annals.sinks.mirror import Mirror
 from annals.sinks.target import Target
 from annals.sources.remote import Remote
 from annals.sources.tables import Landing
 
+_OPTIONS_HELP = "JSON file of further JDBC options, such as user and password"
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="annals", description="Keep a versioned mirror of the subsidy register.")
@@ -43,11 +47,14 @@ def _parser() -> argparse.ArgumentParser:
     jobs.add_parser("list", help="print entity names").add_argument("--kind", choices=["full", "dated"], default="full")
 
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--target", required=True, help="folder of the mirror")
+    mirror = shared.add_mutually_exclusive_group(required=True)
+    mirror.add_argument("--target", help="folder of the mirror")
+    mirror.add_argument("--url", help="JDBC address of a database that holds the mirror, which is changed in place")
+    shared.add_argument("--options", type=Path, help=_OPTIONS_HELP)
     shared.add_argument("--period", choices=list(PERIODS), default="auto", help="how current rows are split")
     shared.add_argument("--day", type=date.fromisoformat, help="act as on this UTC day, not as today")
     origin = shared.add_mutually_exclusive_group(required=True)
-    origin.add_argument("--landing", help="folder of the landed tables")
+    origin.add_argument("--landing", help="folder of the landed tables, or one that a fetch has filled")
     origin.add_argument("--fetcher", metavar="MODULE:FUNCTION", help="fetch each extract with this function")
 
     jobs.add_parser("full-load", parents=[shared], help="fill a fresh target")
@@ -70,7 +77,8 @@ def _parser() -> argparse.ArgumentParser:
     export = jobs.add_parser("export", help="deliver all histories and control tables to a SQL database")
     export.add_argument("--target", required=True, help="folder of the mirror")
     export.add_argument("--url", required=True, help="the database's JDBC address")
-    export.add_argument("--options", type=Path, help="JSON file of further JDBC options, such as user and password")
+    export.add_argument("--options", type=Path, help=_OPTIONS_HELP)
+    export.add_argument("--verify", action="store_true", help="compare all rows, not just what changed in the mirror")
     return parser
 
 
@@ -119,21 +127,40 @@ def _tidy(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
+    return Database(spark, args.url, **(json.loads(args.options.read_text(encoding="utf-8")) if args.options else {}))
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> int:
-    options = json.loads(args.options.read_text(encoding="utf-8")) if args.options else {}
-    print(*export_target(Target.existing(spark, args.target), Database(spark, args.url, **options)), sep="\n")
+    for name, rows in export_target(Target.existing(spark, args.target), _database(spark, args), args.verify).items():
+        print(f"{name}: {rows} rows written")
     return 0
 
 
-def _fetch_and_apply(target: Target, commands: Sequence[Command], day: date, args: argparse.Namespace) -> list[Outcome]:
+def _fetched(spark: SparkSession, commands: Sequence[Command], day: date, args: argparse.Namespace) -> list[Outcome]:
     """A first load is done once and a daily load once a day, so both resume. A single sync always runs."""
     occasion = {"full-load": "first", "daily-load": day, "sync": datetime.now(UTC)}[args.job]
-    source, is_daily = Remote(pkgutil.resolve_name(args.fetcher)), args.job == "daily-load"
-    outcomes = load_from_source(target, source, orders_for(commands, day, str(occasion)), stop_at_failure=is_daily)
+    source, orders = Remote(pkgutil.resolve_name(args.fetcher)), orders_for(commands, day, str(occasion))
+    is_daily = args.job == "daily-load"
+    if args.url:
+        return in_place.sync_fetched(Mirror(_database(spark, args)), source, orders, stop_at_failure=is_daily)
+    target = Target(spark, args.target, args.period)
+    outcomes = load_from_source(target, source, orders, stop_at_failure=is_daily)
     tidy_histories(target, only_untidy=True)
     return outcomes
 
 
+def _landed(spark: SparkSession, commands: Sequence[Command], day: date, args: argparse.Namespace) -> list[Outcome]:
+    landing = Landing(spark, args.landing)
+    if args.url:
+        runs = [run for run in landing.runs(day=day) if any(command.matches(run) for command in commands)]
+        return in_place.sync_landed(Mirror(_database(spark, args)), landing, runs, args.job == "daily-load")
+    target = Target(spark, args.target, args.period)
+    if args.job == "sync":
+        return run_command(target, landing, commands[0], day)
+    return (full_load if args.job == "full-load" else daily_load)(target, landing, day)
+
+
 def _sync(spark: SparkSession, args: argparse.Namespace) -> int:
     day = args.day or datetime.now(UTC).date()
     if args.job == "sync":
@@ -141,14 +168,7 @@ def _sync(spark: SparkSession, args: argparse.Namespace) -> int:
     else:
         commands = first_load_commands(day) if args.job == "full-load" else daily_commands(spark, day)
 
-    landing, target = Landing(spark, args.landing), Target(spark, args.target, args.period)
-    if args.fetcher:
-        outcomes = _fetch_and_apply(target, commands, day, args)
-    elif args.job == "sync":
-        outcomes = run_command(target, landing, commands[0], day)
-    else:
-        outcomes = (full_load if args.job == "full-load" else daily_load)(target, landing, day)
-
+    outcomes = (_fetched if args.fetcher else _landed)(spark, commands, day, args)
     for outcome in outcomes:
         print(_describe(outcome))
     missing = missing_commands(commands, outcomes)
@@ -166,6 +186,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         run = {"run": _report, "tidy": _tidy, "export": _export}.get(args.job, _sync)
-        return run(SparkSession.getActiveSession() or build_session(), args)
+        spark = SparkSession.getActiveSession() or build_session()
+        with working_scope(spark):
+            return run(spark, args)
     except RefusedCommand as refusal:
         parser.error(str(refusal))

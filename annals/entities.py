@@ -7,12 +7,13 @@ from dataclasses import dataclass, replace
 
 from annals.functions.fields import identifier, text
 from annals.functions.fingerprints import RecordRules
+from annals.functions.typed import field_name
 from annals.operators.reconcile import Scope, Sighting
 from annals.runs import Run
 from annals.sources.base import Source
 from annals.sources.details import Details
 from annals.sources.pages import Pages
-from annals.sources.records import CatalogSweep, Records, Sweep, TypedRows
+from annals.sources.records import CatalogSweep, Records, RowsAsRecords, Sweep, TypedRows
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,22 @@ class Entity:
         """The same entity with some of its ``RecordRules`` changed."""
         return replace(self, rules=replace(self.rules, **changes))
 
+    def in_records(self) -> Entity:
+        """The same entity kept as whole JSON records, even if it lands in typed columns."""
+        if not isinstance(self.source, TypedRows):
+            return self
+        return replace(self, source=RowsAsRecords(self.source.table)).with_rules(
+            key_fields=tuple(map(field_name, self.rules.key_fields)),
+            date_field=self.rules.date_field and field_name(self.rules.date_field),
+            ignored_fields=tuple(map(field_name, self.rules.ignored_fields)),
+        )
+
+    def as_fetched(self) -> Entity:
+        """The same entity as a fetch delivers it: record by record, so that no field is lost, known or not."""
+        if not isinstance(self.source, Pages | TypedRows):
+            return self
+        return replace(self.in_records(), source=Records(self.source.table))
+
 
 # The source's codes for the kinds of administration, and for the scopes of regulations.
 _BY_ADMINISTRATION = Sweep("idAdmon", ("C", "A", "L", "O"))

@@ -5,6 +5,7 @@ null, and never spoils its row or another field. Nothing is trimmed or coerced b
 
 The JVM's parser gives up on a valid record if any part of it is extremely deep or long. Only the texts that it
 rejects go to the exact parser in Python, which hands back what is wanted of them in a form that the JVM can read.
+A history sets such records apart when it writes them. If it has none, it says so, and no Python is planned at all.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ _STRICT_JSON = """map(
 # No text of up to this many characters reaches a limit of the JVM's parser.
 _ALWAYS_READABLE = 1000
 
+# The metadata of a column in which no text ``is_extreme``.
+PLAIN_TEXTS = {"plain_texts": True}
+
 
 @dataclass(frozen=True)
 class Field:
@@ -141,6 +145,12 @@ def _parse(source: str, data_type: str, guard: str, read_guard: str) -> str:
     return f"transform(array({parsed}), parsed -> if(parsed.trouble IS NULL AND {guarded}, parsed.all[1], NULL))[0]"
 
 
+def is_extreme(source: str) -> str:
+    """SQL that tells whether reading some field of a text may take the parser in Python."""
+    whole = _parse(source, "map<string,variant>", '{"_guard":"#"}', "string({}['_guard'])")
+    return f"CASE WHEN octet_length({source}) > {_ALWAYS_READABLE} THEN {whole} IS NULL ELSE false END"
+
+
 def _second_opinion(helper: Callable[[str], bytes | None], rejected: str) -> Column:
     """Apply a helper to the few texts of a column that are not null."""
 
@@ -170,16 +180,23 @@ def with_fields(rows: DataFrame, source: str, /, **wanted: Field) -> DataFrame:
         record = decode(text)
         return None if record is None else compact_text({m: _within_limits(record.get(m), levels) for m in members})
 
+    if not wanted:
+        return rows
     prepare(rows.sparkSession)
     members = sorted({field.member for field in wanted.values() if field.path})
-    levels = 2 + max((field.path.count(".") for field in wanted.values()), default=0)
-    accepted = computed_once(rows, _read=_parse(source, _record_type(members), '{"_guard":"#"}', "{}._guard"))
-    # Texts that are not needed are blanked first, so they are not queued while their batch is in Python.
+    levels = 2 + max(field.path.count(".") for field in wanted.values())
+    read = computed_once(rows, _read=_parse(source, _record_type(members), '{"_guard":"#"}', "{}._guard"))
     is_doubtful = f"_read IS NULL AND octet_length({source}) > {_ALWAYS_READABLE}"
-    doubted = computed_once(accepted, _rejected=f"if({is_doubtful}, {source}, NULL)")
-    rescued = doubted.withColumn("_rescued", _second_opinion(wanted_members, "_rejected"))
-    records = rescued.selectExpr("*", f"coalesce(_read, from_json(_rescued, '{_record_type(members)}')) AS _record")
+    if rows.schema[source].metadata == PLAIN_TEXTS:
+        # A union keeps the metadata of its first side, whatever the others hold.
+        record = f"if({is_doubtful}, raise_error('an extreme record is among texts that are marked as plain'), _read)"
+    else:
+        # Texts that are not needed are blanked first, so they are not queued while their batch is in Python.
+        doubted = computed_once(read, _rejected=f"if({is_doubtful}, {source}, NULL)")
+        read = doubted.withColumn("_rescued", _second_opinion(wanted_members, "_rejected"))
+        record = f"coalesce(_read, from_json(_rescued, '{_record_type(members)}'))"
     columns = {name: field.sql("_record") for name, field in wanted.items()}
+    records = read.selectExpr("*", f"{record} AS _record")
     return computed_once(records, **columns).drop("_read", "_rejected", "_rescued", "_record")
 
 

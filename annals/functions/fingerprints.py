@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import lru_cache
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annals.functions import fields
@@ -60,12 +63,14 @@ class RecordRules:
         if needed:
             raise ValueError(f"key and date fields cannot be ignored or redacted: {sorted(needed)}")
 
-    def policy(self) -> dict[str, list[str]]:
+    def policy(self) -> dict[str, Any]:
         """What a stored history remembers of the rules, since its keys and hashes mean nothing under others."""
         return {
             "key_fields": list(self.key_fields),
             "ignored_fields": sorted(set(self.ignored_fields)),
             "redacted_fields": sorted(self.redaction.fields) if self.redaction else [],
+            "treatments": self.redaction.treatments() if self.redaction else {},
+            "secret_mark": self.redaction and self.redaction.secret_mark,
         }
 
     def key(self, record: dict) -> bytes | None:
@@ -112,11 +117,17 @@ class RecordRules:
 
 def fingerprint(payload: Column | str, rules: RecordRules = RecordRules()) -> Column:
     """The ``FINGERPRINT`` of the record in a text column."""
+    return _fingerprinter(SparkSession.active().sparkContext, rules)(payload)
+
+
+@lru_cache(maxsize=64)
+def _fingerprinter(_context: SparkContext, rules: RecordRules) -> Callable[..., Column]:
+    """Packing a function for the tasks takes longer than a small sync's own work, so it is done once per context."""
 
     def fingerprint_record(text: str | None) -> tuple:
         return rules.describe(decode(text), rewrite=False)
 
-    return batched(fingerprint_record, FINGERPRINT, None if rules.redaction else rules.describe_flat)(payload)
+    return batched(fingerprint_record, FINGERPRINT, None if rules.redaction else rules.describe_flat)
 
 
 def fingerprint_and_value(payload: Column | str, rules: RecordRules, field: str) -> Column:

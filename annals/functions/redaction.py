@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import hmac
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from annals.functions.canonical import to_utf8
 
+# Makes each guess at a secret from its mark this many times dearer than a guess from a known pseudonym.
+_MARK_ROUNDS = 600_000
+
 
 @dataclass(frozen=True)
 class Redaction:
@@ -29,6 +34,18 @@ class Redaction:
     def fields(self) -> set[str]:
         return {*self.drop, *self.blank, *self.pseudonymize}
 
+    def treatments(self) -> dict[str, str]:
+        """What becomes of each field. For one that is named twice, the harsher treatment counts."""
+        named = {"pseudonymize": self.pseudonymize, "blank": self.blank, "drop": self.drop}
+        return {name: treatment for treatment, names in named.items() for name in names}
+
+    @cached_property
+    def secret_mark(self) -> str | None:
+        """A one-way mark by which a history can tell the secret of its pseudonyms again, without storing it."""
+        if "pseudonymize" not in self.treatments().values():
+            return None
+        return hashlib.pbkdf2_hmac("sha256", self.secret.encode(), b"annals secret mark", _MARK_ROUNDS, 16).hex()
+
     def apply(self, record: dict) -> None:
         """Redact a record in place. Only text has a pseudonym; any other value becomes null."""
         for name in self.fields & record.keys():

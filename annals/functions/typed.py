@@ -1,7 +1,7 @@
 """Natural key and content hash of typed rows, built from the schema and run wholly in the JVM.
 
 As for raw JSON, the order of columns, members and array elements never matters. Numbers are printed by
-Spark's rules, so an entity has to stay on one path: moving it would give every record a new version.
+Spark's rules, so these hashes are not those of the same records as JSON: a history has to be migrated to change form.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, DecimalType, MapType, StructType
 
 _JSON_OPTIONS = {
     "ignoreNullFields": "false",
@@ -70,3 +70,16 @@ def natural_key(schema: StructType, names: Sequence[str]) -> Column:
     """The named columns as a JSON array, in the given order and each with its own type."""
     parts = [_json(normalized(column(name), schema[name].dataType)) for name in names]
     return F.concat(F.lit("["), F.concat_ws(",", *parts), F.lit("]"))
+
+
+def field_name(column_name: str) -> str:
+    """The source's name for a column, such as ``fechaRegistro`` for ``fecha_registro``."""
+    first, *others = column_name.split("_")
+    return first + "".join(map(str.capitalize, others))
+
+
+def record_text(schema: StructType, names: Iterable[str]) -> Column:
+    """The named columns as the JSON record that the source would send, with its nulls and no trailing zeros."""
+    decimals = {field.name for field in schema if isinstance(field.dataType, DecimalType)}
+    values = {field_name(name): column(name).cast("variant") if name in decimals else column(name) for name in names}
+    return F.to_json(F.struct(*(value.alias(name) for name, value in values.items())), _JSON_OPTIONS)

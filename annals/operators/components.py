@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from annals.operators.groups import summarize
 from annals.operators.joins import lookup
-from annals.session import materialize
+from annals.session import materialize, tidying_up
 
 
 def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,6 +55,7 @@ def _are_stars(edges: DataFrame) -> bool:
     return summarize(ends, ["node"], tangled="any(is_leaf) AND count(*) > 1").where("tangled").isEmpty()
 
 
+@tidying_up
 def connected_components(links: DataFrame) -> DataFrame:
     """Map each linked ``node`` to its ``component``, the least node that a chain of links reaches.
 

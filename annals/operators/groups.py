@@ -115,6 +115,17 @@ def following(value: str) -> Step:
     )
 
 
+def anywhere(condition: str) -> Step:
+    """Whether a non-null condition holds on any row of the group."""
+    whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    return Step(
+        f"max({condition}) OVER ({{w}} {whole})",
+        f"max({condition})",
+        f"max({{summary}}) OVER ({{w}} {whole})",
+        "{inherited}",
+    )
+
+
 def trailing(value: str, count: int) -> Step:
     """An array of a non-null value on the up to ``count`` rows before this one."""
     frame = f"ROWS BETWEEN {count} PRECEDING AND 1 PRECEDING"
@@ -154,7 +165,7 @@ class OrderedGroups:
         ``rows`` may be any superset of the rows to scan, so pass the one that is cheapest to read.
         ``at_most`` is a known bound on the size of a group, which may make the count needless.
         """
-        limit = _max_group_rows(rows)
+        limit = max_group_rows(rows)
         if at_most is not None and at_most <= limit:
             return cls(keys)
         crowded = summarize(rows, keys, _size="count(*)").where(f"_size > {limit}")
@@ -193,21 +204,30 @@ class OrderedGroups:
             return ordinary
 
         crowded = lookup(rows, self.crowded, self.crowded.columns, "left_semi")
-        pieces = _cut(crowded.distinct() if distinct else crowded, self.keys, order, self.crowded_rows)
-        for phase in phases:
-            pieces = _scan_pieces(pieces, order, phase)
-        return ordinary.unionByName(pieces.drop("_piece"))
+        crowded = crowded.distinct() if distinct else crowded
+        return ordinary.unionByName(scan_in_ranges(crowded, self.keys, order, self.crowded_rows, *phases))
+
+
+def scan_in_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int, *phases: Mapping[str, Step]
+) -> DataFrame:
+    """Add the steps of each phase in turn to about ``size`` rows, cutting all their groups into ranges."""
+    pieces = _cut(rows, keys, order, size)
+    for phase in phases:
+        pieces = _scan_pieces(pieces, order, phase)
+    return pieces.drop("_piece")
 
 
 def scan_table(rows: DataFrame, order: Sequence[str], at_most: int, **steps: Step) -> DataFrame:
     """Window functions over a whole table of ``at_most`` so many rows. A large one is scanned in ranges."""
     whole = rows.withColumn("_table", F.lit(0))
-    if at_most <= _max_group_rows(rows):
+    if at_most <= max_group_rows(rows):
         return OrderedGroups(("_table",)).scan(whole, order, **steps).drop("_table")
     return _scan_pieces(_cut(whole, ["_table"], order, at_most), order, steps).drop("_table", "_piece")
 
 
-def _max_group_rows(rows: DataFrame) -> int:
+def max_group_rows(rows: DataFrame) -> int:
+    """The most rows of a group that one task scans."""
     return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
 
 

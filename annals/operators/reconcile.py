@@ -31,7 +31,7 @@ from pyspark.sql.types import StructType
 
 from annals.functions import typed
 from annals.functions.dates import day_sql, instant_sql
-from annals.operators.groups import summarize
+from annals.operators.groups import first_rows, summarize
 from annals.operators.joins import lookup
 
 # The columns that every history has. Any others hold the record's content.
@@ -39,6 +39,7 @@ ENVELOPE = ("natural_key", "row_hash", "valid_from", "valid_to", "is_current", "
 _SPAN = ("valid_from", "valid_to", "synced_at")
 
 CHANGES = ("inserted", "updated", "touched", "soft_deleted")
+OPENS = "change IN ('inserted', 'updated')"
 
 # As a record's row_hash: the key is known to exist but its content is not, so its rows stay as they are.
 UNREAD = "(unread)"
@@ -64,6 +65,20 @@ class Scope:
     first_day: date | None = None
     last_day: date | None = None
 
+    def __bool__(self) -> bool:
+        return self.everything or bool(self.first_day and self.last_day and self.first_day <= self.last_day)
+
+    def __le__(self, other: Scope) -> bool:
+        if other.everything or not self:
+            return True
+        are_windows = bool(other) and not self.everything
+        return are_windows and other.first_day <= self.first_day and self.last_day <= other.last_day
+
+    def sql(self) -> str:
+        """SQL that tells whether a row's ``reg_date`` lies in the scope."""
+        window = f"coalesce(reg_date BETWEEN {day_sql(self.first_day)} AND {day_sql(self.last_day)}, false)"
+        return "true" if self.everything else window
+
 
 @dataclass(frozen=True)
 class Sighting:
@@ -73,6 +88,12 @@ class Sighting:
     scope: Scope = Scope()
 
 
+def last_covering(runs: Sequence[Sighting]) -> str:
+    """SQL for the clock value of the last of some runs that has a row in its scope; null if none has."""
+    cases = "".join(f"WHEN {run.scope.sql()} THEN {instant_sql(run.at)} " for run in reversed(runs))
+    return f"(CASE {cases}END)" if runs else "timestamp(NULL)"
+
+
 class _Timeline:
     """SQL over the run numbers of a pass and ``hashes``, the array of a trail's hashes."""
 
@@ -165,6 +186,36 @@ def reconcile(
     return _fates(stored, timeline, f"array({_stored_row(timeline)})").unionByName(_fates(trails, timeline, "winners"))
 
 
+def reachable(spans: DataFrame, records: DataFrame, runs: Sequence[Sighting]) -> DataFrame:
+    """The stored rows that runs can affect: those in a scope, and those of any date with a record's key."""
+    if any(run.scope.everything for run in runs):
+        return spans
+    in_scope = " OR ".join(run.scope.sql() for run in runs)
+    keys = records.select("natural_key").distinct()
+    return spans.where(in_scope).unionByName(spans.where(f"NOT ({in_scope})").join(keys, "natural_key", "left_semi"))
+
+
+def classify(
+    spans: DataFrame, records: DataFrame, runs: Sequence[Sighting], rows_per_key: int | None = None
+) -> DataFrame:
+    """``reconcile`` on keys, hashes and dates alone, so that no content is read or shuffled.
+
+    ``spans`` are stored current rows with ``natural_key``, ``row_hash``, ``valid_from``, ``reg_date`` and any small
+    columns to carry along. In the result, their ``valid_to`` and ``synced_at`` are null unless a run sets them. In
+    place of content a winner has its ``arrival``, by which ``opened_versions`` finds its record.
+    """
+    carried = "".join(f", CAST(NULL AS {kind}) AS {name}" for name, kind in spans.dtypes if name not in ENVELOPE)
+    pointers = records.withColumn("content", F.expr(f"struct(arrival{carried})"))
+    unended = spans.selectExpr("*", "timestamp(NULL) AS valid_to", "timestamp(NULL) AS synced_at")
+    return reconcile(unended, pointers, runs, rows_per_key).selectExpr("* EXCEPT (content)", "content.*")
+
+
+def opened_versions(opening: DataFrame, records: DataFrame) -> DataFrame:
+    """The history rows for those winners from ``classify`` that open a version, with the content of their records."""
+    whole = opening.join(records.drop("row_hash", "reg_date"), ["natural_key", "run_no", "arrival"])
+    return first_rows(whole, ["natural_key", "run_no"], "run_no").selectExpr(*ENVELOPE, "content.*")
+
+
 def _closing(timeline: _Timeline) -> str:
     return timeline.closing_run("stored.row_hash", "stored.reg_date", since="0")
 

@@ -3,34 +3,35 @@
 A stored history may be untidy: rows repeated, several current rows for one key, spans that overlap.
 These operators give one well-defined answer regardless. A key's versions are ordered by ``valid_from``,
 then ``payload``; rows that agree in both are copies.
+
+Payloads are most of a history's bytes, yet they decide the order only in a *true tie*: between rows of one key and
+``valid_from`` that differ. So operators that return no payload rank on a digest of it, and read it a second time
+only for the keys where that showed such a tie.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from annals.functions.dates import instant_sql
-from annals.functions.fields import Field, with_fields
-from annals.operators.groups import OrderedGroups, Step, first_rows, following, position, previous, summarize
+from annals.functions.fields import PLAIN_TEXTS, Field, with_fields
+from annals.operators.groups import OrderedGroups, Step, anywhere, first_rows, following, position, previous, summarize
+from annals.session import NO_SUCCESS_FILE, scoped_folder
 
 VERSION_ORDER = ("valid_from", "payload")
 NEWEST_FIRST = "valid_from DESC, payload DESC"
 
-# The same order for rows that come from ``with_tiebreak``.
-LEAN_ORDER = ("valid_from", "tiebreak")
-
-# The filter of tied rows has at most 2**22 words of 64 bits, however large the history is.
-_FILTER_WORD_BITS = 22
-
 
 def stack(tables: Mapping[str, DataFrame], label: str = "entity") -> DataFrame:
     """Put tables with the same columns below each other, with each one's name in a first column."""
     labelled = [rows.selectExpr(f"'{name}' AS {label}", "*") for name, rows in tables.items()]
+    # The first table's metadata stands for all, so one that may hold extreme records goes first.
+    labelled.sort(key=lambda rows: any(field.metadata == PLAIN_TEXTS for field in rows.schema))
     return reduce(DataFrame.unionByName, labelled)
 
 
@@ -39,36 +40,58 @@ def key_columns(history: DataFrame) -> list[str]:
     return [name for name in ("entity", "natural_key") if name in history.columns]
 
 
-def with_tiebreak(history: DataFrame) -> DataFrame:
-    """Add ``tiebreak``, which orders a key's versions as the payload does, but is null on nearly every row.
+def _lean(history: DataFrame, wanted: Mapping[str, Field], tiebreak: str = "xxhash64(payload)") -> DataFrame:
+    """Rows with the wanted fields and a ``tiebreak`` in place of their payload."""
+    return with_fields(history.selectExpr("*", f"{tiebreak} AS tiebreak"), "payload", **wanted).drop("payload")
+
+
+def _with_ties_settled(history: DataFrame, ranked: DataFrame, exactly: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Keep what was ``ranked`` by digest, except for the keys marked as ``_tied``, whose rows are ranked ``exactly``.
 
-    Only rows that share their key and ``valid_from`` need their payload for that. A pass over those columns marks
-    them in a Bloom filter of bounded size. So a job that returns no payload shuffles next to none, and a false
-    alarm merely carries one along.
+    The tied rows are stored apart, so Spark knows their size and broadcasts them if they are few.
     """
-    spot = f"xxhash64({', '.join(key_columns(history))}, valid_from)"
-    word, bit = f"shiftrightunsigned(_spot, {64 - _FILTER_WORD_BITS}) AS _word", "shiftleft(1L, int(_spot & 63))"
-    tied = summarize(history.selectExpr(f"{spot} AS _spot"), ["_spot"], rows="count(*)").where("rows > 1")
-    words = summarize(tied.selectExpr("_spot", word), ["_word"], _bits=f"bit_or({bit})")
-    marked = history.selectExpr("*", f"{spot} AS _spot", word).join(F.broadcast(words), "_word", "left")
-    return marked.selectExpr("* EXCEPT (_spot, _word, _bits)", f"if(_bits & {bit} != 0, payload, NULL) AS tiebreak")
+    spark, keys, observed = history.sparkSession, key_columns(history), Observation()
+    folder = scoped_folder(spark, "ranked")
+    counted = ranked.observe(observed, F.expr("count_if(_tied) AS tied"), F.expr("count_if(NOT _tied) AS untied"))
+    counted.write.options(**NO_SUCCESS_FILE).partitionBy("_tied").parquet(folder)
+    counts, reader = observed.get, spark.read.schema(ranked.drop("_tied").schema)
+    untied = reader.parquet(*[f"{folder}/_tied=false"] * bool(counts["untied"]))
+    if not counts["tied"]:
+        return untied
+    return untied.unionByName(exactly(history.join(reader.parquet(f"{folder}/_tied=true"), keys, "left_semi")))
+
+
+def _ends_of_lives(history: DataFrame, wanted: Mapping[str, Field], end: str, order: str) -> DataFrame:
+    """Each key's row with the ``min`` or ``max`` place. Partial aggregation leaves a task one row of even a hot key."""
+    keys, lean = key_columns(history), _lean(history, wanted)
+    others = [f"`{name}`" for name in lean.columns if name not in (*keys, "tiebreak")]
+    chosen = summarize(
+        lean,
+        keys,
+        _row=f"{end}(struct(valid_from AS _from, tiebreak AS _digest, {', '.join(others)}))",
+        _rival=f"{end}(struct(valid_from, ~tiebreak AS _digest))",
+    )
+    ranked = chosen.selectExpr(*keys, *(f"_row.{name}" for name in others), "_row._digest != ~_rival._digest AS _tied")
+
+    def exactly(tied: DataFrame) -> DataFrame:
+        return with_fields(first_rows(tied, keys, order), "payload", **wanted).drop("payload")
+
+    return _with_ties_settled(history, ranked, exactly)
 
 
-def _first_of_each_key(history: DataFrame, direction: str, wanted: Mapping[str, Field]) -> DataFrame:
-    lean = with_tiebreak(history)
-    read = with_fields(lean, "payload", **wanted) if wanted else lean
-    order = ", ".join(f"{name} {direction}" for name in LEAN_ORDER)
-    return first_rows(read, key_columns(history), order).drop("tiebreak")
+def current_rows(history: DataFrame) -> DataFrame:
+    """The newest current row of each key, whole."""
+    return first_rows(history.where("is_current"), key_columns(history), NEWEST_FIRST)
 
 
-def current_rows(history: DataFrame, **wanted: Field) -> DataFrame:
-    """The newest current row of each key, with a column for each wanted field."""
-    return _first_of_each_key(history.where("is_current"), "DESC", wanted)
+def current_fields(history: DataFrame, **wanted: Field) -> DataFrame:
+    """The ``current_rows`` with the wanted fields in place of the payload, which is then not shuffled."""
+    return _ends_of_lives(history.where("is_current"), wanted, "max", NEWEST_FIRST)
 
 
 def first_versions(history: DataFrame, **wanted: Field) -> DataFrame:
-    """The oldest row of each key, with a column for each wanted field."""
-    return _first_of_each_key(history, "ASC", wanted)
+    """The oldest row of each key, with the wanted fields in place of the payload."""
+    return _ends_of_lives(history, wanted, "min", ", ".join(VERSION_ORDER))
 
 
 def is_valid_at(instant: str) -> str:
@@ -86,27 +109,31 @@ def distinct_versions(history: DataFrame, **wanted: Field) -> DataFrame:
 
     Copies are told apart by a digest, so the payloads themselves are not shuffled.
     """
-    read = with_fields(history, "payload", **wanted) if wanted else history
+    read = with_fields(history, "payload", **wanted)
     columns = [*key_columns(history), "valid_from", "valid_to", *wanted]
     return read.selectExpr(*columns, "unhex(sha2(payload, 256)) AS digest").distinct().drop("digest")
 
 
-def _numbered(history: DataFrame, rows: DataFrame, order: Sequence[str], steps: Mapping[str, Step]) -> DataFrame:
-    groups = OrderedGroups.of(history, *key_columns(history))
+def _numbered(groups: OrderedGroups, rows: DataFrame, order: Sequence[str], **steps) -> DataFrame:
     scanned = groups.scan(rows, order, distinct=True, _position=position(), **steps)
     return scanned.selectExpr("* EXCEPT (_position)", "int(_position) AS version_no")
 
 
 def numbered_versions(history: DataFrame, **steps: Step) -> DataFrame:
     """Each version once, with its ``version_no`` within its key and a column for each further step."""
-    return _numbered(history, history, VERSION_ORDER, steps)
+    return _numbered(OrderedGroups.of(history, *key_columns(history)), history, VERSION_ORDER, **steps)
 
 
 def numbered_without_payloads(history: DataFrame, wanted: Mapping[str, Field], **steps: Step) -> DataFrame:
     """``numbered_versions`` with the wanted fields in place of the payload, which is then not shuffled."""
-    lean = with_tiebreak(history)
-    read = with_fields(lean, "payload", **wanted) if wanted else lean
-    return _numbered(history, read.drop("payload"), LEAN_ORDER, steps).drop("tiebreak")
+    groups, order = OrderedGroups.of(history, *key_columns(history)), ("valid_from", "tiebreak")
+    ties = {"_before": previous("valid_from"), "then": {"_tied": anywhere("valid_from <=> _before")}}
+    ranked = _numbered(groups, _lean(history, wanted), order, **steps, **ties).drop("tiebreak", "_before")
+
+    def exactly(tied: DataFrame) -> DataFrame:
+        return _numbered(groups, _lean(tied, wanted, "payload"), order, **steps).drop("tiebreak")
+
+    return _with_ties_settled(history, ranked, exactly)
 
 
 def change_events(history: DataFrame) -> DataFrame:

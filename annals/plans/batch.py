@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from annals.entities import Entity
 from annals.functions.columns import bigint_array
 from annals.operators.groups import OrderedGroups, position
-from annals.operators.reconcile import UNREAD
-from annals.runs import Run
+from annals.operators.reconcile import UNREAD, Sighting
+from annals.runs import Counters, Run
 from annals.session import reading_pages
 from annals.sinks.files import scratch_folder
 from annals.sources.base import REJECTED
+from annals.sources.details import Details
 from annals.sources.pages import Pages
 from annals.sources.tables import Landing
 
@@ -81,6 +82,24 @@ class Batch(ExitStack):
     def sound_runs(self) -> list[Run]:
         return [run for run in self.runs if self.error(run) is None]
 
+    def sightings(self, only_vouching: bool = False) -> list[Sighting]:
+        """The looks of the sound runs at the source.
+
+        A run is *vouching* if it saw every row that stays current in its scope, as all do that protect no key.
+        """
+        protects = isinstance(self.entity.source, Details) and self.entity.source.protect_rejects
+        sightings = {run: self.entity.sighting(run) for run in self.sound_runs}
+        if not only_vouching:
+            return list(sightings.values())
+        return [each for run, each in sightings.items() if each.scope and not (protects and self.tally(run).skipped)]
+
+    def counters(self, change_counts: Sequence[Sequence[int]]) -> dict[Run, Counters]:
+        """The counters of the sound runs, given the ``change_counts`` of their reconciliation."""
+        return {
+            run: Counters(self.tally(run).fetched, *counts, self.tally(run).skipped)
+            for run, counts in zip(self.sound_runs, change_counts, strict=True)
+        }
+
     def _of_sound_runs(self) -> DataFrame:
         run_no = f"int(array_position({bigint_array(map(self.runs.index, self.sound_runs))}, place)) - 1"
         return self._staged[0].selectExpr("* EXCEPT (place)", f"{run_no} AS run_no").where("run_no >= 0")

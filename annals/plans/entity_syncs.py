@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from annals import entities
 from annals.entities import Entity
-from annals.functions.fields import text, with_fields
+from annals.functions.fields import identifier, money, text, with_fields
 from annals.functions.redaction import Redaction
 from annals.operators.reconcile import ENVELOPE
 from annals.operators.versions import stack
@@ -114,10 +114,17 @@ def sync_state_aid_pages(spark: SparkSession, data_dir: str, target_dir: str | N
 def sync_minimis_typed(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Version small-aid awards, which land as typed columns.
 
-    The table keeps all source columns; the result shows who received how much.
+    The table keeps all source columns, or whole records if it has any; the result shows who received how much.
     """
+    shown = {
+        "id_persona": identifier("idPersona"),
+        "beneficiario": text("beneficiario"),
+        "ayuda_equivalente": money("ayudaEquivalente"),
+    }
     history = _history(spark, data_dir, target_dir, entities.SMALL_AID)
-    return history.select(*ENVELOPE, "id_persona", "beneficiario", "ayuda_equivalente")
+    if "payload" in history.columns:
+        history = with_fields(history, "payload", **shown)
+    return history.select(*ENVELOPE, *shown)
 
 
 def sync_party_grants(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:

@@ -13,7 +13,8 @@ from annals.functions import typed
 from annals.functions.fingerprints import RecordRules, fingerprint
 from annals.operators.groups import summarize
 from annals.plans.batch import Batch
-from annals.plans.sync import apply_batch, log_if_overtaken, split_finished, under_stored_policy
+from annals.plans.policies import fitted
+from annals.plans.sync import apply_batch, log_if_overtaken, split_finished
 from annals.runs import FULL, Outcome, Run
 from annals.sinks.target import Target
 from annals.sources.base import Landed, staged, with_faults
@@ -59,7 +60,7 @@ def sync_frame(
     """
     source = _Frame(run.extract_id, newest_by)
     first_year = None if run.run_type == FULL else MINYEAR
-    entity = under_stored_policy(target, Entity(run.entity, source, rules, first_year))
+    entity = fitted(target, Entity(run.entity, source, rules, first_year))
     finished, pending = split_finished(target, entity, [run])
     if not pending:
         return log_if_overtaken(target, finished[0])

@@ -1,4 +1,4 @@
-"""Jobs that repair or migrate a stored history, or deliver it to a database."""
+"""Jobs that repair or migrate a stored history."""
 
 from __future__ import annotations
 
@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annals.entities import CALLS, GRANTS
+from annals.entities import CALLS, GRANTS, SMALL_AID
 from annals.functions.fingerprints import RecordRules, fingerprint
 from annals.operators.groups import OrderedGroups, position, previous, running_sum, summarize
 from annals.operators.versions import VERSION_ORDER
-from annals.session import materialize
+from annals.plans.policies import migrate_to_records
+from annals.session import materialize, tidying_up
 from annals.sinks.target import Target
 from annals.sources.tables import read_table
 
@@ -67,6 +68,7 @@ def repair_duplicate_current(spark: SparkSession, data_dir: str, target_dir: str
     return table.read()
 
 
+@tidying_up
 def rehash_and_compact_history(
     spark: SparkSession, data_dir: str, target_dir: str | None = None, ignored_fields: Sequence[str] = ("abierto",)
 ) -> DataFrame:
@@ -79,3 +81,13 @@ def rehash_and_compact_history(
     policy = CALLS.with_rules(ignored_fields=tuple(ignored_fields)).rules.policy()
     Target.open(spark, target_dir).history(CALLS.name).replace(migrated.select(*history.columns), policy=policy)
     return migrated
+
+
+def migrate_small_aid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the small-aid history of the target at ``data_dir`` into whole records, and return it.
+
+    The first sync from the source would do so too. This job lets the rewrite be done at a time of one's choosing.
+    """
+    target = Target.existing(spark, data_dir)
+    migrate_to_records(target, SMALL_AID)
+    return target.history(SMALL_AID.name).read()

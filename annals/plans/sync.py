@@ -18,21 +18,23 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from contextvars import copy_context
+from dataclasses import asdict
 from datetime import UTC, datetime
 from itertools import batched
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Observation, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 from annals.entities import Entity
 from annals.functions.dates import from_micros, to_micros
-from annals.operators.reconcile import MAX_RUNS_PER_PASS, change_counts, conform, empty_history, reconcile, versions
+from annals.operators.reconcile import MAX_RUNS_PER_PASS, empty_history
 from annals.plans.batch import Batch
+from annals.plans.merge import Merge, merge
+from annals.plans.policies import fitted
 from annals.runs import Counters, Outcome, Run
-from annals.sinks.history import HistoryTable
-from annals.sinks.table import Commit, Draft
+from annals.session import working_scope
+from annals.sinks.table import Draft
 from annals.sinks.target import Target
 from annals.sources.tables import Landing
 
@@ -42,63 +44,6 @@ PARALLEL_ENTITIES = 12
 OVERTAKEN = "a later run has already been applied"
 
 
-class PolicyConflict(ValueError):
-    """A history was keyed, hashed or redacted by other rules than those of the sync."""
-
-
-@dataclass(frozen=True)
-class Merge:
-    """A batch that is reconciled and written, and only waits to be published."""
-
-    base: Commit
-    draft: Draft
-    replacing: set[str]
-    rows_per_key: int
-    counters: dict[Run, Counters]
-
-
-def under_stored_policy(target: Target, entity: Entity) -> Entity:
-    """An entity that names no fields to ignore, made to ignore those that its stored history does."""
-    policy = target.history(entity.name).head().note.get("policy")
-    if not policy or entity.rules.ignored_fields:
-        return entity
-    return entity.with_rules(ignored_fields=tuple(policy["ignored_fields"]))
-
-
-def merge(history: HistoryTable, batch: Batch) -> Merge | None:
-    """Reconcile the sound runs of a batch, if it has any, with the rows of the history that they can affect.
-
-    Raises:
-        PolicyConflict: The batch's fingerprints cannot be compared with the stored ones.
-    """
-    if not batch.sound_runs:
-        return None
-    base, policy = history.head(), batch.entity.rules.policy()
-    if base.note.get("policy", policy) != policy:
-        raise PolicyConflict(f"{batch.entity.name} is stored under {base.note['policy']}, not {policy}")
-    records = conform(batch.records(), StructType.fromJson(base.schema)) if base.schema else batch.records()
-    sightings = [batch.entity.sighting(run) for run in batch.sound_runs]
-    reach = history.reach(base, records, [sighting.scope for sighting in sightings])
-    current = untouched = None
-    if reach.parts:
-        stored = history.read(base, reach.parts)
-        current, untouched = stored.where(reach.condition), stored.where(f"NOT {reach.condition}")
-    rows_per_key = history.rows_per_key(base)
-    reconciled = reconcile(current, records, sightings, rows_per_key)
-
-    # The tasks that write gather the counters. That saves a pass, and unlike earlier tasks they never count twice.
-    observed = Observation()
-    changed = versions(history.by_part(reconciled).observe(observed, change_counts(len(sightings))))
-    rows = changed if untouched is None else changed.unionByName(untouched, allowMissingColumns=True)
-    draft = history.write(rows, arranged=True)
-    changes = observed.get["change_counts"]
-    counters = {
-        run: Counters(batch.tally(run).fetched, *counts, batch.tally(run).skipped)
-        for run, counts in zip(batch.sound_runs, changes, strict=True)
-    }
-    return Merge(base, draft, reach.parts, rows_per_key, counters)
-
-
 @contextmanager
 def logged(target: Target, runs: Sequence[Run], fresh_ids: bool = False) -> Iterator[list[Run]]:
     """Log the start of an attempt at each run, and its failure if the block raises."""
@@ -140,13 +85,13 @@ def commit(target: Target, batch: Batch, merged: Merge, attempts: Sequence[Run])
         target.errors.reserve(run.run_id, batch.tally(run).skipped) if run.attempt_id else run.run_id
         for run in attempts
     ]
-    rejects = batch.rejects([run.run_id for run in attempts], first_ids)
-    receipt = {
-        "runs": [(r.extract_id, r.run_type, to_micros(r.run_ts), r.attempt_id, merged.counters[r]) for r in attempts],
-        "rejects": None if rejects is None else asdict(target.errors.write(rejects)),
-    }
-    note = {"receipt": receipt, "policy": batch.entity.rules.policy()}
-    target.history(batch.entity.name).publish(merged.draft, merged.base, merged.replacing, merged.rows_per_key, **note)
+    with working_scope(target.spark):
+        rejects = batch.rejects([run.run_id for run in attempts], first_ids)
+        written = None if rejects is None else asdict(target.errors.write(rejects))
+    runs = [(r.extract_id, r.run_type, to_micros(r.run_ts), r.attempt_id, merged.counters[r]) for r in attempts]
+    note = {"receipt": {"runs": runs, "rejects": written}, "policy": batch.entity.rules.policy()}
+    history = target.history(batch.entity.name)
+    history.publish(merged.draft, merged.base, merged.replacing, merged.rows_per_key, merged.vouching, **note)
 
 
 def settle(target: Target, entity: Entity) -> datetime | None:
@@ -195,7 +140,7 @@ def sync(
     had been applied in turn. With ``one_by_one`` each gets its own commit, so that a stop loses only
     the run in flight; that suits the long slices of a backfill.
     """
-    entity = under_stored_policy(target, entity)
+    entity = fitted(target, landing.delivered(entity))
     finished, pending = split_finished(target, entity, runs)
     outcomes = [log_if_overtaken(target, outcome) for outcome in finished]
     # Even without a pending run there is one, empty, group: applying it creates the table.
@@ -222,7 +167,7 @@ def under_way[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[
     """Submit independent Spark jobs from several threads. Those not yet begun when the block ends never begin."""
     with ThreadPoolExecutor(PARALLEL_ENTITIES) as pool:
         try:
-            yield [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+            yield [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         finally:
             pool.shutdown(cancel_futures=True)
 

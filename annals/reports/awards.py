@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from annals.entities import CALLS, GRANTS, PARTY_GRANTS, SMALL_AID, STATE_AID, Entity
 from annals.operators.groups import first_rows
 from annals.operators.joins import lookup
-from annals.operators.versions import NEWEST_FIRST, stack
+from annals.operators.versions import stack
 from annals.plans import entity_syncs
 from annals.plans.sync import side_by_side
-from annals.reports.views import call_fields, grant_fields
-from annals.sinks.table import Table
-from annals.sinks.target import Target
+from annals.reports.views import calls_by_code, grant_fields
+from annals.schemas import SCHEMAS
+from annals.session import small_frame, working_scope
+from annals.sinks.table import MissingTable, Table
+from annals.sinks.target import Target, is_target
 
 REGISTERS = (GRANTS, STATE_AID, SMALL_AID, PARTY_GRANTS)
 
@@ -46,24 +48,37 @@ def _register(target: Target, entity: Entity) -> DataFrame:
 
 
 def current_awards(target: Target) -> DataFrame:
-    """The current awards of a target's ``REGISTERS``, each with the purpose and level of government of its call."""
-    details = target.history(CALLS.name).latest(**call_fields("call_code", "purpose", "agency_level"))
-    calls = first_rows(details.where("call_code IS NOT NULL"), ["call_code"], NEWEST_FIRST).selectExpr(
+    """The current awards of a target's ``REGISTERS``, each with the purpose and level of government of its call.
+
+    A register that has never been synced has no awards, and without any synced calls no award has a call.
+    """
+    synced = target.table_names()
+    registers = {entity.name: _register(target, entity) for entity in REGISTERS if entity.name in synced}
+    if not registers:
+        raise MissingTable(f"{target.location} holds none of the registers")
+    no_calls = small_frame(target.spark, [], SCHEMAS["call_history"])
+    details = target.history(CALLS.name).current() if CALLS.name in synced else no_calls
+    calls = calls_by_code(details, "purpose", "agency_level").selectExpr(
         "call_code", "true AS has_call", "purpose AS call_purpose", "agency_level"
     )
-    awards = stack({entity.name: _register(target, entity) for entity in REGISTERS}, "register")
-    return lookup(awards, calls, ["call_code"]).fillna({"has_call": False})
+    return lookup(stack(registers, "register"), calls, ["call_code"]).fillna({"has_call": False})
 
 
 def publish_awards(target: Target) -> DataFrame:
     """Replace the target's table ``reports/awards`` in one step, and return it. It is split by register."""
     table = Table(target.spark, f"{target.location}/reports/awards", part="register")
-    table.replace(current_awards(target))
+    with working_scope(target.spark):
+        table.replace(current_awards(target))
     return table.read()
 
 
 def publish_award_table(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Bring the four registers and the calls up to date, and publish the table of current awards for analysts."""
-    target = Target.open(spark, target_dir)
+    """Publish the table of current awards for analysts, from the histories that a target holds, however it got them.
+
+    The target is ``target_dir``, or else ``data_dir`` if that is one. Failing both, a new one is synced first.
+    """
+    if target_dir or is_target(spark, data_dir):
+        return publish_awards(Target.existing(spark, target_dir or data_dir))
+    target = Target.open(spark)
     side_by_side(spark, lambda job: job(spark, data_dir, target.location), _SYNCS)
     return publish_awards(target)

@@ -8,12 +8,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from annals.functions.dates import from_micros, instant_sql, to_micros, utc
-from annals.operators.groups import first_rows, summarize
-from annals.operators.versions import NEWEST_FIRST, distinct_versions, is_valid_at
-from annals.reports.views import call_fields, current_grants, grant_fields, total
-from annals.session import cached, work_folder
+from annals.operators.groups import summarize
+from annals.operators.versions import distinct_versions, is_valid_at
+from annals.reports.views import calls_by_code, current_grants, grant_fields, total
+from annals.session import work_folder
 from annals.sinks.keyed import KeyedTable
-from annals.sources.tables import read_current, read_table
+from annals.sources.tables import read_table
+
+_SUMS = {"grant_count": "sum(grant_count)", "total_amount": total("total_amount")}
+_IS_NIL = "grant_count = 0 AND total_amount = 0"
 
 
 class CallTotals(KeyedTable):
@@ -24,16 +27,12 @@ class CallTotals(KeyedTable):
 
     def add(self, grants: DataFrame, step: int) -> None:
         """Count grants in or out, by their ``sign`` of 1 or -1. A call that is left without any goes."""
-        totals = {"grant_count": "sum(grant_count)", "total_amount": total("total_amount")}
         signed = grants.selectExpr("call_code", "bigint(sign) AS grant_count", "sign * amount AS total_amount")
-        changes = summarize(signed, ["call_code"], **totals)
-        if self.step() is None:
-            self.upsert(changes, step, delete_if="grant_count = 0")
-            return
-        with cached(changes):
-            before = self.read(matching=changes.select("call_code"))
-            after = summarize(before.unionByName(changes), ["call_code"], **totals)
-            self.upsert(after, step, delete_if="grant_count = 0")
+        self.upsert(summarize(signed, ["call_code"], **_SUMS), step, delete_if=_IS_NIL)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        """An upsert holds differences, so those of a call add up and do not replace each other."""
+        return summarize(rows, ["call_code"], **_SUMS, _step="max(_step)").selectExpr("*", f"{_IS_NIL} AS _deleted")
 
     def refresh(self, history: DataFrame, instant: datetime) -> None:
         """Bring the totals to an instant, reading only the versions opened or closed since the last one.
@@ -73,8 +72,7 @@ def call_budget_use(spark: SparkSession, data_dir: str) -> DataFrame:
     granted = summarize(
         grants, ["call_code"], grants="count(*)", persons="count(DISTINCT person_id)", amount=total("amount")
     )
-    calls = read_current(spark, data_dir, "call_history", **call_fields("call_code", "budget"))
-    budgets = first_rows(calls.where("call_code IS NOT NULL"), ["call_code"], NEWEST_FIRST)
+    budgets = calls_by_code(read_table(spark, data_dir, "call_history"), "budget")
     return budgets.join(granted, "call_code", "full").selectExpr(
         "call_code",
         "natural_key IS NOT NULL AS has_call",

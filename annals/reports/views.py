@@ -7,8 +7,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from annals.functions.dates import REQUEST_DAYS, WINDOW_DAYS, day_sql, lookback, within_days
-from annals.functions.fields import Field, day, flag, identifier, money, text, texts_of
-from annals.operators.groups import summarize
+from annals.functions.fields import Field, day, flag, identifier, money, text, texts_of, with_fields
+from annals.operators.groups import first_rows, summarize
+from annals.operators.versions import NEWEST_FIRST, current_rows
 from annals.runs import BACKFILL
 from annals.sources.tables import read_current, read_table
 
@@ -59,6 +60,12 @@ def current_grants(spark: SparkSession, data_dir: str, *names: str) -> DataFrame
     return grants.select("natural_key", *names)
 
 
+def calls_by_code(history: DataFrame, *names: str) -> DataFrame:
+    """The newest current call for each readable ``call_code``, with the named ``CALL_FIELDS``."""
+    calls = with_fields(current_rows(history), "payload", **call_fields("call_code", *names))
+    return first_rows(calls.where("call_code IS NOT NULL"), ["call_code"], NEWEST_FIRST)
+
+
 def current_grants_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of each grant as typed columns. A field that has drifted reads as null."""
     grants = read_current(spark, data_dir, "grant_history", **GRANT_FIELDS)

@@ -53,6 +53,15 @@ class Counters(NamedTuple):
     soft_deleted: int = 0
     skipped: int = 0
 
+    def logged(self) -> dict[str, int]:
+        """The counters under the names of the run log. ``rows_inserted`` counts all versions that were opened."""
+        return {
+            "rows_fetched": self.fetched,
+            "rows_inserted": self.inserted + self.updated,
+            "rows_soft_deleted": self.soft_deleted,
+            "rows_skipped": self.skipped,
+        }
+
 
 @dataclass(frozen=True)
 class Outcome:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 import pyarrow as pa
 from pyspark import StorageLevel
@@ -15,6 +17,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_IS_PREPARED = "spark.annals.prepared"
+
+# The library knows by itself when a write has ended, and needs no file that says so.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 # Applied to any session that has no value of its own.
 DEFAULT_SETTINGS = {
@@ -41,9 +47,10 @@ DEFAULT_SETTINGS = {
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Give a session the library's default settings, leaving the caller's own choices alone."""
-    for name, value in DEFAULT_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    if spark.conf.get(_IS_PREPARED, None) is None:
+        for name, value in (DEFAULT_SETTINGS | {_IS_PREPARED: "true"}).items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
     return spark
 
 
@@ -114,13 +121,64 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+# The working folders that have been made in the innermost open ``working_scope``.
+_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+
+
+def scoped_folder(spark: SparkSession, label: str) -> str:
+    """Name a new ``work_folder`` that is removed with the open ``working_scope``, if there is one."""
+    folder = work_folder(spark, label)
+    if (made := _scoped_folders.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def working_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the working tables that are made during a ``with`` block when it ends, however it ends.
+
+    The block gets a function through which it can pass a result that is to outlive it. The tables that this
+    result reads are spared, and go to the enclosing scope. Targets and other outputs are never removed.
+    """
+    made, enclosing = [], _scoped_folders.get()
+
+    def spare(result: DataFrame) -> DataFrame:
+        segments = {segment for file in (result.inputFiles() if made else ()) for segment in file.split("/")}
+        needed = [folder for folder in made if folder.rpartition("/")[2] in segments]
+        made[:] = [folder for folder in made if folder not in needed]
+        if enclosing is not None:
+            enclosing.extend(needed)
+        return result
+
+    entered = _scoped_folders.set(made)
+    try:
+        yield spare
+    finally:
+        _scoped_folders.reset(entered)
+        for folder in made:
+            path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def tidying_up[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a job or an operator leave only those working tables that its result reads."""
+
+    @wraps(job)
+    def scoped(*arguments: P.args, **named: P.kwargs) -> DataFrame:
+        given = next(value for value in (*arguments, *named.values()) if isinstance(value, SparkSession | DataFrame))
+        with working_scope(given if isinstance(given, SparkSession) else given.sparkSession) as spare:
+            return spare(job(*arguments, **named))
+
+    return scoped
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write rows to the shared folder and read them back.
+    """Write rows to a working table in the shared folder and read them back.
 
     The result has no lineage and a known size, and it outlives the executors that computed it.
     """
-    folder = work_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
+    folder = scoped_folder(rows.sparkSession, label)
+    rows.write.options(**NO_SUCCESS_FILE).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,23 +1,38 @@
-"""How a versioned history is laid out on disk."""
+"""How a versioned history is laid out on disk.
+
+Most of what a sync learns is that a row is still there. Those last-seen times are kept apart from the payloads, so
+advancing them rewrites none. A current row's ``synced_at`` is the latest of three:
+
+- the time that was stored with it;
+- that of the last run which was complete for its registration day, and would have closed it had it been absent;
+- that of a *touch*, a row of key, hash and time, which is written only where no such run vouches for the row.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from annals.functions.dates import day_sql
-from annals.functions.fields import Field, with_fields
+from annals.functions.dates import from_micros, to_micros
+from annals.functions.fields import PLAIN_TEXTS, Field, is_extreme, with_fields
 from annals.operators.groups import summarize
-from annals.operators.reconcile import Scope
-from annals.operators.versions import current_rows
+from annals.operators.reconcile import Scope, Sighting, last_covering
+from annals.operators.versions import current_fields
 from annals.sinks.table import Commit, Draft, Table
 
 _CURRENT = "current-"
 _CLOSED = "closed"
 _UNDATED = "undated"
 
+# Before a part's name, for the touches of its rows. After it, for the records that the JVM cannot parse.
+_TOUCHES = "touches-"
+_EXTREME = "-extreme"
+
 # How many leading characters of a year-month-day text name its period. With `auto`, the rows that a lookback
 # window can still reach lie by month. Older ones are reached by backfills, a year at a time, and lie by year.
 PERIODS = {
@@ -26,23 +41,16 @@ PERIODS = {
     "year": "4",
 }
 
-# Every sync adds a folder of closed rows. So many of them are worth a ``tidy``.
+# Every sync adds a folder to some parts, and may add a vouching run. So many of either are worth a ``tidy``.
 _UNTIDY_FOLDERS = 64
-
-
-@dataclass(frozen=True)
-class Reach:
-    """The current rows that a batch may touch or close: those in some ``parts`` that meet a SQL ``condition``."""
-
-    parts: set[str]
-    condition: str = "true"
+_UNTIDY_RUNS = 128
 
 
 class HistoryTable(Table):
     """A history whose closed rows lie apart, and whose current rows are split by registration period.
 
     Closed rows never change, so a sync only appends to them. Of the current rows it rewrites just the
-    periods that it can affect, which for a weekly window is a month or two of a large table. The period
+    periods in which it closes some, which for a weekly window is a month or two of a large table. The period
     applies to new writes and may be changed at any time.
     """
 
@@ -50,11 +58,27 @@ class HistoryTable(Table):
         name = f"coalesce(left(string(reg_date), {PERIODS[period]}), '{_UNDATED}')"
         super().__init__(spark, location, part=f"if(is_current, '{_CURRENT}' || {name}, '{_CLOSED}')")
 
-    def publish(
-        self, draft: Draft, base: Commit, replacing: Collection[str] = (), rows_per_key: int | None = None, **note
-    ) -> None:
-        """As for any table. With ``rows_per_key`` the writer vouches that no key has more current rows."""
-        super().publish(draft, base, replacing, rows_per_key=rows_per_key, **note)
+    def read(self, commit: Commit | None = None, parts: Collection[str] | None = None) -> DataFrame:
+        """As for any table. Unless the rows hold an extreme record, their fields can be read without Python."""
+        commit = commit or self.head()
+        wanted = {part for part in _row_parts(commit) if parts is None or part in parts}
+        touched = {part for part in wanted if _TOUCHES + part in commit.parts}
+        if commit.schema:
+            mark = {} if any(part.endswith(_EXTREME) for part in wanted) else PLAIN_TEXTS
+            fields = [f | {"metadata": mark} if f["name"] == "payload" else f for f in commit.schema["fields"]]
+            commit = replace(commit, schema=commit.schema | {"fields": fields})
+
+        rows = super().read(commit, wanted - touched)
+        if touched:
+            version = ["natural_key", "row_hash"]
+            latest = summarize(super().read(commit, _touches_of(touched)), version, _touched_at="max(synced_at)")
+            seen = super().read(commit, touched).join(latest, version, "left")
+            advanced = seen.withColumn("synced_at", F.expr("greatest(synced_at, _touched_at)"))
+            rows = rows.unionByName(advanced.drop("_touched_at"))
+        if vouching := _vouching_runs(commit):
+            last_seen = f"greatest(synced_at, if(is_current, {last_covering(vouching)}, NULL))"
+            rows = rows.withColumn("synced_at", F.expr(last_seen))
+        return rows
 
     def current(self) -> DataFrame:
         """The current rows, without opening any file of closed ones."""
@@ -62,53 +86,93 @@ class HistoryTable(Table):
         return self.read(head, current_parts(head))
 
     def latest(self, **wanted: Field) -> DataFrame:
-        """The newest current row of each key, with the wanted fields. If keys are unique, nothing is shuffled."""
+        """The ``current_fields`` of the history. If keys are unique, nothing is shuffled."""
         head = self.head()
         rows = self.read(head, current_parts(head))
         if not has_unique_keys(head):
-            return current_rows(rows, **wanted)
-        return with_fields(rows, "payload", **wanted) if wanted else rows
+            return current_fields(rows, **wanted)
+        return with_fields(rows, "payload", **wanted).drop("payload")
+
+    def spans(self, commit: Commit) -> DataFrame:
+        """The current rows without content, each with its ``part`` and the last-seen time that it was ``stored_at``."""
+        part = "regexp_extract(_metadata.file_path, '_part=([^/]+)/[^/]+$') AS part"
+        stored = super().read(commit, current_parts(commit))
+        return stored.selectExpr("natural_key", "row_hash", "valid_from", "reg_date", "synced_at AS stored_at", part)
+
+    def placed(self, rows: DataFrame) -> DataFrame:
+        mark = f"if({is_extreme('payload')}, '{_EXTREME}', '')" if ("payload", "string") in rows.dtypes else "''"
+        return rows.selectExpr("*", f"{self._part} || {mark} AS _part")
+
+    def placed_touches(self, spans: DataFrame) -> DataFrame:
+        """Touches for some ``spans`` with a new ``synced_at``, to be written along with ``placed`` rows."""
+        return spans.selectExpr("natural_key", "row_hash", "synced_at", f"'{_TOUCHES}' || part AS _part")
+
+    def publish(
+        self,
+        draft: Draft,
+        base: Commit,
+        replacing: Collection[str] = (),
+        rows_per_key: int | None = None,
+        vouching: Sequence[Sighting] | None = None,
+        **note,
+    ) -> None:
+        """As for any table. A part that is replaced takes its touches with it.
+
+        Args:
+            rows_per_key: The writer's word that no key has more current rows.
+            vouching: New runs, oldest first, that saw every row which is now current in their scope. ``None`` says
+                that the draft holds all last-seen times itself, so that the earlier runs are forgotten too.
+        """
+        runs = [] if vouching is None else [*_vouching_runs(base), *vouching]
+        needed = [run for n, run in enumerate(runs) if not any(run.scope <= later.scope for later in runs[n + 1 :])]
+        note |= {"rows_per_key": rows_per_key, "vouching": list(map(_noted, needed))}
+        super().publish(draft, base, {*replacing, *_touches_of(replacing)}, **note)
+
+    def append(self, rows: DataFrame, **note) -> None:
+        """Add rows from elsewhere. No run has vouched for these, so a history that relies on some is rewritten."""
+        if _vouching_runs(self.head()):
+            self.replace(self.read().unionByName(rows), **note)
+        else:
+            super().append(rows, **note)
 
     def rows_per_key(self, commit: Commit) -> int:
         """A bound on the current rows of a key. It is 1 if nothing but syncs wrote the history."""
         return 1 if has_unique_keys(commit) else commit.note.get("rows_per_key") or self._count_rows_per_key(commit)
 
     def _count_rows_per_key(self, commit: Commit) -> int:
-        keys = summarize(self.read(commit, current_parts(commit)), ["natural_key"], rows="count(*)")
+        keys = summarize(self.spans(commit), ["natural_key"], rows="count(*)")
         return keys.selectExpr("coalesce(max(rows), 1)").first()[0]
 
     def is_untidy(self) -> bool:
-        return len(self.head().parts.get(_CLOSED, ())) >= _UNTIDY_FOLDERS
+        head = self.head()
+        most_folders = max(map(len, head.parts.values()), default=0)
+        return most_folders >= _UNTIDY_FOLDERS or len(_vouching_runs(head)) >= _UNTIDY_RUNS
 
     def tidy(self) -> None:
         """Occasional upkeep, which changes no row.
 
-        Rewrites the closed rows, to which every sync adds a few small files, as files of a useful size. If
+        Rewrites the parts to which syncs have added small files or touches, as files of a useful size. If
         an imported history no longer has a key with several current rows, later syncs get the cheaper merge.
         """
         base = self.head()
         rows_per_key = 1 if has_unique_keys(base) else self._count_rows_per_key(base)
-        self.publish(self.write(self.read(base, {_CLOSED})), base, {_CLOSED}, rows_per_key)
-
-    def reach(self, commit: Commit, keys: DataFrame, scopes: Sequence[Scope]) -> Reach:
-        """The rows that a batch may affect: those of the days that its scopes cover or that hold one of its keys.
-
-        The second kind has to be looked up, on keys and dates alone, because a stored row may carry another date
-        than its new record. What comes back is no longer than the calendar.
-        """
-        parts = current_parts(commit)
-        if not parts or any(scope.everything for scope in scopes) or parts == {_CURRENT + _UNDATED}:
-            return Reach(parts)
-        windows = [scope for scope in scopes if scope.first_day and scope.last_day]
-        covered = [f"reg_date BETWEEN {day_sql(w.first_day)} AND {day_sql(w.last_day)}" for w in windows]
-        stored = self.read(commit, parts).selectExpr("natural_key", "reg_date", "_metadata.file_path AS file")
-        others = stored.where(f"NOT {_any_of(covered)}").join(keys.select("natural_key"), "natural_key", "left_semi")
-        holding = others.selectExpr("regexp_extract(file, '_part=([^/]+)/[^/]+$')", "reg_date").distinct().collect()
-
-        days = {day for _, day in holding}
-        covered += [f"reg_date IN ({', '.join(map(day_sql, days | {None}))})", f"reg_date IS NULL AND {None in days}"]
-        reached = {part for part in parts if any(_overlaps(window, part) for window in windows)}
-        return Reach(reached | {part for part, _ in holding}, _any_of(covered))
+        due = {part for part in _row_parts(base) if len(base.parts[part]) > 1 or _TOUCHES + part in base.parts}
+        vouching = None if len(_vouching_runs(base)) >= _UNTIDY_RUNS else ()
+        if vouching is None:
+            due |= current_parts(base)
+        self.publish(self.write(self.read(base, due)), base, due, rows_per_key, vouching)
+
+    def _shown_alike(self, old: Commit, new: Commit) -> dict[str, set[str]]:
+        """The same files show other last-seen times where touches or vouching runs differ."""
+        scopes = [run.scope for run in set(_vouching_runs(old)) ^ set(_vouching_runs(new))]
+        seen_again = {
+            part
+            for part in current_parts(old)
+            if old.parts.get(_TOUCHES + part) != new.parts.get(_TOUCHES + part)
+            or any(_overlaps(scope, part) for scope in scopes)
+        }
+        alike = super()._shown_alike(old, new)
+        return {part: alike[part] for part in _row_parts(old) - seen_again}
 
 
 def current_parts(commit: Commit) -> set[str]:
@@ -121,10 +185,29 @@ def has_unique_keys(commit: Commit) -> bool:
     return not commit.parts or commit.note.get("rows_per_key") == 1
 
 
-def _any_of(conditions: Sequence[str]) -> str:
-    return f"coalesce({' OR '.join(['false', *conditions])}, false)"
+def is_typed(commit: Commit) -> bool:
+    """Whether a history keeps its content in columns of its own and not as JSON payloads."""
+    return bool(commit.schema) and "payload" not in StructType.fromJson(commit.schema).names
+
+
+def _row_parts(commit: Commit) -> set[str]:
+    return {part for part in commit.parts if not part.startswith(_TOUCHES)}
+
+
+def _touches_of(parts: Collection[str]) -> set[str]:
+    return {_TOUCHES + part for part in parts}
+
+
+def _noted(run: Sighting) -> list:
+    days = () if run.scope.everything else (run.scope.first_day, run.scope.last_day)
+    return [to_micros(run.at), *map(date.isoformat, days)]
+
+
+def _vouching_runs(commit: Commit) -> list[Sighting]:
+    noted = commit.note.get("vouching", ())
+    return [Sighting(from_micros(at), Scope(not days, *map(date.fromisoformat, days))) for at, *days in noted]
 
 
-def _overlaps(window: Scope, part: str) -> bool:
-    period = part.removeprefix(_CURRENT)
-    return window.first_day.isoformat()[: len(period)] <= period <= window.last_day.isoformat()[: len(period)]
+def _overlaps(scope: Scope, part: str) -> bool:
+    period = part.removeprefix(_CURRENT).removesuffix(_EXTREME)
+    return scope.everything or str(scope.first_day)[: len(period)] <= period <= str(scope.last_day)[: len(period)]

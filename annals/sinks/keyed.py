@@ -3,31 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from annals.operators.groups import first_rows
-from annals.operators.joins import matching_rows
 from annals.sinks.table import Commit, Table
 
-# This many upserts of one size are merged into one of the next size.
-_UPSERTS_PER_MERGE = 4
+# A table is written anew once it has gathered this many upserts.
+_MAX_UPSERTS = 256
 
 
 class KeyedTable:
     """A table with one row per key.
 
-    Rewriting a large table for every small update would cost far more than the update. So an upsert
-    appends only the changed rows, and readers take the newest row of each key. Now and then the latest upserts
-    are merged, which rewrites each row only a logarithmic number of times.
+    Rewriting a large table for every small update would cost far more than the update. So an upsert appends only the
+    changed rows, without reading any, and readers take the newest row of each key.
 
     Each upsert carries an increasing ``step``, such as a micro-batch id, that is committed with its rows.
     Repeating a step therefore changes nothing.
     """
 
     def __init__(self, spark: SparkSession, location: str, keys: Sequence[str]) -> None:
-        self._table = Table(spark, location, part="string(_merges)", order=keys[:1])
+        self._table = Table(spark, location, order=keys[:1])
         self._keys = keys
 
     def step(self) -> int | None:
@@ -39,29 +36,24 @@ class KeyedTable:
         reached = self.step()
         return reached is not None and step <= reached
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The live rows: all, or those that agree with a row of ``matching``, which has only key columns."""
+    def read(self) -> DataFrame:
+        """The live rows."""
         head = self._table.head()
-        rows = self._table.read(head) if matching is None else matching_rows(self._table.read(head), matching)
-        newest = self._newest(rows) if _upserts(head) > 1 else rows
-        return newest.where("NOT _deleted").drop("_step", "_deleted", "_merges")
+        rows = self._table.read(head)
+        return (self._merged(rows) if _upserts(head) > 1 else rows).where("NOT _deleted").drop("_step", "_deleted")
 
     def upsert(self, rows: DataFrame, step: int, delete_if: str = "false") -> None:
         """Insert or replace rows, one per key. Those that meet the SQL condition remove their key instead."""
         if self.has(step):
             return
-        head = self._table.head()
-        merges = next(n for n in count() if len(head.parts.get(str(n), ())) < _UPSERTS_PER_MERGE - 1)
-        merged = {str(n) for n in range(merges)}
         changes = rows.selectExpr("*", f"{step}L AS _step", f"{delete_if} AS _deleted")
-        if merged:
-            changes = self._newest(self._table.read(head, merged).drop("_merges").unionByName(changes))
-        if merged >= head.parts.keys():
-            changes = changes.where("NOT _deleted")
-        draft = self._table.write(changes.selectExpr("*", f"{merges} AS _merges"))
-        self._table.publish(draft, head, merged, step=step)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
+        if _upserts(self._table.head()) < _MAX_UPSERTS:
+            self._table.append(changes, step=step)
+        else:
+            self._table.replace(self._merged(self._table.read().unionByName(changes)).where("NOT _deleted"), step=step)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        """One row for all the upserts of each key."""
         return first_rows(rows, self._keys, "_step DESC")
 
 

@@ -63,17 +63,8 @@ class RunLog:
         self._append(attempt, "failed", is_verdict=True, error=error)
 
     def succeeded(self, attempt: Run, counters: Counters) -> None:
-        """Log an attempt whose data is committed. ``rows_inserted`` counts the versions that it opened."""
-        self._append(
-            attempt,
-            "success",
-            is_verdict=True,
-            rows_fetched=counters.fetched,
-            rows_inserted=counters.inserted + counters.updated,
-            rows_soft_deleted=counters.soft_deleted,
-            rows_skipped=counters.skipped,
-            counters=counters._asdict(),
-        )
+        """Log an attempt whose data is committed."""
+        self._append(attempt, "success", is_verdict=True, **counters.logged(), counters=counters._asdict())
 
     def verdict(self, run: Run) -> Outcome | None:
         """How a run ended for good, or ``None`` if it has not."""

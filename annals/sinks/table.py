@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from annals.session import overridden, prepare
+from annals.session import NO_SUCCESS_FILE, overridden, prepare
 from annals.sinks.files import Folder
 
 # A page is the least that a reader can skip.
@@ -80,7 +80,11 @@ class Table:
             known, step = known + step, 2 * step
         while step := step // 2:
             known += step * self._folder.exists(_commit_file(known + step))
-        return Commit(**self._folder.read(_commit_file(known))) if known else Commit()
+        return self.commit(known) if known else Commit()
+
+    def commit(self, number: int) -> Commit | None:
+        content = self._folder.read(_commit_file(number))
+        return content and Commit(**content)
 
     def read(self, commit: Commit | None = None, parts: Collection[str] | None = None) -> DataFrame:
         """The rows of a commit, by default the latest. Files of other parts than those named stay closed."""
@@ -95,23 +99,41 @@ class Table:
         ]
         return self.spark.read.schema(StructType.fromJson(commit.schema)).parquet(*folders)
 
+    def differing_rows(self, old: Commit, new: Commit) -> tuple[DataFrame, DataFrame]:
+        """Of each of two commits, the rows that the other may lack. Files that both show alike stay closed."""
+        alike = self._shown_alike(old, new)
+
+        def own(commit: Commit) -> DataFrame:
+            parts = {part: set(folders) - alike.get(part, set()) for part, folders in commit.parts.items()}
+            return self.read(replace(commit, parts=parts))
+
+        return own(old), own(new)
+
+    def _shown_alike(self, old: Commit, new: Commit) -> dict[str, set[str]]:
+        return {part: set(folders).intersection(new.parts.get(part, ())) for part, folders in old.parts.items()}
+
     def by_part(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that each task holds few parts, and a large part is spread over several tasks."""
         if self._part is None:
             return rows
         return rows.selectExpr("*", f"{self._part} AS _part").hint("rebalance", "_part").drop("_part")
 
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """Add the ``_part`` that each row goes to."""
+        return rows.selectExpr("*", f"{self._part or repr('all')} AS _part")
+
     def write(self, rows: DataFrame, arranged: bool = False) -> Draft:
         """Write rows without showing them. ``arranged`` rows come from ``by_part`` or straight from this table."""
-        name = uuid.uuid4().hex
-        placed = (rows if arranged else self.by_part(rows)).selectExpr("*", f"{self._part or repr('all')} AS _part")
-        writer = placed.write
+        return self.write_placed(self.placed(rows if arranged else self.by_part(rows)))
+
+    def write_placed(self, rows: DataFrame) -> Draft:
+        name, writer = uuid.uuid4().hex, rows.write
         if self._order:
-            writer = placed.sortWithinPartitions("_part", *self._order).write.options(**_SMALL_PAGES)
+            writer = rows.sortWithinPartitions("_part", *self._order).write.options(**_SMALL_PAGES)
         with overridden(self.spark, _SMALL_TASKS):
-            writer.partitionBy("_part").parquet(self._folder.path(f"data/{name}"))
+            writer.options(**NO_SUCCESS_FILE).partitionBy("_part").parquet(self._folder.path(f"data/{name}"))
         parts = [folder.removeprefix("_part=") for folder in self._folder.names(f"data/{name}/_part=*")]
-        return Draft(name, rows.schema.jsonValue(), parts)
+        return Draft(name, StructType([column for column in rows.schema if column.name != "_part"]).jsonValue(), parts)
 
     def publish(self, draft: Draft, base: Commit, replacing: Collection[str] = (), **note) -> None:
         """In one step, drop the parts named in ``replacing``, add the draft's rows and update the note.

@@ -18,31 +18,35 @@ class ErrorLog:
     """The answers that successful runs rejected, in one table shared by all entities."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._table = Table(spark, location, part="table_name")
+        self.table = Table(spark, location, part="table_name")
         self._one_writer = threading.Lock()
         self._next_id = 0
 
     def reserve(self, earliest: int, count: int) -> int:
         """The first of ``count`` error ids from ``earliest`` on that no other reservation holds."""
         with self._one_writer:
-            first = max(earliest, self._next_id, self._table.head().note.get("next_id", 0))
+            first = max(earliest, self._next_id, self.table.head().note.get("next_id", 0))
             self._next_id = first + count
         return first
 
     def write(self, rejects: DataFrame) -> Draft:
         """Write rejects without showing them, since their run may still fail."""
-        return self._table.write(rejects)
+        return self.table.write(rejects)
 
     def publish(self, draft: Draft) -> None:
         """Append written rejects. Publishing them again adds nothing."""
         with self._one_writer:
-            head = self._table.head()
-            self._table.publish(draft, head, next_id=max(self._next_id, head.note.get("next_id", 0)))
+            head = self.table.head()
+            self.table.publish(draft, head, next_id=max(self._next_id, head.note.get("next_id", 0)))
 
     def read(self) -> DataFrame:
         """The whole log, in the columns of ``sync_errors``."""
-        head = self._table.head()
-        return self._table.read(head) if head.number else small_frame(self._table.spark, [], SCHEMAS["sync_errors"])
+        head = self.table.head()
+        return self.table.read(head) if head.number else small_frame(self.table.spark, [], SCHEMAS["sync_errors"])
+
+
+def is_target(spark: SparkSession, location: str) -> bool:
+    return Folder(spark, location).exists("history")
 
 
 class Target:
@@ -68,7 +72,7 @@ class Target:
     @classmethod
     def existing(cls, spark: SparkSession, location: str) -> Target:
         """The target at ``location``, which must be one: a mistyped path is not to pass for an empty mirror."""
-        if not Folder(spark, location).exists("history"):
+        if not is_target(spark, location):
             raise MissingTable(f"{location} holds neither the table nor a target")
         return cls(spark, location)
 

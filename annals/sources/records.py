@@ -75,6 +75,18 @@ class TypedRows:
         return stage_typed(rows, content_columns(rows), rules, F.col("extract_id"), F.col("record_id"))
 
 
+@dataclass(frozen=True)
+class RowsAsRecords:
+    """Typed rows, each turned back into the JSON record that it was read from."""
+
+    table: str
+
+    def stage(self, landed: Landed, rules: RecordRules) -> DataFrame:
+        rows = landed(self.table)
+        records = rows.withColumn("payload", typed.record_text(rows.schema, content_columns(rows)))
+        return staged(records.select("extract_id", "record_id", "payload"), fingerprint("payload", rules), "record_id")
+
+
 def content_columns(landed_rows: DataFrame) -> list[str]:
     """The columns of a typed landed table that came from the source."""
     return [name for name in landed_rows.columns if name not in ("record_id", "extract_id", "fetched_at")]

@@ -14,7 +14,6 @@ from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from annals.session import materialize, small_frame, work_folder
+from annals.session import materialize, scoped_folder, small_frame
+from annals.sinks.files import Folder
 from annals.sources.upstream import ATTEMPTS
 
 _ANSWER = pa.schema(
@@ -101,15 +101,27 @@ class Remote:
         spark, pending = requests.sparkSession, materialize(requests, "requests")
         workers = min(self.workers, self.in_flight, spark.sparkContext.defaultParallelism)
         slices = pending.count() // self.slice_requests + 1
-        schema, folder = StructType([*pending.schema, *from_arrow_schema(_ANSWER)]), work_folder(spark, "answers")
-        for number in range(slices):
-            some = pending.where(f"pmod(hash(endpoint, map_entries(params), page_no), {slices}) = {number}")
-            some.repartition(workers).mapInArrow(partial(self._work, workers), schema).write.parquet(folder, "append")
+        schema, folder = StructType([*pending.schema, *from_arrow_schema(_ANSWER)]), scoped_folder(spark, "answers")
+        worker = _Worker(self.fetcher, workers, self.in_flight, self.spacing, self.attempts, self.retry_wait)
+        for some in _sliced(pending, slices):
+            some.repartition(workers).mapInArrow(worker.work, schema).write.parquet(folder, "append")
         return spark.read.schema(schema).parquet(folder)
 
-    def _work(self, workers: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots = _Slots(TaskContext.get().partitionId(), workers, self.spacing)
-        with ThreadPoolExecutor(self.in_flight // workers) as pool:
+
+@dataclass(frozen=True)
+class _Worker:
+    """What each asking task is sent of a ``Remote``."""
+
+    fetcher: Fetcher
+    workers: int
+    in_flight: int
+    spacing: float
+    attempts: int
+    retry_wait: float
+
+    def work(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slots = _Slots(TaskContext.get().partitionId(), self.workers, self.spacing)
+        with ThreadPoolExecutor(self.in_flight // self.workers) as pool:
             sent = deque()
             for batch in batches:
                 for start in range(0, len(batch), _ANSWERS_PER_BATCH):
@@ -135,6 +147,19 @@ class Remote:
         return {"retries": self.attempts, "error": error}
 
 
+def _sliced(requests: DataFrame, count: int) -> Iterator[DataFrame]:
+    """Deal requests to so many stored slices, each of which can be read without the others."""
+    if count == 1:
+        yield requests
+        return
+    spark = requests.sparkSession
+    folder = Folder(spark, scoped_folder(spark, "request-slices"))
+    dealt = requests.selectExpr("*", f"pmod(hash(endpoint, map_entries(params), page_no), {count}) AS _slice")
+    dealt.hint("rebalance", "_slice").write.partitionBy("_slice").parquet(folder.location)
+    for name in folder.names("_slice=*"):
+        yield spark.read.schema(requests.schema).parquet(folder.path(name))
+
+
 def _answered(requests: pa.RecordBatch, sent: list[Future]) -> pa.RecordBatch:
     answers = pa.RecordBatch.from_pylist([future.result() for future in sent], _ANSWER)
     return pa.record_batch([*requests.columns, *answers.columns], [*requests.column_names, *_ANSWER.names])

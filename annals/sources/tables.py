@@ -8,24 +8,33 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from annals.entities import CALLS, GRANTS
+from annals.entities import CALLS, GRANTS, Entity
 from annals.functions.dates import from_micros, within_days
 from annals.functions.fields import Field
 from annals.operators.groups import first_rows
-from annals.operators.versions import current_rows
+from annals.operators.versions import current_fields
 from annals.runs import Run
 from annals.schemas import SCHEMAS
 from annals.session import prepare
 from annals.sinks.files import Folder
+from annals.sinks.table import MissingTable
 from annals.sinks.target import Target
 
 # Where a target keeps each stored table.
 _HISTORIES = {"grant_history": GRANTS.name, "call_history": CALLS.name}
 _LOGS = {"sync_runs": lambda target: target.log.events(), "sync_errors": lambda target: target.errors.read()}
 
+LAYOUT_FILE = "_landing/layout.json"
+FETCHED_LAYOUT = {"layout": "fetched_records"}
+
+_FETCHED_RECORDS = """
+    arrival struct<reply_no: bigint, position: int>, lands_in string, asked string, payload string, extract_id bigint"""
+_RECORD_TABLES = {name for name, columns in SCHEMAS.items() if "fetched_at" in columns}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies. It may be a single Parquet file or a folder of them."""
@@ -46,9 +55,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_current(spark: SparkSession, data_dir: str, name: str, /, **wanted: Field) -> DataFrame:
-    """Read the newest current row of each key of a stored history, with a column for each wanted field."""
+    """Read the newest current row of each key of a stored history, with the wanted fields in place of the payload."""
     if has_table(spark, data_dir, name):
-        return current_rows(read_table(spark, data_dir, name), **wanted)
+        return current_fields(read_table(spark, data_dir, name), **wanted)
     return Target.existing(spark, data_dir).history(_HISTORIES[name]).latest(**wanted)
 
 
@@ -68,21 +77,56 @@ def runs_of(extracts: DataFrame) -> list[Run]:
     return sorted(runs, key=lambda run: (run.run_ts, run.extract_id))
 
 
+def landed_view(fetched_records: DataFrame, name: str) -> DataFrame:
+    """Fetched records under the column names with which sources read the landed table ``name``."""
+    own = fetched_records.where(f"lands_in = '{name}'").select("extract_id", "arrival", "asked", "payload")
+    if name == "detail_responses":
+        return own.toDF("extract_id", "response_id", "request_key", "body")
+    return own.toDF("extract_id", "record_id", "sweep_value", "payload")
+
+
 class Landing:
-    """The folder in which extracts and their records have landed."""
+    """The folder in which extracts and their records have landed.
+
+    It has one of two layouts. Either each kind of record has a table of its own, some as pages or typed rows. Or the
+    folder was filled by a fetch, says so in its ``LAYOUT_FILE``, and has all records whole in ``fetched_records``.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self.data_dir = data_dir
 
+    @cached_property
+    def is_fetched(self) -> bool:
+        stated = Folder(self.spark, self.data_dir).read(LAYOUT_FILE)
+        if stated not in (None, FETCHED_LAYOUT):
+            raise ValueError(f"{self.data_dir} has the unknown layout {stated}")
+        return stated is not None
+
+    def delivered(self, entity: Entity) -> Entity:
+        """An entity in the form in which its records lie here."""
+        return entity.as_fetched() if self.is_fetched else entity
+
     def table(self, name: str) -> DataFrame:
+        if name in _RECORD_TABLES and self.is_fetched:
+            return self._fetched(name, [""])
         return read_table(self.spark, self.data_dir, name)
 
     def rows(self, name: str, runs: Iterable[Run]) -> DataFrame:
         """The rows that the extracts of a few runs left in a table. The filter reaches the scan."""
+        if self.is_fetched:
+            return self._fetched(name, [f"extract_id={run.extract_id}" for run in runs])
         extract_ids = ", ".join(f"{run.extract_id}L" for run in runs)
         return self.table(name).where(f"extract_id IN ({extract_ids})" if extract_ids else "false")
 
+    def _fetched(self, name: str, folders: Iterable[str]) -> DataFrame:
+        """The records in some folders of ``fetched_records``. An extract without any has no folder."""
+        records = Folder(self.spark, table_path(self.data_dir, "fetched_records"))
+        if not records.exists(""):
+            raise MissingTable(records.location)
+        reader = prepare(self.spark).read.schema(_FETCHED_RECORDS).option("basePath", records.location)
+        return landed_view(reader.parquet(*map(records.path, filter(records.exists, folders))), name)
+
     def rows_of(self, name: str, extracts: DataFrame) -> DataFrame:
         """The rows that any number of extracts left in a table."""
         rows = self.table(name)

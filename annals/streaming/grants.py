@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,96 +14,47 @@ from annals.entities import GRANTS
 from annals.functions.columns import with_struct
 from annals.functions.fields import is_object, with_fields
 from annals.functions.fingerprints import fingerprint, with_natural_key
-from annals.operators.groups import OrderedGroups, first_rows, following, previous, running_sum, summarize
-from annals.operators.joins import matching_rows
+from annals.operators.groups import summarize
 from annals.plans.sync import sync
 from annals.reports.call_totals import CallTotals
 from annals.reports.views import grant_fields
-from annals.session import cached, work_folder
+from annals.session import small_frame, work_folder
 from annals.sinks.keyed import KeyedTable
-from annals.sinks.table import Table
 from annals.sinks.target import Target
 from annals.sources.tables import Landing, runs_of, stream_table
-from annals.streaming.runner import checkpointed, drain, each_batch, first_arrivals
-
-_FETCH_ORDER = ("fetched_at", "record_id")
-_VERSION_KEY = ["natural_key", "record_id"]
+from annals.streaming.runner import checkpointed, drain, each_batch, first_arrivals, fold_by_key
+from annals.streaming.versions import VERSION_KEY, VERSIONS, keep_versions
 
 
-def versions_of(sightings: DataFrame) -> DataFrame:
-    """Turn all fetches of some keys into versions: one for each change of hash, in the order fetched."""
-    numbered = OrderedGroups.of(sightings, "natural_key").scan(
-        sightings,
-        _FETCH_ORDER,
-        distinct=True,
-        previous_hash=previous("row_hash"),
-        next_fetch=following("fetched_at"),
-        then={"version_no": running_sum("if(row_hash = previous_hash, 0, 1)")},
-    )
-    versions = summarize(
-        numbered,
-        ["natural_key", "version_no", "row_hash", "reg_date"],
-        opening="min(struct(fetched_at, record_id))",
-        closing="max(struct(fetched_at, record_id, next_fetch))",
-    )
-    return versions.selectExpr(
-        "natural_key",
-        "opening.record_id",
-        "row_hash",
-        "opening.fetched_at AS valid_from",
-        "closing.next_fetch AS valid_to",
-        "closing.next_fetch IS NULL AS is_current",
-        "closing.fetched_at AS synced_at",
-        "reg_date",
-    )
+def _history(spark: SparkSession, location: str) -> KeyedTable:
+    return KeyedTable(spark, f"{location}/history", VERSION_KEY)
 
 
-def _revised_versions(known: DataFrame, arrived: DataFrame, late: DataFrame, sightings: DataFrame) -> DataFrame:
-    """What ``arrived`` fetches make of their keys' ``known`` versions. One that is gone has a null hash.
+def version_records(records: DataFrame, location: str) -> Iterator[DataStreamWriter]:
+    """Keep table ``history`` of the versions of arriving grants. Start each of the two writers before taking the next.
 
-    A key whose fetches come in order goes on from its current version, which stands for the two fetches at its
-    ends. Only the ``late`` keys are rebuilt from all their ``sightings``.
+    The first fingerprints all records into the Parquet table ``records``, where those with a ``problem`` are in
+    quarantine. The second versions the others. A version's ``record_id`` leads to its payload there.
     """
-    ends = known.where("is_current").withColumn("fetched_at", F.explode(F.array("valid_from", "synced_at")))
-    in_order = ends.select(arrived.columns).union(arrived).join(late, "natural_key", "left_anti")
-    revised = versions_of(in_order.unionByName(matching_rows(sightings, late)))
-    return revised.join(known.join(late, "natural_key", "left_semi").select(_VERSION_KEY), _VERSION_KEY, "full")
-
+    spark, folder = records.sparkSession, f"{location}/records"
+    staged = with_struct(records, fingerprint("payload", GRANTS.rules)).drop("rewritten")
+    routed = staged.selectExpr("*", "if(problem IS NULL, 'accepted', 'quarantined') AS route")
+    yield checkpointed(routed, f"{location}/staging").format("parquet").partitionBy("route").option("path", folder)
 
-def version_records(records: DataFrame, location: str) -> DataStreamWriter:
-    """Keep table ``history`` of the versions of arriving grants.
-
-    A late record can split a version or move its start, so all fetches are kept in table ``records``. Both
-    tables are sorted by key, so a micro-batch reads only the surroundings of its own keys. Unusable records go
-    to the ``quarantined`` part of ``records``. A version's ``record_id`` leads to its payload there.
-    """
-    spark = records.sparkSession
-    fetched = Table(spark, f"{location}/records", "if(problem IS NULL, 'accepted', 'quarantined')", ["natural_key"])
-    history = KeyedTable(spark, f"{location}/history", _VERSION_KEY)
-    columns = ["natural_key", *_FETCH_ORDER, "row_hash", "reg_date"]
+    def stored() -> DataFrame:
+        return spark.read.schema(routed.schema).parquet(folder).where("route = 'accepted'")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        staged = with_struct(batch, fingerprint("payload", GRANTS.rules))
-        fetched.append_once(staged.selectExpr("* EXCEPT (rewritten)", f"{batch_id}L AS batch_id"), batch_id)
-        accepted = fetched.read(parts={"accepted"})
-        arrived = accepted.where(f"batch_id = {batch_id}").select(columns)
-        if history.step() is None:
-            history.upsert(versions_of(arrived), batch_id)
-        elif not history.has(batch_id):
-            with cached(history.read(matching=arrived.select("natural_key"))) as known:
-                reached = arrived.join(known.where("is_current").select("natural_key", "synced_at"), "natural_key")
-                with cached(reached.where("fetched_at <= synced_at").select("natural_key").distinct()) as late:
-                    revised = _revised_versions(known, arrived, late, accepted.select(columns))
-                    history.upsert(revised, batch_id, delete_if="row_hash IS NULL")
-
-    return each_batch(records, location, process)
+    accepted = spark.readStream.schema(routed.schema).parquet(folder).where("route = 'accepted'")
+    yield keep_versions(accepted, stored, _history(spark, location), location)
 
 
 def stream_grant_versions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Version grants as their records arrive. A slice of a stream proves no absence, so none is deleted."""
     location = location or work_folder(spark, "grant-versions")
-    drain(version_records(stream_table(spark, data_dir, "grant_records"), location))
-    return KeyedTable(spark, f"{location}/history", _VERSION_KEY).read()
+    for writer in version_records(stream_table(spark, data_dir, "grant_records"), location):
+        drain(writer)
+    history = _history(spark, location)
+    return small_frame(spark, [], VERSIONS) if history.step() is None else history.read()
 
 
 def sync_announced(extracts: DataFrame, landing: Landing, target: Target) -> DataStreamWriter:
@@ -133,6 +88,11 @@ def stream_distinct_records(spark: SparkSession, data_dir: str, location: str |
     return spark.read.schema(contents.schema).parquet(f"{location}/contents")
 
 
+def _advance_state(replayed: DataFrame) -> None:
+    """A stream's own state advances only when its batch is computed, even if no table needs it."""
+    replayed.write.format("noop").mode("append").save()
+
+
 def _volumes(spark: SparkSession, location: str) -> KeyedTable:
     return KeyedTable(spark, f"{location}/volumes", ["extract_id", "window_start"])
 
@@ -154,8 +114,7 @@ def measure_volume(records: DataFrame, location: str, window: str = "5 minutes")
 
     def process(updated: DataFrame, batch_id: int) -> None:
         if volumes.has(batch_id):
-            # The stream's own state advances only when the batch is computed, even if it is not needed.
-            updated.write.format("noop").mode("append").save()
+            _advance_state(updated)
         volumes.upsert(updated, batch_id)
 
     return each_batch(totals, location, process).outputMode("update")
@@ -168,29 +127,41 @@ def stream_fetch_volume(spark: SparkSession, data_dir: str, location: str | None
     return _volumes(spark, location).read()
 
 
+def _newest_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the newest event of each key in an Arrow batch, so that a much repeated key floods no task."""
+    for batch in batches:
+        ordered = pa.Table.from_batches([batch]).sort_by([("at", "ascending"), ("record_id", "ascending")])
+        newest = ordered.group_by("key", use_threads=False).aggregate([("event", "last")])
+        yield from newest.rename_columns({"event_last": "event"}).to_batches()
+
+
+def _count_instead(counted: dict | None, arrived: Iterable[dict]) -> tuple[dict, list[dict]]:
+    """Count a grant's newest record in, and the one that counted so far out."""
+    age = itemgetter("at", "record_id")
+    newest = max(arrived, key=age)
+    if counted and age(newest) <= age(counted):
+        return counted, []
+    return newest, [newest | {"sign": 1}, *([counted | {"sign": -1}] if counted else [])]
+
+
 def total_calls(records: DataFrame, location: str) -> DataStreamWriter:
     """Keep table ``totals`` per call, in which each grant counts once, by its latest record.
 
-    Table ``latest`` remembers what each grant has contributed, so that a correction can take it back.
+    Spark's state store remembers what each grant has contributed, so that a correction can take it back.
     """
-    spark = records.sparkSession
-    totals = CallTotals(spark, f"{location}/totals")
-    latest = KeyedTable(spark, f"{location}/latest", ["natural_key"])
+    totals = CallTotals(records.sparkSession, f"{location}/totals")
+    keyed = with_natural_key(records, "id", **grant_fields("amount")).where("natural_key IS NOT NULL")
+    event = "to_json(struct(at, record_id, call_code, string(amount) AS amount)) AS event"
+    events = keyed.selectExpr("natural_key AS key", "unix_micros(fetched_at) AS at", "record_id", event)
+    newest = events.mapInArrow(_newest_of_batches, "key string, event string")
+    signed = fold_by_key(newest, _count_instead, "array<struct<sign:int,call_code:string,amount:decimal(18,2)>>")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        keyed = with_natural_key(batch, "id", **grant_fields("amount")).where("natural_key IS NOT NULL")
-        newest = first_rows(keyed, ["natural_key"], "fetched_at DESC, record_id DESC")
-        record = "struct(fetched_at, record_id, call_code, amount) AS record"
-        with cached(newest.selectExpr("natural_key", record)) as arrived:
-            known = arrived.limit(0) if latest.step() is None else latest.read(matching=arrived.select("natural_key"))
-            pairs = arrived.join(known.toDF("natural_key", "replaced"), "natural_key", "left")
-            changes = pairs.where("replaced IS NULL OR record > replaced")
-            signed = changes.selectExpr("stack(2, 1, record, -1, replaced) AS (sign, counted)").dropna()
-            # The totals go first: they are computed from what `latest` held before this batch.
-            totals.add(signed.select("sign", "counted.*"), batch_id)
-            latest.upsert(changes.drop("replaced"), batch_id)
-
-    return each_batch(records, location, process)
+        if totals.has(batch_id):
+            _advance_state(batch)
+        totals.add(batch, batch_id)
+
+    return each_batch(signed.selectExpr("inline(result)"), location, process)
 
 
 def stream_call_totals(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

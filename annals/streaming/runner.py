@@ -1,19 +1,29 @@
 """What the streaming jobs share.
 
-Each job comes as a function from a stream and a ``location`` to a ``DataStreamWriter``, which the caller
-starts with any trigger. The job's tables and its checkpoint lie under that location. Every write commits
-together with its micro-batch id, so after a stop a batch is replayed without repeating any output.
+Each job comes as a function from a stream and a ``location`` to a ``DataStreamWriter``, or a chain of them,
+which the caller starts with any trigger. The job's tables and its checkpoint lie under that location. Every write
+commits together with its micro-batch id, so after a stop a batch is replayed without repeating any output.
 
 No job uses a watermark. Fetches land hours or days late, and a late record must still count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import json
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from annals.session import working_scope
+
+# Takes a key's state, None at first, and its new events in any order. Returns the new state, and what to pass on.
+Fold = Callable[[Any, Iterable[Any]], tuple[Any, Any]]
 
 
 def checkpointed(stream: DataFrame, location: str) -> DataStreamWriter:
@@ -22,8 +32,13 @@ def checkpointed(stream: DataFrame, location: str) -> DataStreamWriter:
 
 
 def each_batch(stream: DataFrame, location: str, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Hand each micro-batch and its id to ``process``."""
-    return checkpointed(stream, location).foreachBatch(process)
+    """Hand each micro-batch and its id to ``process``, whose working tables last no longer than the batch."""
+
+    def process_in_scope(batch: DataFrame, batch_id: int) -> None:
+        with working_scope(batch.sparkSession):
+            process(batch, batch_id)
+
+    return checkpointed(stream, location).foreachBatch(process_in_scope)
 
 
 def drain(writer: DataStreamWriter) -> None:
@@ -31,6 +46,29 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def fold_by_key(events: DataFrame, fold: Fold, returns: str) -> DataFrame:
+    """Fold a stream of ``key`` and ``event`` into a state per key, which lives in Spark's state store.
+
+    Each micro-batch gives a ``key`` and a ``result`` of type ``returns`` for the keys that it holds, and looks up the
+    state of no other. Events, states and results travel as JSON, since Spark's cost per key grows with the columns.
+    """
+    columns = pd.Index(["key", "result"])
+
+    def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        arrived = (json.loads(event) for frame in frames for event in frame["event"])
+        folded, result = fold(json.loads(state.get[0]) if state.exists else None, arrived)
+        # Spark expects all of a key's input to be taken, even if the fold had no need of the rest.
+        for _ in frames:
+            pass
+        state.update((json.dumps(folded),))
+        yield pd.DataFrame(np.array([(*key, json.dumps(result))], object), columns=columns, dtype=object)
+
+    folded = events.groupBy("key").applyInPandasWithState(
+        update, "key string, result string", "state string", "append", GroupStateTimeout.NoTimeout
+    )
+    return folded.selectExpr("key", f"from_json(nullif(result, 'null'), '{returns}') AS result")
+
+
 def _distinct_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = pa.Table.from_batches([batch])

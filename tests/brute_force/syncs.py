@@ -195,6 +195,21 @@ def sync_minimis_typed(t):
     return [(*envelope, row.id_persona, row.beneficiario, row.ayuda_equivalente) for *envelope, row in rows]
 
 
+def small_aid_record(columns):
+    """The JSON record for the 14 source columns of a typed row."""
+    names = """
+        idConcesion numeroConvocatoria idConvocatoria idPersona codigoConcesion convocante reglamento sectorProducto
+        instrumento fechaConcesion fechaRegistro beneficiario sectorActividad ayudaEquivalente"""
+    *others, amount = (value.isoformat() if isinstance(value, date) else value for value in columns)
+    number = None if amount is None else int(amount) if amount % 1 == 0 else float(amount)
+    return dict(zip(names.split(), [*others, number], strict=True))
+
+
+def small_aid_records(t):
+    for key, _, *times, row in Mirror(t).rows("minimis_busqueda"):
+        yield key, b.hash_of(small_aid_record(row[3:])), *times, b.canonical(small_aid_record(row[3:]))
+
+
 def sync_party_grants(t):
     return Mirror(t).rows("partidospoliticos_busqueda")
 

@@ -1,9 +1,9 @@
 import os
-from contextlib import contextmanager
+from functools import partial
 
 import pytest
 
-from annals.session import build_session
+from annals.session import build_session, overridden
 from annals.sinks.target import Target
 from tests.brute_force.basics import Tables
 from tests.helpers import write_tables
@@ -28,18 +28,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configured(spark):
     """Changes session settings for the length of a ``with`` block."""
-
-    @contextmanager
-    def with_settings(settings):
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name in settings:
-                spark.conf.unset(name)
-
-    return with_settings
+    return partial(overridden, spark)
 
 
 @pytest.fixture(scope="session")

@@ -1,12 +1,15 @@
 """Comparing results, and building small inputs."""
 
 import json
+import re
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -50,6 +53,10 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(frame):
     """The physical plan after adaptive execution has run it."""
     frame.collect()
@@ -57,12 +64,13 @@ def final_plan(frame):
 
 
 def shuffled_columns(frame):
-    """The names of the columns that cross any shuffle of a plan."""
-    names, pending = set(), [frame._jdf.queryExecution().executedPlan().initialPlan()]
+    """The names of the columns, nested ones too, that cross any shuffle of a plan."""
+    plan = frame._jdf.queryExecution().executedPlan()
+    names, pending = set(), [plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan]
     while pending:
         node = pending.pop()
         if node.nodeName() == "Exchange":
-            names.update(node.schema().fieldNames())
+            names.update(re.findall(r"(\w+):", node.schema().catalogString()))
         pending += [node.children().apply(n) for n in range(node.children().size())]
     return names
 
@@ -85,3 +93,17 @@ def task_metrics(spark, folder):
         listener.stop()
     events = map(json.loads, (folder / "events").read_text().splitlines())
     metrics += [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+
+@contextmanager
+def written_frames():
+    """Afterwards the list holds every DataFrame that a block wrote as Parquet, each with its plan already made."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *arguments, **options):
+        frames.append(writer._df)
+        plan_of(writer._df)
+        write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", recorded):
+        yield frames

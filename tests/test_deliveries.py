@@ -1,46 +1,16 @@
-"""What consumers get of a whole target: its tables in a database, and the table of awards."""
+"""The table of awards that analysts get of a whole target."""
 
-import json
+import pytest
 
 from annals.cli import main
-from annals.entities import CALLS, SMALL_AID
-from annals.functions.dates import utc
-from annals.plans.entity_syncs import sync_call_details, sync_minimis_typed
-from annals.plans.exports import export_mirror_database, export_target, mirror_tables
-from annals.reports.awards import publish_award_table, publish_awards
-from annals.sinks.database import Database
+from annals.entities import SMALL_AID
+from annals.plans.entity_syncs import sync_minimis_typed
+from annals.plans.maintenance import migrate_small_aid
+from annals.reports.awards import publish_award_table
+from annals.sinks.table import MissingTable
 from tests.brute_force import basics as b
 from tests.brute_force import syncs
-from tests.helpers import assert_same_rows, rows_of, write_tables
-
-
-def test_a_whole_target_reaches_the_database_and_is_kept_up_to_date(spark, odd, target):
-    database = Database.embedded(spark)
-    sync_minimis_typed(spark, odd.folder, target.location)
-    names = export_target(target, database)
-    assert sorted(names) == sorted([*b.FULL, *b.DATED, "_sync_runs", "_sync_errors", "_sync_state"])
-    assert database.read(CALLS.name).isEmpty()
-
-    sync_call_details(spark, odd.folder, target.location)
-    assert main(["export", "--target", target.location, "--url", database._url]) == 0
-    tables = mirror_tables(target)
-    for name in (SMALL_AID.name, CALLS.name, "_sync_runs", "_sync_errors", "_sync_state"):
-        assert (expected := rows_of(tables[name]))
-        assert_same_rows(database.read(name), expected)
-    assert json.loads(database.read(SMALL_AID.name).first().payload).keys() == set(odd.minimis_rows[0]._fields[3:])
-
-
-def test_the_mirror_is_read_back_as_the_daily_loads_left_it(spark, tmp_path):
-    first, second = utc(2025, 4, 29), utc(2025, 4, 30)
-    folder = write_tables(
-        tmp_path,
-        extracts=[(n, "sectores", "full", at, None, None, None) for n, at in enumerate([first, second])],
-        catalog_records=[(0, 0, first, '{"id":1}')],
-    )
-    rows = export_mirror_database(spark, folder, last_day=second.date())
-    events = [("_sync_runs", None, b.micros(at), event) for at in (first, second) for event in ("started", "success")]
-    expected = [("sectores", second, None, None), *events, ("_sync_state", None, b.micros(second), None)]
-    assert_same_rows(rows.select("db_table", "valid_to", "run_id", "event"), expected)
+from tests.helpers import assert_same_rows
 
 
 def plain_awards(t):
@@ -71,7 +41,18 @@ def plain_awards(t):
             yield register, row.natural_key, *values, *calls.get(values[0], (False, None, None))
 
 
-def test_the_award_table_equals_brute_force_however_often_it_is_published(spark, tables, target):
-    expected = list(plain_awards(tables))
-    assert_same_rows(publish_award_table(spark, tables.folder, target.location), expected)
-    assert_same_rows(publish_awards(target), expected)
+def test_the_award_table_equals_brute_force_however_often_it_is_published(spark, tables):
+    expected, published = list(plain_awards(tables)), publish_award_table(spark, tables.folder)
+    assert_same_rows(published, expected)
+    location = published.inputFiles()[0].partition("/reports/")[0]
+    assert_same_rows(publish_award_table(spark, "nothing has landed here", location), expected)
+
+
+def test_awards_are_published_from_whatever_a_target_holds(spark, sample, target):
+    with pytest.raises(MissingTable):
+        publish_award_table(spark, sample.folder, target.location)
+    sync_minimis_typed(spark, sample.folder, target.location)
+    migrate_small_aid(spark, target.location)
+    assert main(["run", "reports.awards.publish_award_table", "--data", target.location]) == 0
+    expected = [(*row[:-3], False, None, None) for row in plain_awards(sample) if row[0] == SMALL_AID.name]
+    assert_same_rows(publish_award_table(spark, target.location), expected)

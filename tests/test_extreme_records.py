@@ -10,9 +10,13 @@ from hypothesis import strategies as st
 
 from annals.functions import extreme_json, fields
 from annals.functions.canonical import canonical_text, compact_text, decode
+from annals.functions.dates import utc
 from annals.functions.fingerprints import RecordRules, fingerprint, key_of_value
+from annals.operators.versions import stack
+from annals.plans.frames import sync_frame
+from annals.runs import Run
 from tests.brute_force import basics
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, plan_of, rows_of
 
 # Each is canonical text already.
 EXTREMES = [
@@ -71,6 +75,26 @@ def test_an_extreme_member_spoils_no_other_field(spark):
     assert read == [(True, 7, Decimal("1.01"), "é", ["x"], None), (False, *[None] * 5)] * len(valid)
 
 
+def test_a_history_sets_extreme_records_apart_and_still_reads_their_fields(spark, target):
+    def sync_texts(day, members):
+        texts = [(f'{{"x": {member}, "id": {n}}}',) for n, member in enumerate(members)]
+        rows = spark.createDataFrame(texts, "payload string")
+        sync_frame(target, Run(day, "things", "full", utc(2025, 1, day)), rows, RecordRules(("id",)))
+        return target.history("things").latest(id=fields.identifier("id"), x=fields.text("x")).select("id")
+
+    long_but_plain = json.dumps("word " * 1000)
+    ids = sync_texts(1, [long_but_plain, *EXTREMES])
+    assert "Python" in plan_of(ids) and sorted(rows_of(ids)) == [(n,) for n in range(len(EXTREMES) + 1)]
+    ids = sync_texts(2, [long_but_plain])
+    assert "Python" not in plan_of(ids) and rows_of(ids) == [(0,)]
+
+    plain, whole = target.history("things").current(), target.history("things").read()
+    stacked = fields.with_fields(stack({"plain": plain, "whole": whole}), "payload", id=fields.identifier("id"))
+    assert stacked.where("id IS NOT NULL").count() == len(EXTREMES) + 2
+    with pytest.raises(Exception, match="marked as plain"):
+        fields.with_fields(plain.union(whole), "payload", id=fields.identifier("id")).collect()
+
+
 def test_a_page_with_an_extreme_record_has_a_length(spark):
     rows = spark.createDataFrame([(f"[{member}, 1{end}",) for member in EXTREMES for end in "]}"], "body string")
     assert rows_of(fields.with_array_length(rows, "body", "length").drop("body")) == [(2,), (None,)] * len(EXTREMES)

@@ -9,18 +9,22 @@ from annals.audits import extracts, histories, previews
 from annals.entities import GRANTS, SMALL_AID, STATE_AID
 from annals.operators.groups import summarize
 from annals.operators.joins import lookup
-from annals.operators.versions import current_rows, with_tiebreak
+from annals.operators.versions import change_events, current_fields, current_rows
 from annals.plans.batch import Batch
 from annals.plans.entity_syncs import adopt_history
-from annals.plans.sync import merge
+from annals.plans.merge import merge
 from annals.reports import beneficiaries, sketches, time_travel, views
+from annals.session import materialize
 from annals.sources.pages import unpack_pages
 from annals.sources.tables import Landing, read_table
-from tests.helpers import assert_same_rows, final_plan, rows_of, shuffled_columns
+from tests.helpers import assert_same_rows, final_plan, plan_of, rows_of, shuffled_columns, written_frames
 
 
-def plan_of(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
+def frames_of(job, *arguments):
+    """The DataFrames that a job stores on its way, and last its result."""
+    with written_frames() as frames:
+        result = job(*arguments)
+    return [*frames, result]
 
 
 def python_inputs(plan):
@@ -63,9 +67,9 @@ def test_records_cross_to_python_once(spark, sample, job, branches):
 
 @pytest.mark.parametrize("job", [views.current_grants_typed, beneficiaries.top_beneficiaries])
 def test_payloads_are_parsed_once_in_the_jvm_and_hot_keys_shrink_before_the_shuffle(spark, sample, job):
-    plan = plan_of(job(spark, sample.folder))
+    plan = plan_of(frames_of(job, spark, sample.folder)[0])
     assert plan.count("from_json(StructField(all") == 1 and python_inputs(plan) == ["_rejected"]
-    assert re.search(r"WindowGroupLimit \[natural_key.*Partial", plan)
+    assert re.search(r"Aggregate\(key=\[natural_key.*partial_max", plan)
 
 
 def test_keys_without_hashes_send_only_unusual_records_to_python(spark, sample):
@@ -76,8 +80,8 @@ def test_keys_without_hashes_send_only_unusual_records_to_python(spark, sample):
     "job", [beneficiaries.top_beneficiaries, previews.classify_batch_changes, time_travel.change_feed]
 )
 def test_reports_shuffle_no_payloads(spark, sample, job):
-    shuffled = shuffled_columns(job(spark, sample.folder))
-    assert "tiebreak" in shuffled and "payload" not in shuffled
+    shuffled = shuffled_columns(frames_of(job, spark, sample.folder)[0])
+    assert "valid_from" in shuffled and "payload" not in shuffled
 
 
 @pytest.mark.parametrize("unique", [True, False])
@@ -85,27 +89,44 @@ def test_current_rows_of_a_target_are_ranked_only_if_keys_may_repeat(spark, odd,
     stored, history = read_table(spark, odd.folder, "grant_history"), target.history(GRANTS.name)
     history.replace(current_rows(stored) if unique else stored)
     history.tidy()
-    grants = views.current_grants_typed(spark, target.location)
-    assert ("Exchange" not in plan_of(grants)) == unique
+    *_, grants = frames = frames_of(views.current_grants_typed, spark, target.location)
+    assert all("Exchange" not in plan_of(frame) for frame in frames) == unique
     assert_same_rows(grants, rows_of(views.current_grants_typed(spark, odd.folder)))
 
 
-def test_only_tied_rows_carry_their_payload_as_a_tiebreak(spark, odd):
-    ties = Counter((row.natural_key, row.valid_from) for row in odd.grant_history)
-    expected = [(row.payload if ties[row.natural_key, row.valid_from] > 1 else None,) for row in odd.grant_history]
-    assert_same_rows(with_tiebreak(read_table(spark, odd.folder, "grant_history")).select("tiebreak"), expected)
+@pytest.mark.parametrize("operator", [current_fields, change_events])
+def test_payloads_are_read_again_only_for_true_ties(spark, odd, configured, operator):
+    history = read_table(spark, odd.folder, "grant_history")
+    untied = materialize(current_rows(history), "untied")
+    ranking, result = frames_of(operator, materialize(untied.union(untied), "copies"))
+    assert plan_of(ranking).count("FileScan") == 1 and not re.search("payload|Join", plan_of(result))
 
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        ranking, result = frames_of(operator, history)
+        assert "payload" in plan_of(result) and "Broadcast" not in plan_of(ranking) + plan_of(result)
+    rivals = Counter((row.natural_key, row.valid_from) for row in set(odd.grant_history))
+    tied = {key for (key,) in rows_of(ranking.where("_tied").select("natural_key"))}
+    assert tied and tied <= {key for (key, _), count in rivals.items() if count > 1}
 
-def test_an_imported_history_is_merged_with_one_join(spark, sample, target, monkeypatch, configured):
-    landing, history, plans = Landing(spark, sample.folder), target.history(GRANTS.name), []
+
+@pytest.mark.parametrize("job", [views.current_call_attributes, time_travel.grant_call_timeline])
+def test_reports_on_a_target_without_extreme_records_need_no_python(spark, sample, target, job):
+    for entity, name in histories.STORED_HISTORIES.items():
+        adopt_history(target, entity, read_table(spark, sample.folder, name))
+    assert any(len(row.payload) > 1000 for row in sample.call_history)
+    *_, result = frames = frames_of(job, spark, target.location)
+    assert not any("Python" in plan_of(frame) for frame in frames)
+    assert_same_rows(result, rows_of(job(spark, sample.folder)))
+
+
+def test_an_imported_history_is_classified_with_one_outer_join_and_no_payload(spark, sample, target):
+    landing, history = Landing(spark, sample.folder), target.history(GRANTS.name)
     adopt_history(target, GRANTS, landing.table("grant_history"))
-    write = history.write
-    monkeypatch.setattr(history, "write", lambda rows, arranged: plans.append(plan_of(rows)) or write(rows, arranged))
     weekly = [run for run in landing.runs(GRANTS.name) if run.run_type == "weekly"][:1]
-    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}), Batch.landed(landing, GRANTS, weekly) as batch:
+    with Batch.landed(landing, GRANTS, weekly) as batch, written_frames() as frames:
         assert merge(history, batch).rows_per_key > 1
-    # One scan is that of the days which the batch cannot affect, and goes to the writer without a shuffle.
-    assert [plans[0].count(node) for node in ("Join ", "FileScan", "Exchange")] == [1, 3, 3]
+    classifying = plan_of(frames[1])
+    assert classifying.count("Outer") == 1 and "payload" not in classifying
 
 
 def test_date_filters_and_projections_reach_the_scan(spark, sample):

@@ -1,15 +1,14 @@
 """Streams that get their input in shuffled portions, are stopped after each, and replay a batch."""
 
 import random
-from datetime import date
-from itertools import batched
+from datetime import date, timedelta
+from itertools import batched, product
 
 import pytest
 
 from annals.functions.dates import utc
-from annals.sinks.table import Table
-from annals.streaming import details, grants, monitor
-from tests.brute_force import audits, streams, syncs
+from annals.streaming import details, grants, monitor, versions
+from tests.brute_force import audits, basics, streams, syncs
 from tests.helpers import assert_same_rows, task_metrics, write_rows
 
 STREAMED_TABLES = {
@@ -25,8 +24,8 @@ STREAMED_TABLES = {
 
 def forget_batch(location, batch_id):
     """Leave the checkpoint as a job does that dies after its writes, but before recording the batch as done."""
-    (commits,) = location.glob("**/checkpoint/commits")
-    for name in (f"{batch_id}", f".{batch_id}.crc"):
+    assert (checkpoints := list(location.glob("**/checkpoint/commits")))
+    for commits, name in product(checkpoints, (f"{batch_id}", f".{batch_id}.crc")):
         (commits / name).unlink()
 
 
@@ -67,23 +66,37 @@ def test_announced_extracts_are_applied_once(spark, odd, tmp_path):
 
 def test_unusable_records_are_quarantined(spark, odd, tmp_path):
     grants.stream_grant_versions(spark, odd.folder, str(tmp_path))
-    quarantined = Table(spark, f"{tmp_path}/records").read(parts={"quarantined"})
+    quarantined = spark.read.parquet(f"{tmp_path}/records").where("route = 'quarantined'")
     unusable = [row for row in odd.grant_records if not (audits.grant_key(row) and audits.grant_date(row))]
     assert unusable
     assert_same_rows(quarantined.select("record_id", "payload"), [(row.record_id, row.payload) for row in unusable])
 
 
-def test_a_late_micro_batch_reads_no_more_than_an_early_one(spark, tmp_path):
-    day, scanned = date(2025, 1, 1), []
-    for batch in range(7):
-        # Each batch fetches the grants of the one before again, and as many new ones.
-        grant_ids = range(1000 + 100 * batch, 1200 + 100 * batch)
-        rows = [
-            (10_000 * batch + n, batch, utc(2025, 1, batch + 1), day, day, None, f'{{"id":{n},"fechaAlta":"{day}"}}')
-            for n in grant_ids
-        ]
+def fetched(record_id, minute, grant_id, amount):
+    day = date(2025, 1, 1)
+    payload = f'{{"id":{grant_id},"fechaAlta":"{day}","importe":{amount}}}'
+    return record_id, 0, utc(2025, 1, 1) + timedelta(minutes=minute), day, day, f"call {amount}", payload
+
+
+@pytest.mark.parametrize(("job", "batches"), [(grants.stream_grant_versions, 20), (grants.stream_call_totals, 5)])
+def test_a_late_micro_batch_reads_no_more_than_an_early_one(spark, tmp_path, configured, job, batches):
+    rng, scanned = random.Random(1), []
+    for batch in range(batches):
+        # The keys are scattered over all that have been seen, and the fetches over all times.
+        rows = [fetched(100 * batch + n, rng.randrange(99), rng.randrange(150), rng.randrange(2)) for n in range(40)]
         write_rows(tmp_path / "grant_records.parquet" / f"{batch}.parquet", "grant_records", rows)
-        with task_metrics(spark, tmp_path / f"log{batch}") as tasks:
-            grants.stream_grant_versions(spark, str(tmp_path), str(tmp_path / "job"))
+        with configured({"spark.sql.shuffle.partitions": "2"}), task_metrics(spark, tmp_path / f"log{batch}") as tasks:
+            result = job(spark, str(tmp_path), str(tmp_path / "job"))
         scanned.append(sum(task["Input Metrics"]["Records Read"] for task in tasks))
-    assert 0 < scanned[-1] <= 1.2 * scanned[1]
+    assert 0 < max(scanned) <= 1.2 * scanned[1]
+    assert_same_rows(result, getattr(streams, job.__name__)(basics.Tables(tmp_path)))
+
+
+def test_a_key_with_too_many_fetches_for_the_state_is_still_versioned(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "MAX_FETCHES", 10)
+    rng = random.Random(2)
+    for batch, grant_ids in enumerate([[1] * 40 + [2] * 7 + [3], [1] * 2 + [2] * 7 + [3], [2, 3] * 3]):
+        rows = [fetched(100 * batch + n, rng.randrange(30), key, rng.randrange(2)) for n, key in enumerate(grant_ids)]
+        write_rows(tmp_path / "grant_records.parquet" / f"{batch}.parquet", "grant_records", rows)
+        result = grants.stream_grant_versions(spark, str(tmp_path), str(tmp_path / "job"))
+        assert_same_rows(result, streams.stream_grant_versions(basics.Tables(tmp_path)))
