@@ -20,9 +20,13 @@ _JSON_OPTIONS = {
 }
 
 
+def quoted(name: str) -> str:
+    """SQL for the column with exactly this name, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def _json(value: Column) -> Column:

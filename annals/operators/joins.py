@@ -28,6 +28,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.selectExpr(key, "*").join(table.selectExpr(key, *values), "_key", how).drop("_key")
 
 
+def in_one_task(rows: DataFrame) -> DataFrame:
+    """Rows of a checked, small size in a single partition. Joining and grouping such rows takes no further stage."""
+    return rows.coalesce(1).hint("merge")
+
+
 def matching_rows(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The stored rows that agree with a row of ``keys``, which has only key columns and is cheap to read.
 

@@ -169,8 +169,7 @@ def reconcile(
     stored = _packed(current, records.schema["content"].dataType)
     if rows_per_key is not None and rows_per_key <= _MAX_GATHERED_ROWS:
         if rows_per_key > 1:
-            # The rows are gathered after the shuffle that the join needs anyway.
-            keys = summarize(stored.repartition("natural_key"), ["natural_key"], rows="collect_list(stored)")
+            keys = summarize(stored, ["natural_key"], rows="collect_list(stored)")
         else:
             keys = stored.selectExpr("natural_key", "array(stored) AS rows")
         fated = f"coalesce(transform(rows, stored -> {_stored_row(timeline)}), array()) AS fated"
@@ -228,12 +227,11 @@ def _stored_row(timeline: _Timeline) -> str:
 
 def _packed(history: DataFrame, content: StructType) -> DataFrame:
     """Each ``natural_key`` with its ``stored`` row, whose content is one struct so that no name can clash."""
-    members = [
-        typed.column(field.name) if field.name in history.columns else F.lit(None).cast(field.dataType)
-        for field in content
-    ]
-    packed = _struct(dict(zip(content.names, members, strict=True))).alias("content")
-    return history.select("natural_key", F.struct("row_hash", "reg_date", packed, *_SPAN).alias("stored"))
+    present = history.columns
+    if absent := {field.name: F.lit(None).cast(field.dataType) for field in content if field.name not in present}:
+        history = history.withColumns(absent)
+    packed = f"struct({', '.join(map(typed.quoted, content.names))}) AS content"
+    return history.selectExpr("natural_key", f"struct(row_hash, reg_date, {packed}, {', '.join(_SPAN)}) AS stored")
 
 
 def _struct(members: dict[str, Column]) -> Column:

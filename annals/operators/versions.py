@@ -6,7 +6,7 @@ then ``payload``; rows that agree in both are copies.
 
 Payloads are most of a history's bytes, yet they decide the order only in a *true tie*: between rows of one key and
 ``valid_from`` that differ. So operators that return no payload rank on a digest of it, and read it a second time
-only for the keys where that showed such a tie.
+only for the keys where that showed such a tie. A small history is not worth two passes, and is ranked exactly at once.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from annals.functions.dates import instant_sql
 from annals.functions.fields import PLAIN_TEXTS, Field, with_fields
 from annals.operators.groups import OrderedGroups, Step, anywhere, first_rows, following, position, previous, summarize
-from annals.session import NO_SUCCESS_FILE, scoped_folder
+from annals.session import NO_SUCCESS_FILE, is_small, scoped_folder
 
 VERSION_ORDER = ("valid_from", "payload")
 NEWEST_FIRST = "valid_from DESC, payload DESC"
@@ -63,6 +63,12 @@ def _with_ties_settled(history: DataFrame, ranked: DataFrame, exactly: Callable[
 
 def _ends_of_lives(history: DataFrame, wanted: Mapping[str, Field], end: str, order: str) -> DataFrame:
     """Each key's row with the ``min`` or ``max`` place. Partial aggregation leaves a task one row of even a hot key."""
+
+    def exactly(rows: DataFrame) -> DataFrame:
+        return first_rows(with_fields(rows, "payload", **wanted), key_columns(rows), order).drop("payload")
+
+    if is_small(history):
+        return exactly(history)
     keys, lean = key_columns(history), _lean(history, wanted)
     others = [f"`{name}`" for name in lean.columns if name not in (*keys, "tiebreak")]
     chosen = summarize(
@@ -72,10 +78,6 @@ def _ends_of_lives(history: DataFrame, wanted: Mapping[str, Field], end: str, or
         _rival=f"{end}(struct(valid_from, ~tiebreak AS _digest))",
     )
     ranked = chosen.selectExpr(*keys, *(f"_row.{name}" for name in others), "_row._digest != ~_rival._digest AS _tied")
-
-    def exactly(tied: DataFrame) -> DataFrame:
-        return with_fields(first_rows(tied, keys, order), "payload", **wanted).drop("payload")
-
     return _with_ties_settled(history, ranked, exactly)
 
 
@@ -127,12 +129,14 @@ def numbered_versions(history: DataFrame, **steps: Step) -> DataFrame:
 def numbered_without_payloads(history: DataFrame, wanted: Mapping[str, Field], **steps: Step) -> DataFrame:
     """``numbered_versions`` with the wanted fields in place of the payload, which is then not shuffled."""
     groups, order = OrderedGroups.of(history, *key_columns(history)), ("valid_from", "tiebreak")
-    ties = {"_before": previous("valid_from"), "then": {"_tied": anywhere("valid_from <=> _before")}}
-    ranked = _numbered(groups, _lean(history, wanted), order, **steps, **ties).drop("tiebreak", "_before")
 
-    def exactly(tied: DataFrame) -> DataFrame:
-        return _numbered(groups, _lean(tied, wanted, "payload"), order, **steps).drop("tiebreak")
+    def exactly(rows: DataFrame) -> DataFrame:
+        return _numbered(groups, _lean(rows, wanted, "payload"), order, **steps).drop("tiebreak")
 
+    if is_small(history):
+        return exactly(history)
+    ties = {"_before": previous("valid_from"), "then": {"_tied": anywhere("valid_from <=> _before")}}
+    ranked = _numbered(groups, _lean(history, wanted), order, **steps, **ties).drop("tiebreak", "_before")
     return _with_ties_settled(history, ranked, exactly)
 
 

@@ -2,10 +2,14 @@
 
 What becomes of each row is worked out on keys, hashes and dates alone. Payloads are then fetched for the versions that
 open, and copied in the periods where some row closes. A row that is merely seen again costs no payload at all.
+
+Most entities are small catalogs, for which starting stages takes longer than the work. They go through the same steps,
+each in a single task.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -14,7 +18,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from annals.operators.joins import lookup
+from annals.operators.joins import in_one_task, lookup
 from annals.operators.reconcile import (
     OPENS,
     Sighting,
@@ -30,7 +34,7 @@ from annals.operators.reconcile import (
 from annals.plans.batch import Batch
 from annals.plans.policies import check_policy
 from annals.runs import Counters, Run
-from annals.session import materialize, working_scope
+from annals.session import is_small, materialize, working_scope
 from annals.sinks.history import HistoryTable, current_parts
 from annals.sinks.table import Commit, Draft
 
@@ -55,6 +59,23 @@ class Merge:
     counters: dict[Run, Counters]
 
 
+@dataclass(frozen=True)
+class _Changes:
+    """What has to be written for a batch.
+
+    Attributes:
+        rows: From ``classify``, the winners that open a version and the stored rows that move or need a touch.
+        counts: The ``change_counts`` of all rows.
+        days: The registration days of those stored rows, which are no more than the calendar has.
+    """
+
+    rows: DataFrame
+    counts: list[list[int]]
+    rewritten_parts: set[str]
+    touched_parts: set[str]
+    days: list[int]
+
+
 def merge(history: HistoryTable, batch: Batch) -> Merge | None:
     """Reconcile the sound runs of a batch, if it has any, with the rows of the history that they can affect.
 
@@ -68,42 +89,78 @@ def merge(history: HistoryTable, batch: Batch) -> Merge | None:
     records = conform(batch.records(), StructType.fromJson(base.schema)) if base.parts else batch.records()
     sightings, rows_per_key = batch.sightings(), history.rows_per_key(base)
 
-    # The tasks that write gather the counters. That saves a pass, and unlike earlier tasks they never count twice.
-    observed, counts = Observation(), change_counts(len(sightings))
     if not current_parts(base):
-        opened = versions(history.by_part(reconcile(None, records, sightings)).observe(observed, counts))
-        draft = history.write(opened, arranged=True)
-        return Merge(base, draft, set(), rows_per_key, [], batch.counters(observed.get["change_counts"]))
+        draft, counts = _write_first_versions(history, records, sightings)
+        return Merge(base, draft, set(), rows_per_key, [], batch.counters(counts))
 
     vouching = batch.sightings(only_vouching=True)
-    is_touch = f"{_IS_SEEN_AGAIN} AND synced_at IS DISTINCT FROM {last_covering(vouching)}"
-    fates = classify(reachable(history.spans(base), records, sightings), records, sightings, rows_per_key).observe(
-        observed,
-        counts,
-        F.expr(f"array_join(collect_set(if({_MOVES}, part, NULL)), ' ') AS parts"),
-        F.expr(f"array_join(collect_set(if({_MOVES} OR {is_touch}, {_DAY}, NULL)), ',') AS days"),
-        F.expr(f"count_if({OPENS}) AS opened"),
-        F.expr(f"array_join(collect_set(if({is_touch}, part, NULL)), ' ') AS touched_parts"),
-    )
     with working_scope(history.spark):
-        changes = materialize(fates.where(f"{OPENS} OR {_MOVES} OR {is_touch}"), "changes")
-        found, shuffled, placed = observed.get, [], []
-        replacing = set(found["parts"].split())
-        if found["opened"]:
-            shuffled.append(opened_versions(changes.where(OPENS), records))
-        if replacing:
-            stored, has_changes = history.read(base, replacing), f"{_DAY} IN ({found['days']})"
-            shuffled.append(_revised(stored.where(has_changes), changes, vouching, rows_per_key))
-            last_seen = F.expr(f"coalesce({last_covering(vouching)}, synced_at)")
-            placed.append(history.placed(stored.where(f"NOT {has_changes}").withColumn("synced_at", last_seen)))
-        if shuffled:
-            placed.insert(0, history.placed(history.by_part(_together(shuffled))))
-        if touched_parts := set(found["touched_parts"].split()) - replacing:
-            touches = changes.where(f"change IS NULL AND part IN ({', '.join(map(repr, touched_parts))})")
-            placed = placed or [history.placed(history.read(base, ()))]
-            placed.append(history.placed_touches(touches))
-        draft = history.write_placed(_together(placed)) if placed else Draft("", base.schema, [])
-    return Merge(base, draft, replacing, rows_per_key, vouching, batch.counters(found["change_counts"]))
+        changes = _find_changes(history.spans(base), records, sightings, vouching, rows_per_key)
+        draft = _write_changes(history, base, changes, records, vouching, rows_per_key)
+    return Merge(base, draft, changes.rewritten_parts, rows_per_key, vouching, batch.counters(changes.counts))
+
+
+def _write_first_versions(
+    history: HistoryTable, records: DataFrame, runs: Sequence[Sighting]
+) -> tuple[Draft, list[list[int]]]:
+    # The tasks that write gather the counters. That saves a pass, and unlike earlier tasks they never count twice.
+    observed = Observation()
+    if is_small(records):
+        reconciled = reconcile(None, records.coalesce(1), runs)
+    else:
+        reconciled = history.by_part(reconcile(None, records, runs))
+    draft = history.write(versions(reconciled.observe(observed, change_counts(len(runs)))), arranged=True)
+    return draft, observed.get["change_counts"]
+
+
+def _find_changes(
+    spans: DataFrame, records: DataFrame, runs: Sequence[Sighting], vouching: Sequence[Sighting], rows_per_key: int
+) -> _Changes:
+    if is_small(spans, records):
+        spans, records = reachable(spans.coalesce(1), in_one_task(records), runs).coalesce(1), records.coalesce(1)
+    else:
+        spans = reachable(spans, records, runs)
+    is_touch, observed = f"{_IS_SEEN_AGAIN} AND synced_at IS DISTINCT FROM {last_covering(vouching)}", Observation()
+    summary = F.struct(
+        change_counts(len(runs)),
+        F.expr(f"collect_set(if({_MOVES}, part, NULL)) AS rewritten"),
+        F.expr(f"collect_set(if({is_touch}, part, NULL)) AS touched"),
+        F.expr(f"collect_set(if({_MOVES} OR {is_touch}, {_DAY}, NULL)) AS days"),
+    )
+    fates = classify(spans, records, runs, rows_per_key).observe(observed, F.to_json(summary).alias("summary"))
+    rows = materialize(fates.where(f"{OPENS} OR {_MOVES} OR {is_touch}"), "changes")
+    counts, rewritten, touched, days = json.loads(observed.get["summary"]).values()
+    return _Changes(rows, counts, set(rewritten), set(touched) - set(rewritten), days)
+
+
+def _write_changes(
+    history: HistoryTable,
+    base: Commit,
+    changes: _Changes,
+    records: DataFrame,
+    vouching: Sequence[Sighting],
+    rows_per_key: int,
+) -> Draft:
+    opens = any(inserted or updated for inserted, updated, *_ in changes.counts)
+    if not (opens or changes.rewritten_parts or changes.touched_parts):
+        return Draft("", base.schema, [])
+    stored, fates, copied = history.read(base, changes.rewritten_parts), changes.rows, []
+    if small := is_small(stored, records, fates):
+        stored, records, fates = stored.coalesce(1), records.coalesce(1), in_one_task(fates)
+    elif changes.rewritten_parts:
+        # The other days of a part go from the scan straight to the writer.
+        has_changes = f"{_DAY} IN ({', '.join(map(str, changes.days))})"
+        last_seen = F.expr(f"coalesce({last_covering(vouching)}, synced_at)")
+        copied.append(stored.where(f"NOT {has_changes}").withColumn("synced_at", last_seen))
+        stored = stored.where(has_changes)
+
+    opened = [opened_versions(fates.where(OPENS), records)] if opens else []
+    rows = _together([*opened, _revised(stored, fates, vouching, rows_per_key) if changes.rewritten_parts else stored])
+    placed = history.placed(rows if small else _together([history.by_part(rows), *copied]))
+    if changes.touched_parts:
+        touches = changes.rows.where(f"change IS NULL AND part IN ({', '.join(map(repr, changes.touched_parts))})")
+        placed = _together([placed, history.placed_touches(touches)])
+    return history.write_placed(placed.coalesce(1) if small else placed)
 
 
 def _revised(stored: DataFrame, changes: DataFrame, vouching: Sequence[Sighting], rows_per_key: int) -> DataFrame:

@@ -19,6 +19,10 @@ from pyspark.sql.types import StructType
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _IS_PREPARED = "spark.annals.prepared"
 
+# Session setting: up to this many bytes of files take less time to work through than a further stage takes to start.
+SMALL_BYTES = "spark.annals.smallBytes"
+_DEFAULT_SMALL_BYTES = 4 * 2**20
+
 # The library knows by itself when a write has ended, and needs no file that says so.
 NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
@@ -93,6 +97,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         map={
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.session.timeZone": "UTC",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             # A load runs the same few plans for 23 entities; their compiled code should stay cached.
@@ -182,6 +187,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def is_small(*tables: DataFrame) -> bool:
+    """Whether all that each of some DataFrames reads is known to be within ``SMALL_BYTES``. No job is run."""
+
+    def size(rows: DataFrame) -> int:
+        sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+        return sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
+
+    limit = int(tables[0].sparkSession.conf.get(SMALL_BYTES, str(_DEFAULT_SMALL_BYTES)))
+    return all(size(rows) < limit for rows in tables)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in executor storage for the length of a ``with`` block."""

@@ -3,7 +3,7 @@ from functools import partial
 
 import pytest
 
-from annals.session import build_session, overridden
+from annals.session import SMALL_BYTES, build_session, overridden
 from annals.sinks.target import Target
 from tests.brute_force.basics import Tables
 from tests.helpers import write_tables
@@ -47,8 +47,18 @@ def sample(data_root):
     return Tables(f"{data_root}/sf0.001")
 
 
-@pytest.fixture(scope="session", params=["odd", "sample"])
+@pytest.fixture
+def as_if_large(configured):
+    """Gives even the smallest table the plans of a large one."""
+    with configured({SMALL_BYTES: "0"}):
+        yield
+
+
+@pytest.fixture(params=["odd", "sample"])
 def tables(request):
+    """The odd tables with the plans of large ones, and the samples with those of small ones."""
+    if request.param == "odd":
+        request.getfixturevalue("as_if_large")
     return request.getfixturevalue(request.param)
 
 

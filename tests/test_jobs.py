@@ -78,7 +78,7 @@ def test_job_equals_its_sql(spark, data_root, name):
     "name",
     ["rehash_and_compact_history", "history_audit", "grants_with_call_version", "recent_errors", "write_error_log"],
 )
-def test_result_is_the_same_when_groups_are_split(spark, odd, configured, name):
+def test_result_is_the_same_when_groups_are_split(spark, odd, configured, as_if_large, name):
     with configured({MAX_GROUP_ROWS: "2"}):
         check(spark, odd, name)
 

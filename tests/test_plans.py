@@ -32,7 +32,7 @@ def python_inputs(plan):
 
 
 @pytest.fixture(autouse=True)
-def whole_plans(configured):
+def whole_plans(configured, as_if_large):
     with configured({"spark.sql.maxMetadataStringLength": 2000}):
         yield
 
