@@ -205,7 +205,16 @@ def keep_languages(
 
     With 2,048 dimensions, a text that shares no trigram with a language scores within 0.022 of zero as a
     rule, so the default ``min_score`` rejects only what resembles none of them.
+
+    A model that has learned no language can reject none, and keeps every text that has a letter.
+
+    Raises:
+        ValueError: The model has not learned one of ``languages``, so that all its texts would be lost.
     """
+    if unknown := set(languages or ()) - set(model.languages):
+        raise ValueError(f"the model has not learned {sorted(unknown)}")
+    if not model.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     wanted = list(model.languages if languages is None else languages)
     guesses = F.array(model.predict("text"))
     return documents.where(F.exists(guesses, lambda guess: guess.lang_pred.isin(wanted) & (guess.score >= min_score)))

@@ -1,10 +1,13 @@
+import zlib
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
 
 from annals.llm import jobs, language
 from annals.llm.language import Encoder, identify_languages, keep_languages, learn_languages
+from tests.brute_force.basics import grouped
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, table_rows
 
@@ -19,18 +22,27 @@ def model(spark):
     return learn_languages(documents(spark, [*TRAINING, ("1 2 3", "digits")], ["gram", "count"], LABELLED))
 
 
-def plain_profile(text, dimensions, seed):
-    def letter(character):
+def trigrams(text):
+    spaced = " " + " ".join("".join(c.lower()[0] if c.isalpha() else " " for c in text).split()) + " "
+    return Counter(zip(spaced, spaced[1:], spaced[2:], strict=False))
+
+
+def plain_bundle(counts, dimensions, seed):
+    @cache
+    def letter(character, place):
         bits = np.random.default_rng([seed, ord(character)]).integers(2, size=dimensions, dtype=np.uint8)
-        return np.where(bits, -1, 1)
+        return np.roll(np.where(bits, -1, 1), place)
 
-    spaced = " " + " ".join("".join(c.lower()[0] if c.isalpha() else " " for c in text).split()) + " "
     profile = np.zeros(dimensions)
-    for (a, b, c), count in Counter(zip(spaced, spaced[1:], spaced[2:], strict=False)).items():
-        profile += round(4 * count**0.5) * np.roll(letter(a), 2) * np.roll(letter(b), 1) * letter(c)
+    for (a, b, c), count in counts.items():
+        profile += round(4 * count**0.5) * letter(a, 2) * letter(b, 1) * letter(c, 0)
     return profile
 
 
+def plain_profile(text, dimensions, seed):
+    return plain_bundle(trigrams(text), dimensions, seed)
+
+
 @pytest.mark.parametrize("stretch", [1, 7, 2**18])
 def test_a_profile_bundles_the_bound_trigrams_of_the_whole_text(monkeypatch, stretch):
     monkeypatch.setattr(language, "_CHARACTERS_AT_ONCE", stretch)
@@ -48,6 +60,25 @@ def test_held_out_documents_get_their_language(spark, corpus_dir):
     assert all(0 <= row.score <= 1 for row in predicted)
 
 
+def test_predictions_equal_a_plain_model_that_never_sees_a_held_out_label(spark, data_root, tmp_path):
+    sample = table_rows(f"{data_root}/sf0.001", "documents", "doc_id", "text", "lang")[:60]
+    held_out = {n for n, *_ in sample if zlib.crc32(b"%d" % n) % 4 == 2}
+    rows = [(n, text, "leaked" if n in held_out else lang, None, None) for n, text, lang in sample]
+    documents(spark, rows, schema=jobs.SCHEMAS["documents"]).write.parquet(f"{tmp_path}/documents.parquet")
+
+    def direction(counts):
+        profile = plain_bundle(counts, 2048, 0)
+        return profile / np.linalg.norm(profile)
+
+    training = grouped((row for row in sample if row[0] not in held_out), lambda row: row[2])
+    prototypes = {lang: direction(sum((trigrams(r[1]) for r in own), Counter())) for lang, own in training.items()}
+    predicted = {row.doc_id: row for row in jobs.document_languages(spark, str(tmp_path)).collect()}
+    for n, text, _ in sample:
+        own = direction(trigrams(text)) if trigrams(text) else None
+        score, lang = (0, "und") if own is None else max((own @ each, lang) for lang, each in prototypes.items())
+        assert predicted[n] == (n, n in held_out, lang, pytest.approx(max(score, 0)))
+
+
 def test_only_labelled_texts_with_letters_are_learned(model):
     assert model.languages == ("mum", "tik")
 
@@ -83,6 +114,15 @@ def test_filtering_keeps_rows_as_they_are(spark, model):
     assert_same_rows(keep_languages(rows, model, ["mum"]), [(2, "bulum", "x")])
 
 
+def test_a_model_that_knows_no_language_keeps_all_texts_with_letters(spark):
+    nothing = learn_languages(documents(spark, [("no label", None)], schema=LABELLED))
+    rows = documents(spark, list(enumerate(ODD_TEXTS)))
+    lettered = [(n, text) for n, text in enumerate(ODD_TEXTS) if any(map(str.isalpha, text or ""))]
+    assert_same_rows(keep_languages(rows, nothing), lettered)
+    with pytest.raises(ValueError, match="not learned"):
+        keep_languages(rows, nothing, ["tik"])
+
+
 def test_too_many_labels_are_refused(spark, monkeypatch):
     monkeypatch.setattr(language, "_MAX_MODEL_BYTES", 8 * 64)
     with pytest.raises(ValueError, match="distinct values"):
