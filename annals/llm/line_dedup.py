@@ -20,12 +20,15 @@ from annals.llm.frames import stored
 from annals.llm.text import WHITE_SPACE, ascii_lower, or_empty
 from annals.operators.groups import summarize
 from annals.operators.joins import lookup
-from annals.session import prepare, small_frame, work_folder
+from annals.session import overridden, prepare, scoped_folder, small_frame, tidying_up
 from annals.sinks.files import Folder
 
 _RUN_SCHEMA = "line_hash binary, documents bigint"
 _MANIFEST = "state/runs.json"
 
+# Only on request does Spark check that each bucket is one file, and then rely on its order.
+_TRUST_ORDER = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
+
 
 class LineRuns:
     """The lines seen so far, kept at ``location`` between sessions. It takes one writer at a time.
@@ -80,7 +83,8 @@ class LineRuns:
             counts = counts.selectExpr("line_hash", "documents", "greatest(before, seen) AS before")
 
         levels = [list(level) for level in self._state["levels"]]
-        levels[0].append(self._write(counts.selectExpr("line_hash", "documents + before AS documents")))
+        with overridden(self._spark, _TRUST_ORDER):
+            levels[0].append(self._write(counts.selectExpr("line_hash", "documents + before AS documents")))
         state = self._state | {"levels": self._compacted(levels), "batches": [*self._state["batches"], batch]}
         self._folder.put(_MANIFEST, state)
         self._state = state
@@ -169,8 +173,14 @@ def clean_batch(documents: DataFrame, runs: LineRuns, batch: str, min_length: in
     return without_lines(documents, runs.common(lines))
 
 
+@tidying_up
 def drop_common_lines(
-    documents: DataFrame, min_documents: int = 10, min_length: int = 1, batches: int = 2, fanout: int = 2
+    documents: DataFrame,
+    min_documents: int = 10,
+    min_length: int = 1,
+    batches: int = 2,
+    fanout: int = 2,
+    copies_count: bool = True,
 ) -> DataFrame:
     """Remove from all documents every line that at least ``min_documents`` of them hold.
 
@@ -178,11 +188,17 @@ def drop_common_lines(
     depend on that number. Returns every row as ``without_lines`` does.
 
     A null or empty text is one empty line, and a text that loses all its lines is empty. A line counts once per
-    document. Rows that agree in ``doc_id``, be it null, and in text are one document. Other columns stay.
+    document. Rows that agree in ``doc_id``, be it null, and in text are one document. Other columns stay, and an empty
+    table gives no rows.
+
+    Args:
+        copies_count: Equal texts under different ids each count, so that enough copies of a text empty each other.
+            Otherwise they count as one document.
     """
     spark = documents.sparkSession
-    runs = LineRuns(spark, work_folder(spark, "line-runs"), min_documents, fanout)
+    runs = LineRuns(spark, scoped_folder(spark, "line-runs"), min_documents, fanout)
     lines = stored(hashed_lines(documents, min_length), "line-hashes")
     for batch in range(batches):
-        runs.add(lines.where(F.pmod("document.text_hash", F.lit(batches)) == batch), str(batch))
+        share = lines.where(F.pmod("document.text_hash", F.lit(batches)) == batch)
+        runs.add(share if copies_count else share.withColumn("document", share.document.text_hash), str(batch))
     return without_lines(documents, runs.common(lines))
