@@ -89,12 +89,12 @@ def packing_report(documents: DataFrame, tokenizer_dir: str | None = None) -> Da
     """Pack documents into sequences of 2,048 byte-level BPE tokens, with a checksum of each piece's ids."""
     pieces = pack_documents(documents, tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "copy_id", "ids")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Say where every piece of every document lies in the packed sequences."""
-    return packing_report(read_corpus(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+    return packing_report(read_corpus(spark, data_dir, "documents"), tokenizer_dir).drop("copy_id", "ids")
 
 
 def document_secrets(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:

@@ -9,10 +9,9 @@ If that leaves more padding than the caller allows, a few windows are cut up to
 from __future__ import annotations
 
 import heapq
-import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from itertools import accumulate, groupby
 from pathlib import Path
 from typing import NamedTuple
 
@@ -26,7 +25,8 @@ from annals.llm.arrays import as_blobs, from_blobs, offsets_of, release_memory,
 from annals.llm.tokenizing import BatchTokenizer
 from annals.operators.groups import summarize
 
-_PIECE = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint"
+_PIECE = "doc_id bigint, copy_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint"
+_KEY = ["doc_id", "copy_id", "start"]
 _BATCH_BYTES = 2**24
 _CHUNK_BYTES = 2**20
 
@@ -122,8 +122,9 @@ def _cut(batch: pa.RecordBatch, ids: np.ndarray, offsets: np.ndarray, capacity:
     owner = np.repeat(np.arange(len(batch)), counts)
     start = (np.arange(len(owner)) - offsets_of(counts)[owner]) * capacity
     length = np.minimum(totals[owner] - start, capacity)
-    columns = [batch["doc_id"].take(owner), start, length, as_blobs(ids, offsets_of(length)), totals[owner]]
-    return pa.record_batch(columns, ["doc_id", "start", "length", "ids", "doc_tokens"])
+    names = batch.select(["doc_id", "copy_id"]).take(owner)
+    columns = [*names.columns, start, length, as_blobs(ids, offsets_of(length)), totals[owner]]
+    return pa.record_batch(columns, [*names.column_names, "start", "length", "ids", "doc_tokens"])
 
 
 def pack_documents(
@@ -137,7 +138,7 @@ def pack_documents(
     """Tokenize every ``text``, close it with ``end_id``, and place each id in exactly one sequence.
 
     A null or empty text is that one id. Every row is packed, so a repeated one is packed each time, and a null
-    ``doc_id`` stays null. Other columns are ignored.
+    ``doc_id`` stays null. Other columns are ignored, and an empty table gives no pieces.
 
     Args:
         tokenizer_path: A file of the ``tokenizers`` library. Only the submitting machine needs it.
@@ -146,8 +147,9 @@ def pack_documents(
         pool_bytes: About how much text one pool is made from. Larger pools leave less padding.
 
     Returns:
-        Per piece: ``doc_id``; ``start`` and ``length`` within the document's ids; those ``ids``, as little-endian
-        32-bit numbers; ``doc_tokens``; ``sequence_id``; and ``offset`` in that sequence.
+        Per piece: ``doc_id``; ``copy_id``, some number that tells the rows with that id apart; ``start`` and ``length``
+        within the document's ids; those ``ids``, as little-endian 32-bit numbers; ``doc_tokens``; ``sequence_id``; and
+        ``offset`` in that sequence. The first three are its key.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
@@ -158,18 +160,20 @@ def pack_documents(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Counter()
         for chunk, tokens, offsets in _tokenized(batches, definition):
-            pieces = _cut(chunk, tokens.astype(id_type), offsets, capacity, end_id)
-            # Numbering the repeats of a piece spreads them over the pools, in whatever order a task meets them.
-            repeats = []
-            for doc_id, start, ids in zip(*pieces.select(["doc_id", "start", "ids"]).to_pydict().values(), strict=True):
-                piece = (doc_id, start, zlib.crc32(ids))
-                repeats.append(seen[piece])
-                seen[piece] += 1
-            yield pieces.append_column("repeat", pa.array(repeats))
+            # Numbering a task's copies of a row spreads them over the pools, in whatever order it meets them.
+            copy_ids = []
+            for row in zip(chunk["doc_id"].to_pylist(), chunk["text_hash"].to_pylist(), strict=True):
+                copy_ids.append(row[1] + (seen[row] << 32))
+                seen[row] += 1
+            named = chunk.append_column("copy_id", pa.array(copy_ids))
+            yield _cut(named, tokens.astype(id_type), offsets, capacity, end_id)
 
     def pack(pool: pa.Table) -> pa.Table:
         release_memory()
-        pool = pool.sort_by([(name, "ascending") for name in ("doc_id", "start", "doc_tokens", "ids")])
+        pool = pool.sort_by([(name, "ascending") for name in _KEY])
+        # Copies that different tasks gave one number meet here, and are told apart.
+        keys = zip(*pool.select(_KEY).to_pydict().values(), strict=True)
+        copy_ids = np.array([key[1] + place for key, same in groupby(keys) for place, _ in enumerate(same)])
         lengths = pool["length"].to_pylist()
         whole = [[Part(item, 0, lengths[item]) for item in items] for items in fill_windows(lengths, capacity)]
         placed = [
@@ -181,6 +185,7 @@ def pack_documents(
         return pa.table(
             {
                 "doc_id": pool["doc_id"].take(item),
+                "copy_id": copy_ids[item],
                 "start": pool["start"].to_numpy()[item] + skip,
                 "length": length,
                 "ids": as_blobs(from_blobs(pool["ids"], id_type)[0].astype("<u4"), offsets_of(length)),
@@ -190,12 +195,12 @@ def pack_documents(
             }
         )
 
-    texts = documents.selectExpr("CAST(doc_id AS bigint) AS doc_id", "text")
+    texts = documents.selectExpr("CAST(doc_id AS bigint) AS doc_id", "text", "xxhash64(text) >>> 2 AS text_hash")
     # A short text counts as 256 bytes, which bounds the number of pieces in a pool too.
     (size,) = texts.selectExpr("coalesce(sum(greatest(octet_length(text), 256)), 0)").first()
     pools = size // pool_bytes + 1
-    pieces = texts.mapInArrow(cut, f"{_PIECE}, repeat bigint")
-    pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids", "repeat"), F.lit(pools)))
+    pool = F.pmod(F.xxhash64(*_KEY), F.lit(pools))
+    pooled = texts.mapInArrow(cut, _PIECE).withColumn("pool", pool)
     return pooled.groupBy("pool").applyInArrow(pack, f"{_PIECE}, sequence_id bigint, offset bigint")
 
 
