@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annals.operators.groups import summarize
+from annals.operators.groups import OrderedGroups, Step, max_group_rows, scan_in_ranges, summarize
 from annals.operators.joins import lookup
 from annals.session import materialize, overridden, prepare
 
@@ -41,6 +41,14 @@ def broadcast_if_small(table: DataFrame, row_bytes: int) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table.count(), row_bytes) else table
 
 
+def scan_table(rows: DataFrame, order: Sequence[str], at_most: int, **steps: Step) -> DataFrame:
+    """Window functions over a whole table of ``at_most`` so many rows. A large one is range-sorted."""
+    whole = rows.withColumn("_table", F.lit(0))
+    if at_most <= max_group_rows(rows):
+        return OrderedGroups(("_table",)).scan(whole, order, **steps).drop("_table")
+    return scan_in_ranges(whole, ["_table"], order, at_most, steps).drop("_table")
+
+
 def tiles(rows: DataFrame, keys: Sequence[str], member: str, weight: str, limit: int) -> DataFrame:
     """Copy rows into tiles, so that each visitor of a group meets each of its residents in exactly one.
 

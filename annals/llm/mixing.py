@@ -17,9 +17,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from annals.llm.frames import broadcast_if_small, stored
+from annals.functions.typed import quoted
+from annals.llm.frames import broadcast_if_small, scan_table, stored
 from annals.llm.text import words
-from annals.operators.groups import position, running_sum, scan_table, summarize
+from annals.operators.groups import position, running_sum, summarize
 from annals.operators.joins import lookup
 
 _DOCUMENT = ["doc_id", "source", "shuffle_key"]
@@ -78,13 +79,18 @@ class Mix:
             "doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source"
         )
 
-    def apply(self, documents: DataFrame) -> DataFrame:
-        """The rows that were planned, unchanged, each as often as the mix takes all of it."""
+    def apply(self, documents: DataFrame, offset_column: str | None = None) -> DataFrame:
+        """The rows that were planned, unchanged, each as often as the mix takes all of it.
+
+        With an ``offset_column``, each also gets its turn's ``offset``. Sorting by that gives the fair order.
+        """
         whole = self.schedule.where("words = size * rows")
-        turns = stored(summarize(whole, ["doc_id", "shuffle_key"], turns="CAST(count(*) AS int)"), "mix-turns")
+        turns = stored(summarize(whole, ["doc_id", "shuffle_key"], offsets="collect_list(offset)"), "mix-turns")
         keyed = documents.select("doc_id", _shuffle_key(self.recipe), F.struct("*").alias("row"))
-        chosen = lookup(keyed, broadcast_if_small(turns, row_bytes=160), ["doc_id", "shuffle_key"], "inner")
-        return chosen.selectExpr("row", "explode(sequence(1, turns))").select("row.*")
+        sized = broadcast_if_small(turns, row_bytes=176 + 8 * self.recipe.max_passes)
+        chosen = lookup(keyed, sized, ["doc_id", "shuffle_key"], "inner").selectExpr("row", "explode(offsets) AS turn")
+        row = chosen.row.withField(quoted(offset_column), chosen.turn) if offset_column else chosen.row
+        return chosen.select(row.alias("row")).select("row.*")
 
 
 def _shuffle_key(recipe: Recipe) -> Column:
@@ -140,7 +146,8 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> Mix:
 
     A null text has no words, and a document without words is never taken. The null source is a source like any
     other. Rows that agree in ``doc_id``, be it null, and in source and text are one document: all its rows
-    count towards the source's size, and they take their turns together. Other columns are ignored.
+    count towards the source's size, and they take their turns together. Other columns are ignored, and an empty table
+    gives an empty mix.
     """
     size = F.size(words("text")).cast("bigint").alias("size")
     each = documents.select("doc_id", "source", _shuffle_key(recipe), size)

@@ -6,10 +6,11 @@ from itertools import accumulate, cycle
 import pytest
 
 from annals.llm import jobs
+from annals.llm.frames import scan_table
 from annals.llm.mixing import Recipe, plan_mix
-from annals.operators.groups import MAX_GROUP_ROWS
+from annals.operators.groups import MAX_GROUP_ROWS, running_sum
 from tests.brute_force.basics import grouped
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, final_plan, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table_rows, words
 
 SOURCES = ["hot"] * 6 + ["", "Z", "\uffff", "😀", None, None]
@@ -78,6 +79,29 @@ def test_the_mix_does_not_depend_on_how_the_table_is_split(spark, configured):
         assert_same_rows(plan_mix(sourced(spark, rows[::-1]), jobs.RECIPE).schedule, whole)
 
 
+def test_the_schedule_equals_a_plain_sort_by_finish_time(spark):
+    rows, table = random_rows(), sourced(spark, random_rows())
+    mix, (sizes, targets), turns = plan_mix(table, jobs.RECIPE), plain_targets(rows, jobs.RECIPE), []
+    for source, own in grouped(mix.documents.where("size > 0").collect(), lambda row: row.source).items():
+        assert own[0].target == pytest.approx(targets[source])
+        queue = sorted(own, key=lambda row: row.shuffle_key) * jobs.RECIPE.max_passes
+        for row, queued in zip(queue, accumulate(row.size for row in queue), strict=True):
+            turns.append((queued / row.target, source is None, source, queued, row.doc_id, row.size))
+    ordered = [turn[-2:] for turn in sorted(turns)]
+    ends = zip(ordered, accumulate(size for _, size in ordered), strict=True)
+    expected = [(doc_id, end - size) for (doc_id, size), end in ends if end <= jobs.RECIPE.budget * sizes.total()]
+    assert_same_rows(mix.schedule.select("doc_id", "offset"), expected)
+    assert_same_rows(mix.apply(table, offset_column="rank").select("doc_id", "rank"), expected)
+
+
+@pytest.mark.parametrize("limit", [15, 10_000])
+def test_a_whole_table_is_scanned_exactly_whether_or_not_it_is_cut(spark, configured, limit):
+    with configured({MAX_GROUP_ROWS: limit}):
+        scanned = scan_table(spark.range(100), ["id DESC"], 100, total=running_sum("id"))
+    assert_same_rows(scanned, [(n, sum(range(n, 100))) for n in range(100)])
+    assert ("_piece" in final_plan(scanned)) == (limit == 15)
+
+
 def test_every_stretch_of_the_schedule_keeps_the_proportions(spark):
     rows = [(n, "five words in each one", "ab"[n % 2]) for n in range(200)]
     turns = plan_mix(sourced(spark, rows), Recipe({"a": 3}, budget=0.5)).schedule.orderBy("offset").collect()
