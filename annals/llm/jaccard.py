@@ -8,7 +8,8 @@
    boundary is the size at which the estimated cost is least. See Deng, Tao and Li, "Overlap Set Similarity Joins
    with Theoretical Guarantees" (SIGMOD 2018).
 4. Sets that share a subset or a list are compared exactly. They are compared block against block, and a task
-   returns a spanning forest, so a group of near copies never turns into a table of its pairs.
+   returns a spanning forest, so a group of near copies never turns into a table of its pairs. Where sets would
+   have to visit many blocks, they first try a few, and need not visit what they are then connected with.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from annals.llm.graph import components, least_roots
 from annals.llm.shingles import SLICE_BYTES, private_shingles, shingle_sets
 from annals.operators.groups import first_rows, summarize
 from annals.operators.joins import lookup
+from annals.session import tidying_up
 
 # Shuffling and sorting one more signature costs about as much as scanning this many entries of a list.
 _SIGNATURE_COST = 8
@@ -43,6 +45,9 @@ _BLOCK_SHINGLES = 2**19
 _MIN_SET_WEIGHT = 512
 _SHINGLES_AT_ONCE = 4096
 
+# Visitors are dealt to at least about this many tiles, unless those would hold under an eighth of a block.
+_MIN_TILES = 32
+
 _BLOCK = ["home", "part"]
 _WEIGHT = f"greatest(size, {_MIN_SET_WEIGHT})"
 
@@ -240,6 +245,30 @@ def _link_across(
     return filled.groupBy(*_BLOCK, *TILE).applyInArrow(label, "doc_id bigint, label bigint")
 
 
+def _groups(
+    signatures: DataFrame, labelled: DataFrame, sets: DataFrame, similarity: _Similarity, limit: int
+) -> DataFrame:
+    """Make the visits that the ``labelled`` blocks leave open, and map each ``doc_id`` to its ``component``.
+
+    In a family made from one template every set is due to visit many blocks, though any one link would connect it. So
+    each first makes a single visit, for as long as such a round at least halves the visits that are left.
+    """
+    earlier = None
+    while True:
+        visits = stored(_visits(signatures, labelled), "visits")
+        due, visitors, weight = visits.selectExpr("count(*)", "count(DISTINCT doc_id)", f"sum({_WEIGHT})").first()
+        is_last = due <= 2 * visitors or earlier is not None and 2 * due > earlier
+        made = visits if is_last else first_rows(visits, ["doc_id"], f"xxhash64(doc_id, home, part, {due}L)")
+        tile = min(max((weight or 0) // _MIN_TILES, limit // 8, _MIN_SET_WEIGHT), limit)
+        across = _link_across(made, labelled.drop("label"), sets, similarity, tile)
+        groups = components(labelled.select("doc_id", "label").union(across)).toDF("doc_id", "component")
+        if is_last:
+            return groups
+        relabelled = labelled.join(groups, "doc_id", "left").withColumn("label", F.coalesce("component", "doc_id"))
+        labelled, earlier = stored(relabelled.drop("component"), "blocks"), due
+
+
+@tidying_up
 def near_duplicate_groups(
     documents: DataFrame,
     width: int = 5,
@@ -251,7 +280,7 @@ def near_duplicate_groups(
 
     Shingles are those of ``shingle_sets``, compared by their 64-bit hashes. No link is missed. A null text or
     one without words has an empty set and links with nothing. Rows without a ``doc_id`` are left out. Of rows that
-    repeat one, the text with the least hash counts. Other columns are ignored.
+    repeat one, the text with the least hash counts. Other columns are ignored, and an empty table gives no rows.
 
     Args:
         width: Words per shingle.
@@ -280,9 +309,7 @@ def near_duplicate_groups(
     prefixes = stored(_prefixes(sets, similarity), "prefixes")
     signatures = _signatures(prefixes, similarity, _cheapest_boundary(prefixes) if boundary is None else boundary)
     labelled = stored(_link_within(_blocks(signatures, block_shingles), sets, similarity), "blocks")
-    visits = stored(_visits(signatures, labelled), "visits")
-    across = _link_across(visits, labelled.drop("label"), sets, similarity, block_shingles)
-    groups = components(labelled.select("doc_id", "label").union(across)).toDF("doc_id", "component")
+    groups = _groups(signatures, labelled, sets, similarity, block_shingles)
 
     by_set = originals.join(groups, "doc_id", "left").selectExpr("digest", "coalesce(component, doc_id) AS component")
     return lookup(profiles, by_set, ["digest"]).selectExpr(
@@ -290,6 +317,7 @@ def near_duplicate_groups(
     )
 
 
+@tidying_up
 def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows, unchanged, less those whose ``doc_id`` is not the least of its ``near_duplicate_groups``."""
     groups = near_duplicate_groups(documents, width, threshold)
