@@ -1,8 +1,9 @@
-"""Counting tokens under a unigram model, by dynamic programming over a trie of the corpus's distinct words.
+"""Counting tokens under a unigram model, by dynamic programming over a trie of the corpus's distinct pre-tokens.
 
-A unigram tokenizer splits each word so that the log-probabilities of the pieces have the greatest sum. The best
-split of a prefix does not depend on what follows it. So the distinct words are sorted into tries, and each node
-is scored once for all the words below it. Documents then only look their words up.
+A unigram tokenizer splits a text so that the log-probabilities of the pieces have the greatest sum. No piece reaches
+from one *pre-token* into the next: a word with the spaces before it, or a run of line breaks and tabs. And the best
+split of a prefix does not depend on what follows it. So the distinct pre-tokens are sorted into tries, and each node is
+scored once for all that lie below it. Documents then only look their pre-tokens up.
 """
 
 from __future__ import annotations
@@ -13,37 +14,42 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from annals.llm.arrays import text_slices
 from annals.llm.frames import stored
-from annals.llm.text import words
+from annals.llm.text import WHITE_SPACE, words
 from annals.operators.groups import summarize
+from annals.session import tidying_up
 
 WORD_START = "▁"
 
 # Scores are whole millionths of a natural logarithm, so that sums are exact in any order.
 _UNIT = 10**6
 
-# The text of the words in one trie.
+# The text in one trie, and in the tries of one task.
 _TRIE_BYTES = 2**19
+_TASK_BYTES = 2**21
+
+# A trie has no nodes below this depth. Longer pre-tokens are scored on from there without keeping any.
+_TRIE_DEPTH = 4096
 
 # What a word's row takes in a broadcast, and the class of its occurrences per such byte, of a few hundred classes.
-_ROW_BYTES = "(octet_length(word) + 64L)"
+_ROW_BYTES = "(octet_length(word) + 72L)"
 _WORTH = f"ceil(log(1.1, occurrences / {_ROW_BYTES}))"
 
 
 @dataclass(frozen=True)
 class UnigramModel:
-    """The log-probability of each piece, and of each byte of a character that no piece covers."""
+    """The log-probability of each piece, and of a character that is none, which takes a token per byte."""
 
     pieces: Mapping[str, float]
-    byte_score: float
+    unknown_score: float
 
     @classmethod
     def from_sentencepiece(cls, path: str) -> UnigramModel:
-        """Read the pieces of a SentencePiece model. A byte scores as in SentencePiece: 10 below the rarest piece.
+        """Read the pieces of a SentencePiece model. An unknown character scores as there: 10 below the rarest piece.
 
         A BPE model stores ranks in place of log-probabilities. Its pieces get those of Zipf's law.
         """
@@ -56,34 +62,48 @@ class UnigramModel:
             scores = [-math.log(rank * harmonic) for rank in range(1, len(scores) + 1)]
         return cls(dict(zip(map(model.id_to_piece, ordinary), scores, strict=True)), min(scores) - 10)
 
+    def pre_tokens(self, text: Column) -> Column:
+        """A text, behind the one space that SentencePiece puts before it, cut wherever no piece can span the cut."""
+        joined = {character for piece in self.pieces if len(piece) > 1 for character in piece}
+        loners = "".join(f"\\x{ord(space):02x}" for space in WHITE_SPACE.replace(" ", "") if space not in joined)
+        pattern = f" +[^ {loners}]*|[^ {loners}]+" + (f"|[{loners}]+" if loners else "")
+        spaced = F.concat(F.lit(" "), F.replace(F.nullif(text, F.lit("")), F.lit(WORD_START), F.lit(" ")))
+        return F.regexp_extract_all(spaced, F.lit(pattern), 0)
+
 
 class _Scorer:
-    """Splits words. A node of its tries is the best score of a prefix, minus its tokens, and its children."""
+    """Splits pre-tokens. A node of its tries is the best score of a prefix, minus its tokens, and its children."""
 
     def __init__(self, model: UnigramModel) -> None:
-        self._byte_score = round(model.byte_score * _UNIT)
+        self._unknown_score = round(model.unknown_score * _UNIT)
+        self._longest = max(map(len, model.pieces), default=1)
         # Every ending of a piece, with None unless it is a piece itself. A search stops at the first miss.
         self._endings = {piece[start:]: None for piece in model.pieces for start in range(1, len(piece))}
         self._endings |= {piece: round(score * _UNIT) for piece, score in model.pieces.items()}
 
-    def split(self, distinct_words: list[str]) -> Iterator[tuple[int, int]]:
-        """Insert words into one trie, and give the tokens and the score stored where each ends."""
+    def split(self, pre_tokens: list[str]) -> Iterator[tuple[int, int]]:
+        """Insert pre-tokens into one trie, and give the tokens and the score stored where each ends."""
         root = (0, 0, {})
-        for word in distinct_words:
-            marked, path = WORD_START + word, [root]
+        for word in pre_tokens:
+            marked, path = word[:_TRIE_DEPTH].replace(" ", WORD_START), [root]
             for character in marked:
                 children = path[-1][2]
                 if character not in children:
                     children[character] = (*self._forward(marked, path), {})
                 path.append(children[character])
+            # A step looks back no further than the longest piece, so the scores before that can go.
+            for start in range(_TRIE_DEPTH, len(word), _TRIE_DEPTH):
+                path = path[-self._longest :]
+                marked = word[start + 1 - len(path) : start + _TRIE_DEPTH].replace(" ", WORD_START)
+                while len(path) <= len(marked):
+                    path.append(self._forward(marked, path))
             yield -path[-1][1], path[-1][0]
 
     def _forward(self, word: str, path: list[tuple]) -> tuple[int, int]:
         """The best split of the prefix one character longer than the path's. Of equal scores, the fewest tokens."""
         end, best = len(path), (-math.inf, 0)
         if self._endings.get(word[end - 1]) is None:
-            size = len(word[end - 1].encode())
-            best = (path[-1][0] + size * self._byte_score, path[-1][1] - size)
+            best = (path[-1][0] + self._unknown_score, path[-1][1] - len(word[end - 1].encode()))
         for start in range(end - 1, -1, -1):
             ending = word[start:end]
             if ending not in self._endings:
@@ -94,7 +114,7 @@ class _Scorer:
 
 
 def lexicon(documents: DataFrame, model: UnigramModel) -> DataFrame:
-    """Each distinct ``word`` of the texts, with its ``occurrences``, and the ``tokens`` and ``score`` of its split."""
+    """Each distinct pre-token as ``word``, with its ``occurrences``, and the ``tokens`` and ``score`` of its split."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = _Scorer(model)
@@ -103,31 +123,38 @@ def lexicon(documents: DataFrame, model: UnigramModel) -> DataFrame:
             columns = [*batch.columns, pa.array(tokens), pa.array(scores)]
             yield pa.record_batch(columns, ["word", "occurrences", "tokens", "score"])
 
-    each = documents.select(F.explode(words("text")).alias("text"))
+    each = documents.select(F.explode(model.pre_tokens(F.col("text"))).alias("text"))
     distinct = stored(summarize(each, ["text"], occurrences="count(*)"), "distinct-words")
+    (size,) = distinct.selectExpr("coalesce(sum(octet_length(text)), 0)").first()
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    tasks = max(size // _TASK_BYTES, min(size // _TRIE_BYTES + 1, cores))
     # Sorting brings the words that share a prefix into one trie.
-    ordered = distinct.repartitionByRange("text").sortWithinPartitions("text")
+    ordered = distinct.repartitionByRange(tasks, "text").sortWithinPartitions("text")
     return ordered.mapInArrow(split, "word string, occurrences bigint, tokens bigint, score bigint")
 
 
+@tidying_up
 def count_tokens(documents: DataFrame, model: UnigramModel, broadcast_bytes: int = 20 * 2**20) -> DataFrame:
     """Per ``doc_id``: ``n_words``, ``n_tokens``, and ``log_prob``, the log-probability of those tokens.
 
-    Each word begins with the word-start mark, and white space itself costs nothing. A null text or one without
-    words has zeros. Rows that repeat a ``doc_id``, be it null, add up under it. Other columns are ignored.
+    The tokens are those of SentencePiece with byte fallback and no normalization, so all white space counts, provided
+    that no piece has a space after another character. Words are the runs between white space, and as there, the
+    word-start mark is a space. A null or empty text has zeros, and a word of any length is split whole. Of equally
+    likely splits, that with the fewest tokens counts. Rows that repeat a ``doc_id``, be it null, add up under it. Other
+    columns are ignored, and an empty table gives no rows.
 
     Args:
         broadcast_bytes: The commonest words are broadcast up to this size, which spares the shuffle most of the
             corpus and its hot keys, long ones too. The other words are joined. It does not change the result.
     """
-    known = stored(lexicon(documents, model), "lexicon")
+    known = stored(lexicon(documents, model).withColumn("words", F.size(words("word"))), "lexicon")
     common = F.broadcast(_commonest(known, broadcast_bytes))
 
-    each = documents.select("doc_id", F.explode(words("text")).alias("word"))
+    each = documents.select("doc_id", F.explode(model.pre_tokens(F.col("text"))).alias("word"))
     scored = each.join(common, "word").union(each.join(common, "word", "left_anti").join(known, "word"))
     nothing = documents.selectExpr("doc_id", "0 AS words", "0 AS tokens", "0 AS score")
     return summarize(
-        scored.selectExpr("doc_id", "1 AS words", "tokens", "score").union(nothing),
+        scored.select(nothing.columns).union(nothing),
         ["doc_id"],
         n_words="sum(words)",
         n_tokens="sum(tokens)",
