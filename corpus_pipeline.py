@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the tables. All but
-the last return the columns of ``documents``.
+the last return the columns of ``documents``. Every stage reads texts whole, however long, leaves out any further
+columns, and gives no rows for an empty table.
 """
 
 from __future__ import annotations
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 from annals.llm.frames import prepare_for_texts, stored
 from annals.llm.jaccard import drop_near_duplicates
 from annals.llm.jobs import RECIPE, learn_from_training_share, packing_report, read_corpus
-from annals.llm.language import keep_languages
+from annals.llm.language import LanguageModel, keep_languages
 from annals.llm.line_dedup import drop_common_lines
 from annals.llm.mixing import plan_mix
+from annals.session import tidying_up, working_scope
 
 _COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -25,32 +27,54 @@ def _documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     return docs.select(_COLUMNS)
 
 
-def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are null, have no letter, or resemble none of the corpus's languages."""
+def filter_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
+    """Drop the documents whose text is null, has no letter, or resembles none of the ``model``'s languages.
+
+    By default the model is learned from the corpus's own labels. If nothing can be learned, as from a raw crawl, every
+    text with a letter stays. To resemble a language takes a cosine of 0.1, which a text of a few letters may miss. A
+    text that ties between languages stays, and repeated rows all stay or all go.
+    """
     docs = _documents(spark, docs)
-    return keep_languages(docs, learn_from_training_share(docs))
+    return keep_languages(docs, model or learn_from_training_share(docs))
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten or more documents share. Every document stays, with its new length."""
-    cleaned = drop_common_lines(_documents(spark, docs))
+    """Remove the lines that ten or more different texts share. Every row stays, with its new length.
+
+    Equal texts and repeated rows count once, so a much copied document stays whole, for the next stage to keep one of.
+    A null text becomes empty, and so does one that has nothing but such lines.
+    """
+    cleaned = drop_common_lines(_documents(spark, docs), copies_count=False)
     n_chars = F.when(cleaned.n_dropped > 0, F.length("text")).otherwise(cleaned.n_chars)
     return cleaned.withColumn("n_chars", n_chars).select(_COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group that is linked by 80% of five-word shingles, keep the document with the least id."""
+    """Of each group that is linked by 80% or more of five-word shingles, keep the document with the least id.
+
+    Rows that tie on that id all stay. So do rows without an id, and those whose text is null or has no words.
+    """
     return drop_near_duplicates(_documents(spark, docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each whole document twice, once or not at all, so that the sources meet their weights."""
+    """Take each whole document twice, once or not at all, so that the sources meet their weights.
+
+    A text that is null or has no words is never taken, and the null source is one like any other. Repeated rows are
+    taken together. Of turns that finish at the same time, that of the source which sorts first goes first.
+    """
     docs = _documents(spark, docs)
     return plan_mix(docs, RECIPE).apply(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2,048 tokens. Returns the pieces, with their ids and their places."""
+    """Pack every row into sequences of 2,048 tokens. Returns the pieces, with their ids and their places.
+
+    A repeated row is packed each time, so a piece's key is its ``doc_id``, ``copy_id`` and ``start``. A null or empty
+    text is just the closing id, and a long one is cut. Ties between pieces of equal length go by that key.
+    """
     return packing_report(_documents(spark, docs))
 
 
@@ -63,9 +87,14 @@ STAGES = [
 ]
 
 
+@tidying_up
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` in a folder. Each result is written as Parquet and read again."""
+    """Apply the stages to the ``documents`` in a folder. Each result is written as Parquet and read again.
+
+    A stage's working tables go when it ends, and the results of all stages but the last when the run does.
+    """
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        with working_scope(spark) as spare:
+            docs = spare(stored(stage(spark, docs, sf_dir), name))
     return docs
