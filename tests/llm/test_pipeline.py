@@ -3,12 +3,14 @@ from pathlib import Path
 
 import duckdb
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from annals.llm import jobs
 from annals.session import materialize
+from tests.brute_force.basics import grouped
 from tests.helpers import assert_same_rows
-from tests.llm.corpus import ODD_TEXTS, documents, table_rows
+from tests.llm.corpus import ODD_TEXTS, documents, prose, table_rows
 
 
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, data_root):
@@ -38,6 +40,24 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, data_root):
     assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == ids[3]
 
 
+def test_a_raw_crawl_loses_neither_its_unlabelled_nor_its_much_copied_texts(spark, tmp_path):
+    texts = [f"{prose(n, 60)}\n{prose(-n, 60)}" for n in range(1, 21)]
+    copies = [*texts, *[texts[0]] * 10, *[texts[1]] * 1000, "1234", None]
+    rows = [(n, text, None, None, None) for n, text in enumerate(copies)]
+    documents(spark, rows, schema=jobs.SCHEMAS["documents"]).write.parquet(f"{tmp_path}/documents.parquet")
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+
+    tokenizer = Tokenizer.from_file(jobs.tokenizer_file("byte_bpe_50k.json"))
+    whole = {(n, len(tokenizer.encode(text)) + 1) for n, text in enumerate(texts)}
+    assert {(piece.doc_id, piece.doc_tokens) for piece in pieces} == whole
+    assert len({(piece.doc_id, piece.copy_id, piece.start) for piece in pieces}) == len(pieces)
+    for same in grouped(pieces, lambda piece: (piece.doc_id, piece.copy_id)).values():
+        assert sum(piece.length for piece in same) == same[0].doc_tokens
+    assert sum(piece.start == 0 for piece in pieces) > len(texts) and len(set(shared.iterdir()) - before) == 1
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     documents(spark, [], schema=jobs.SCHEMAS["documents"]).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

@@ -1,12 +1,16 @@
 """The addresses and pages here are made up for the tests."""
 
+import random
 import re
 
+import pytest
+
 from annals.llm import jobs
 from annals.llm.url_filter import RULES_SCHEMA, judge_urls, page_links, spelling_links
 from annals.session import small_frame
+from tests.brute_force.basics import grouped
 from tests.helpers import assert_same_rows
-from tests.llm.corpus import ascii_lower, documents, table_rows
+from tests.llm.corpus import ascii_lower, documents, least_reachable, table_rows
 
 LINKS = "url string, target string"
 
@@ -78,6 +82,22 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark):
     assert_same_rows(judged, [(n, *outcome) for n, outcome in enumerate(expected.values())])
 
 
+@pytest.mark.parametrize("edges", [400, 900])
+def test_blocks_spread_over_a_random_graph_as_over_its_plain_components(spark, edges):
+    rng, rules = random.Random(edges), [("block", "bad", "/"), ("block", "worse", "/"), ("allow", "good", "/")]
+    hosts = rng.choices(["bad", "worse", "good", "other"], [4, 2, 1, 40], k=1500)
+    urls = [f"http://{host}/{n}" for n, host in enumerate(hosts)]
+    links = [rng.sample(urls, 2) for _ in range(edges)] + [(url, urls[0]) for url in rng.sample(urls, 30)]
+    own = {url: plain_verdict(n, url, rules) for n, url in enumerate(urls)}
+    expected = []
+    for aliases in grouped(urls, least_reachable(urls, links).get).values():
+        ruled = {own[url][3] for url in aliases} - {None}
+        spread = ("block", min(ruled)) if ruled and "good/" not in ruled else ("allow", None)
+        expected += [own[url] if own[url][3] else (*own[url][:4], *spread) for url in aliases]
+    assert sum(bool(row[-1]) for row in expected) > 50
+    assert_same_rows(judge(spark, list(enumerate(urls)), rules, links), expected)
+
+
 def test_links_are_read_from_canonical_tags_and_refresh_redirects(spark):
     targets = {
         '<link rel="canonical" href="https://b/x?a=1&amp;b=2">': "https://b/x?a=1&b=2",
