@@ -218,14 +218,6 @@ def scan_in_ranges(
     return pieces.drop("_piece")
 
 
-def scan_table(rows: DataFrame, order: Sequence[str], at_most: int, **steps: Step) -> DataFrame:
-    """Window functions over a whole table of ``at_most`` so many rows. A large one is scanned in ranges."""
-    whole = rows.withColumn("_table", F.lit(0))
-    if at_most <= max_group_rows(rows):
-        return OrderedGroups(("_table",)).scan(whole, order, **steps).drop("_table")
-    return _scan_pieces(_cut(whole, ["_table"], order, at_most), order, steps).drop("_table", "_piece")
-
-
 def max_group_rows(rows: DataFrame) -> int:
     """The most rows of a group that one task scans."""
     return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))

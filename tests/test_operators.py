@@ -53,14 +53,6 @@ def test_scans_are_exact_whether_or_not_groups_are_cut(spark, configured, limit)
     assert_same_rows(scanned, expected, recent=tuple)
 
 
-@pytest.mark.parametrize("limit", [15, 10_000])
-def test_a_whole_table_is_scanned_exactly_whether_or_not_it_is_cut(spark, configured, limit):
-    with configured({MAX_GROUP_ROWS: limit}):
-        scanned = groups.scan_table(spark.range(100), ["id DESC"], 100, total=groups.running_sum("id"))
-    assert_same_rows(scanned, [(n, sum(range(n, 100))) for n in range(100)])
-    assert ("_piece" in final_plan(scanned)) == (limit == 15)
-
-
 def random_spans(rng, count):
     """Spans from microseconds to years long, some endless, empty or reversed, and some before 1970."""
     steps = [timedelta(microseconds=1), timedelta(milliseconds=1), timedelta(minutes=9), timedelta(days=400)]
