@@ -103,7 +103,8 @@ def _keys(ids: DataFrame, turnless: DataFrame | None, key_turns: int) -> DataFra
     )
     if turnless is not None:
         members = turnless.selectExpr("CAST(conv_id AS bigint)").dropna().distinct()
-        bands = bands.union(members.join(ids, "conv_id", "left_anti").selectExpr("conv_id", "0L", "''"))
+        silent = members.join(ids.select("conv_id").distinct(), "conv_id", "left_anti")
+        bands = bands.union(silent.selectExpr("conv_id", "0L", "''"))
     window = "PARTITION BY conv_id ORDER BY band"
     earlier = f"collect_list(sha2(ids, 256)) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     key = f"unhex(left(sha2(array_join({earlier}, ''), 256), {2 * _ID_BYTES}) || ids) AS key"
