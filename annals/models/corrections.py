@@ -16,7 +16,7 @@ from annals.models.store import load_model, save_model
 from annals.operators.groups import summarize, top_rows
 from annals.operators.versions import first_versions
 from annals.reports.views import grant_fields
-from annals.session import materialize, work_folder
+from annals.session import materialize, tidying_up, work_folder
 from annals.sources.tables import read_table
 
 # All are known when a grant is first seen. The numbers are coarse, so that many grants share their values.
@@ -67,6 +67,7 @@ def score_risk(grants: DataFrame, model_dir: str) -> DataFrame:
     return scored.select(*grants.columns, F.round(vector_to_array("probability")[1], 6).alias("risk"))
 
 
+@tidying_up
 def predict_grant_correction(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, cutoff: datetime = utc(2025, 1, 1)
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from annals.functions.dates import day_sql
 from annals.models.store import load_model, save_model
 from annals.reports.views import call_fields
-from annals.session import materialize, work_folder
+from annals.session import materialize, tidying_up, work_folder
 from annals.sources.tables import read_current
 
 # Smoothing adds this many words to each purpose, spread evenly over however many features there are.
@@ -49,6 +49,7 @@ def predict_purposes(calls: DataFrame, model_dir: str) -> DataFrame:
     return scored.select(*calls.columns, "predicted_purpose", confidence.alias("confidence"))
 
 
+@tidying_up
 def classify_call_purpose(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, cutoff: date = date(2025, 1, 1)
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from annals.functions.dates import day_sql
 from annals.operators.groups import summarize
 from annals.operators.versions import first_versions
 from annals.reports.views import grant_fields
-from annals.session import materialize
+from annals.session import materialize, tidying_up
 from annals.sources.tables import read_table
 
 
@@ -117,6 +117,7 @@ def forecast_daily(
     return _forecasts(counts, series, [first_day], days, only).drop(*Setting._fields)
 
 
+@tidying_up
 def forecast_daily_registrations(
     spark: SparkSession,
     data_dir: str,

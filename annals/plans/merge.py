@@ -156,7 +156,9 @@ def _write_changes(
 
     opened = [opened_versions(fates.where(OPENS), records)] if opens else []
     rows = _together([*opened, _revised(stored, fates, vouching, rows_per_key) if changes.rewritten_parts else stored])
-    placed = history.placed(rows if small else _together([history.by_part(rows), *copied]))
+    if not small and (opens or changes.rewritten_parts):
+        rows = _together([history.by_part(rows), *copied])
+    placed = history.placed(rows)
     if changes.touched_parts:
         touches = changes.rows.where(f"change IS NULL AND part IN ({', '.join(map(repr, changes.touched_parts))})")
         placed = _together([placed, history.placed_touches(touches)])

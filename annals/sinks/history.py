@@ -45,6 +45,9 @@ PERIODS = {
 _UNTIDY_FOLDERS = 64
 _UNTIDY_RUNS = 128
 
+# A period in no more folders than this is not worth rewriting.
+_TIDY_PERIOD_FOLDERS = 8
+
 
 class HistoryTable(Table):
     """A history whose closed rows lie apart, and whose current rows are split by registration period.
@@ -156,7 +159,11 @@ class HistoryTable(Table):
         """
         base = self.head()
         rows_per_key = 1 if has_unique_keys(base) else self._count_rows_per_key(base)
-        due = {part for part in _row_parts(base) if len(base.parts[part]) > 1 or _TOUCHES + part in base.parts}
+        due = {
+            part
+            for part in _row_parts(base)
+            if _TOUCHES + part in base.parts or len(base.parts[part]) > (1 if _CLOSED in part else _TIDY_PERIOD_FOLDERS)
+        }
         vouching = None if len(_vouching_runs(base)) >= _UNTIDY_RUNS else ()
         if vouching is None:
             due |= current_parts(base)
