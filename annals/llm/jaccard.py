@@ -251,13 +251,14 @@ def _groups(
     """Make the visits that the ``labelled`` blocks leave open, and map each ``doc_id`` to its ``component``.
 
     In a family made from one template every set is due to visit many blocks, though any one link would connect it. So
-    each first makes a single visit, for as long as such a round at least halves the visits that are left.
+    each first makes a single visit, until few visits are left or such a round no longer halves them.
     """
-    earlier = None
+    earlier = few = None
     while True:
         visits = stored(_visits(signatures, labelled), "visits")
         due, visitors, weight = visits.selectExpr("count(*)", "count(DISTINCT doc_id)", f"sum({_WEIGHT})").first()
-        is_last = due <= 2 * visitors or earlier is not None and 2 * due > earlier
+        few = few or 2 * visitors
+        is_last = due <= few or earlier is not None and 2 * due > earlier
         made = visits if is_last else first_rows(visits, ["doc_id"], f"xxhash64(doc_id, home, part, {due}L)")
         tile = min(max((weight or 0) // _MIN_TILES, limit // 8, _MIN_SET_WEIGHT), limit)
         across = _link_across(made, labelled.drop("label"), sets, similarity, tile)
