@@ -165,7 +165,8 @@ def near_duplicate_vectors(
     """Link all vectors of one ``label`` whose cosine, in double precision, is at least ``threshold``.
 
     There is one row per ``vec_id`` of ``distinct_vectors``. A vector that is not usable or has a null label
-    links with nothing, and neither do vectors of different lengths. Other columns are ignored.
+    links with nothing, and neither do vectors of different lengths. Other columns are ignored, and an empty table
+    gives no rows.
 
     Args:
         block_width: Coordinates per block.

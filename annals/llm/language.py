@@ -160,7 +160,7 @@ def learn_languages(labelled: DataFrame, dimensions: int = 2048, seed: int = 0)
     """Learn a prototype per ``lang`` from every ``text`` that has one. A repeated row counts each time.
 
     Spark counts the trigrams of each language and bundles them; only the finished prototypes are collected.
-    A language whose texts hold no letter is not learned.
+    A language whose texts hold no letter is not learned, and from an empty table none is.
 
     Raises:
         ValueError: There are too many distinct labels for their prototypes to be sent to every task.

@@ -102,7 +102,8 @@ def nearest_neighbours(
     """Each query's ``count`` nearest candidates by Euclidean distance, or all if there are fewer.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. Only the usable rows of
-    ``distinct_vectors`` take part, and only vectors of one length are compared. Ties go to the smaller id.
+    ``distinct_vectors`` take part, and only vectors of one length are compared. Ties go to the smaller id. If either
+    table is empty, there are no rows.
 
     Args:
         skip_own: A candidate with the query's own id is passed over.

@@ -141,7 +141,7 @@ def scan_secrets(
     """Bring the ledger up to date with every ``text`` of ``versions``, and return the findings of every row.
 
     A null text is empty. Each row gives one row, whether or not its path is null or repeated. Other columns are
-    ignored.
+    ignored, and an empty table gives no rows.
 
     Args:
         path: The columns that say where a text was found, such as a repository, a commit and a file name.

@@ -157,7 +157,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
 
     A URL that is null or lacks ``://`` has an empty host and path and is no alias of anything. Links with such
     an end, and rules with a null or an unknown verdict, are ignored. Every row of ``pages`` gives one row, also a
-    repeated one, and its other columns are ignored.
+    repeated one, and its other columns are ignored. An empty table gives no rows.
 
     Args:
         pages: ``page_id`` and ``url``.
