@@ -98,7 +98,7 @@ class HistoryTable(Table):
 
     def spans(self, commit: Commit) -> DataFrame:
         """The current rows without content, each with its ``part`` and the last-seen time that it was ``stored_at``."""
-        part = "regexp_extract(_metadata.file_path, '_part=([^/]+)/[^/]+$') AS part"
+        part = "substring_index(substring_index(_metadata.file_path, '/_part=', -1), '/', 1) AS part"
         stored = super().read(commit, current_parts(commit))
         return stored.selectExpr("natural_key", "row_hash", "valid_from", "reg_date", "synced_at AS stored_at", part)
 
