@@ -9,6 +9,7 @@ from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from annals.llm.arrays import as_blobs, from_blobs, offsets_of, release_memory
@@ -18,6 +19,13 @@ _SPACE = ord(" ")
 # The first bytes of the UTF-8 sequences among which Unicode's further white space lies.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
+# What often follows a word directly. Cut off, it does not make a new word of each word that it follows.
+_ENDINGS = ".,;:!?\n"
+_IS_ENDING = np.isin(np.arange(256), list(_ENDINGS.encode()))
+
+# The ids of words are remembered from batch to batch until they take this much.
+_KNOWN_BYTES = 2**24
+
 _WORDS_PER_TEXT = 256
 _TEXTS_PER_CALL = 64
 
@@ -25,8 +33,9 @@ _TEXTS_PER_CALL = 64
 class BatchTokenizer:
     """Gives the ids of ``tokenizers`` without added special tokens, truncation or padding.
 
-    A plain byte-level BPE never lets a token reach across the space before a word. With such a tokenizer each
-    distinct word of a batch is encoded only once, which is several times faster. Any other gets whole texts.
+    A plain byte-level BPE never lets a token reach across the space before a word, or from a letter to a punctuation
+    mark. With such a tokenizer each distinct word is encoded only once, which is several times faster. Any other gets
+    whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -36,6 +45,7 @@ class BatchTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(json.loads(definition))
+        self._known_words = self._known_ids = pa.array([], pa.binary())
 
     def encode(self, chunks: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each chunk of a batch: the ids of its texts, end to end, and their offsets. A null text has none.
@@ -53,12 +63,22 @@ class BatchTokenizer:
         distinct = words.chunk(0).dictionary if words.num_chunks else pa.array([], pa.binary())
         numbers = pa.chunked_array([chunk.indices for chunk in words.chunks], pa.int32())
         release_memory()
-        calls = range(0, len(distinct) + 1, _WORDS_PER_TEXT * _TEXTS_PER_CALL)
-        known = pa.concat_arrays([self._encode_words(distinct.slice(at, calls.step)) for at in calls])
+        known = self._ids_of(distinct)
         for first, (start, stop) in zip(firsts, pairwise(bounds), strict=True):
             ids, offsets = from_blobs(known.take(numbers[start:stop]), np.uint32)
             yield ids, offsets[first]
 
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The ids of some distinct words, of which only those are encoded that no earlier batch has left."""
+        places = pc.index_in(distinct, self._known_words).fill_null(-1).to_numpy().copy()
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(new))
+        calls = range(0, len(new), _WORDS_PER_TEXT * _TEXTS_PER_CALL)
+        ids = pa.concat_arrays([self._known_ids, *(self._encode_words(new.slice(at, calls.step)) for at in calls)])
+        if self._known_words.nbytes + self._known_ids.nbytes < _KNOWN_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
+        return ids.take(places)
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """The ids of each word, as a blob. Many are encoded as one text, and the tokens' lengths part them again."""
         content, starts = from_blobs(words, np.uint8)
@@ -79,10 +99,13 @@ class BatchTokenizer:
 
 
 def _word_starts(content: np.ndarray) -> np.ndarray:
-    """The places in UTF-8 text of the spaces that are surely followed by something other than white space."""
+    """The places in UTF-8 text of the spaces that surely lead a word, and of the endings after an ASCII letter."""
     spaces = np.flatnonzero(content[:-1] == _SPACE)
     following = content[spaces + 1]
-    return spaces[(following > _SPACE) & ~np.isin(following, _WIDE_SPACE_LEADS)]
+    endings = np.flatnonzero(_IS_ENDING[content[1:]])
+    lowered = content[endings] | 0x20
+    leading = spaces[(following > _SPACE) & ~np.isin(following, _WIDE_SPACE_LEADS)]
+    return np.concatenate([leading, endings[(lowered >= ord("a")) & (lowered <= ord("z"))] + 1])
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -105,7 +128,7 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
         and model.get("type") == "BPE"
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and sum(len(token) == 1 for token in model["vocab"]) >= 256
-        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
+        and not any(token["lstrip"] or token["rstrip"] or set(token["content"]) & {" ", *_ENDINGS} for token in added)
     )
     if not plain:
         return None

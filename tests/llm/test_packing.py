@@ -20,7 +20,7 @@ from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table_rows
 
 FRAGMENTS = [*" " * 6, *"\n\t\x1c\x85\u00a0\u2003\u3000\u1680", *"aé1.'s¡—の😀\x00"]
-FRAGMENTS += ["'ll", "the", "<|endoftext|>"]
+FRAGMENTS += ["'ll", "the", "<|endoftext|>", *",;:!?", "Zz.", "a,\n", "'ll?", "@."]
 
 
 @pytest.fixture(scope="module")
