@@ -1,4 +1,8 @@
-"""Checks of landed extracts on their own, before they are trusted to change a history."""
+"""Checks of landed extracts on their own, before they are trusted to change a history.
+
+They take a ``Landing`` of either layout, except for those of result pages, typed rows and request bounds. A fetch
+lands none of these: it checks its own pages, and keeps whole records.
+"""
 
 from __future__ import annotations
 
@@ -78,7 +82,7 @@ def validate_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = Landing(spark, data_dir)
     # Entities that differ only in name are staged together.
     alike = defaultdict(list)
-    for entity in ENTITIES.values():
+    for entity in map(landing.delivered, ENTITIES.values()):
         alike[entity.source, entity.rules].append(entity.name)
     problems = [
         source.stage(partial(landing.rows_of, extracts=landing.extracts(*names)), rules).select("extract_id", "problem")
@@ -99,7 +103,7 @@ def validate_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every landed grant, naming each record's problem and whether its extract would fail."""
-    records = read_table(spark, data_dir, "grant_records").select("record_id", "extract_id", "payload")
+    records = Landing(spark, data_dir).table("grant_records").select("record_id", "extract_id", "payload")
     # Stored once, because both the rows and the verdicts on their extracts need the costly fingerprints.
     staged = materialize(fingerprinted_grants(records).distinct(), "staged-grants")
     failing = staged.where("problem IS NOT NULL").selectExpr("extract_id", "true AS run_fails").distinct()
@@ -108,7 +112,7 @@ def stage_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse each extract's copies of a grant to the last one, and show where the copies disagree."""
-    keyed = fingerprinted_grants(read_table(spark, data_dir, "grant_records")).where("natural_key IS NOT NULL")
+    keyed = fingerprinted_grants(Landing(spark, data_dir).table("grant_records")).where("natural_key IS NOT NULL")
     variants = summarize(keyed, ["extract_id", "natural_key", "row_hash"], n="count(*)", last_id="max(record_id)")
     return summarize(
         variants,

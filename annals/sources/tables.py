@@ -16,6 +16,7 @@ from annals.entities import CALLS, GRANTS, Entity
 from annals.functions.dates import from_micros, within_days
 from annals.functions.fields import Field
 from annals.operators.groups import first_rows
+from annals.operators.joins import lookup
 from annals.operators.versions import current_fields
 from annals.runs import Run
 from annals.schemas import SCHEMAS
@@ -31,8 +32,13 @@ _LOGS = {"sync_runs": lambda target: target.log.events(), "sync_errors": lambda
 LAYOUT_FILE = "_landing/layout.json"
 FETCHED_LAYOUT = {"layout": "fetched_records"}
 
+# A fetch announces an extract with what it counted, and with the `delivery` whose records are the extract's.
+FETCH_COUNTS = ("pages", "lookups", "retries", "records", "rejected")
+_ANNOUNCEMENTS = ", ".join([SCHEMAS["extracts"], *(f"{name} bigint" for name in FETCH_COUNTS), "delivery string"])
+
 _FETCHED_RECORDS = """
-    arrival struct<reply_no: bigint, position: int>, lands_in string, asked string, payload string, extract_id bigint"""
+    arrival struct<reply_no: bigint, position: int>, lands_in string, asked string, payload string, delivery string,
+    extract_id bigint"""
 _RECORD_TABLES = {name for name, columns in SCHEMAS.items() if "fetched_at" in columns}
 
 
@@ -79,10 +85,10 @@ def runs_of(extracts: DataFrame) -> list[Run]:
 
 def landed_view(fetched_records: DataFrame, name: str) -> DataFrame:
     """Fetched records under the column names with which sources read the landed table ``name``."""
-    own = fetched_records.where(f"lands_in = '{name}'").select("extract_id", "arrival", "asked", "payload")
+    own = fetched_records.where(f"lands_in = '{name}'").select("arrival", "extract_id", "asked", "payload")
     if name == "detail_responses":
-        return own.toDF("extract_id", "response_id", "request_key", "body")
-    return own.toDF("extract_id", "record_id", "sweep_value", "payload")
+        return own.toDF("response_id", "extract_id", "request_key", "body")
+    return own.toDF("record_id", "extract_id", "sweep_value", "payload")
 
 
 class Landing:
@@ -90,6 +96,7 @@ class Landing:
 
     It has one of two layouts. Either each kind of record has a table of its own, some as pages or typed rows. Or the
     folder was filled by a fetch, says so in its ``LAYOUT_FILE``, and has all records whole in ``fetched_records``.
+    A record's id is then its reply and its position there, which tell it from the others of its extract.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
@@ -119,13 +126,20 @@ class Landing:
         extract_ids = ", ".join(f"{run.extract_id}L" for run in runs)
         return self.table(name).where(f"extract_id IN ({extract_ids})" if extract_ids else "false")
 
+    def announcements(self) -> DataFrame:
+        """The extracts that fetches have landed so far, each with its ``FETCH_COUNTS`` and its ``delivery``."""
+        paths = [table_path(self.data_dir, "extracts")] if has_table(self.spark, self.data_dir, "extracts") else []
+        return prepare(self.spark).read.schema(_ANNOUNCEMENTS).parquet(*paths)
+
     def _fetched(self, name: str, folders: Iterable[str]) -> DataFrame:
-        """The records in some folders of ``fetched_records``. An extract without any has no folder."""
+        """The announced records in some folders of ``fetched_records``. An extract without any has no folder."""
         records = Folder(self.spark, table_path(self.data_dir, "fetched_records"))
         if not records.exists(""):
             raise MissingTable(records.location)
         reader = prepare(self.spark).read.schema(_FETCHED_RECORDS).option("basePath", records.location)
-        return landed_view(reader.parquet(*map(records.path, filter(records.exists, folders))), name)
+        written = reader.parquet(*map(records.path, filter(records.exists, folders)))
+        keys = ["extract_id", "delivery"]
+        return landed_view(lookup(written, self.announcements().select(keys), keys, "left_semi"), name)
 
     def rows_of(self, name: str, extracts: DataFrame) -> DataFrame:
         """The rows that any number of extracts left in a table."""
