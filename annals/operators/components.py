@@ -18,22 +18,40 @@ from annals.operators.joins import lookup
 from annals.session import materialize, tidying_up
 
 
-def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each Arrow batch of edges by stars that connect the same nodes: a combiner for edges."""
-    for batch in batches:
-        nodes, ends = np.unique(np.concatenate([column.to_numpy() for column in batch.columns]), return_inverse=True)
-        one, other = np.split(ends, 2)
-        root = np.arange(len(nodes))
-        while (root[one] != root[other]).any():
-            np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
-            while (root != root[root]).any():
-                root = root[root]
-        leaves = nodes != nodes[root]
-        yield pa.record_batch({"node": nodes[leaves], "lower": nodes[root][leaves]})
-
-
-def _stored(edges: DataFrame) -> DataFrame:
-    return materialize(edges.mapInArrow(_as_stars, "node bigint, lower bigint"), "edges")
+def least_roots(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each of ``count`` nodes, the least node that the links from ``one`` to ``other`` connect it with."""
+    root = np.arange(count)
+    while len(one):
+        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+        while (root != root[root]).any():
+            root = root[root]
+        apart = root[one] != root[other]
+        one, other = root[one[apart]], root[other[apart]]
+    return root
+
+
+def _as_stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Stars that connect the same nodes as some edges."""
+    edges = pa.Table.from_batches(batches)
+    nodes, ends = np.unique(np.concatenate([column.to_numpy() for column in edges.columns]), return_inverse=True)
+    roots = nodes[least_roots(len(nodes), *np.split(ends, 2))]
+    return pa.record_batch({"node": nodes[nodes != roots], "lower": roots[nodes != roots]})
+
+
+def _contracted(edges: DataFrame, at_once: int) -> DataFrame:
+    """Store edges after each task has replaced its own by stars, so many ``at_once``: a combiner for edges."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= at_once:
+                yield _as_stars(held)
+                held = []
+        if held:
+            yield _as_stars(held)
+
+    return materialize(edges.mapInArrow(contract, "node bigint, lower bigint"), "edges")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -56,12 +74,13 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 @tidying_up
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_at_once: int = 250_000) -> DataFrame:
     """Map each linked ``node`` to its ``component``, the least node that a chain of links reaches.
 
     ``links`` has two non-null ``bigint`` columns. Nodes that are their component's least get no row.
+    ``links_at_once`` bounds the memory of a task, and does not change the result.
     """
-    edges = _stored(links)
+    edges = _contracted(links, links_at_once)
     while not _are_stars(edges):
-        edges = _stored(_small_star(_large_star(edges)))
+        edges = _contracted(_small_star(_large_star(edges)), links_at_once)
     return edges.toDF("node", "component")
