@@ -13,7 +13,7 @@ from annals.functions.fingerprints import with_natural_key
 from annals.operators.groups import summarize
 from annals.operators.joins import lookup
 from annals.operators.reconcile import Scope, change_of
-from annals.session import materialize
+from annals.session import materialize, tidying_up
 from annals.sources.tables import Landing, read_current
 
 
@@ -41,6 +41,7 @@ def _by_day(ranges: DataFrame, start: str, end: str) -> DataFrame:
     return ranges.where(f"{start} <= {end}").selectExpr("*", f"explode(sequence({start}, {end})) AS reg_date")
 
 
+@tidying_up
 def dry_run_diff_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what each grant extract alone would change. A large ``deleted_share`` betrays a truncated fetch."""
     landing = Landing(spark, data_dir)

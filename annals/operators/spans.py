@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from annals.operators.groups import OrderedGroups, earlier_max, first_rows, position, previous, running_sum, summarize
 from annals.operators.versions import VERSION_ORDER
-from annals.session import materialize
+from annals.session import materialize, tidying_up
 
 # A range of starts is unnested this many at a time, which bounds the size of a row.
 _STARTS_AT_ONCE = 4096
@@ -52,6 +52,7 @@ def _in_cells(spans: DataFrame, at_first: DataFrame, at_last: DataFrame, keys: S
     return cells.drop("_first", "_last", "_own", "_from", "_to", "_stretch")
 
 
+@tidying_up
 def overlap_join(
     left: DataFrame,
     right: DataFrame,
@@ -112,6 +113,7 @@ def _winning_spans(groups: OrderedGroups, versions: DataFrame) -> DataFrame:
     )
 
 
+@tidying_up
 def join_as_of(facts: DataFrame, fact_id: Sequence[str], instant: str, versions: DataFrame, key: str) -> DataFrame:
     """Give each fact the newest version with its ``key`` that was valid at its ``instant``, if any was.
 

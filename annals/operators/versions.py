@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from annals.functions.dates import instant_sql
 from annals.functions.fields import PLAIN_TEXTS, Field, with_fields
 from annals.operators.groups import OrderedGroups, Step, anywhere, first_rows, following, position, previous, summarize
-from annals.session import NO_SUCCESS_FILE, is_small, scoped_folder
+from annals.session import NO_SUCCESS_FILE, is_small, scoped_folder, tidying_up
 
 VERSION_ORDER = ("valid_from", "payload")
 NEWEST_FIRST = "valid_from DESC, payload DESC"
@@ -126,6 +126,7 @@ def numbered_versions(history: DataFrame, **steps: Step) -> DataFrame:
     return _numbered(OrderedGroups.of(history, *key_columns(history)), history, VERSION_ORDER, **steps)
 
 
+@tidying_up
 def numbered_without_payloads(history: DataFrame, wanted: Mapping[str, Field], **steps: Step) -> DataFrame:
     """``numbered_versions`` with the wanted fields in place of the payload, which is then not shuffled."""
     groups, order = OrderedGroups.of(history, *key_columns(history)), ("valid_from", "tiebreak")

@@ -13,7 +13,7 @@ from annals.operators.groups import first_rows, summarize, top_rows
 from annals.operators.joins import lookup
 from annals.operators.spans import overlap_join
 from annals.reports.views import current_grants, grant_fields, total
-from annals.session import materialize
+from annals.session import materialize, tidying_up
 from annals.sources.tables import Landing, read_table
 
 
@@ -113,6 +113,7 @@ def ban_periods(sanctions: DataFrame) -> DataFrame:
     return periods.where("bans > 0")
 
 
+@tidying_up
 def grants_during_ban(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find grants awarded to a beneficiary while a sanction, in the latest list, barred them from aid."""
     landing = Landing(spark, data_dir)
@@ -128,6 +129,7 @@ def grants_during_ban(spark: SparkSession, data_dir: str) -> DataFrame:
     return barred.drop("first_day", "next_day")
 
 
+@tidying_up
 def identity_clusters(mentions: DataFrame) -> DataFrame:
     """Cluster the ``person_id`` values that share a tax id in ``beneficiary``, directly or through others."""
     named = mentions.where("person_id IS NOT NULL").selectExpr("person_id", f"{tax_id('beneficiary')} AS tax_id")

@@ -24,6 +24,7 @@ from annals.operators.versions import (
     rows_as_of,
 )
 from annals.reports.views import GRANT_FIELDS, call_fields, grant_fields, total
+from annals.session import tidying_up
 from annals.sources.tables import read_table
 
 
@@ -82,6 +83,7 @@ def field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changed_fields(stored_histories(spark, data_dir))
 
 
+@tidying_up
 def grants_with_call_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join each grant version to its call as the mirror knew it when that version was first seen."""
     history = read_table(spark, data_dir, "grant_history").select("natural_key", *VERSION_ORDER)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from annals import session
 from annals.schemas import SCHEMAS
 
 
@@ -39,6 +40,14 @@ def assert_same_rows(frame, expected, **normalize):
         raise AssertionError(f"{len(surplus)} surplus rows: {surplus[:3]}\n{len(lacking)} lacking rows: {lacking[:3]}")
 
 
+def tidy_result(job, spark, *arguments):
+    """A job's result, after asserting that it reads every working table which the job has left."""
+    with session.working_scope(spark) as spare:
+        result = spare(job(spark, *arguments))
+        assert not (unread := session._scoped_folders.get()), [Path(folder).name for folder in unread]
+    return result
+
+
 def write_rows(path, table, rows):
     """Write tuples as one Parquet file in the schema of the named table."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))

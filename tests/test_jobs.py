@@ -14,7 +14,7 @@ from annals.schemas import SCHEMAS
 from annals.sources.tables import table_path
 from annals.streaming import details, grants, monitor
 from tests.brute_force import audits, basics, reports, streams, syncs
-from tests.helpers import assert_same_rows, rows_of, write_tables
+from tests.helpers import assert_same_rows, rows_of, tidy_result, write_tables
 
 MODELS = {
     syncs: (commands, entity_syncs, maintenance, grants),
@@ -49,7 +49,7 @@ def sql_file(name):
 
 def check(spark, tables, name):
     job, model = JOBS[name]
-    assert_same_rows(job(spark, tables.folder), model(tables), **LOOSE_COLUMNS.get(name, {}))
+    assert_same_rows(tidy_result(job, spark, tables.folder), model(tables), **LOOSE_COLUMNS.get(name, {}))
 
 
 @pytest.mark.parametrize("name", JOBS)
