@@ -23,10 +23,12 @@ from pyspark.sql import DataFrame
 
 from annals.llm.arrays import as_blobs, as_matrix, from_blobs, offsets_of
 from annals.llm.frames import TILE, stored, tiles
-from annals.llm.graph import components, least_roots
+from annals.llm.graph import components
 from annals.llm.vectors import distinct_vectors
+from annals.operators.components import least_roots
 from annals.operators.groups import summarize
 from annals.operators.joins import lookup
+from annals.session import tidying_up
 
 # Rotated unit vectors are rounded to integers of this scale. Distances between those are exact, so all tasks
 # agree on which block is the first to find a pair.
@@ -159,6 +161,7 @@ def _join_tile(tile: pa.Table, width: int, threshold: float) -> pa.Table:
     return pa.table({"vec_id": ids, "links": links, "root": ids[root]}).filter(links > 0)
 
 
+@tidying_up
 def near_duplicate_vectors(
     embeddings: DataFrame, threshold: float = 0.98, block_width: int = 8, cell_rows: int = 2048, seed: int = 0
 ) -> DataFrame:

@@ -2,52 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from annals.llm.frames import stored
 from annals.operators.components import connected_components
 
 
-def least_roots(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """For each of ``count`` nodes, the least node that the links from ``one`` to ``other`` connect it with."""
-    root = np.arange(count)
-    while len(one):
-        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
-        while (root != root[root]).any():
-            root = root[root]
-        apart = root[one] != root[other]
-        one, other = root[one[apart]], root[other[apart]]
-    return root
-
-
-def _contract(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    links = pa.Table.from_batches(batches)
-    nodes, ends = np.unique(np.concatenate([column.to_numpy() for column in links.columns]), return_inverse=True)
-    roots = nodes[least_roots(len(nodes), *np.split(ends, 2))]
-    return pa.record_batch({"node": nodes[nodes != roots], "lower": roots[nodes != roots]})
-
-
 def components(links: DataFrame, links_per_task: int = 250_000) -> DataFrame:
     """Map each ``node`` of some links to its ``component``, the least node it reaches. That node has no row.
 
-    Each task first contracts a bounded share of the links to stars. Links of one group tend to be stored
+    Each task gets a bounded share of the links, which it contracts to stars. Links of one group tend to be stored
     together, so this leaves few steps to the distributed search, which joins what spans several tasks.
     """
-
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= links_per_task:
-                yield _contract(held)
-                held = []
-        if held:
-            yield _contract(held)
-
     edges = stored(links.toDF("node", "lower").where("node != lower"), "links")
-    shares = edges.coalesce(edges.count() // links_per_task + 1)
-    return connected_components(shares.mapInArrow(contract, "node bigint, lower bigint"))
+    return connected_components(edges.coalesce(edges.count() // links_per_task + 1), links_per_task)

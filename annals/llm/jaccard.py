@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 
 from annals.llm.arrays import text_slices
 from annals.llm.frames import TILE, broadcast_if_small, stored, tiles
-from annals.llm.graph import components, least_roots
+from annals.llm.graph import components
 from annals.llm.shingles import SLICE_BYTES, private_shingles, shingle_sets
+from annals.operators.components import least_roots
 from annals.operators.groups import first_rows, summarize
 from annals.operators.joins import lookup
 from annals.session import tidying_up
