@@ -22,7 +22,7 @@ from annals.llm.spelling import group_variants, letter_runs
 from annals.llm.token_counts import UnigramModel, count_tokens
 from annals.llm.url_filter import RULES_SCHEMA, judge_urls, page_links, spelling_links
 from annals.llm.warc import read_archives, resolve_revisits, write_archives
-from annals.session import small_frame, work_folder
+from annals.session import small_frame, tidying_up, work_folder
 
 SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
@@ -134,11 +134,13 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(read_corpus(spark, data_dir, "embeddings"))
 
 
+@tidying_up
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words of every document ``RECIPE`` takes, meeting each source's target to the word."""
     return plan_mix(read_corpus(spark, data_dir, "documents"), replace(RECIPE, cut_documents=True)).taken()
 
 
+@tidying_up
 def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
     """Write all pages to web archives in a new folder, and report what reading those back finds for each page."""
     folder = archive_dir or work_folder(spark, "web-archives")
@@ -159,6 +161,7 @@ def document_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_variants(letter_runs(read_corpus(spark, data_dir, "documents")))
 
 
+@tidying_up
 def trie_report(turns: DataFrame, members: DataFrame | None = None) -> DataFrame:
     """Every node of the conversations' prefix trie, with a digest of the conversations that end there."""
     trie = prefix_trie(turns, members)

@@ -20,7 +20,7 @@ from annals.llm.frames import fits_broadcast, stored
 from annals.llm.text import or_empty
 from annals.operators.groups import first_rows, summarize
 from annals.operators.joins import lookup
-from annals.session import small_frame
+from annals.session import small_frame, tidying_up
 from annals.sinks.table import Table
 
 _LEDGER_SCHEMA = "blob binary, rules array<bigint>, findings array<struct<rule: bigint, start: bigint, end: bigint>>"
@@ -135,6 +135,7 @@ class BlobLedger:
         return ordered.withColumn("spans", F.transform("spans", named))
 
 
+@tidying_up
 def scan_secrets(
     versions: DataFrame, ledger: BlobLedger, rules: Sequence[Rule] = DEFAULT_RULES, path: Sequence[str] = ("doc_id",)
 ) -> DataFrame:

@@ -24,6 +24,7 @@ from annals.llm.grams import GramDictionary, GramIndex, Letters
 from annals.llm.text import ascii_lower, or_empty
 from annals.operators.groups import summarize
 from annals.operators.joins import lookup
+from annals.session import tidying_up
 
 LATIN_LETTERS = r"A-Za-zÀ-ÿ"
 
@@ -115,6 +116,7 @@ def _shards(decomposed: DataFrame, limit: int) -> DataFrame:
         entries = stored(_divided(entries.join(crowded, "shard", "left_semi"), *halves), "divided-shards")
 
 
+@tidying_up
 def near_words(
     words: DataFrame, dictionary: GramDictionary | None = None, shard_letters: int = _SHARD_LETTERS
 ) -> DataFrame:
@@ -158,6 +160,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     return settled
 
 
+@tidying_up
 def group_variants(
     occurrences: DataFrame, min_length: int = 5, min_count: int = 3, dominance: float = 2, **search
 ) -> DataFrame:

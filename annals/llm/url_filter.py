@@ -16,6 +16,7 @@ from annals.llm.graph import components
 from annals.llm.text import ascii_lower, or_empty
 from annals.operators.groups import summarize
 from annals.operators.joins import lookup
+from annals.session import tidying_up
 
 RULES_SCHEMA = "verdict string, host string, path string"
 
@@ -149,6 +150,7 @@ def _blocked_aliases(edges: DataFrame, nodes: DataFrame, ruled: DataFrame) -> Da
     return lookup(members, decided.where("blocked"), ["component"], "inner").select("address", "blocked_by")
 
 
+@tidying_up
 def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFrame:
     """Allow or block every page.
 

@@ -30,6 +30,7 @@ from annals.llm.frames import stored
 from annals.llm.warc_format import Archive, Damage, Record, encode, split_http
 from annals.operators.groups import first_rows, summarize
 from annals.operators.joins import lookup
+from annals.session import tidying_up
 from annals.sinks.files import Folder
 
 RECORD_SCHEMA = """
@@ -110,6 +111,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     )
 
 
+@tidying_up
 def write_archives(
     pages: DataFrame, folder: str, min_revisit_bytes: int = 0, captured_at: datetime | None = None, level: int = 3
 ) -> DataFrame:
