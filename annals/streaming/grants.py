@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from operator import itemgetter
 
 import pyarrow as pa
@@ -22,7 +22,7 @@ from annals.session import small_frame, work_folder
 from annals.sinks.keyed import KeyedTable
 from annals.sinks.target import Target
 from annals.sources.tables import Landing, runs_of, stream_table
-from annals.streaming.runner import checkpointed, drain, each_batch, first_arrivals, fold_by_key
+from annals.streaming.runner import Fold, checkpointed, drain, each_batch, first_arrivals, fold_by_key
 from annals.streaming.versions import VERSION_KEY, VERSIONS, keep_versions
 
 
@@ -135,13 +135,15 @@ def _newest_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield from newest.rename_columns({"event_last": "event"}).to_batches()
 
 
-def _count_instead(counted: dict | None, arrived: Iterable[dict]) -> tuple[dict, list[dict]]:
+def _newest(counted: dict | None, arrived: list[dict]) -> dict:
+    return max([counted, *arrived] if counted else arrived, key=itemgetter("at", "record_id"))
+
+
+def _count_instead(counted: dict | None, newest: dict) -> list[dict]:
     """Count a grant's newest record in, and the one that counted so far out."""
-    age = itemgetter("at", "record_id")
-    newest = max(arrived, key=age)
-    if counted and age(newest) <= age(counted):
-        return counted, []
-    return newest, [newest | {"sign": 1}, *([counted | {"sign": -1}] if counted else [])]
+    if newest == counted:
+        return []
+    return [newest | {"sign": 1}, *([counted | {"sign": -1}] if counted else [])]
 
 
 def total_calls(records: DataFrame, location: str) -> DataStreamWriter:
@@ -154,7 +156,8 @@ def total_calls(records: DataFrame, location: str) -> DataStreamWriter:
     event = "to_json(struct(at, record_id, call_code, string(amount) AS amount)) AS event"
     events = keyed.selectExpr("natural_key AS key", "unix_micros(fetched_at) AS at", "record_id", event)
     newest = events.mapInArrow(_newest_of_batches, "key string, event string")
-    signed = fold_by_key(newest, _count_instead, "array<struct<sign:int,call_code:string,amount:decimal(18,2)>>")
+    contributions = "array<struct<sign:int,call_code:string,amount:decimal(18,2)>>"
+    signed = fold_by_key(newest, Fold(_newest, _count_instead), contributions)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if totals.has(batch_id):

@@ -10,8 +10,9 @@ No job uses a watermark. Fetches land hours or days late, and a late record must
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Iterator
-from typing import Any
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from typing import Any, NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -22,8 +23,20 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from annals.session import working_scope
 
-# Takes a key's state, None at first, and its new events in any order. Returns the new state, and what to pass on.
-Fold = Callable[[Any, Iterable[Any]], tuple[Any, Any]]
+# Natural keys that differ only in their last digit, so eleven at most.
+_NEIGHBOURHOOD = r"regexp_replace(key, r'[0-9]\]$', ']') AS neighbourhood"
+
+
+class Fold(NamedTuple):
+    """How a key's events add up. Its state is ``None`` at first, and is never changed in place.
+
+    Attributes:
+        add: Takes a state and some events, in any order, and returns the new state.
+        report: Takes the states before and after a micro-batch, and returns what to pass on.
+    """
+
+    add: Callable[[Any, list], Any]
+    report: Callable[[Any, Any], Any]
 
 
 def checkpointed(stream: DataFrame, location: str) -> DataStreamWriter:
@@ -47,24 +60,33 @@ def drain(writer: DataStreamWriter) -> None:
 
 
 def fold_by_key(events: DataFrame, fold: Fold, returns: str) -> DataFrame:
-    """Fold a stream of ``key`` and ``event`` into a state per key, which lives in Spark's state store.
+    """Fold a stream of natural ``key`` and ``event`` into a state per key, which lives in Spark's state store.
+
+    Each micro-batch gives a ``key`` and a ``result`` of type ``returns`` for the keys that it holds. Events, states and
+    results travel as JSON, and a task holds one Arrow batch of events at a time.
 
-    Each micro-batch gives a ``key`` and a ``result`` of type ``returns`` for the keys that it holds, and looks up the
-    state of no other. Events, states and results travel as JSON, since Spark's cost per key grows with the columns.
+    Spark's cost per entry of the store is far above that of a fold. Ids are issued in sequence and fetched by date, so
+    neighbouring ones tend to arrive together, and they share an entry. A micro-batch looks up no other entries.
     """
     columns = pd.Index(["key", "result"])
 
-    def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        arrived = (json.loads(event) for frame in frames for event in frame["event"])
-        folded, result = fold(json.loads(state.get[0]) if state.exists else None, arrived)
-        # Spark expects all of a key's input to be taken, even if the fold had no need of the rest.
-        for _ in frames:
-            pass
-        state.update((json.dumps(folded),))
-        yield pd.DataFrame(np.array([(*key, json.dumps(result))], object), columns=columns, dtype=object)
-
-    folded = events.groupBy("key").applyInPandasWithState(
-        update, "key string, result string", "state string", "append", GroupStateTimeout.NoTimeout
+    def update(_: tuple, frames: Iterator[pd.DataFrame], entry: GroupState) -> Iterator[pd.DataFrame]:
+        stored, before, after = dict(entry.get[0]) if entry.exists else {}, {}, {}
+        for frame in frames:
+            arrived = defaultdict(list)
+            for key, event in zip(frame["key"], frame["event"], strict=True):
+                arrived[key].append(json.loads(event))
+            for key, some in arrived.items():
+                if key not in before:
+                    before[key] = after[key] = json.loads(stored.get(key, "null"))
+                after[key] = fold.add(after[key], some)
+        entry.update((stored | {key: json.dumps(state) for key, state in after.items()},))
+        results = [(key, json.dumps(fold.report(before[key], state))) for key, state in after.items()]
+        yield pd.DataFrame(np.array(results, object), columns=columns, dtype=object)
+
+    neighbours = events.selectExpr("key", "event", _NEIGHBOURHOOD).groupBy("neighbourhood")
+    folded = neighbours.applyInPandasWithState(
+        update, "key string, result string", "states map<string,string>", "append", GroupStateTimeout.NoTimeout
     )
     return folded.selectExpr("key", f"from_json(nullif(result, 'null'), '{returns}') AS result")
 

@@ -10,7 +10,7 @@ from the stored records.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -24,7 +24,7 @@ from annals.operators.groups import OrderedGroups, following, previous, running_
 from annals.operators.joins import matching_rows
 from annals.session import cached
 from annals.sinks.keyed import KeyedTable
-from annals.streaming.runner import each_batch, fold_by_key
+from annals.streaming.runner import Fold, each_batch, fold_by_key
 
 VERSION_KEY = ["natural_key", "record_id"]
 VERSIONS = """
@@ -32,6 +32,7 @@ VERSIONS = """
     synced_at timestamp, reg_date date"""
 
 MAX_FETCHES = 256
+_CROWDED = {"crowded": True}
 
 _FETCH = ["natural_key", "fetched_at", "record_id", "row_hash", "reg_date"]
 _CHANGES = "array<struct<record_id:bigint,row_hash:string,first:bigint,next:bigint,last:bigint,day:int>>"
@@ -85,20 +86,21 @@ def _versions(fetches: list[tuple]) -> dict[int, dict]:
     return versions
 
 
-def _revise(limit: int, state: dict | None, arrived: Iterable[dict | None]) -> tuple[dict, list[dict] | None]:
-    """Add fetches to a key's state. Unless crowded, it gives the versions that change, or the ids of those gone."""
-    if state and state["crowded"]:
-        return state, None
-    known = list(map(tuple, state["fetches"])) if state else []
-    fetches = set(known)
-    for fetch in arrived:
-        fetches.add(fetch and tuple(fetch.values()))
-        if fetch is None or len(fetches) > limit:
-            return {"crowded": True}, None
-    before, after = _versions(known), _versions(sorted(fetches))
+def _with_fetches(limit: int, state: dict | None, arrived: list[dict | None]) -> dict:
+    """A key's state after some more fetches, among which ``None`` stands for a crowd of them."""
+    if state == _CROWDED or None in arrived:
+        return _CROWDED
+    fetches = {*map(tuple, state["fetches"] if state else ()), *(tuple(fetch.values()) for fetch in arrived)}
+    return _CROWDED if len(fetches) > limit else {"fetches": sorted(fetches)}
+
+
+def _revisions(old: dict | None, new: dict) -> list[dict] | None:
+    """The versions that differ between two states of a key and the ids of those gone, or ``None`` if it is crowded."""
+    if new == _CROWDED:
+        return None
+    before, after = _versions(old["fetches"] if old else []), _versions(new["fetches"])
     changed = [version for record_id, version in after.items() if before.get(record_id) != version]
-    gone = [{"record_id": record_id} for record_id in before.keys() - after.keys()]
-    return {"crowded": False, "fetches": sorted(fetches)}, changed + gone
+    return changed + [{"record_id": record_id} for record_id in before.keys() - after.keys()]
 
 
 def keep_versions(
@@ -130,4 +132,5 @@ def keep_versions(
                 changes = changes.unionByName(rebuilt)
             history.upsert(changes, batch_id, delete_if="row_hash IS NULL")
 
-    return each_batch(fold_by_key(condensed, partial(_revise, MAX_FETCHES), _CHANGES), location, process)
+    fold = Fold(partial(_with_fetches, MAX_FETCHES), _revisions)
+    return each_batch(fold_by_key(condensed, fold, _CHANGES), location, process)

@@ -100,3 +100,15 @@ def test_a_key_with_too_many_fetches_for_the_state_is_still_versioned(spark, tmp
         write_rows(tmp_path / "grant_records.parquet" / f"{batch}.parquet", "grant_records", rows)
         result = grants.stream_grant_versions(spark, str(tmp_path), str(tmp_path / "job"))
         assert_same_rows(result, streams.stream_grant_versions(basics.Tables(tmp_path)))
+
+
+@pytest.mark.parametrize("job", [grants.stream_grant_versions, grants.stream_call_totals])
+def test_keys_that_share_a_state_entry_stay_apart_over_several_arrow_batches(spark, tmp_path, configured, job):
+    rng, grant_ids = random.Random(3), [1, 2, 10, 11, 12, -1, '"11"', "null", "1.1", "[1]"]
+    for batch in range(2):
+        some = rng.sample(grant_ids, 7)
+        rows = [fetched(100 * batch + n, rng.randrange(30), rng.choice(some), rng.randrange(3)) for n in range(60)]
+        write_rows(tmp_path / "grant_records.parquet" / f"{batch}.parquet", "grant_records", rows)
+        with configured({"spark.sql.shuffle.partitions": "2", "spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+            result = job(spark, str(tmp_path), str(tmp_path / "job"))
+    assert_same_rows(result, getattr(streams, job.__name__)(basics.Tables(tmp_path)))
