@@ -65,14 +65,18 @@ class LineRuns:
         """How many runs each level holds, from the newest level to the oldest."""
         return [len(level) for level in self._state["levels"]]
 
-    def add(self, lines: DataFrame, batch: str) -> None:
-        """Count the ``hashed_lines`` of new documents. A ``batch`` name that was added before is passed over."""
+    def add(self, lines: DataFrame, batch: str) -> DataFrame:
+        """Count the ``hashed_lines`` of new documents, and return each ``line_hash`` of theirs that is common by now.
+
+        These follow from the batch's own run, without another look at the older ones. A ``batch`` name that was added
+        before is passed over, and gets all ``common_hashes``.
+        """
         if batch in self._state["batches"]:
-            return
+            return self.common_hashes()
         runs = self._runs()
         # Stored, since Catalyst would otherwise move the anti-joins before the count, where a hot line is still whole.
-        counts = stored(summarize(lines, ["line_hash"], documents="count(DISTINCT document)"), "line-counts")
-        counts = counts.repartition(self._state["buckets"], "line_hash")
+        own = stored(summarize(lines, ["line_hash"], documents="count(DISTINCT document)"), "line-counts")
+        counts = own.repartition(self._state["buckets"], "line_hash")
         for run in runs:
             # A line that is already common needs no further counting.
             settled = run.where(run.documents >= self._state["min_documents"])
@@ -88,20 +92,22 @@ class LineRuns:
         state = self._state | {"levels": self._compacted(levels), "batches": [*self._state["batches"], batch]}
         self._folder.put(_MANIFEST, state)
         self._state = state
+        still_rare = self._read(levels[0][-1]).where(F.col("documents") < self._min_documents)
+        return own.select("line_hash").join(still_rare.hint("merge"), "line_hash", "left_anti")
 
-    def common(self, lines: DataFrame) -> DataFrame:
-        """Those of some ``hashed_lines`` that are common by now."""
-        none = small_frame(self._spark, [], _RUN_SCHEMA)
-        hashes = reduce(DataFrame.union, self._runs(), none).where(F.col("documents") >= self._min_documents)
-        # Read as plain files, both sides are shuffled, which lets Spark split the partition of a hot line.
-        return lines.join(stored(hashes.select("line_hash"), "common-lines"), "line_hash", "left_semi")
+    def common_hashes(self) -> DataFrame:
+        """The ``line_hash`` of every line that is common by now, from all runs."""
+        counts = reduce(DataFrame.union, self._runs(), small_frame(self._spark, [], _RUN_SCHEMA))
+        return counts.where(counts.documents >= self._min_documents).select("line_hash")
 
     def _compacted(self, levels: list[list[str]]) -> list[list[str]]:
         newest, *older = levels
         if len(newest) < self._fanout:
             return levels
+        # Read as plain files: Spark takes a union of bucketed tables for grouped, though their buckets stay apart.
+        files = self._spark.read.schema(_RUN_SCHEMA).parquet(*map(self._location, newest))
+        rows = files.repartition(self._state["buckets"], "line_hash")
         # Counts only grow, so the greatest is the latest.
-        rows = reduce(DataFrame.union, map(self._read, newest)).repartition(self._state["buckets"], "line_hash")
         merged = self._write(summarize(rows, ["line_hash"], documents="max(documents)"))
         following, *rest = older or [[]]
         return [[], *self._compacted([[*following, merged], *rest])]
@@ -109,12 +115,15 @@ class LineRuns:
     def _runs(self) -> list[DataFrame]:
         return [self._read(run) for level in self._state["levels"] for run in level]
 
+    def _location(self, run: str) -> str:
+        return self._folder.path(f"runs/{run}")
+
     @contextmanager
     def _in_catalog(self, run: str) -> Iterator[str]:
         """Spark knows buckets only from its catalog, so a run is entered there as an external table for a moment."""
         name = f"line_run_{uuid.uuid4().hex}"
         layout = f"CLUSTERED BY (line_hash) SORTED BY (line_hash) INTO {self._state['buckets']} BUCKETS"
-        location = self._folder.path(f"runs/{run}").replace("\\", "\\\\").replace("'", "\\'")
+        location = self._location(run).replace("\\", "\\\\").replace("'", "\\'")
         self._spark.sql(f"CREATE TABLE {name} ({_RUN_SCHEMA}) USING parquet {layout} LOCATION '{location}'")
         try:
             yield name
@@ -154,6 +163,11 @@ def hashed_lines(documents: DataFrame, min_length: int = 1) -> DataFrame:
     return long_enough.select("document", "line_no", F.unhex(F.md5(ascii_lower(trimmed))).alias("line_hash"))
 
 
+def _among(lines: DataFrame, hashes: DataFrame) -> DataFrame:
+    # Read as plain files, both sides are shuffled, which lets Spark split the partition of a hot line.
+    return lines.join(stored(hashes, "common-lines"), "line_hash", "left_semi")
+
+
 def without_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
     """Take some ``hashed_lines`` out of each row's ``text``, and set ``n_lines``, as before that, and ``n_dropped``."""
     dropped = summarize(lines, ["document"], dropped="collect_set(line_no)")
@@ -166,11 +180,11 @@ def without_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
     return cleaned.select("row.*", "n_lines", "n_dropped")
 
 
+@tidying_up
 def clean_batch(documents: DataFrame, runs: LineRuns, batch: str, min_length: int = 1) -> DataFrame:
     """Add a batch of new documents to the runs, and return it ``without_lines`` that are common by now."""
     lines = stored(hashed_lines(documents, min_length), "line-hashes")
-    runs.add(lines, batch)
-    return without_lines(documents, runs.common(lines))
+    return without_lines(documents, _among(lines, runs.add(lines, batch)))
 
 
 @tidying_up
@@ -201,4 +215,4 @@ def drop_common_lines(
     for batch in range(batches):
         share = lines.where(F.pmod("document.text_hash", F.lit(batches)) == batch)
         runs.add(share if copies_count else share.withColumn("document", share.document.text_hash), str(batch))
-    return without_lines(documents, runs.common(lines))
+    return without_lines(documents, _among(lines, runs.common_hashes()))
