@@ -25,6 +25,9 @@ from annals.sinks.table import Table
 
 _LEDGER_SCHEMA = "blob binary, rules array<bigint>, findings array<struct<rule: bigint, start: bigint, end: bigint>>"
 
+# A bound on what a blob's address takes in a broadcast hash table.
+_BLOB_BYTES = 256
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -109,9 +112,15 @@ class BlobLedger:
         head = self._table.head()
         return self._table.read(head) if head.number else small_frame(self._table.spark, [], _LEDGER_SCHEMA)
 
+    def _entries_about(self, blobs: DataFrame) -> DataFrame:
+        """At least the entries of some stored blobs. Where those are few, the others are dropped before any shuffle."""
+        if not fits_broadcast(blobs.count(), _BLOB_BYTES):
+            return self.entries()
+        return self.entries().join(F.broadcast(blobs.select("blob")), "blob", "left_semi")
+
     def due(self, blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         """Each distinct ``blob`` with the versions of the ``rules`` that it still needs, if there are any."""
-        seen = summarize(self.entries(), ["blob"], seen="flatten(collect_list(rules))")
+        seen = summarize(self._entries_about(blobs), ["blob"], seen="flatten(collect_list(rules))")
         lacking = F.array_except(F.array(*map(_version, rules)), F.coalesce("seen", F.array()))
         needs = blobs.select("blob").distinct().join(seen, "blob", "left").select("blob", lacking.alias("rules"))
         return needs.where("size(rules) > 0")
@@ -120,9 +129,9 @@ class BlobLedger:
         """Add entries. They show all at once, so a scan that stops midway is simply due again."""
         self._table.append(scans)
 
-    def spans(self, rules: Sequence[Rule]) -> DataFrame:
-        """Each ``blob`` with the ``spans`` that the given rules found in it, by start and then in their order."""
-        found = self.entries().selectExpr("blob", "inline(findings)")
+    def with_spans(self, blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+        """Add the ``spans`` that the given rules found in each row's ``blob``, by start and then in their order."""
+        found = self._entries_about(blobs).selectExpr("blob", "inline(findings)")
         rank = F.array_position(F.array(*map(_version, rules)), found.rule)
         ranked = found.withColumn("rank", rank).where("rank > 0")
         kinds = F.array(*(F.lit(rule.kind) for rule in rules))
@@ -132,7 +141,7 @@ class BlobLedger:
             kind = F.element_at(kinds, span["rank"].cast("int"))
             return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
 
-        return ordered.withColumn("spans", F.transform("spans", named))
+        return lookup(blobs, ordered, ["blob"]).withColumn("spans", F.coalesce(F.transform("spans", named), F.array()))
 
 
 @tidying_up
@@ -156,11 +165,10 @@ def scan_secrets(
     due = stored(ledger.due(places, rules), "due-blobs")
     if due_blobs := due.count():
         contents = versions.select(blob, or_empty("text").alias("text"))
-        if fits_broadcast(due_blobs, row_bytes=256 + 8 * len(rules)):
+        if fits_broadcast(due_blobs, row_bytes=_BLOB_BYTES + 8 * len(rules)):
             # Few blobs are new, as in most scans, so the others' texts need not be shuffled.
             unseen = first_rows(contents.join(F.broadcast(due), "blob"), ["blob"], "blob")
         else:
             unseen = first_rows(contents, ["blob"], "blob").join(due, "blob")
         ledger.record(_scan(unseen, rules))
-    found = lookup(places, ledger.spans(rules), ["blob"])
-    return found.select("path.*", "blob", F.coalesce("spans", F.array()).alias("spans"))
+    return ledger.with_spans(places, rules).select("path.*", "blob", "spans")

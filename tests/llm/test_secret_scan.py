@@ -9,7 +9,7 @@ import pytest
 
 from annals.llm import jobs
 from annals.llm.secret_scan import BASE_RULES, DEFAULT_RULES, BlobLedger, Rule, scan_secrets
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, rows_of, task_metrics
 from tests.llm.corpus import ODD_TEXTS, documents, table_rows
 
 # Each base kind's pattern, and the group that has to have so many characters.
@@ -87,5 +87,16 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, ledger):
     assert scan(first[1:2], [replace(pin, pattern="[0-9]{3}")]) == ([("b", ["pin"])], 5)
 
 
+def test_a_small_batch_does_not_shuffle_the_ledger(spark, ledger, tmp_path):
+    def files(first, last):
+        return spark.range(first, last + 1).selectExpr("id AS doc_id", "concat('token=made-up-', id) AS text")
+
+    scan_secrets(files(1000, 4999), ledger)
+    with task_metrics(spark, tmp_path / "log") as metrics:
+        found = rows_of(scan_secrets(files(4998, 5001), ledger).selectExpr("doc_id", "spans.end"))
+    assert sorted(found) == [(doc_id, [18]) for doc_id in range(4998, 5002)]
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in metrics) < 100
+
+
 def test_empty_table(spark, ledger):
     assert scan_secrets(documents(spark, []), ledger).isEmpty()
