@@ -67,7 +67,8 @@ class HistoryTable(Table):
         wanted = {part for part in _row_parts(commit) if parts is None or part in parts}
         touched = {part for part in wanted if _TOUCHES + part in commit.parts}
         if commit.schema:
-            mark = {} if any(part.endswith(_EXTREME) for part in wanted) else PLAIN_TEXTS
+            may_be_extreme = wanted & _unscreened_parts(commit) or any(part.endswith(_EXTREME) for part in wanted)
+            mark = {} if may_be_extreme else PLAIN_TEXTS
             fields = [f | {"metadata": mark} if f["name"] == "payload" else f for f in commit.schema["fields"]]
             commit = replace(commit, schema=commit.schema | {"fields": fields})
 
@@ -129,6 +130,7 @@ class HistoryTable(Table):
         runs = [] if vouching is None else [*_vouching_runs(base), *vouching]
         needed = [run for n, run in enumerate(runs) if not any(run.scope <= later.scope for later in runs[n + 1 :])]
         note |= {"rows_per_key": rows_per_key, "vouching": list(map(_noted, needed))}
+        note["unscreened"] = sorted(_unscreened_parts(base).difference(replacing))
         super().publish(draft, base, {*replacing, *_touches_of(replacing)}, **note)
 
     def append(self, rows: DataFrame, **note) -> None:
@@ -154,12 +156,13 @@ class HistoryTable(Table):
     def tidy(self) -> None:
         """Occasional upkeep, which changes no row.
 
-        Rewrites the parts to which syncs have added small files or touches, as files of a useful size. If
-        an imported history no longer has a key with several current rows, later syncs get the cheaper merge.
+        Rewrites the parts to which syncs have added small files or touches, as files of a useful size, and those that
+        were never screened for extreme records. If an imported history no longer has a key with several current rows,
+        later syncs get the cheaper merge.
         """
         base = self.head()
         rows_per_key = 1 if has_unique_keys(base) else self._count_rows_per_key(base)
-        due = {
+        due = _unscreened_parts(base) | {
             part
             for part in _row_parts(base)
             if _TOUCHES + part in base.parts or len(base.parts[part]) > (1 if _CLOSED in part else _TIDY_PERIOD_FOLDERS)
@@ -201,6 +204,11 @@ def _row_parts(commit: Commit) -> set[str]:
     return {part for part in commit.parts if not part.startswith(_TOUCHES)}
 
 
+def _unscreened_parts(commit: Commit) -> set[str]:
+    """The parts from a writer that did not set extreme records apart. Unless a commit says which, those are all."""
+    return set(commit.note.get("unscreened", _row_parts(commit)))
+
+
 def _touches_of(parts: Collection[str]) -> set[str]:
     return {_TOUCHES + part for part in parts}
 

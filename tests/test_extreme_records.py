@@ -15,6 +15,10 @@ from annals.functions.fingerprints import RecordRules, fingerprint, key_of_value
 from annals.operators.versions import stack
 from annals.plans.frames import sync_frame
 from annals.runs import Run
+from annals.schemas import SCHEMAS
+from annals.session import small_frame
+from annals.sinks.history import HistoryTable
+from annals.sinks.table import Table
 from tests.brute_force import basics
 from tests.helpers import assert_same_rows, plan_of, rows_of
 
@@ -95,6 +99,26 @@ def test_a_history_sets_extreme_records_apart_and_still_reads_their_fields(spark
         fields.with_fields(plain.union(whole), "payload", id=fields.identifier("id")).collect()
 
 
+def test_parts_that_were_never_screened_keep_the_exact_parser_until_they_are_tidied(spark, tmp_path):
+    def version(key, member, end=None):
+        at = utc(2025, 1, 1)
+        row = f"[{key}]", "h", at, end, end is None, at, None, f'{{"x": {member}, "id": {key}}}'
+        return small_frame(spark, [row], SCHEMAS["grant_history"])
+
+    def ids(rows):
+        read = fields.with_fields(rows, "payload", id=fields.identifier("id")).select("id")
+        return sorted(key for (key,) in rows_of(read)), "Python" in plan_of(read)
+
+    unscreened = Table(spark, str(tmp_path), part="if(is_current, 'current-undated', 'closed')")
+    unscreened.append(version(1, EXTREMES[0], end=utc(2025, 1, 2)).union(version(2, "0")))
+    history = HistoryTable(spark, str(tmp_path))
+    assert ids(history.read()) == ([1, 2], True)
+    history.append(version(3, "0"))
+    assert ids(history.read()) == ([1, 2, 3], True)
+    history.tidy()
+    assert ids(history.read()) == ([1, 2, 3], True) and ids(history.current()) == ([2, 3], False)
+
+
 def test_a_page_with_an_extreme_record_has_a_length(spark):
     rows = spark.createDataFrame([(f"[{member}, 1{end}",) for member in EXTREMES for end in "]}"], "body string")
     assert rows_of(fields.with_array_length(rows, "body", "length").drop("body")) == [(2,), (None,)] * len(EXTREMES)
