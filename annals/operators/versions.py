@@ -116,6 +116,12 @@ def distinct_versions(history: DataFrame, **wanted: Field) -> DataFrame:
     return read.selectExpr(*columns, "unhex(sha2(payload, 256)) AS digest").distinct().drop("digest")
 
 
+def _lives(history: DataFrame) -> OrderedGroups:
+    """The rows of each key. Only in a large history can they be too many for a task, so only there are they counted."""
+    keys = key_columns(history)
+    return OrderedGroups(tuple(keys)) if is_small(history) else OrderedGroups.of(history, *keys)
+
+
 def _numbered(groups: OrderedGroups, rows: DataFrame, order: Sequence[str], **steps) -> DataFrame:
     scanned = groups.scan(rows, order, distinct=True, _position=position(), **steps)
     return scanned.selectExpr("* EXCEPT (_position)", "int(_position) AS version_no")
@@ -123,13 +129,13 @@ def _numbered(groups: OrderedGroups, rows: DataFrame, order: Sequence[str], **st
 
 def numbered_versions(history: DataFrame, **steps: Step) -> DataFrame:
     """Each version once, with its ``version_no`` within its key and a column for each further step."""
-    return _numbered(OrderedGroups.of(history, *key_columns(history)), history, VERSION_ORDER, **steps)
+    return _numbered(_lives(history), history, VERSION_ORDER, **steps)
 
 
 @tidying_up
 def numbered_without_payloads(history: DataFrame, wanted: Mapping[str, Field], **steps: Step) -> DataFrame:
     """``numbered_versions`` with the wanted fields in place of the payload, which is then not shuffled."""
-    groups, order = OrderedGroups.of(history, *key_columns(history)), ("valid_from", "tiebreak")
+    groups, order = _lives(history), ("valid_from", "tiebreak")
 
     def exactly(rows: DataFrame) -> DataFrame:
         return _numbered(groups, _lean(rows, wanted, "payload"), order, **steps).drop("tiebreak")
